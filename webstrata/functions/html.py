@@ -4,6 +4,8 @@ The patterns follow HTML5 tokenization and do no tree repair. They walk the docu
 right, so tags inside comments, scripts, text areas or attribute values are never taken for markup.
 Every repetition is atomic and may stop at the end of input: malformed or very long pages cause
 neither backtracking nor deep recursion.
+
+A script always ends at the first closing script tag, even one written inside a comment in its text.
 """
 
 from collections.abc import Iterable, Sequence
@@ -30,13 +32,8 @@ _ATTRIBUTE = rf"""{_ATTRIBUTE_NAME}(?:{_EQUALS}(?>"[^"]*"?|'[^']*'?|[^{SPACE}>]*
 _ATTRIBUTES = rf"(?:{_GAP}{_ATTRIBUTE})*+{_GAP}"
 _CAPTURED_VALUE = rf"""(?:{_EQUALS}["']?+((?<=")[^"]*|(?<=')[^']*|[^{SPACE}>]*))?"""
 
-# After "<!--" in a script, and until "-->", a nested "<script>" hides the next "</script>".
-_NOT_SCRIPT_END = rf"<(?!/script{_NAME_END})"
-_NESTED_SCRIPT = rf"<script{_NAME_END}(?:[^<-]+|-(?!->)|{_NOT_SCRIPT_END})*+(?:</script)?+"
-_SCRIPT_COMMENT = rf"<!(?=--)(?:[^<-]+|-(?!->)|{_NESTED_SCRIPT}|{_NOT_SCRIPT_END})*+"
-
 # The patterns below start just after a "<".
-_SCRIPT = rf"script{_NAME_END}{_ATTRIBUTES}>(?:[^<]+|{_SCRIPT_COMMENT}|{_NOT_SCRIPT_END})*+"
+_SCRIPT = rf"script{_NAME_END}{_ATTRIBUTES}>(?:[^<]+|<(?!/script{_NAME_END}))*+"
 _TEXT_ELEMENT = rf"(?<name>{_TEXT_ELEMENTS}){_NAME_END}{_ATTRIBUTES}>(?:[^<]+|<(?!/\k<name>{_NAME_END}))*+"
 _TAG = rf"/?[a-z][^{SPACE}/>]*{_ATTRIBUTES}>?"
 _PLAIN_END_TAG = r"/\w*>"

@@ -1,0 +1,9 @@
+-- uses: catalog_stacks
+WITH used AS (
+    SELECT site, technology, coalesce(category, 'unknown') AS category
+    FROM (SELECT site, unnest(names) AS technology FROM catalog_stacks) LEFT JOIN tech_categories USING (technology)
+)
+SELECT technology, category, count(*) AS n_sites, category_sites, count(*) / category_sites AS share,
+       (rank() OVER (PARTITION BY category ORDER BY count(*) DESC))::INT AS place
+FROM used JOIN (SELECT category, count(DISTINCT site) AS category_sites FROM used GROUP BY category) USING (category)
+GROUP BY technology, category, category_sites

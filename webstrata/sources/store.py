@@ -98,12 +98,12 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table as of the last commit."""
+        folders = self.folders(table)
+        if not folders:
+            return self.spark.range(1).limit(0).drop("id").to(StructType.fromDDL(table.schema))
         # Partition folders may come from several commits, so they need not share a parent.
         options = {"basePath": self.path, "ignoreInvalidPartitionPaths": True} if table.partition else {}
-        folders = self.folders(table)
         rows = self.spark.read.load(folders, table.format, table.stored_schema(), **options)
-        if not folders:
-            return rows.select(*table.columns()).limit(0)
         if table.key and len(folders) > 1:
             values = F.struct("deleted", *(name for name in table.columns() if name not in table.key))
             rows = rows.groupBy(*table.key).agg(F.max_by(values, "commit").alias("row")).select(*table.key, "row.*")
