@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from webstrata.operators.catalog import Catalog
 from webstrata.operators.pages import select_pages
 from webstrata.sources import schemas
-from webstrata.sources.tables import read_responses, read_table, spread
+from webstrata.sources.tables import read_domains, read_responses, read_table, spread
 
 
 def _table(name: str, schema: str) -> cached_property:
@@ -25,7 +25,6 @@ class Dataset:
         """Where the named table lies."""
         return f"{self.folder}/{name}.parquet"
 
-    domains = _table("domains", schemas.DOMAINS)
     redirects = _table("redirects", schemas.REDIRECTS)
     known_stacks = _table("known_stacks", schemas.KNOWN_STACKS)
     signatures = _table("signatures", schemas.SIGNATURES)
@@ -34,6 +33,11 @@ class Dataset:
     categories = _table("tech_categories", schemas.TECH_CATEGORIES)
     suffixes = _table("suffixes", schemas.SUFFIXES)
 
+    @cached_property
+    def domains(self) -> DataFrame:
+        """The crawl list."""
+        return read_domains(self.spark, self.path("domains"))
+
     @cached_property
     def responses(self) -> DataFrame:
         """Every fetch attempt."""

@@ -8,16 +8,13 @@ neither backtracking nor deep recursion.
 A script always ends at the first closing script tag, even one written inside a comment in its text.
 """
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import or_
-from typing import NamedTuple
+import re
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from webstrata.functions.arrays import bind, first_per_name
-from webstrata.functions.entities import decode_entities
+from webstrata.functions.arrays import first_per_name
 
 # ASCII white space, for use inside a character class.
 SPACE = r"\t\n\f\r "
@@ -28,9 +25,11 @@ _NAME_END = rf"(?=[{SPACE}/>])"
 _GAP = rf"[{SPACE}/]*+"
 _EQUALS = rf"[{SPACE}]*+=[{SPACE}]*+"
 _ATTRIBUTE_NAME = rf"[^{SPACE}/>](?>[^{SPACE}/>=]*)"
-_ATTRIBUTE = rf"""{_ATTRIBUTE_NAME}(?:{_EQUALS}(?>"[^"]*"?|'[^']*'?|[^{SPACE}>]*))?+"""
+_VALUE = rf"""(?:{_EQUALS}(?>"[^"]*"?|'[^']*'?|[^{SPACE}>]*))?+"""
+_ATTRIBUTE = rf"{_ATTRIBUTE_NAME}{_VALUE}"
 _ATTRIBUTES = rf"(?:{_GAP}{_ATTRIBUTE})*+{_GAP}"
-_CAPTURED_VALUE = rf"""(?:{_EQUALS}["']?+((?<=")[^"]*|(?<=')[^']*|[^{SPACE}>]*))?"""
+_CAPTURED_VALUE = rf"""(?:{_EQUALS}["']?+((?<=")[^"]*|(?<=')[^']*|[^{SPACE}>]*)["']?)?"""
+_LEADING_TAG = rf"^<\w++{_ATTRIBUTES}>"
 
 # The patterns below start just after a "<".
 _SCRIPT = rf"script{_NAME_END}{_ATTRIBUTES}>(?:[^<]+|<(?!/script{_NAME_END}))*+"
@@ -41,111 +40,78 @@ _COMMENT = r"!--(?>-?>|(?:[^-]+|-(?!-!?>))*+(?:--!?>)?)"
 _DECLARATION = r"(?:[!?]|/(?!\z))[^>]*>?"
 _MARKUP = rf"(?>{_SCRIPT}|{_TEXT_ELEMENT}|{_TAG}|{_COMMENT}|{_DECLARATION})"
 
+_HIDDEN = rf"(?:[{SPACE}]+|<(?>{_PLAIN_END_TAG}|{_MARKUP}))"
 
-class Wanted(NamedTuple):
-    """A kind of element to extract."""
 
-    tag: str
-    attribute: str | None = None
-    """The only attribute to read; all of them by default."""
-    needles: tuple[str, ...] = ()
-    """If given, tags that cannot hold one of these lower-cased substrings are not read."""
+def tokens(html: Column, wanted: Mapping[str, Collection[str]]) -> Column:
+    """The start tags with the ``wanted`` names, as written and in document order, found in one pass.
 
+    A script's token goes on to the end of its inline text. A tag cut off by the end of input is dropped.
+    Where a name comes with lower-case needles, the tags that plainly hold none of them are passed over.
+    """
+    if len({name[0] for name in wanted}) < len(wanted):
+        raise ValueError(f"tokens are told apart by their initial, which some of these share: {list(wanted)}")
+    is_wanted = rf"(?:{'|'.join(wanted)}){_NAME_END}"
+    plain = "|".join([_PLAIN_END_TAG, *(_tag_without(name, needles) for name, needles in wanted.items() if needles)])
+    skipped = rf"(?>[^<]*)(?:<(?>{plain}|(?!{is_wanted}){_MARKUP}?+)[^<]*)*+"
+    pattern = rf"(?i)\G{skipped}(<(?>{_SCRIPT}|\w++{_ATTRIBUTES}>))"
+    return F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(pattern), 2)
 
-def elements(html: Column, wanted: Sequence[Wanted]) -> Column:
-    """The wanted elements in document order, found in one pass over the document.
 
-    Each is a struct of its lower-cased ``name``, its ``attributes`` (a map from lower-cased name to
-    decoded value, in which the first of a name wins) and its ``source``: the start tag as written,
-    for a script followed by its inline text. A tag cut off by the end of input is dropped.
+def _tag_without(name: str, needles: Collection[str]) -> str:
+    """A pattern for a tag with only double-quoted values, no inline text, and none of the needles.
+
+    Entities and letters beyond ASCII can turn into a needle, so a tag with either does not match.
     """
-    tags = F.transform(
-        _start_tags(html, (kind.tag for kind in wanted)),
-        lambda source: F.struct(F.lower(F.regexp_extract(source, r"^<(\w+)", 1)).alias("name"), source.alias("source")),
-    )
-    if any(kind.needles for kind in wanted):
-        tags = F.filter(tags, lambda tag: reduce(or_, (_may_match(tag, kind) for kind in wanted)))
+    initials = re.escape("".join(sorted({needle[0] for needle in needles})))
+    no_needle = f"(?!{'|'.join(map(re.escape, needles))})"
+    excluded = r'"&\x80-\x{10ffff}'
+    value = rf"(?:[^{excluded}{initials}]+|{no_needle}[^{excluded}])*+"
+    if name == "script":
+        return rf'script(?: (?:{no_needle}[\w-])++="{value}")*+></script>'
+    return rf'{name}(?: [\w-]+="{value}")*+>'
+
 
-    def element(tag: Column) -> Column:
-        attributes = F.transform(
-            _raw_attributes(tag, wanted), lambda entry: F.struct(entry["name"], decode_entities(entry["value"]))
-        )
-        return tag.withField("attributes", F.map_from_entries(attributes))
+def named(found: Column | str, name: str) -> Column:
+    """Those of the ``tokens`` that have this name."""
+    return F.filter(found, lambda token: token.startswith(f"<{name[0]}") | token.startswith(f"<{name[0].upper()}"))
 
-    return F.transform(tags, element)
 
+def start_tag(script: Column) -> Column:
+    """The opening tag of a script's token."""
+    return F.regexp_extract(script, _LEADING_TAG, 0)
 
-def count_tags(html: Column, name: str) -> Column:
-    """The number of start tags with this name."""
-    return F.size(_start_tags(html, [name]))
 
+def inline_text(script: Column) -> Column:
+    """What follows the opening tag in a script's token."""
+    return F.regexp_replace(script, _LEADING_TAG, "")
 
-def split_script(script: Column) -> Column:
-    """A script element as a struct of ``start_tag``, ``inline_text`` and ``attributes``."""
 
-    def parts(start_tag: Column) -> Column:
-        text = F.substr(script["source"], F.length(start_tag) + 1)
-        attributes = script["attributes"].alias("attributes")
-        return F.struct(start_tag.alias("start_tag"), text.alias("inline_text"), attributes)
+def attribute_values(tags: Column, name: str) -> Column:
+    """The undecoded value of this attribute, or the first if it repeats, for each start tag that has it."""
+    up_to_it = rf"<\w++(?:{_GAP}(?!{name}[{SPACE}/>=]){_ATTRIBUTE})*+{_GAP}"
+    pattern = rf"(?i)\G(?:{up_to_it}>?+)++{name}{_CAPTURED_VALUE}{_ATTRIBUTES}>"
+    return F.regexp_extract_all(F.array_join(tags, ""), F.lit(pattern), 1)
 
-    return bind(F.regexp_extract(script["source"], rf"^<\w+{_ATTRIBUTES}>", 0), parts)
+
+def attributes(tag: Column) -> Column:
+    """A start tag's attributes as structs of lower-cased ``name`` and undecoded ``value``; the first of a name wins."""
+    next_one = rf"\G(?:^<\w+)?+{_GAP}"
+    names = F.regexp_extract_all(F.lower(tag), F.lit(rf"{next_one}({_ATTRIBUTE_NAME}){_VALUE}"), 1)
+    values = F.regexp_extract_all(tag, F.lit(rf"{next_one}{_ATTRIBUTE_NAME}{_CAPTURED_VALUE}"), 1)
+    return first_per_name(F.arrays_zip(names.alias("name"), values.alias("value")))
 
 
 def visible_chars(html: Column) -> Column:
     """How many code points lie outside markup and text-only elements, not counting white space."""
-    hidden = rf"(?i)(?:[{SPACE}]+|<(?>{_PLAIN_END_TAG}|{_MARKUP}))++"
-    return F.length(F.regexp_replace(F.coalesce(html, F.lit("")), hidden, ""))
+    return F.length(F.regexp_replace(F.coalesce(html, F.lit("")), rf"(?i){_HIDDEN}++", ""))
 
 
 def shows_at_least(html: Column, n_chars: int) -> Column:
     """Whether ``visible_chars`` reaches ``n_chars``. Reads no further than it must to tell."""
-    hidden = rf"(?:[{SPACE}]+|<(?>{_PLAIN_END_TAG}|{_MARKUP}))*+"
-    return F.coalesce(html, F.lit("")).rlike(rf"(?is)^(?:{hidden}.){{{n_chars}}}+")
+    return F.coalesce(html, F.lit("")).rlike(rf"(?is)^(?:{_HIDDEN}*+.){{{n_chars}}}+")
 
 
 def is_blank(html: Column) -> Column:
     """Whether a document is null, empty or only white space."""
     return html.isNull() | html.rlike(rf"^[{SPACE}]*+\z")
-
-
-def _start_tags(html: Column, names: Iterable[str]) -> Column:
-    is_wanted = rf"(?:{'|'.join(names)}){_NAME_END}"
-    skipped = rf"(?>[^<]*)(?:<(?>{_PLAIN_END_TAG}|(?!{is_wanted}){_MARKUP}?+)[^<]*)*+"
-    pattern = rf"(?i)\G{skipped}(<(?>{_SCRIPT}|\w++{_ATTRIBUTES}>))"
-    return F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(pattern), 2)
-
-
-def _may_match(tag: Column, kind: Wanted) -> Column:
-    if not kind.needles:
-        return tag["name"] == kind.tag
-    # An entity can spell any needle, so tags with an ampersand are always read.
-    hints = ("&", *kind.needles)
-    return (tag["name"] == kind.tag) & bind(F.lower(tag["source"]), lambda text: reduce(or_, map(text.contains, hints)))
-
-
-def _raw_attributes(tag: Column, wanted: Sequence[Wanted]) -> Column:
-    """The undecoded (name, value) pairs that are wanted of this tag."""
-    choices = [
-        F.when(tag["name"] == kind.tag, _one_attribute(tag["source"], kind.attribute))
-        for kind in wanted
-        if kind.attribute
-    ]
-    if len(choices) < len(wanted):
-        choices.append(_all_attributes(tag["source"]))
-    return F.coalesce(*choices)
-
-
-def _one_attribute(source: Column, name: str) -> Column:
-    others = rf"(?:{_GAP}(?!{name}[{SPACE}/>=]){_ATTRIBUTE})*+"
-    values = F.regexp_extract_all(source, F.lit(rf"(?i)^<\w++{others}{_GAP}{name}{_CAPTURED_VALUE}"), 1)
-    return F.transform(values, lambda value: F.struct(F.lit(name).alias("name"), value.alias("value")))
-
-
-def _all_attributes(source: Column) -> Column:
-    def entry(written: Column) -> Column:
-        name = F.lower(F.regexp_extract(written, rf"^{_ATTRIBUTE_NAME}", 0))
-        value = F.regexp_extract(written, rf"^{_ATTRIBUTE_NAME}{_CAPTURED_VALUE}", 1)
-        return F.struct(name.alias("name"), value.alias("value"))
-
-    written = F.regexp_extract_all(source, F.lit(rf"\G(?:^<\w+)?+{_GAP}({_ATTRIBUTE})(?:{_GAP}>(?s:.*))?+"), 1)
-    return first_per_name(F.transform(written, entry))

@@ -86,11 +86,16 @@ def compact_responses(responses: DataFrame, output: str) -> DataFrame:
     repeated = ids.where(F.col("n_copies") > 1)
     singles = prefilter(responses, repeated, "response_id", invert=True)
     merged = prefilter(responses, repeated, "response_id").dropDuplicates(["response_id"])
-    store = Store(responses.sparkSession, output)
-    store.commit({COMPACTED: singles.union(merged)})
-
     given = ids.groupBy("crawl_date").agg(F.sum("n_copies").alias("n_rows_in"), F.count("*").alias("n_attempts"))
-    written = (
+
+    def check_counts(written: DataFrame) -> None:
+        compared = given.join(written.groupBy("crawl_date").count(), "crawl_date", "full")
+        if wrong := compared.where(~F.col("count").eqNullSafe(F.col("n_attempts"))).collect():
+            raise CountMismatch(f"the rows written differ from the attempts given: {wrong}")
+
+    store = Store(responses.sparkSession, output)
+    store.commit({COMPACTED: singles.union(merged)}, check=check_counts)
+    held = (
         store.read(COMPACTED)
         .groupBy("crawl_date")
         .agg(
@@ -100,7 +105,4 @@ def compact_responses(responses: DataFrame, output: str) -> DataFrame:
             F.max("stored_at").alias("last_stored_at"),
         )
     )
-    account = materialize(given.join(written, "crawl_date", "left"))
-    if wrong := account.where(~F.col("n_rows_out").eqNullSafe(F.col("n_attempts"))).first():
-        raise CountMismatch(f"crawl {wrong.crawl_date} has {wrong.n_attempts} attempts but {wrong.n_rows_out} rows")
-    return account.drop("n_attempts")
+    return given.drop("n_attempts").join(held, "crawl_date")

@@ -10,7 +10,7 @@ from webstrata.functions.arrays import haystack, or_empty
 from webstrata.functions.headers import header_value
 from webstrata.operators.catalog import Catalog
 from webstrata.operators.discovery import BANNER_HEADERS
-from webstrata.operators.features import PAGE_FEATURES, with_features
+from webstrata.operators.features import DETECTION_FEATURES, with_features
 from webstrata.operators.pages import latest, likely_latest
 from webstrata.operators.validation import audits
 
@@ -45,7 +45,7 @@ def with_traits(pages: DataFrame, catalog: Catalog) -> DataFrame:
     worded = {"path": paths, "div": F.col("div_ids"), "banner": banners, "header": header_names}
     words = (tagged(origin, F.regexp_extract_all(haystack(texts), F.lit(_WORD), 0)) for origin, texts in worded.items())
 
-    features = with_features(pages, [*PAGE_FEATURES, "script_sources", "resources"])
+    features = with_features(pages, [*DETECTION_FEATURES, "script_sources", "resources"])
     detected = catalog.match(features.withColumn("words", F.array_distinct(F.concat(*words))))
     return detected.select(*pages.columns, "technologies", F.concat("words", tagged("uses", "technologies")).alias("traits"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from webstrata.functions import urls
 from webstrata.functions.arrays import comma_list, with_total_slot
 from webstrata.operators.detect import BUILT_IN
-from webstrata.operators.features import internal_urls, with_features
+from webstrata.operators.features import internal_urls, link_urls, with_features
 
 
 def host_profiles(archive: DataFrame) -> DataFrame:
@@ -16,9 +16,9 @@ def host_profiles(archive: DataFrame) -> DataFrame:
     detected = BUILT_IN.match(with_features(pages.where(F.col("site") != "")), ["link", "div", "script", "generator"])
     sizes = {
         "n_pages": F.lit(1),
-        "n_links": F.size("links"),
+        "n_links": F.size(link_urls()),
         "n_internal_links": F.size(internal_urls()),
-        "n_scripts": F.size("scripts"),
+        "n_scripts": F.size("script_parts.texts"),
     }
     rows = detected.withColumns(sizes).withColumn("technology", F.explode(with_total_slot("technologies")))
     totals = (F.sum(F.when(F.col("technology").isNull(), F.col(name))).alias(name) for name in sizes)

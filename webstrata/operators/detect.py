@@ -4,6 +4,7 @@ Detection is a projection: it needs no shuffle and no Python, and works unchange
 For catalogs of hundreds of rules, see ``webstrata.operators.catalog``.
 """
 
+import re
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Sequence
@@ -16,13 +17,11 @@ from pyspark.sql import functions as F
 from webstrata.functions import urls
 from webstrata.functions.arrays import SEPARATOR, bind, comma_list, haystack, name_set
 from webstrata.functions.headers import header_value
-from webstrata.operators.features import internal_urls, script_values, with_features
+from webstrata.operators.features import FEATURE_OF_VECTOR, internal_urls, link_urls, script_values, with_features
 from webstrata.operators.frames import unnest
 from webstrata.operators.pages import BY_SITE, BY_SITE_AND_CRAWL, latest, likely_latest
 from webstrata.rules import BUILT_IN_RULES, VECTORS, Rule
 
-_FEATURE_OF_VECTOR = {"link": "links", "div": "div_ids", "script": "scripts", "generator": "generator"}
-
 
 class Detector(ABC):
     """Finds technologies in two steps, so that features can be joined or shared in between."""
@@ -56,11 +55,12 @@ class RuleSet(Detector):
         return RuleSet(tuple(rule for rule in self.rules if rule.vector in vectors), self.strict)
 
     def features(self, pages: DataFrame) -> DataFrame:
-        names = [name for vector, name in _FEATURE_OF_VECTOR.items() if self.only(vector).rules]
         needles = {
-            _FEATURE_OF_VECTOR[vector]: [rule.needle for rule in self.only(vector).rules] for vector in ("link", "div")
+            name: tuple(rule.needle for rule in rules)
+            for vector, name in FEATURE_OF_VECTOR.items()
+            if (rules := self.only(vector).rules)
         }
-        return with_features(pages, names, needles)
+        return with_features(pages, list(needles), needles)
 
     def match(self, features: DataFrame, vectors: Sequence[str] = VECTORS) -> DataFrame:
         return features.withColumn("technologies", self.only(*vectors).technologies())
@@ -103,16 +103,15 @@ def _search(vector: str, field: str, rules: list[Rule], strict: bool) -> Column:
     """Per rule, its technology if it matches and null if not."""
     ending = ""
     if strict and vector == "link":
-        paths = F.transform(F.col("links.url"), lambda url: urls.own_path(url, F.col("site")))
+        paths = F.transform(link_urls(), lambda url: urls.own_path(url, F.col("site")))
         values, ending = F.array_append(paths, ""), SEPARATOR
     elif strict and vector == "script":
-        values = script_values(names=False, text=False)
+        values = script_values(names=False, texts=False)
     else:
         values = vector_values(vector, field)
-    return bind(
-        haystack(values),
-        lambda text: F.array(*(F.when(text.contains(rule.needle + ending), rule.technology) for rule in rules)),
-    )
+    # A literal pattern skips through long scripts, where ``contains`` would test every position.
+    patterns = [(re.escape(rule.needle + ending), rule.technology) for rule in rules]
+    return bind(haystack(values), lambda text: F.array(*(F.when(text.rlike(needle), name) for needle, name in patterns)))
 
 
 def findings(pages: DataFrame, detector: Detector = BUILT_IN) -> DataFrame:

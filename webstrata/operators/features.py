@@ -1,18 +1,4 @@
-"""Turn raw HTML into the feature columns that all detectors share.
-
-``div_ids``
-    The lower-cased id of every div that has one.
-``links``
-    (tag, url) for every non-empty anchor target, then every non-empty form action, lower-cased.
-``scripts``
-    (start_tag, inline_text, attributes) for every script.
-``script_sources``
-    Just the lower-cased, trimmed ``src`` values, which are cheaper to get than whole scripts.
-``resources``
-    The lower-cased targets of ``link`` elements, such as style sheets and icons.
-``generator``
-    The lower-cased content of the first generator meta tag that has one, else the empty string.
-"""
+"""Turn raw HTML into the feature columns that all detectors share."""
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import cache
@@ -22,115 +8,140 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webstrata.functions import html, urls
+from webstrata.functions.arrays import bind
+from webstrata.functions.entities import decode_entities
 from webstrata.functions.headers import normalized_headers
-from webstrata.functions.html import Wanted
 from webstrata.operators.frames import unnest
 
 
-def _elements(tag: str) -> Column:
-    return F.filter("elements", lambda element: element["name"] == tag)
+def _start_tags(name: str) -> Column:
+    found = html.named("tokens", name)
+    return F.transform(found, html.start_tag) if name == "script" else found
 
 
-def _attribute_values(tag: str, attribute: str) -> Column:
-    return F.array_compact(F.transform(_elements(tag), lambda element: F.lower(element["attributes"][attribute])))
+def _decoded_and_lowered(values: Column) -> Column:
+    return F.transform(values, lambda value: F.lower(decode_entities(value)))
+
+
+def _values(tag: str, attribute: str) -> Column:
+    return _decoded_and_lowered(html.attribute_values(_start_tags(tag), attribute))
+
+
+def _attribute_map(tag: Column) -> Column:
+    decoded = F.transform(html.attributes(tag), lambda entry: F.struct(entry["name"], decode_entities(entry["value"])))
+    return F.map_from_entries(decoded)
 
 
 def _div_ids() -> Column:
-    return _attribute_values("div", "id")
+    """The lower-cased id of every div that has one."""
+    return _values("div", "id")
 
 
 def _links() -> Column:
-    def links_of(tag: str, attribute: str) -> Column:
-        targets = F.array_remove(_attribute_values(tag, attribute), "")
-        return F.transform(targets, lambda url: F.struct(F.lit(tag).alias("tag"), url.alias("url")))
-
-    return F.concat(links_of("a", "href"), links_of("form", "action"))
+    """The non-empty, lower-cased targets of ``anchors`` and actions of ``forms``."""
+    return F.struct(
+        F.array_remove(_values("a", "href"), "").alias("anchors"),
+        F.array_remove(_values("form", "action"), "").alias("forms"),
+    )
 
 
-def _scripts() -> Column:
-    return F.transform(_elements("script"), html.split_script)
+def _resources() -> Column:
+    """The lower-cased targets of link elements, such as style sheets and icons."""
+    return _values("link", "href")
 
 
 def _script_sources() -> Column:
-    return F.transform(_attribute_values("script", "src"), lambda src: F.trim(src))
+    """The lower-cased, trimmed ``src`` of every script that has one."""
+    return F.transform(_values("script", "src"), lambda src: F.trim(src))
 
 
-def _resources() -> Column:
-    return _attribute_values("link", "href")
+def _script_parts() -> Column:
+    """The ``attributes`` (``names`` and ``values``) and inline ``texts`` of all scripts together, lower-cased."""
 
+    def names_and_values(entries: Column) -> Column:
+        return F.struct(entries["name"].alias("names"), _decoded_and_lowered(entries["value"]).alias("values"))
+
+    entries = F.flatten(F.transform(F.array_remove(_start_tags("script"), "<script>"), html.attributes))
+    texts = F.transform(html.named("tokens", "script"), lambda script: F.lower(html.inline_text(script)))
+    return F.struct(bind(entries, names_and_values).alias("attributes"), texts.alias("texts"))
 
-def _generator() -> Column:
-    def content_if_generator(meta: Column) -> Column:
-        named = meta["attributes"]["name"].rlike(rf"(?i)^[{html.SPACE}]*+generator[{html.SPACE}]*+\z")
-        return F.when(named, meta["attributes"]["content"])
 
-    contents = F.array_compact(F.transform(_elements("meta"), content_if_generator))
-    return F.lower(F.coalesce(F.get(contents, 0), F.lit("")))
+def _scripts() -> Column:
+    """Each script's ``start_tag`` and ``inline_text`` as written, and its decoded ``attributes``."""
+    return F.transform(
+        html.named("tokens", "script"),
+        lambda script: F.struct(
+            html.start_tag(script).alias("start_tag"),
+            html.inline_text(script).alias("inline_text"),
+            bind(html.start_tag(script), _attribute_map).alias("attributes"),
+        ),
+    )
+
+
+def _generator() -> Column:
+    """The lower-cased content of the first generator meta tag that has one, else the empty string."""
+    is_generator = rf"(?i)^[{html.SPACE}]*+generator[{html.SPACE}]*+\z"
+    metas = F.transform(_start_tags("meta"), _attribute_map)
+    contents = F.transform(metas, lambda meta: F.when(meta["name"].rlike(is_generator), meta["content"]))
+    return F.lower(F.coalesce(F.get(F.array_compact(contents), 0), F.lit("")))
 
 
 class _Feature(NamedTuple):
-    reads: tuple[Wanted, ...]
+    tags: tuple[str, ...]
     column: Callable[[], Column]
 
 
-# Building these expressions takes thousands of calls into the JVM, so each is built once.
+# Building one of these expressions takes hundreds of calls into the JVM, so each is built once.
 _FEATURES = {
-    "div_ids": _Feature((Wanted("div", "id"),), cache(_div_ids)),
-    "links": _Feature((Wanted("a", "href"), Wanted("form", "action")), cache(_links)),
-    "script_sources": _Feature((Wanted("script", "src"),), cache(_script_sources)),
-    "scripts": _Feature((Wanted("script"),), cache(_scripts)),
-    "resources": _Feature((Wanted("link", "href"),), cache(_resources)),
-    "generator": _Feature((Wanted("meta"),), cache(_generator)),
+    "div_ids": _Feature(("div",), cache(_div_ids)),
+    "links": _Feature(("a", "form"), cache(_links)),
+    "resources": _Feature(("link",), cache(_resources)),
+    "script_sources": _Feature(("script",), cache(_script_sources)),
+    "script_parts": _Feature(("script",), cache(_script_parts)),
+    "scripts": _Feature(("script",), cache(_scripts)),
+    "generator": _Feature(("meta",), cache(_generator)),
 }
-PAGE_FEATURES = ("div_ids", "links", "scripts", "generator")
-
-
-@cache
-def _body_elements(wanted: tuple[Wanted, ...]) -> Column:
-    return html.elements(F.col("body"), wanted)
+FEATURE_OF_VECTOR = {"link": "links", "div": "div_ids", "script": "script_parts", "generator": "generator"}
+DETECTION_FEATURES = tuple(FEATURE_OF_VECTOR.values())
 
 
 def with_features(
-    pages: DataFrame, names: Sequence[str] = PAGE_FEATURES, needles: Mapping[str, Sequence[str]] | None = None
+    pages: DataFrame, names: Sequence[str] = DETECTION_FEATURES, needles: Mapping[str, Sequence[str]] | None = None
 ) -> DataFrame:
     """Add the named features of ``body``. The HTML is read once, in the JVM, with no shuffle.
 
-    A feature named in ``needles`` may leave out the values that hold none of its needles.
+    A feature named in ``needles`` may leave out values that hold none of its needles.
     """
     if not names:
         return pages
-    wanted = {
-        kind.tag: kind._replace(needles=tuple((needles or {}).get(name, ())))
-        for name, feature in _FEATURES.items()
-        if name in names
-        for kind in feature.reads
-    }
-    parsed = pages.withColumn("elements", _body_elements(tuple(wanted.values())))
-    return parsed.withColumns({name: _FEATURES[name].column() for name in names}).drop("elements")
+    wanted = {tag: (needles or {}).get(name, ()) for name in names for tag in _FEATURES[name].tags}
+    if "meta" in wanted:
+        # The first generator tag decides, whatever its content holds.
+        wanted["meta"] = ["generator"]
+    tokenized = pages.withColumn("tokens", html.tokens(F.col("body"), wanted))
+    return tokenized.select(*pages.columns, *(_FEATURES[name].column().alias(name) for name in names))
 
 
-def internal_urls() -> Column:
-    """The URLs in ``links`` that count as the site's own."""
-    return F.filter(F.col("links.url"), lambda url: urls.is_internal(url, F.col("site")))
+def link_urls() -> Column:
+    """The URLs in ``links``: first those of anchors, then those of forms."""
+    return F.concat("links.anchors", "links.forms")
 
 
-def script_values(*, names: bool = True, text: bool = True) -> Column:
-    """The lower-cased attribute values of ``scripts``, and by default their attribute names and inline text."""
+def internal_urls() -> Column:
+    """The URLs in ``links`` that count as the site's own."""
+    return F.filter(link_urls(), lambda url: urls.is_internal(url, F.col("site")))
 
-    def values(script: Column) -> Column:
-        parts = [F.map_values(script["attributes"])]
-        if names:
-            parts.append(F.map_keys(script["attributes"]))
-        if text:
-            parts.append(F.array(script["inline_text"]))
-        return F.concat(*parts)
 
-    return F.transform(F.flatten(F.transform("scripts", values)), lambda value: F.lower(value))
+def script_values(*, names: bool = True, texts: bool = True) -> Column:
+    """The attribute values in ``script_parts``, and by default the attribute names and inline texts as well."""
+    parts = {"attributes.values": True, "attributes.names": names, "texts": texts}
+    return F.concat(*(f"script_parts.{part}" for part, wanted in parts.items() if wanted))
 
 
 def feature_table(pages: DataFrame) -> DataFrame:
     """Each page's domain, div ids, links, scripts and generator."""
-    return with_features(pages).select("response_id", "domain", *PAGE_FEATURES)
+    names = ("div_ids", "links", "scripts", "generator")
+    return with_features(pages, names).select("response_id", "domain", *names)
 
 
 def feature_counts(features: DataFrame) -> DataFrame:
@@ -139,7 +150,7 @@ def feature_counts(features: DataFrame) -> DataFrame:
     return features.select(
         "response_id",
         F.size("div_ids").alias("n_div_ids"),
-        F.size("links").alias("n_links"),
+        F.size(link_urls()).alias("n_links"),
         F.size("scripts").alias("n_scripts"),
         F.size(with_source).alias("n_script_sources"),
         "generator",
@@ -158,9 +169,11 @@ def div_id_table(pages: DataFrame) -> DataFrame:
 
 def link_table(pages: DataFrame) -> DataFrame:
     """One row per link, anchors before forms, with whether it counts as the site's own."""
-    links = unnest(with_features(pages, ["links"]), ["response_id", "domain", "site"], "links", "link")
-    internal = urls.is_internal(F.col("link.url"), F.col("site"))
-    return links.select("response_id", "domain", "pos", "link.tag", "link.url", internal.alias("internal"))
+    n_anchors = F.size("links.anchors").alias("n_anchors")
+    links = unnest(with_features(pages, ["links"]), ["response_id", "domain", "site", n_anchors], link_urls(), "url")
+    tag = F.when(F.col("pos") < F.col("n_anchors"), "a").otherwise("form")
+    internal = urls.is_internal(F.col("url"), F.col("site"))
+    return links.select("response_id", "domain", "pos", tag.alias("tag"), "url", internal.alias("internal"))
 
 
 def script_table(pages: DataFrame) -> DataFrame:

@@ -17,7 +17,9 @@ def unnest(rows: DataFrame, keep: Sequence[Column | str], values: Column | str,
     A plain explode lets the optimizer push a test for emptiness down to the scan, where it would
     compute the array a second time. An outer explode does not.
     """
-    return rows.select(*keep, F.posexplode_outer(values).alias("pos", name)).where(F.col(name).isNotNull())
+    narrow = rows.select(*keep, (F.col(values) if isinstance(values, str) else values).alias("unnested"))
+    exploded = narrow.select("*", F.posexplode_outer("unnested").alias("pos", name)).drop("unnested")
+    return exploded.where(F.col(name).isNotNull())
 
 
 def first_rows(rows: DataFrame, n: int, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Graph algorithms as joins and aggregates.
 
-Every iteration is checkpointed to shared storage. Both sides of a join therefore reach it through plain
+Every iteration is written to shared storage. Both sides of a join therefore reach it through plain
 shuffles, which lets adaptive execution split the partition of a node that many others point to.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webstrata.functions.arrays import with_total_slot
-from webstrata.sources.workspace import materialize
+from webstrata.sources.workspace import materialize, stage
 
 _STRIDE = 5
 
@@ -30,7 +30,7 @@ def _advance(paths: DataFrame, jumps: DataFrame, times: int) -> DataFrame:
 
 
 def _single_hops(pointers: DataFrame) -> DataFrame:
-    return materialize(pointers.toDF("node", "target").withColumn("hops", F.lit(1).cast("long")))
+    return stage(pointers.toDF("node", "target").withColumn("hops", F.lit(1).cast("long")))
 
 
 def walk(starts: DataFrame, pointers: DataFrame, max_hops: int) -> DataFrame:
@@ -40,7 +40,7 @@ def walk(starts: DataFrame, pointers: DataFrame, max_hops: int) -> DataFrame:
     """
     stride = math.isqrt(max_hops) + 1
     hops = _single_hops(pointers)
-    strides = materialize(_advance(hops, hops, stride - 1))
+    strides = stage(_advance(hops, hops, stride - 1))
     at_start = starts.toDF("node").withColumns({"target": F.col("node"), "hops": F.lit(0)})
     return _advance(at_start, strides, stride)
 
@@ -49,7 +49,7 @@ def _roots(pointers: DataFrame) -> DataFrame:
     """Each node of a forest of (node, parent) pointers with its root as ``target``."""
     paths, reach = _single_hops(pointers), 1
     while True:
-        paths, reach = materialize(_advance(paths, paths, _STRIDE - 1)), reach * _STRIDE
+        paths, reach = stage(_advance(paths, paths, _STRIDE - 1)), reach * _STRIDE
         if paths.where(F.col("hops") == reach).isEmpty():
             return paths.drop("hops")
 
@@ -63,7 +63,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     def downward(pairs: DataFrame) -> DataFrame:
         ordered = pairs.select(F.greatest(*pairs.columns).alias("high"), F.least(*pairs.columns).alias("low"))
-        return materialize(ordered.where(F.col("high") != F.col("low")).distinct())
+        return stage(ordered.where(F.col("high") != F.col("low")).distinct())
 
     remaining, levels = downward(edges), []
     while not levels or not remaining.isEmpty():

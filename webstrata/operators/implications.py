@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from webstrata.functions.arrays import or_empty
 from webstrata.operators.frames import collect_if_small, unnest
-from webstrata.sources.workspace import materialize
+from webstrata.sources.workspace import stage
 
 # So many implications lead to at most a million pairs.
 MAX_IN_MEMORY = 1_000
@@ -29,7 +29,7 @@ def closure(implications: DataFrame, max_in_memory: int = MAX_IN_MEMORY) -> Data
         return F.broadcast(implications.sparkSession.createDataFrame(_close_in_memory(few)))
     pairs = _close_with_joins(edges)
     step = F.struct(F.col("implies").alias("technology"), "depth")
-    closed = materialize(pairs.groupBy("technology").agg(F.collect_list(step).alias("implied")))
+    closed = stage(pairs.groupBy("technology").agg(F.collect_list(step).alias("implied")))
     return F.broadcast(closed) if pairs.count() <= MAX_BROADCAST_PAIRS else closed
 
 
@@ -50,12 +50,12 @@ def _close_in_memory(edges: pa.Table) -> pa.Table:
 
 def _close_with_joins(edges: DataFrame) -> DataFrame:
     """Join the known paths to each other, which doubles their length, until no pair is new."""
-    paths = materialize(edges.distinct().withColumn("depth", F.lit(1)))
+    paths = stage(edges.distinct().withColumn("depth", F.lit(1)))
     n_before, n_paths = -1, paths.count()
     while n_paths > n_before:
         heads, tails = paths.toDF("technology", "via", "head"), paths.toDF("via", "implies", "tail")
         longer = heads.join(tails, "via").select("technology", "implies", F.col("head") + F.col("tail"))
-        paths = materialize(paths.union(longer).groupBy("technology", "implies").agg(F.min("depth").alias("depth")))
+        paths = stage(paths.union(longer).groupBy("technology", "implies").agg(F.min("depth").alias("depth")))
         n_before, n_paths = n_paths, paths.count()
     return paths.where(F.col("technology") != F.col("implies"))
 

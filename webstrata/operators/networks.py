@@ -76,8 +76,7 @@ def account_groups(pages: DataFrame) -> DataFrame:
 
 def link_rank(pages: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each site's PageRank over the anchors between latest pages, with its inbound links and technologies."""
-    anchors = F.filter("links", lambda link: link["tag"] == "a")
-    hosts = F.array_except(F.transform(anchors, lambda link: urls.host(link["url"])), F.array("site", F.lit("")))
+    hosts = F.array_except(F.transform("links.anchors", urls.host), F.array("site", F.lit("")))
     parsed = BUILT_IN.match(with_features(likely_latest(pages))).withColumn("hosts", hosts)
     sites = materialize(latest(parsed, "technologies", "hosts").select(F.col("site").alias("node"), "technologies", "hosts"))
 

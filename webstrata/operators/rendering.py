@@ -17,10 +17,14 @@ from webstrata.operators.pages import once_each
 MIN_VISIBLE_CHARS = 50
 
 
+def _n_scripts() -> Column:
+    return F.size(html.tokens(F.col("body"), {"script": ()}))
+
+
 def triage_reason(min_chars: int = MIN_VISIBLE_CHARS) -> Column:
     """``empty_body``, or ``script_shell`` for scripts with hardly any text; null for a page that can be judged."""
     body = F.col("body")
-    is_shell = ~html.shows_at_least(body, min_chars) & (html.count_tags(body, "script") > 0)
+    is_shell = ~html.shows_at_least(body, min_chars) & (_n_scripts() > 0)
     return F.when(html.is_blank(body), "empty_body").when(is_shell, "script_shell")
 
 
@@ -36,7 +40,7 @@ def triage(pages: DataFrame, min_chars: int = MIN_VISIBLE_CHARS) -> DataFrame:
         "domain",
         "reason",
         html.visible_chars(F.col("body")).alias("visible_chars"),
-        html.count_tags(F.col("body"), "script").alias("n_scripts"),
+        _n_scripts().alias("n_scripts"),
     )
 
 

@@ -50,3 +50,6 @@ BUILT_IN_RULES = (
     Rule("GoDaddy Website Builder", "generator", "starfield technologies"),
 )
 BUILT_IN_TECHNOLOGIES = tuple(sorted({rule.technology for rule in BUILT_IN_RULES}))
+
+# (technology, implies). Used only where implications are asked for and the caller gives none.
+BUILT_IN_IMPLICATIONS = (("Yoast SEO", "WordPress"),)

@@ -111,10 +111,14 @@ class HttpTransport:
             if error.reason.startswith(urllib.request.HTTPRedirectHandler.inf_msg):
                 error.close()
                 raise TooManyRedirects(url) from error
-            response = error.fp
+            response = error
         with response:
             return Answer(response.status, response.getheaders(), self._read_text(response))
 
+    def __getstate__(self) -> dict:
+        # Each task builds its own opener.
+        return {name: value for name, value in vars(self).items() if name != "_opener"}
+
     @cached_property
     def _opener(self) -> urllib.request.OpenerDirector:
         # Built by hand, so that a redirect can lead to nothing but HTTP and HTTPS.
@@ -141,6 +145,8 @@ class HttpTransport:
                 raise BodyTooLarge(response.url)
             if time.monotonic() > deadline:
                 raise TimeoutError(response.url)
+        if response.length:
+            raise http.client.IncompleteRead(bytes(body), response.length)
         try:
             return body.decode(response.headers.get_content_charset("utf-8"), "replace")
         except (LookupError, ValueError):

@@ -8,8 +8,9 @@ Every change goes to a new numbered folder and counts only once its marker exist
 Nothing is overwritten or deleted. A store has one writer at a time and any number of readers.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -65,16 +66,28 @@ class Store:
         """The labels of all commits, oldest first. A job skips the work whose label is here."""
         return [unquote(commit.label) for commit in self._commits() if commit.label]
 
-    def commit(self, changes: Mapping[Table, DataFrame], label: str = "", *, replace: bool = False) -> None:
-        """Write rows for every table of the store. With ``replace`` they take the place of all earlier rows."""
+    def commit(
+        self,
+        changes: Mapping[Table, DataFrame],
+        label: str = "",
+        *,
+        replace: bool = False,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Write rows for every table of the store. With ``replace`` they take the place of all earlier rows.
+
+        ``check`` is given each table's rows as written; if it raises, readers never see the commit.
+        """
         taken = [int(name) for name in files.list_names(self.spark, self.path) if name.isdigit()]
         number = max(taken, default=0) + 1
         for table, rows in changes.items():
             if table.key:
                 deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
                 rows = rows.withColumns({"deleted": deleted, "commit": F.lit(number)})
-            stored = rows.to(table.stored_schema())
-            stored.write.save(f"{self.path}/{number:08d}/{table.name}", table.format, partitionBy=table.partition)
+            folder, schema = f"{self.path}/{number:08d}/{table.name}", table.stored_schema()
+            rows.to(schema).write.save(folder, table.format, partitionBy=table.partition)
+            if check:
+                check(self.spark.read.load(folder, table.format, schema))
         kind = "full" if replace else "change"
         files.create_marker(self.spark, f"{self.path}/_commits/{number:08d}-{kind}-{quote(label, safe='')}")
 
@@ -85,16 +98,16 @@ class Store:
 
     def folders(self, table: Table) -> list[str]:
         """The folders that hold the table's current rows. Its other folders are safe to expire."""
-        folders = [f"{self.path}/{commit.number}/{table.name}" for commit in self._live_commits()]
+        commits = [f"{self.path}/{commit.number}" for commit in self._live_commits()]
         if not table.partition:
-            return folders
-        newest = {
-            name: f"{folder}/{name}"
-            for folder in folders
-            for name in files.list_names(self.spark, folder)
-            if name.startswith(f"{table.partition}=")
-        }
-        return list(newest.values())
+            return [f"{commit}/{table.name}" for commit in commits]
+        newest = {}
+        for commit in commits:
+            written = {name: files.list_names(self.spark, f"{commit}/{name}") for name in files.list_names(self.spark, commit)}
+            # The tables of a commit replace a partition together, also those that have no rows for it.
+            newest |= dict.fromkeys(chain(*written.values()))
+            newest |= {partition: f"{commit}/{table.name}/{partition}" for partition in written[table.name]}
+        return [folder for name, folder in newest.items() if folder and name.startswith(f"{table.partition}=")]
 
     def read(self, table: Table) -> DataFrame:
         """The table as of the last commit."""

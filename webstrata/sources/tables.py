@@ -1,7 +1,8 @@
 """Read and write plain Parquet tables."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from webstrata.sources import schemas
@@ -15,29 +16,30 @@ class SchemaError(ValueError):
     """A table lacks a column that a job needs, or holds it in the wrong type."""
 
 
-def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: str, optional: Collection[str] = ()) -> DataFrame:
     """The declared columns of a Parquet table; any others are ignored.
 
     Spark fills a declared column that the files lack with nulls, which would look like a crawl that
-    found nothing. This raises ``SchemaError`` instead.
+    found nothing. This raises ``SchemaError`` instead, unless the column is ``optional``.
     """
     table = spark.read.parquet(path)
     found = {field.name: field.dataType for field in table.schema}
-    columns = []
-    for field in StructType.fromDDL(schema):
-        if field.name not in found:
+    declared = StructType.fromDDL(schema)
+    for field in declared:
+        if field.name not in found and field.name not in optional:
             raise SchemaError(f"{path} has no column {field.name}")
-        if found[field.name] == field.dataType:
-            columns.append(field.name)
-        elif StringType() in (found[field.name], field.dataType):
+        if (found.get(field.name, field.dataType) == StringType()) != (field.dataType == StringType()):
             raise SchemaError(f"column {field.name} of {path} is not of type {field.dataType.simpleString()}")
-        else:
-            columns.append(F.col(field.name).cast(field.dataType))
-    return table.select(*columns)
+    return table.to(declared)
+
+
+def read_domains(spark: SparkSession, path: str) -> DataFrame:
+    """A domain list. Only ``root_domain`` is required; ``list_name`` and ``added_at`` are null if it lacks them."""
+    return read_table(spark, path, schemas.DOMAINS, optional=("list_name", "added_at"))
 
 
 def read_domain_list(spark: SparkSession, path: str) -> DataFrame:
-    """The ``root_domain`` of every list entry, as written."""
+    """Just the ``root_domain`` of every list entry, as written."""
     return read_table(spark, path, schemas.DOMAIN_LIST)
 
 

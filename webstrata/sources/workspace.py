@@ -28,3 +28,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them on shared storage, where they outlive any executor."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """The same through a Parquet table, optionally read back by another session.
+
+    This is what loops of joins need. A checkpoint keeps the size estimate of the plan behind it, and
+    joins multiply those estimates until the planner stalls on the arithmetic. A table has its true size.
+    """
+    spark = reader or rows.sparkSession
+    path = scratch_path(spark, "staged")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from webstrata.sources import schemas
 from webstrata.sources.store import Store, Table
-from webstrata.sources.workspace import scratch_path
+from webstrata.sources.workspace import stage
 
 BYTES_PER_CORE_AND_BATCH = 256 << 20
 
@@ -81,9 +81,7 @@ class MergingJob(StreamJob):
 
     def stage(self, batch: DataFrame) -> DataFrame:
         """Store a batch that ``merge`` reads more than once, so that its pages are parsed only once."""
-        path = scratch_path(self.spark, "batch")
-        batch.write.parquet(path)
-        return self.spark.read.schema(batch.schema).parquet(path)
+        return stage(batch, self.spark)
 
     def _commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch{batch_id}"

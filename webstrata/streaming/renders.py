@@ -30,7 +30,7 @@ class RenderJoin(MergingJob):
     ARRIVALS = Table(
         "arrivals",
         f"response_id bigint, site string, headers {schemas.HEADERS}, fetched_at timestamp, reason string, "
-        "render_id bigint, rendered_at timestamp, links array<struct<tag: string, url: string>>, "
+        "render_id bigint, rendered_at timestamp, links struct<anchors: array<string>, forms: array<string>>, "
         "in_markup array<string>",
     )
     PAIRS = Table(
