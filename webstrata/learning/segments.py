@@ -43,7 +43,8 @@ def segment_stacks(
     distinct = materialize(sites.groupBy("technologies").agg(F.count("*").alias("weight")))
     if n_tasks := math.ceil(distinct.count() / STACKS_PER_TASK):
         arranged = distinct.repartition(n_tasks, "technologies").sortWithinPartitions("technologies")
-        model = KMeans(k=n_segments, seed=seed, weightCol="weight", predictionCol="segment").fit(with_vector(arranged))
+        k_means = KMeans(k=n_segments, seed=seed, weightCol="weight", predictionCol="segment", solver="row")
+        model = k_means.fit(with_vector(arranged))
         sites, distinct = (model.transform(with_vector(rows)) for rows in (sites, distinct))
     else:
         sites, distinct = (with_vector(rows).withColumn("segment", F.lit(0)) for rows in (sites, distinct))

@@ -59,7 +59,7 @@ def mine_signatures(
     """Per technology, the best script tokens that occur almost only on audited sites known to use it."""
     audited = audits(known_stacks)
     tokens = F.array_distinct(F.regexp_extract_all(haystack(script_values(names=False)), F.lit(_TOKEN), 0))
-    tokenized = with_features(likely_latest(pages, among=audited), ["scripts"]).withColumn("tokens", tokens)
+    tokenized = with_features(likely_latest(pages, among=audited), ["script_parts"]).withColumn("tokens", tokens)
     sites = materialize(latest(tokenized, "tokens").join(audited, "site").select("tokens", "known"))
 
     uses = sites.select(F.explode("tokens").alias("token"), "known")
