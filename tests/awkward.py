@@ -93,6 +93,7 @@ IMPLICATIONS = [
     ("vue", "Wrong case"),
     ("Shop", "jQuery"),
 ]
+SUFFIXES = [("test", "generic"), ("xa.test", "country"), ("co.xa.test", "country"), ("", "generic"), ("Invalid", "x")]
 CATEGORIES = {
     "server": ["Apache", "Nginx", "Cloudflare"],
     "cms": ["WordPress", "GoDaddy Website Builder", "Hugo"],
@@ -105,11 +106,12 @@ CATEGORIES = {
 def awkward_tables(seed: int = 7) -> dict[str, list]:
     random = Random(seed)
     responses = _responses(random)
-    rules = [(f"B{n}", rule.technology, rule.vector, rule.field, rule.needle, 20 * (n % 6)) for n, rule in enumerate(BUILT_IN_RULES)]
+    rules = [{"sig_id": f"B{n}", "confidence": 20 * (n % 6), **rule._asdict()} for n, rule in enumerate(BUILT_IN_RULES)]
     listed = [*SITES, *ODD_DOMAINS, *[HOT_SITE] * 20, "x" * 250 + ".test", "a" * 64 + ".test", "new.test", "loop0.test"]
     listed += [f"hop{number}.test" for number in (0, 3, 4, 5, 7, 8, 9, 40)]
     labels = ["WordPress", "jQuery", "jQuery", "PHP", "Apache", "Hugo", "Hidden DB", 'Tracker "Lite"', "a\nb", None]
-    urls = ["https://S1.test/a", "http://u:p@s1.test:80?x", "https://s2.test#f", "//s3.test/", "https:///x", "ftp://a", None]
+    urls = ["https://S1.test/a", "http://u:p@s1.test:80?x", "https://s2.test#f", "https://s2.test "]
+    urls += ["//s3.test/", "https:///x", "ftp://a", None]
     return {
         "responses": responses,
         "renders": _renders(random, responses),
@@ -127,7 +129,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         "signature_edits": _edits(),
         "implications": IMPLICATIONS,
         "tech_categories": [(name, category) for category, names in CATEGORIES.items() for name in names],
-        "suffixes": [("test", "generic"), ("xa.test", "country"), ("co.xa.test", "country"), ("", "generic"), ("Invalid", "x")],
+        "suffixes": SUFFIXES,
         "pages": [(number, url, _body(random, "s1.test", 0)) for number, url in enumerate(urls * 4)],
     }
 

@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from webstrata.operators.pages import select_pages
+
 START = datetime(2025, 1, 6, tzinfo=UTC)
 
 _TEXT, _INT, _LONG, _TIME = pa.string(), pa.int32(), pa.int64(), pa.timestamp("us", "UTC")
@@ -73,6 +75,20 @@ def write_file(path: Path, name: str, records) -> str:
     return str(path)
 
 
+def lines_in(folder: Path) -> list[str]:
+    """The sorted lines of the text files that Spark wrote to a folder."""
+    return sorted(line for file in folder.glob("part-*") for line in file.read_text().splitlines())
+
+
+def pages_of(spark, attempts) -> DataFrame:
+    return select_pages(frame(spark, "responses", attempts))
+
+
+def pages_with(spark, bodies) -> DataFrame:
+    """One page of shop.test per body, numbered from 0."""
+    return pages_of(spark, [attempt(number, body=body) for number, body in enumerate(bodies)]).repartition(8)
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over a folder of tables."""
     with duckdb.connect(config={"threads": 2}) as connection:
@@ -91,7 +107,7 @@ def rows(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows, in any order, with floats equal up to rounding."""
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     order = [(field.name, "ascending") for field in expected.schema if field.type != pa.float64()]
     actual_rows, expected_rows = (table.sort_by(order).to_pylist() for table in (actual, expected))
     for found, wanted in zip(actual_rows, expected_rows):

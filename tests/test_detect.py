@@ -5,12 +5,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.awkward import FRAGMENTS
-from tests.helpers import attempt, frame, rows, run_sql, scripts
+from tests.helpers import attempt, frame, pages_of, pages_with, rows, run_sql, scripts
 from webstrata.dataset import Dataset
 from webstrata.operators import implications
 from webstrata.operators.catalog import Catalog, evidence, matches, page_rules, scores
 from webstrata.operators.detect import BUILT_IN, STRICT, RuleSet, profiles
-from webstrata.operators.pages import select_pages
 from webstrata.plans.sql import statement
 from webstrata.rules import BUILT_IN_RULES, BUILT_IN_TECHNOLOGIES
 
@@ -51,16 +50,12 @@ BODY_CASES = {
     "an unclosed script": ('<script>var t="</p>";jQuery(t)', "jQuery", ""),
     "entities in attributes": ('<script type="application/ld&#x2B;json"></script>', "Json-LD", "Json-LD"),
     "entities in script text": ('<script>"j&#113;uery"</script>', "", ""),
-    "the first generator": ('<meta name="generator" content="Hugo"><meta name="generator" content="WordPress">', "", ""),
-    "that has content": ('<meta name="generator"><meta content="WordPress 6" name="Generator">', "WordPress", "WordPress"),
+    "the first generator": ('<meta name=generator content="Hugo"><meta name=generator content="WordPress">', "", ""),
+    "that has content": ('<meta name=generator><meta content="WordPress 6" name=Generator>', "WordPress", "WordPress"),
     "spaces count": ('<meta name="generator" content="GoDaddy Website Builder">', "", ""),
 }
 
 
-def pages_of(spark, attempts):
-    return select_pages(frame(spark, "responses", attempts))
-
-
 @pytest.fixture(scope="module")
 def found(spark):
     attempts = [attempt(0, error=case, headers=headers) for case, (headers, _) in HEADER_CASES.items()]
@@ -102,7 +97,7 @@ def test_every_built_in_technology_occurs_in_the_sample_crawls(spark, folders):
 )
 def test_case_rule_order_and_matching_method_change_nothing(spark, built_in_catalog, bodies, shuffled):
     def found_by(detector, change=str):
-        return rows(profiles(pages_of(spark, [attempt(n, body=change(body)) for n, body in enumerate(bodies)]), detector))
+        return rows(profiles(pages_with(spark, map(change, bodies)), detector))
 
     expected = found_by(BUILT_IN)
     assert found_by(BUILT_IN, str.upper) == expected
@@ -122,7 +117,8 @@ def test_a_catalog_too_large_for_one_pass_matches_the_same(spark, folders):
 
 def test_scores_count_each_rule_once_and_stop_at_100(spark):
     rules = [("a", "A", "script", "", "one", 30), ("b", "A", "div", "", "one", 30), ("c", "B", "script", "", "one", 30)]
-    rules += [("d", "C", "script", "", "one", None), ("e", "C", "script", "", "ONE", 70), ("f", "C", "div", "", "one", -9)]
+    rules += [("d", "C", "script", "", "one", None), ("e", "C", "script", "", "ONE", 70)]
+    rules += [("f", "C", "div", "", "one", -9)]
     pages = pages_of(spark, [attempt(1, body=scripts("one", "one") + '<div id="one">')] * 2)
     scored = scores(page_rules(pages, Catalog(frame(spark, "signatures", rules))), "response_id")
     assert rows(scored) == [(1, "A", 60, 2, 2), (1, "C", 100, 3, 2)]
@@ -145,7 +141,8 @@ def test_evidence_covers_every_current_match(spark, folders, tables):
     hits = rows(run_sql(data.folder, statement("catalog_hits")), "kind", "id", "sig_id", "technology", "n_values")
     needles = dict(rows(data.signatures, "sig_id", "needle"))
     shown = rows(evidence(data.pages, data.catalog))
-    assert [row[:4] for row in shown] == sorted((sites[page], *hit) for kind, page, *hit in hits if kind == "page" and page in sites)
+    current = sorted((sites[page], *hit) for kind, page, *hit in hits if kind == "page" and page in sites)
+    assert [row[:4] for row in shown] == current
     assert all(needles[sig_id].lower() in snippet for _, sig_id, _, _, snippet in shown)
 
 

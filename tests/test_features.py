@@ -8,25 +8,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import html_model
-from tests.helpers import attempt, frame, rows
+from tests.helpers import attempt, pages_of, pages_with, rows
 from webstrata.functions import html
 from webstrata.operators import features
 from webstrata.operators.detect import BUILT_IN, STRICT
-from webstrata.operators.pages import select_pages
 
 ALL_FEATURES = ["div_ids", "links", "resources", "script_sources", "script_parts", "scripts", "generator"]
-# Pieces of made-up, deliberately broken markup.
-OPENINGS = ["<a", "<A", "<form", "<div", "<meta", "<script", "<SCRIPT", "<link", "<p", "</a", "<title", "<xmp", "<script-x"]
-ATTRIBUTES = [" href", "\nHREF", "/action", " id", " src", " SRC", " name", " content", " data-id", " data-vue", " =", "x"]
-VALUES = [
-    *("", "=", " = ", '=""', "=/a.php", '="/b.ASPX"', "='./c>.jsp'", '="generator"', "=' Generator\t'", '="WordPress"'),
-    *('="x-yui3-css-stamp"', '="/plain"', '="jquery"', '="ui\N{KELVIN SIGN}it"', '="/d&period;cgi"', "=a\"b'c", '="', "='"),
-    *('="&#x2F;&#46;cfm"', '="&amp;amp;&copy=1&copy &notit; &#0;&#150;&#xD800;&#99999999999;&#x1F33F&#;"', '="ÉΣ İ"'),
-]
-OTHERS = [
-    *(">", "/>", "<", "</", "</>", "<!", "<?", "<!--", "-->", "--!>", "-", "<!DOCTYPE html>", '"', "'", " ", "\r\n", "é🌿"),
-    *("</script>", "</script>", "</Script ", "</scripts>", "</title>", "</xmp/>", "react", "&amp;", "<noscript>", "\0"),
-]
+# Pieces of made-up, deliberately broken markup, separated by bars.
+OPENINGS = "<a|<A|<form|<div|<meta|<script|<SCRIPT|<link|<p|</a|<title|<xmp|<script-x".split("|")
+ATTRIBUTES = " href|\nHREF|/action| id| src| SRC| name| content| data-id| data-vue| =|x".split("|")
+VALUES = (
+    """|=| = |=""|=/a.php|="/b.ASPX"|='./c>.jsp'|="generator"|=' Generator\t'|="WordPress"|="x-yui3-css-stamp"|"""
+    """="/plain"|="jquery"|="ui\N{KELVIN SIGN}it"|="/d&period;cgi"|=a"b'c|="|='|="&#x2F;&#46;cfm"|="ÉΣ İ"|"""
+    '="&amp;amp;&copy=1&copy &notit; &#0;&#150;&#xD800;&#99999999999;&#x1F33F&#;"'
+).split("|")
+OTHERS = (
+    """>|/>|<|</|</>|<!|<?|<!--|-->|--!>|-|<!DOCTYPE html>|"|'| |\r\n|é🌿|"""
+    "</script>|</script>|</Script |</scripts>|</title>|</xmp/>|react|&amp;|<noscript>|\0"
+).split("|")
 
 
 def tag_soup(random: Random) -> str:
@@ -39,10 +38,6 @@ def tag_soup(random: Random) -> str:
     return "".join(piece() for _ in range(random.randint(0, 8)))
 
 
-def pages_with(spark, bodies):
-    return select_pages(frame(spark, "responses", [attempt(n, body=body) for n, body in enumerate(bodies)])).repartition(8)
-
-
 def expected_features(body: str) -> dict:
     document = html_model.parse(body)
     scripts = [tag for tag in document.tags if tag.name == "script"]
@@ -58,13 +53,18 @@ def expected_features(body: str) -> dict:
 
     return {
         "div_ids": lowered("div", "id"),
-        "links": {"anchors": [*filter(None, lowered("a", "href"))], "forms": [*filter(None, lowered("form", "action"))]},
+        "links": {
+            "anchors": [url for url in lowered("a", "href") if url],
+            "forms": [url for url in lowered("form", "action") if url],
+        },
         "resources": lowered("link", "href"),
         "script_sources": [src.strip(" ") for src in lowered("script", "src")],
         "script_values": sorted(
             value.lower() for tag in scripts for value in (*tag.attributes, *tag.attributes.values(), tag.text)
         ),
-        "scripts": [{"start_tag": tag.source, "inline_text": tag.text, "attributes": tag.attributes} for tag in scripts],
+        "scripts": [
+            {"start_tag": tag.source, "inline_text": tag.text, "attributes": tag.attributes} for tag in scripts
+        ],
         "generator": generators[0].lower() if generators else "",
         "visible_chars": document.visible_chars,
         "shows_three": document.visible_chars >= 3,
@@ -99,7 +99,8 @@ def test_passing_over_plain_tags_changes_no_finding(soup, detector):
 def test_every_named_entity_is_decoded(spark):
     values = [f"<&{name}>" for name in html5]
     page = pages_with(spark, ["".join(f'<script src="{value}"></script>' for value in values)])
-    assert [src for _, src in rows(features.script_table(page), "pos", "src")] == [f"<{text}>" for text in html5.values()]
+    decoded = [src for _, src in rows(features.script_table(page), "pos", "src")]
+    assert decoded == [f"<{text}>" for text in html5.values()]
 
 
 def test_hostile_pages_are_read_whole_in_linear_time(spark):
@@ -127,7 +128,7 @@ def test_hostile_pages_are_read_whole_in_linear_time(spark):
 
 def test_last_header_of_a_name_wins(spark):
     headers = [("Server", "Apache"), None, (None, "x"), ("SERVER", None), ("Via", " ÉDGE "), ("via ", "other")]
-    pages = select_pages(frame(spark, "responses", [attempt(1, headers=headers), attempt(2), attempt(3, headers=[])]))
+    pages = pages_of(spark, [attempt(1, headers=headers), attempt(2), attempt(3, headers=[])])
     assert rows(features.header_table(pages)) == [(1, "server", ""), (1, "via", " édge "), (1, "via ", "other")]
 
 

@@ -15,13 +15,14 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import at, attempt, frame, rows, scripts, write_file
+from tests.helpers import at, attempt, frame, lines_in, rows, scripts, write_file
 from webstrata.jobs import crawl
 from webstrata.sources import http
 from webstrata.sources.http import Answer, HttpTransport
 from webstrata.sources.store import Store
 from webstrata.sources.tables import FETCHED, read_responses
 
+HEADERS = [("Server", "Apache"), ("server", "nginx")]
 FAILURES = {
     "timeout": TimeoutError(),
     "dns": urllib.error.URLError(socket.gaierror()),
@@ -42,7 +43,7 @@ class NamedAnswers:
         label = url.removeprefix("https://").split(".")[0]
         if label in FAILURES:
             raise FAILURES[label]
-        return Answer(int(label) if label.isdigit() else 200, [("Server", "Apache"), ("server", "nginx")], scripts("vue.js"))
+        return Answer(int(label) if label.isdigit() else 200, HEADERS, scripts("vue.js"))
 
     def requests(self) -> list[str]:
         return sorted(file.read_text() for file in self.log.iterdir())
@@ -69,17 +70,18 @@ def test_every_entry_becomes_a_row_and_is_requested_once(spark, tmp_path, transp
         (404, None),
     ]
     page = stored.where(stored.domain == "Étoile.test").first()
-    assert (page.url, page.headers, page.via_proxy) == ("https://Étoile.test", [("Server", "Apache"), ("server", "nginx")], False)
+    assert (page.url, page.headers, page.via_proxy) == ("https://Étoile.test", HEADERS, False)
     assert stored.select("response_id").distinct().count() == 14
     assert len(Store(spark, str(tmp_path)).folders(FETCHED)) == 3
     assert transport.requests() == sorted(f"https://{domain}" for domain in requested)
 
 
 def test_a_live_scan_writes_a_line_per_answered_entry(spark, tmp_path, transport, caplog):
-    listed = write_file(tmp_path / "list.parquet", "domains", [("a.test",), ("a.test",), ("500.test",), ("dns.test",), (None,)])
+    entries = [("a.test",), ("a.test",), ("500.test",), ("dns.test",), (None,)]
+    listed = write_file(tmp_path / "list.parquet", "domains", entries)
     with caplog.at_level("INFO", "webstrata"):
         scan = crawl.scan_domains(spark, listed, str(tmp_path / "out"), transport)
-    written = [line for file in (tmp_path / "out" / "profiles").glob("part-*") for line in file.read_text().splitlines()]
+    written = lines_in(tmp_path / "out" / "profiles")
     assert written == ['{"domain":"a.test","technologies":["Nginx","Vue"]}'] * 2
     assert scan.total == 4 and "Total technologies detected: 4" in caplog.messages
 
@@ -108,7 +110,10 @@ def test_a_stopped_fetch_keeps_its_batches_and_is_resumed_once(spark, tmp_path,
 
 
 def test_an_offline_resume_answers_from_earlier_crawls_once(spark, tmp_path):
-    responses = [attempt(1, "old.test", scripts("vue")), attempt(2, "done.test", status=403, crawl_date=date(2025, 2, 1))]
+    responses = [
+        attempt(1, "old.test", scripts("vue")),
+        attempt(2, "done.test", status=403, crawl_date=date(2025, 2, 1)),
+    ]
     listed = [("old.test",), ("done.test",), ("new.test",), ("late.test", None, at(days=26))]
     inputs = frame(spark, "domains", listed), frame(spark, "responses", responses)
     for _ in range(2):

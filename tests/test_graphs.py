@@ -21,7 +21,8 @@ def table(spark, records, *names):
 
 def test_components_of_long_chains_stars_and_random_edges(spark):
     random = Random(2)
-    edges = [*pairwise(range(300)), *pairwise(random.sample(range(300, 600), 300)), *((999, leaf) for leaf in range(600, 700))]
+    edges = [*pairwise(range(300)), *pairwise(random.sample(range(300, 600), 300))]
+    edges += [(999, leaf) for leaf in range(600, 700)]
     edges += [(random.randrange(700, 900), random.randrange(700, 900)) for _ in range(130)] + [(950, 950), (1, 0)]
     label = {node: node for edge in edges for node in edge}
     while any(label[a] != label[b] for a, b in edges):
@@ -72,7 +73,8 @@ def test_similar_sites_equal_brute_force(spark, least, min_size, first_try):
     for number in range(400):
         kept = [name for name in random.choice(cores) if random.random() < 0.85]
         stacks[f"site{number}"] = sorted({*kept, *random.sample(names, random.randint(0, 3))})
-    found = similar_sites(table(spark, stacks.items(), "site", "technologies"), least, min_size=min_size, first_try=first_try)
+    sites = table(spark, stacks.items(), "site", "technologies")
+    found = similar_sites(sites, least, min_size=min_size, first_try=first_try)
     assert_all_neighbours_found(stacks, rows(found), least, min_size)
 
 

@@ -3,12 +3,11 @@
 import csv
 import json
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_table, at, attempt, frame, rows, run_sql, scripts, write_file
+from tests.helpers import assert_same_table, at, attempt, frame, lines_in, pages_of, rows, run_sql, scripts, write_file
 from webstrata import cli
 from webstrata.dataset import Dataset
 from webstrata.functions.arrays import comma_list
@@ -16,7 +15,6 @@ from webstrata.jobs import catalog, lists, publish
 from webstrata.jobs.stacks import CurrentStacks, UsageHistory
 from webstrata.operators.catalog import Catalog
 from webstrata.operators.detect import crawl_snapshots, site_stacks
-from webstrata.operators.pages import select_pages
 from webstrata.plans.sql import statement
 from webstrata.sources.rule_files import read_rules
 from webstrata.sources.store import Store
@@ -33,10 +31,6 @@ def expected(data, name):
     return run_sql(data.folder, statement(name))
 
 
-def lines_in(folder) -> list[str]:
-    return sorted(line for file in Path(folder).glob("part-*") for line in file.read_text().splitlines())
-
-
 def test_export_accounts_for_every_attempt_and_a_rerun_adds_nothing(spark, data, tmp_path):
     first = publish.export_crawls(spark, data.path("responses"), str(tmp_path / "out"))
     published = rows(first.lines)
@@ -102,7 +96,7 @@ def test_backfill_equals_a_full_run_and_a_rerun_changes_nothing(spark, data, tmp
     edited = Catalog(catalog.update_catalog(data.signatures, data.signature_edits, str(tmp_path / "catalog")))
     findings = str(tmp_path / "findings")
     catalog.sync_findings(data.pages, data.catalog, findings)
-    assert {change for (change,) in rows(catalog.sync_findings(data.pages, edited, findings), "change")} == {"added", "removed"}
+    assert set(rows(catalog.sync_findings(data.pages, edited, findings), "change")) == {("added",), ("removed",)}
     assert catalog.sync_findings(data.pages, edited, findings).isEmpty()
     full_run = site_stacks(data.pages, edited).select("site", F.explode("technologies"))
     assert rows(Store(spark, findings).read(catalog.FINDINGS)) == rows(full_run)
@@ -117,10 +111,12 @@ def test_calibration_writes_the_catalog_with_only_confidences_changed(spark, dat
 
 def test_current_stacks_ignore_the_order_and_overlap_of_deliveries(spark, data, tmp_path):
     table = CurrentStacks(spark, str(tmp_path))
-    late, early = (data.pages.where(part) for part in (F.col("fetched_at") > at(days=20), F.col("fetched_at") < at(days=90)))
+    late = data.pages.where(F.col("fetched_at") > at(days=20))
+    early = data.pages.where(F.col("fetched_at") < at(days=90))
     for delivery in (late, early, late):
         table.merge(delivery)
-    assert_same_table(table.read().withColumn("technologies", comma_list("technologies")).toArrow(), expected(data, "current_stack"))
+    merged = table.read().withColumn("technologies", comma_list("technologies"))
+    assert_same_table(merged.toArrow(), expected(data, "current_stack"))
     assert len(table.store.folders(table.SITES)) == 2
 
 
@@ -134,9 +130,9 @@ def test_history_merged_crawl_by_crawl_equals_a_rebuild(spark, data, tmp_path):
 
 
 def test_cleaned_lists_and_queues_can_be_crawled(spark, data, tmp_path):
-    hosts = rows(lists.clean_domain_list(data.domains, str(tmp_path)), "host", "verdict")
-    assert rows(read_domain_list(spark, str(tmp_path / "domains"))) == [(host,) for host, verdict in hosts if verdict == "ok"]
-    assert rows(spark.read.parquet(str(tmp_path / "rejected")), "host", "verdict") == [row for row in hosts if row[1] != "ok"]
+    hosts = lists.clean_domain_list(data.domains, str(tmp_path))
+    assert rows(read_domain_list(spark, str(tmp_path / "domains"))) == rows(hosts.where("verdict = 'ok'"), "host")
+    assert rows(spark.read.parquet(str(tmp_path / "rejected"))) == rows(hosts.where("verdict <> 'ok'"))
     due = lists.queue_recrawl(data.domains, data.responses, str(tmp_path / "queue"))
     assert rows(read_domain_list(spark, str(tmp_path / "queue"))) == rows(due, "site")
 
@@ -144,7 +140,7 @@ def test_cleaned_lists_and_queues_can_be_crawled(spark, data, tmp_path):
 def test_only_flagged_pages_without_a_render_are_queued(spark, tmp_path):
     pages = [attempt(1, body="word " * 20), attempt(2, body=scripts("app.js")), attempt(3, body=None)]
     renders = [(1, 1, at(), None, scripts("vue")), (2, 2, at(), None, scripts("vue")), (3, 3, at(), "crash", None)]
-    profiles = lists.detect_with_renders(select_pages(frame(spark, "responses", pages)), frame(spark, "renders", renders), str(tmp_path))
+    profiles = lists.detect_with_renders(pages_of(spark, pages), frame(spark, "renders", renders), str(tmp_path))
     assert rows(profiles, "mode", "technologies") == [("pending", ""), ("rendered", "Vue"), ("static", "")]
     assert rows(spark.read.parquet(str(tmp_path / "render_queue"))) == [(3, "shop.test")]
 

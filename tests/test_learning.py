@@ -32,7 +32,8 @@ def test_platform_accuracy(spark, folders, tables, least):
     predictions = predict_platforms(data.pages, data.catalog, data.known_stacks, data.categories)
     found = predictions.rows.collect()
     platforms = {name for name, category in rows(data.categories) if category == "cms"}
-    labels = {site: min(platforms & set(known), default="none") for site, known in stated(data, "audited", "site", "known").items()}
+    audits = stated(data, "audited", "site", "known")
+    labels = {site: min(platforms & set(known), default="none") for site, known in audits.items()}
     trained = {label for site, label in labels.items() if not is_held_out(site)}
 
     assert sorted(row.site for row in found) == sorted(stated(data, "latest_pages", "site", "response_id"))
@@ -55,7 +56,8 @@ def test_render_need_ranks_pages(spark, folders, tables):
         rendered = names.get(("render", renders.get(row.response_id)))
         assert row.label == (None if rendered is None else bool(rendered - names["page", row.response_id]))
         assert 0 <= row.score <= 1
-    gains, others = (np.array([row.score for row in found if row.held_out and row.label is label]) for label in (True, False))
+    tested = [row for row in found if row.held_out]
+    gains, others = (np.array([row.score for row in tested if row.label is label]) for label in (True, False))
     area = np.mean((np.sign(gains[:, None] - others) + 1) / 2)
     assert predictions.held_out_quality == pytest.approx(area, abs=0.01) and area >= 0.7
 
@@ -106,12 +108,13 @@ def test_segments_are_tight_and_repeatable(spark, folders, tables):
     assert set(segments) == set(range(8)) and len({row[1:3] for row in sites}) == len({row[1] for row in sites})
     for segment, n_sites, shares in segmentation.segments.collect():
         members = vectors[segments == segment]
-        assert n_sites == len(members) and [shares[name] for name in BUILT_IN_TECHNOLOGIES] == pytest.approx(members.mean(0))
+        assert n_sites == len(members)
+        assert [shares[name] for name in BUILT_IN_TECHNOLOGIES] == pytest.approx(members.mean(0))
         assert distances[segments == segment] == pytest.approx(((members - members.mean(0)) ** 2).sum(1))
     assert distances.sum() <= 0.75 * ((vectors - vectors.mean(0)) ** 2).sum()
     assert rows(segment_stacks(stacks.repartition(5)).sites) == sites
 
 
 def test_fewer_stacks_than_segments(spark):
-    stacks = spark.sql("SELECT * FROM VALUES ('a', array('PHP')), ('b', array('PHP')), ('c', array()) t(site, technologies)")
+    stacks = spark.createDataFrame([("a", ["PHP"]), ("b", ["PHP"]), ("c", [])], ["site", "technologies"])
     assert rows(segment_stacks(stacks).sites, "distance") == [(0.0,)] * 3

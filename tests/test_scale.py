@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tests.helpers import physical_plan, rows
 from webstrata.dataset import Dataset
 from webstrata.operators import catalog, crawls, detect, discovery, graphs, market, rendering
-from webstrata.operators.frames import first_rows, prefilter, salted_join
+from webstrata.operators.frames import first_rows, join_lookup, prefilter, salted_join
 from webstrata.operators.pages import latest, select_pages
 from webstrata.sources import schemas
+from webstrata.sources.store import Store, Table
 from webstrata.sources.tables import read_table, spread
 from webstrata.streaming.changes import with_previous
 
@@ -93,7 +94,8 @@ def test_first_rows_are_limited_before_the_shuffle(pages):
 @pytest.mark.parametrize(("words", "most_kept"), [(1, 20_000), (256, 2_000), (1 << 22, 1_005)])
 def test_prefilter_keeps_every_wanted_row_however_full_it_is(spark, words, most_kept):
     everything, wanted = spark.range(20_000), spark.range(0, 20_000, 20)
-    kept, dropped = ({key for (key,) in rows(prefilter(everything, wanted, "id", invert=invert, words=words))} for invert in (False, True))
+    kept = {key for (key,) in rows(prefilter(everything, wanted, "id", words=words))}
+    dropped = {key for (key,) in rows(prefilter(everything, wanted, "id", words=words, invert=True))}
     assert set(range(0, 20_000, 20)) <= kept and len(kept) <= most_kept
     assert dropped == set(range(20_000)) - kept
 
@@ -112,6 +114,22 @@ def test_salted_join_spreads_a_hot_key_and_equals_a_plain_join(cluster, how):
     assert max(rows(per_task, "n_hot")) < (3_000,)
 
 
+@pytest.mark.parametrize(("max_rows", "join"), [(100, "BroadcastHashJoin [key"), (99, "SortMergeJoin [key")])
+def test_a_lookup_is_broadcast_only_if_it_counts_as_small(cluster, max_rows, join):
+    facts, lookup = cluster.range(1_000).selectExpr("id % 200 AS key"), cluster.range(100).toDF("key")
+    joined = join_lookup(facts, lookup, "key", max_rows)
+    assert next(line for line in physical_plan(joined).splitlines() if "Inner" in line).lstrip(" +-").startswith(join)
+    assert rows(joined) == rows(facts.join(lookup, "key"))
+
+
+def test_a_merge_shuffles_only_the_stored_rows_that_it_touches(spark, tmp_path):
+    store, table = Store(spark, str(tmp_path)), Table("numbers", "id bigint, n bigint", key=("id",))
+    for _ in range(2):
+        store.commit({table: spark.range(9).selectExpr("id", "id AS n")})
+    plan = physical_plan(prefilter(store.read(table), spark.range(1), "id"))
+    assert plan.index("partial_max_by") < plan.index("LeftSemi")
+
+
 def test_a_host_that_many_redirect_to_is_split(cluster):
     pointers = cluster.range(1, 60_000).selectExpr("id", "if(id % 2 = 0, 0, -id) AS next")
     walks = graphs.walk(pointers.select("id"), pointers, max_hops=3)
@@ -121,7 +139,9 @@ def test_a_host_that_many_redirect_to_is_split(cluster):
 
 def test_previous_page_of_a_hot_site_is_found_across_ranges(cluster):
     visits = cluster.range(9_000).selectExpr(
-        "id AS response_id", "if(id % 3 = 0, 'hot', string(id % 500)) AS site", "timestamp_seconds(id % 7) AS fetched_at"
+        "id AS response_id",
+        "if(id % 3 = 0, 'hot', string(id % 500)) AS site",
+        "timestamp_seconds(id % 7) AS fetched_at",
     )
     whole_site = Window.partitionBy("site").orderBy("fetched_at", "response_id")
     expected = visits.select("response_id", F.lag("response_id").over(whole_site).alias("before"))

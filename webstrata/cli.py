@@ -144,10 +144,11 @@ def merge_stacks(spark, responses, output, rules=None):
 def merge_history(spark, responses, crawl_date, output, rules=None):
     """Merge one crawl into the table of usage periods. A new table is built from all crawls up to that one."""
     history, pages = stacks.UsageHistory(spark, output), _pages(spark, responses)
+    detector = _detector(spark, rules)
     if history.last_crawl() is None:
-        history.rebuild(crawl_snapshots(pages, _detector(spark, rules)), through=crawl_date)
+        history.rebuild(crawl_snapshots(pages, detector), through=crawl_date)
     else:
-        history.merge(crawl_snapshots(pages.where(F.col("crawl_date") == crawl_date), _detector(spark, rules)), crawl_date)
+        history.merge(crawl_snapshots(pages.where(F.col("crawl_date") == crawl_date), detector), crawl_date)
 
 
 def search(spark, domains, responses, output, all_of=(), any_of=(), none_of=(), rules=None):
@@ -181,9 +182,24 @@ def query(spark, name, data, output=None):
 
 
 COMMANDS = (
-    *(scan, fetch, resume, export, import_profiles, compact, clean_list, queue),
-    *(detect, update_catalog, backfill, merge_stacks, merge_history, search),
-    *(stream, stream_renders, stream_scripts, query),
+    scan,
+    fetch,
+    resume,
+    export,
+    import_profiles,
+    compact,
+    clean_list,
+    queue,
+    detect,
+    update_catalog,
+    backfill,
+    merge_stacks,
+    merge_history,
+    search,
+    stream,
+    stream_renders,
+    stream_scripts,
+    query,
 )
 
 
@@ -191,12 +207,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("webstrata", description="Find out which technologies websites use.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
-        options = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        name, summary = command.__name__.replace("_", "-"), command.__doc__
+        options = commands.add_parser(name, help=summary, description=summary)
         options.set_defaults(command=command)
-        for name, parameter in inspect.signature(command).parameters.items():
-            if name != "spark":
-                presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-                options.add_argument(f"--{name.replace('_', '-')}", **OPTIONS[name], **presence)
+        _, *parameters = inspect.signature(command).parameters.values()
+        for parameter in parameters:
+            presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+            options.add_argument(f"--{parameter.name.replace('_', '-')}", **OPTIONS[parameter.name], **presence)
     return parser
 
 

@@ -27,7 +27,8 @@ _EQUALS = rf"[{SPACE}]*+=[{SPACE}]*+"
 _ATTRIBUTE_NAME = rf"[^{SPACE}/>](?>[^{SPACE}/>=]*)"
 _VALUE = rf"""(?:{_EQUALS}(?>"[^"]*"?|'[^']*'?|[^{SPACE}>]*))?+"""
 _ATTRIBUTE = rf"{_ATTRIBUTE_NAME}{_VALUE}"
-_ATTRIBUTES = rf"(?:{_GAP}{_ATTRIBUTE})*+{_GAP}"
+# The usual spelling is tried first, only because that is faster.
+_ATTRIBUTES = rf'(?: \w+="[^"]*")*+(?>(?=>)|(?:{_GAP}{_ATTRIBUTE})*+{_GAP})'
 _CAPTURED_VALUE = rf"""(?:{_EQUALS}["']?+((?<=")[^"]*|(?<=')[^']*|[^{SPACE}>]*)["']?)?"""
 _LEADING_TAG = rf"^<\w++{_ATTRIBUTES}>"
 
@@ -47,28 +48,26 @@ def tokens(html: Column, wanted: Mapping[str, Collection[str]]) -> Column:
     """The start tags with the ``wanted`` names, as written and in document order, found in one pass.
 
     A script's token goes on to the end of its inline text. A tag cut off by the end of input is dropped.
-    Where a name comes with lower-case needles, the tags that plainly hold none of them are passed over.
+    Where another name comes with lower-case needles, the tags that plainly hold none of them are passed over.
     """
     if len({name[0] for name in wanted}) < len(wanted):
         raise ValueError(f"tokens are told apart by their initial, which some of these share: {list(wanted)}")
     is_wanted = rf"(?:{'|'.join(wanted)}){_NAME_END}"
-    plain = "|".join([_PLAIN_END_TAG, *(_tag_without(name, needles) for name, needles in wanted.items() if needles)])
+    hopeless = (_tag_without(name, needles) for name, needles in wanted.items() if needles and name != "script")
+    plain = "|".join([_PLAIN_END_TAG, *hopeless])
     skipped = rf"(?>[^<]*)(?:<(?>{plain}|(?!{is_wanted}){_MARKUP}?+)[^<]*)*+"
     pattern = rf"(?i)\G{skipped}(<(?>{_SCRIPT}|\w++{_ATTRIBUTES}>))"
     return F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(pattern), 2)
 
 
 def _tag_without(name: str, needles: Collection[str]) -> str:
-    """A pattern for a tag with only double-quoted values, no inline text, and none of the needles.
+    """A pattern for a tag whose values are all in double quotes and hold none of the needles.
 
     Entities and letters beyond ASCII can turn into a needle, so a tag with either does not match.
     """
     initials = re.escape("".join(sorted({needle[0] for needle in needles})))
-    no_needle = f"(?!{'|'.join(map(re.escape, needles))})"
     excluded = r'"&\x80-\x{10ffff}'
-    value = rf"(?:[^{excluded}{initials}]+|{no_needle}[^{excluded}])*+"
-    if name == "script":
-        return rf'script(?: (?:{no_needle}[\w-])++="{value}")*+></script>'
+    value = rf"(?:[^{excluded}{initials}]+|(?!{'|'.join(map(re.escape, needles))})[^{excluded}])*+"
     return rf'{name}(?: [\w-]+="{value}")*+>'
 
 

@@ -26,7 +26,7 @@ def query_parts(url: Column) -> Column:
 
 def host(url: Column) -> Column:
     """The host of an HTTP(S) or scheme-relative URL, without user info or port; else empty."""
-    return F.regexp_extract(F.trim(url), _HOST, 1)
+    return F.regexp_extract(url, _HOST, 1)
 
 
 def is_same_site(host_name: Column, site: Column) -> Column:
@@ -44,7 +44,7 @@ def own_path(url: Column, site: Column) -> Column:
 
     def path(bare: Column) -> Column:
         after_host = F.regexp_replace(bare, rf"{_HOST_MARK}[^/]*", "")
-        own = is_same_site(F.regexp_extract(bare, _HOST, 1), site)
+        own = is_same_site(host(bare), site)
         return F.when(bare.rlike(_HOST_MARK), F.when(own, after_host)).when(~bare.rlike(_SCHEME), bare)
 
     return bind(without_query(F.trim(url)), path)

@@ -19,7 +19,9 @@ from webstrata.sources.workspace import materialize
 log = logging.getLogger(__name__)
 
 EXPORTED_LINES = Table("profiles", "crawl_date date, line string", partition="crawl_date", format="text")
-QUARANTINE = Table("quarantine", "crawl_date date, response_id bigint, status int, error string", partition="crawl_date")
+QUARANTINE = Table(
+    "quarantine", "crawl_date date, response_id bigint, status int, error string", partition="crawl_date"
+)
 LATE_AFTER = timedelta(hours=24)
 
 

@@ -30,19 +30,21 @@ def with_chances(rows: DataFrame, regularization: float) -> DataFrame:
     ``rows`` is materialized and has ``traits``, ``held_out`` and ``label``. Only labelled rows that are not
     held out are trained on.
     """
-    traits = F.array_append("traits", "any").alias("terms")
-    prepared = rows.select("*", traits, F.col("label").cast("string").alias("name"))
+    prepared = rows.withColumn("name", F.col("label").cast("string"))
     training = prepared.where(F.col("label").isNotNull() & ~F.col("held_out"))
     labels = sorted(row.name for row in training.select("name").distinct().collect())
     if len(labels) < 2:
         certain = F.create_map(F.lit(labels[0]), F.lit(1.0)) if labels else F.lit(None).cast("map<string, double>")
         return rows.withColumn("chances", certain)
 
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", binary=True, minDF=2, vocabSize=MAX_TRAITS)
-    classifier = LogisticRegression(labelCol="index", regParam=regularization, maxIter=MAX_ITERATIONS, standardization=False)
+    vectorizer = CountVectorizer(inputCol="traits", outputCol="features", binary=True, minDF=2, vocabSize=MAX_TRAITS)
+    classifier = LogisticRegression(
+        labelCol="index", regParam=regularization, maxIter=MAX_ITERATIONS, standardization=False
+    )
     indexed = StringIndexerModel.from_labels(labels, "name", "index").transform(training)
     scored = Pipeline(stages=[vectorizer, classifier]).fit(indexed).transform(prepared)
-    return scored.select(*rows.columns, F.map_from_arrays(F.lit(labels), vector_to_array("probability")).alias("chances"))
+    chances = F.map_from_arrays(F.lit(labels), vector_to_array("probability"))
+    return scored.select(*rows.columns, chances.alias("chances"))
 
 
 def predict_platforms(
@@ -59,8 +61,9 @@ def predict_platforms(
     sites = site_traits(pages, catalog, known_stacks).join(platforms, "site", "left")
     scored = with_chances(materialize(sites.select("site", "held_out", label, "traits")), regularization=0.001)
 
-    best = F.array_max(F.arrays_zip(F.map_values("chances").alias("probability"), F.map_keys("chances").alias("predicted")))
-    rows = materialize(scored.withColumn("best", best).select("site", "held_out", "label", "best.predicted", "best.probability"))
+    options = F.arrays_zip(F.map_values("chances").alias("probability"), F.map_keys("chances").alias("predicted"))
+    chosen = scored.withColumn("best", F.array_max(options))
+    rows = materialize(chosen.select("site", "held_out", "label", "best.predicted", "best.probability"))
     accuracy = rows.where("held_out").agg(F.avg((F.col("label") == F.col("predicted")).cast("int"))).first()[0]
     log.info("Held-out accuracy: %s", accuracy)
     return Predictions(rows, accuracy)

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from webstrata.functions.arrays import with_total_slot
-from webstrata.learning.traits import Predictions, site_traits
+from webstrata.learning.traits import EVERY_PAGE, Predictions, site_traits
 from webstrata.operators.catalog import Catalog
-from webstrata.operators.frames import first_rows
+from webstrata.operators.frames import first_rows, join_lookup
 from webstrata.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -20,7 +20,6 @@ log = logging.getLogger(__name__)
 HINTS_PER_TRAIT = 8
 # Every trait is taken to have this many more sites that hide nothing, so that rare ones promise little.
 DOUBT = 4
-_EVERY_SITE = "any"
 
 
 def suggest_missing(pages: DataFrame, catalog: Catalog, known_stacks: DataFrame, n_suggestions: int = 3) -> Predictions:
@@ -28,17 +27,18 @@ def suggest_missing(pages: DataFrame, catalog: Catalog, known_stacks: DataFrame,
 
     Quality is the share of the sites that hide a technology for which one of the suggestions is right.
     """
-    sites = materialize(site_traits(pages, catalog, known_stacks).withColumn("traits", F.array_append("traits", _EVERY_SITE)))
+    sites = materialize(site_traits(pages, catalog, known_stacks))
     rates = materialize(_hiding_rates(sites.where(F.col("known").isNotNull() & ~F.col("held_out"))))
     best_first = [F.desc("score"), "technology"]
 
     hints = first_rows(rates.where(F.col("n_hidden") > 1), HINTS_PER_TRAIT, by=["trait"], order=best_first)
-    hinted = sites.withColumn("trait", F.explode("traits")).join(hints, "trait")
+    hinted = join_lookup(sites.withColumn("trait", F.explode("traits")), hints, "trait")
     # Even if its whole stack leads the overall ranking, this leaves a site enough to choose from.
-    overall = rates.where(F.col("trait") == _EVERY_SITE).withColumn("place", F.row_number().over(Window.orderBy(*best_first)))
+    ranking = F.row_number().over(Window.partitionBy("trait").orderBy(*best_first))
+    overall = rates.where(F.col("trait") == EVERY_PAGE).withColumn("place", ranking)
     places = F.explode(F.sequence(F.lit(1), F.size("technologies") + n_suggestions))
     candidates = (
-        hinted.unionByName(sites.withColumn("place", places).join(overall, "place"))
+        hinted.unionByName(join_lookup(sites.withColumn("place", places), overall, "place"))
         .where(~F.array_contains("technologies", F.col("technology")))
         .groupBy("site", "held_out", "technology")
         .agg(F.max("score").alias("score"))

@@ -14,6 +14,8 @@ from webstrata.operators.features import DETECTION_FEATURES, with_features
 from webstrata.operators.pages import latest, likely_latest
 from webstrata.operators.validation import audits
 
+# A trait that all pages have, through which a model learns what holds overall.
+EVERY_PAGE = "any"
 _WORD = r"[a-z_][a-z0-9_-]{2,}+"
 
 
@@ -47,7 +49,8 @@ def with_traits(pages: DataFrame, catalog: Catalog) -> DataFrame:
 
     features = with_features(pages, [*DETECTION_FEATURES, "script_sources", "resources"])
     detected = catalog.match(features.withColumn("words", F.array_distinct(F.concat(*words))))
-    return detected.select(*pages.columns, "technologies", F.concat("words", tagged("uses", "technologies")).alias("traits"))
+    traits = F.concat("words", tagged("uses", "technologies"), F.lit([EVERY_PAGE]))
+    return detected.select(*pages.columns, "technologies", traits.alias("traits"))
 
 
 def site_traits(pages: DataFrame, catalog: Catalog, known_stacks: DataFrame) -> DataFrame:

@@ -26,6 +26,11 @@ def technology_counts(stacks: DataFrame, *by: str, keep_totals: bool = False) ->
     return counts if keep_totals else counts.where(F.col("technology").isNotNull())
 
 
+def share() -> Column:
+    """For a row of ``technology_counts``, the part of the group's sites that have the technology."""
+    return (F.col("n_sites") / F.col("all_sites")).alias("share")
+
+
 def compare_sets(rows: DataFrame, left: str, right: str, names: Sequence[str], *more: Column) -> DataFrame:
     """Per technology, the rows that have it in both array columns, only in ``left`` and only in ``right``.
 
@@ -67,8 +72,8 @@ def pair_counts(sites: DataFrame, items: Column | str, min_sites: int) -> DataFr
 
 def in_both_orders(pairs: DataFrame) -> DataFrame:
     """Each row of ``pair_counts`` as it is and with ``a`` and ``b`` swapped."""
-    swapped = F.struct(F.col("b").alias("a"), F.col("a").alias("b"), F.col("n_b").alias("n_a"), F.col("n_a").alias("n_b"))
-    return pairs.select(F.inline(F.array(F.struct("a", "b", "n_a", "n_b"), swapped)), "n_both", "all_sites")
+    names, swapped = ("a", "b", "n_a", "n_b"), ("b", "a", "n_b", "n_a")
+    return pairs.select(F.stack(F.lit(2), *names, *swapped).alias(*names), "n_both", "all_sites")
 
 
 def lift() -> Column:

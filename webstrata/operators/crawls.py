@@ -16,10 +16,11 @@ def technology_totals(responses: DataFrame) -> DataFrame:
     Every crawl has a row, even one without pages, and so has ``all``, even without any crawl.
     """
     crawl = F.col("crawl_date").cast("string")
-    profiles = BUILT_IN.detect(select_pages(responses)).groupBy("crawl_date", "technologies").agg(F.count("*").alias("n"))
+    profiles = BUILT_IN.detect(select_pages(responses))
+    stacks = profiles.groupBy("crawl_date", "technologies").agg(F.count("*").alias("n"))
     crawls = responses.select("crawl_date").distinct()
     rows = (
-        profiles.unionByName(crawls, allowMissingColumns=True)
+        stacks.unionByName(crawls, allowMissingColumns=True)
         .select(F.explode(F.array(crawl, F.lit(ALL_CRAWLS))).alias("crawl"), "technologies", "n")
         .unionByName(responses.sparkSession.range(1).select(F.lit(ALL_CRAWLS).alias("crawl")), allowMissingColumns=True)
         .select("crawl", "n", "technologies", F.explode_outer(with_total_slot("technologies")).alias("technology"))

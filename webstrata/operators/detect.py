@@ -109,9 +109,14 @@ def _search(vector: str, field: str, rules: list[Rule], strict: bool) -> Column:
         values = script_values(names=False, texts=False)
     else:
         values = vector_values(vector, field)
-    # A literal pattern skips through long scripts, where ``contains`` would test every position.
-    patterns = [(re.escape(rule.needle + ending), rule.technology) for rule in rules]
-    return bind(haystack(values), lambda text: F.array(*(F.when(text.rlike(needle), name) for needle, name in patterns)))
+
+    def holds(text: Column, needle: str) -> Column:
+        # A literal pattern costs more to start than ``contains``, but skips through long scripts.
+        return text.rlike(re.escape(needle)) if vector == "script" else text.contains(needle + ending)
+
+    return bind(
+        haystack(values), lambda text: F.array(*(F.when(holds(text, rule.needle), rule.technology) for rule in rules))
+    )
 
 
 def findings(pages: DataFrame, detector: Detector = BUILT_IN) -> DataFrame:

@@ -34,8 +34,8 @@ def top_unknown_sources(pages: DataFrame, catalog: Catalog, top: int = 100) -> D
 
 def banner_counts(pages: DataFrame) -> DataFrame:
     """How many sites now announce each ``banner``, by ``origin``: a header name or "generator"."""
-    announced = {name: header_value(F.col("headers"), name) for name in BANNER_HEADERS} | {"generator": F.col("generator")}
-    banners = F.array(*(F.struct(F.lit(name).alias("origin"), text.alias("banner")) for name, text in announced.items()))
+    texts = F.array(*(header_value(F.col("headers"), name) for name in BANNER_HEADERS), "generator")
+    banners = F.arrays_zip(F.lit([*BANNER_HEADERS, "generator"]).alias("origin"), texts.alias("banner"))
     sites = latest(with_features(likely_latest(pages), ["generator"]).withColumn("banners", banners), "banners")
     return sites.select(F.inline("banners")).groupBy("origin", "banner").agg(F.count("*").alias("n_sites"))
 
@@ -73,13 +73,15 @@ def mine_signatures(
         .join(common, "token")
         .where((F.col("n_both") >= min_sites) & (100 * F.col("n_both") >= min_percent * F.col("n_token")))
     )
-    users = sites.select(F.explode("known").alias("technology")).groupBy("technology").agg(F.count("*").alias("n_known"))
+    users = sites.select(F.explode("known").alias("technology")).groupBy("technology").count()
     best = first_rows(candidates, top, by=["technology"], order=[F.desc("n_both"), "n_token", "token"])
-    recall = (F.col("n_both") / F.col("n_known")).alias("recall")
+    recall = (F.col("n_both") / F.col("count")).alias("recall")
     return best.join(users, "technology").select("technology", "token", "place", "n_both", "n_token", recall)
 
 
-def mine_implications(stacks: DataFrame, implications: DataFrame, min_sites: int = 5, min_percent: int = 80) -> DataFrame:
+def mine_implications(
+    stacks: DataFrame, implications: DataFrame, min_sites: int = 5, min_percent: int = 80
+) -> DataFrame:
     """The technologies that nearly always come with another, and whether that is already ``listed``."""
     listed = implications.select("technology", "implies").distinct().withColumn("listed", F.lit(True))
     return (

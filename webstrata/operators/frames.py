@@ -6,9 +6,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from webstrata.sources.workspace import materialize
+
 FILTER_WORDS = 1 << 22
 MAX_HOT_KEYS = 10_000
 ROWS_PER_LANE = 500_000
+MAX_BROADCAST_ROWS = 500_000
 
 
 def unnest(rows: DataFrame, keep: Sequence[Column | str], values: Column | str, name: str) -> DataFrame:
@@ -27,9 +30,8 @@ def first_rows(rows: DataFrame, n: int, by: Sequence[str], order: Sequence[Colum
 
     Spark applies the limit in each task before the shuffle, so a hot group costs ``n`` rows per task.
     """
-    return rows.withColumn("place", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(
-        F.col("place") <= n
-    )
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= n)
 
 
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
@@ -79,4 +81,14 @@ def salted_join(
     lanes = F.coalesce("lanes", F.lit(1))
     dealt = rows.join(hot_keys, key, "left").withColumn("lane", F.pmod(F.monotonically_increasing_id(), lanes))
     copied = lookup.join(hot_keys, key, "left").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.drop("lanes").join(copied.drop("lanes"), [key, "lane"], how).drop("lane")
+    # Without the hint, Spark may take exploded rows for a small table and broadcast them.
+    return dealt.drop("lanes").join(copied.drop("lanes").hint("merge"), [key, "lane"], how).drop("lane")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join to a computed table of narrow rows that is usually small: by broadcast if it is, else salted.
+
+    The table is counted, since Spark cannot estimate the size of an aggregate or of exploded rows.
+    """
+    lookup = materialize(lookup)
+    return rows.join(F.broadcast(lookup), key) if lookup.count() <= max_rows else salted_join(rows, lookup, key)

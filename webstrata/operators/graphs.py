@@ -68,8 +68,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining, levels = downward(edges), []
     while not levels or not remaining.isEmpty():
         roots = _roots(remaining.groupBy("high").agg(F.min("low")))
-        renamed = remaining.join(roots.toDF("high", "high_root"), "high").join(roots.toDF("low", "low_root"), "low", "left")
-        remaining = downward(renamed.select("high_root", F.coalesce("low_root", "low").alias("low_root")))
+        remaining = downward(
+            remaining.join(roots.toDF("high", "high_root"), "high")
+            .join(roots.toDF("low", "low_root"), "low", "left")
+            .select("high_root", F.coalesce("low_root", "low").alias("low_root"))
+        )
         levels.append(roots)
     return _roots(reduce(DataFrame.union, levels)).toDF("node", "component")
 
@@ -89,9 +92,10 @@ def page_rank(nodes: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     base, inflows = 1 / n_nodes, nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
     for _ in range(iterations):
-        flows = linking.join(inflows, "node", "left").select("targets", "inflow", F.lit(base).alias("base"), each_target)
+        flows = linking.join(inflows, "node", "left").select("*", F.lit(base).alias("base"), each_target)
         inflows = materialize(flows.groupBy("target").agg(total_inflow).toDF("node", "inflow"))
         total = inflows.where(F.col("node").isNull()).collect()
         base = (1 - sum(row.inflow for row in total)) / n_nodes
     linking.unpersist()
-    return nodes.join(inflows, "node", "left").withColumn("base", F.lit(base)).select(*nodes.columns, score.alias("score"))
+    ranked = nodes.join(inflows, "node", "left").withColumn("base", F.lit(base))
+    return ranked.select(*nodes.columns, score.alias("score"))

@@ -27,7 +27,7 @@ def _steps(snapshots: DataFrame) -> DataFrame:
 
 
 def run_fluctuation(snapshots: DataFrame, responses: DataFrame) -> DataFrame:
-    """Split the change in total findings between successive crawls into sites reached, sites missed and real changes."""
+    """Split each crawl's change in total findings into sites reached, sites missed and real changes."""
     crawls = responses.select("crawl_date").distinct().withColumn("preceding", F.lag("crawl_date").over(_over_time()))
     sizes = {name: F.sum(F.size(name)).alias(name) for name in ("technologies", "previous", "added", "removed")}
     steps = _steps(snapshots).groupBy("crawl_date", "previous_crawl").agg(*sizes.values())
@@ -151,7 +151,10 @@ def migrations(snapshots: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def retention(snapshots: DataFrame) -> DataFrame:
-    """Of the sites first seen with a technology in one crawl, the share that has it in each later crawl that reached them."""
+    """Of the sites first seen with a technology in one crawl, the share that still has it in each later one.
+
+    A site that a crawl did not reach counts neither as kept nor as lost.
+    """
     timelines = snapshots.groupBy("site").agg(F.collect_list(F.struct("crawl_date", "technologies")).alias("timeline"))
     holding = F.filter("timeline", lambda snapshot: F.array_contains(snapshot["technologies"], F.col("technology")))
     return (

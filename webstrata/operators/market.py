@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webstrata.functions.arrays import comma_list
-from webstrata.operators.counting import lift, pair_counts, technology_counts
+from webstrata.operators.counting import lift, pair_counts, share, technology_counts
 from webstrata.operators.discovery import banner_counts
 from webstrata.operators.frames import unnest
 from webstrata.sources.workspace import materialize
@@ -27,17 +27,13 @@ VERSION_MARKS = (
 _VERSION = r"([0-9]++(?:\.[0-9]++){0,2})"
 
 
-def _share() -> Column:
-    return (F.col("n_sites") / F.col("all_sites")).alias("share")
-
-
 def _place(*by: str) -> Column:
     return F.rank().over(Window.partitionBy(*by).orderBy(F.desc("n_sites"))).alias("place")
 
 
 def market_share(stacks: DataFrame) -> DataFrame:
     """Technologies ranked by their share of all sites. Ties share a place."""
-    return technology_counts(stacks).select("technology", "n_sites", _share(), _place())
+    return technology_counts(stacks).select("technology", "n_sites", share(), _place())
 
 
 def category_share(stacks: DataFrame, categories: DataFrame) -> DataFrame:
@@ -50,7 +46,7 @@ def category_share(stacks: DataFrame, categories: DataFrame) -> DataFrame:
         .agg(F.collect_list("technology").alias("technologies"))
     )
     return technology_counts(by_category, "category").select(
-        "technology", "category", "n_sites", F.col("all_sites").alias("category_sites"), _share(), _place("category")
+        "technology", "category", "n_sites", F.col("all_sites").alias("category_sites"), share(), _place("category")
     )
 
 
@@ -72,7 +68,7 @@ def share_by_suffix(stacks: DataFrame, suffixes: DataFrame) -> DataFrame:
     counts = technology_counts(grouped.withColumn("group", F.explode(F.array("group", F.lit(None)))), "group")
     overall = F.max(F.when(F.col("group").isNull(), F.col("share"))).over(Window.partitionBy("technology"))
     return (
-        counts.select("*", _share())
+        counts.select("*", share())
         .withColumn("lift", F.col("share") / overall)
         .where(F.col("group").isNotNull())
         .withColumnRenamed("all_sites", "suffix_sites")

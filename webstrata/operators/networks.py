@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from webstrata.functions import urls
 from webstrata.functions.arrays import comma_list, or_empty
 from webstrata.operators import graphs
-from webstrata.operators.counting import technology_counts
+from webstrata.operators.counting import share, technology_counts
 from webstrata.operators.detect import BUILT_IN
 from webstrata.operators.features import with_features
 from webstrata.operators.frames import salted_join, unnest
@@ -17,7 +17,7 @@ MAX_REDIRECTS = 32
 
 
 def resolve_redirects(domains: DataFrame, redirects: DataFrame, max_hops: int = MAX_REDIRECTS) -> DataFrame:
-    """Per listed site, the host at which its most recently seen redirects end. Loops and long chains stay unresolved."""
+    """Per listed site, the host at which its newest redirects end. Loops and long chains stay unresolved."""
     hops = redirects.select(F.lower("from_host").alias("host"), F.lower("to_host").alias("next_host"), "seen_at")
     newest = F.min(F.struct(-F.unix_micros("seen_at"), "next_host"))["next_host"]
     pointers = hops.where(F.col("host") != F.col("next_host")).groupBy("host").agg(newest)
@@ -39,7 +39,7 @@ def alias_adjusted_share(stacks: DataFrame, resolved: DataFrame) -> DataFrame:
     website = F.struct("resolved", F.coalesce("final_host", "site"))
     sites = materialize(stacks.join(resolved, "site").withColumn("website", website))
     by_website = technology_counts(latest(sites, "technologies", by=["website"])).select(
-        "technology", F.col("n_sites").alias("n_groups"), (F.col("n_sites") / F.col("all_sites")).alias("adjusted_share")
+        "technology", F.col("n_sites").alias("n_groups"), share().alias("adjusted_share")
     )
     return technology_counts(sites).drop("all_sites").join(by_website, "technology", "left").fillna(0)
 
@@ -76,13 +76,17 @@ def account_groups(pages: DataFrame) -> DataFrame:
 
 def link_rank(pages: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each site's PageRank over the anchors between latest pages, with its inbound links and technologies."""
-    hosts = F.array_except(F.transform("links.anchors", urls.host), F.array("site", F.lit("")))
+    linked = F.transform("links.anchors", lambda url: urls.host(F.trim(url)))
+    hosts = F.array_except(linked, F.array("site", F.lit("")))
     parsed = BUILT_IN.match(with_features(likely_latest(pages))).withColumn("hosts", hosts)
-    sites = materialize(latest(parsed, "technologies", "hosts").select(F.col("site").alias("node"), "technologies", "hosts"))
+    sites = materialize(latest(parsed, "technologies", "hosts").withColumnRenamed("site", "node"))
 
-    edges = unnest(sites, ["node"], "hosts", "target").join(sites.select(F.col("node").alias("target")), "target")
+    links = unnest(sites, ["node"], "hosts", "target")
+    edges = salted_join(links, sites.select(F.col("node").alias("target")), "target")
     targets = edges.groupBy("node").agg(F.collect_list("target").alias("targets"))
-    nodes = materialize(sites.join(targets, "node", "left").select("node", "technologies", or_empty("targets").alias("targets")))
+    nodes = materialize(
+        sites.join(targets, "node", "left").select("node", "technologies", or_empty("targets").alias("targets"))
+    )
     inbound = nodes.select(F.explode("targets").alias("node")).groupBy("node").agg(F.count("*").alias("n_inbound"))
     return (
         graphs.page_rank(nodes, iterations, damping)

@@ -53,8 +53,8 @@ def render_findings(renders: DataFrame, detector: Detector = BUILT_IN) -> DataFr
 
 def with_rendered(paired: DataFrame, detector: Detector = BUILT_IN) -> DataFrame:
     """Add ``rendered``, the technologies of a render, to ``render_findings`` joined with ``site`` and ``headers``."""
-    found = detector.match(paired, ["header", "link"])
-    return found.withColumn("rendered", name_set("in_markup", "technologies")).drop("technologies", "in_markup", "links")
+    found = detector.match(paired, ["header", "link"]).withColumn("rendered", name_set("in_markup", "technologies"))
+    return found.drop("technologies", "in_markup", "links")
 
 
 def static_and_rendered(detected: DataFrame, renders: DataFrame, detector: Detector, *keep: Column | str) -> DataFrame:

@@ -10,7 +10,7 @@ from webstrata.rules import VECTORS
 
 
 def rule_coverage(pages: DataFrame, catalog: Catalog) -> DataFrame:
-    """Per rule, the pages and sites it matches, when it last did, and on how many pages it alone found its technology."""
+    """Per rule, the pages and sites it matches, when it last did, and how often it alone found its technology."""
     sole = F.size(F.filter("rules", lambda rule: rule["technology"] == F.col("technology"))) == 1
     usage = (
         matches(page_rules(pages, catalog), "site", "fetched_at", "rules")

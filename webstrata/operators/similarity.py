@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webstrata.operators.frames import first_rows, salted_join
+from webstrata.operators.frames import first_rows, join_lookup, salted_join
 from webstrata.sources.workspace import materialize
 
 FIRST_TRY = 16
@@ -39,19 +39,16 @@ def similar_sites(
     probes = keyed.where(F.size("members") < n_needed).select(F.col("probe_key").alias("key"), "technologies")
     index = keyed.select(F.col("index_key").alias("key"), F.col("technologies").alias("other"), "members")
 
-    def compare(some_probes: DataFrame, some_index: DataFrame, found: DataFrame) -> DataFrame:
-        shared = F.size(F.array_intersect("technologies", "other"))
-        either = F.size("technologies") + F.size("other") - shared
-        close = some_probes.join(some_index, "key").where(shared * min_jaccard.denominator >= either * min_jaccard.numerator)
-        candidates = close.select("technologies", F.explode("members").alias("neighbour"), (shared / either).alias("jaccard"))
-        distinct = candidates.unionByName(found.drop("place")).distinct()
-        return first_rows(distinct, n_needed, by=["technologies"], order=[F.desc("jaccard"), "neighbour"])
+    def best(found: DataFrame, more: DataFrame) -> DataFrame:
+        candidates = found.drop("place").unionByName(more).distinct()
+        return first_rows(candidates, n_needed, by=["technologies"], order=[F.desc("jaccard"), "neighbour"])
 
     equals = groups.select("technologies", F.explode("members").alias("neighbour"), F.lit(1.0).alias("jaccard"))
-    tried = materialize(compare(probes, first_rows(index, first_try, by=["key"], order=["other"]), equals))
+    handful = first_rows(index, first_try, by=["key"], order=["other"])
+    tried = materialize(best(equals, _close_enough(probes, handful, min_jaccard)))
     short = probes.join(tried.where(F.col("place") == n_needed), "technologies", "left_anti")
     nearest = (
-        compare(short, index, tried)
+        best(tried, _close_enough(short, index, min_jaccard))
         .groupBy("technologies")
         .agg(F.sort_array(F.collect_list(F.struct("place", "neighbour", "jaccard"))).alias("nearest"))
     )
@@ -59,12 +56,24 @@ def similar_sites(
     return salted_join(sites, nearest, "technologies").select("site", F.inline(others)).drop("place")
 
 
+def _close_enough(probes: DataFrame, index: DataFrame, min_jaccard: Fraction) -> DataFrame:
+    """For each probing stack, the sites of the similar stacks that share a key with it."""
+    shared = F.size(F.array_intersect("technologies", "other"))
+    either = F.size("technologies") + F.size("other") - shared
+    # Both sides are many times larger than Spark estimates, so neither may be broadcast.
+    return (
+        probes.join(index.hint("merge"), "key")
+        .where(shared * min_jaccard.denominator >= either * min_jaccard.numerator)
+        .select("technologies", F.explode("members").alias("neighbour"), (shared / either).alias("jaccard"))
+    )
+
+
 def _with_rarest_first(groups: DataFrame) -> DataFrame:
     """Add ``ranked``: each stack's technologies, from the one in the fewest stacks to the one in the most."""
     uses = groups.withColumn("technology", F.explode("technologies"))
     popularity = uses.groupBy("technology").agg(F.count("*").alias("n_stacks"))
     ranked = F.sort_array(F.collect_list(F.struct("n_stacks", "technology")))["technology"]
-    return uses.join(materialize(popularity), "technology").groupBy("technologies", "members").agg(ranked.alias("ranked"))
+    return join_lookup(uses, popularity, "technology").groupBy("technologies", "members").agg(ranked.alias("ranked"))
 
 
 def _ceil_times(number: Column, fraction: Fraction) -> Column:
@@ -92,5 +101,6 @@ def _keyed(groups: DataFrame, min_jaccard: Fraction) -> DataFrame:
         .withColumn("first", F.explode(F.sequence(F.lit(0), spare)))
         .withColumn("second", after("first", 1))
         .withColumn("third", after("second", 2))
-        .withColumns({"probe_key": F.xxhash64(size, other_size, *triple), "index_key": F.xxhash64(other_size, size, *triple)})
+        .withColumn("probe_key", F.xxhash64(size, other_size, *triple))
+        .withColumn("index_key", F.xxhash64(other_size, size, *triple))
     )

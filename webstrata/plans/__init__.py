@@ -16,10 +16,10 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def named_queries() -> dict[str, Query]:
     """Every query of this package, by name."""
-    modules = (importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__) if not found.ispkg)
+    names = (found.name for found in pkgutil.iter_modules(__path__, f"{__name__}.") if not found.ispkg)
     return {
         name: function
-        for module in modules
+        for module in map(importlib.import_module, names)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
     }

@@ -9,5 +9,6 @@ SELECT crawl_date, technology, count(DISTINCT site) AS n_sites,
        count(DISTINCT site) FILTER (unprofiled AND refused) AS n_refused,
        n_unprofiled / n_sites AS unprofiled_share
 FROM answers, built_in_rules
-WHERE vector = 'header' AND contains(lower([header.value FOR header IN headers IF lower(header.name) = field][-1]), needle)
+WHERE vector = 'header' AND contains(lower([header.value FOR header IN headers IF lower(header.name) = field][-1]),
+    needle)
 GROUP BY crawl_date, technology

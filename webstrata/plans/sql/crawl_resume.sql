@@ -6,4 +6,5 @@ WITH work AS (
 )
 SELECT domain, if(crawl_date = stopped, 'stored', 'resumed') AS origin, status, technologies
 FROM work LEFT JOIN attempts USING (domain) LEFT JOIN page_profiles USING (response_id)
-QUALIFY row_number() OVER (PARTITION BY domain ORDER BY crawl_date = stopped DESC, fetched_at DESC, response_id DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY domain ORDER BY crawl_date = stopped DESC, fetched_at DESC,
+    response_id DESC) = 1

@@ -10,5 +10,6 @@ WITH found AS (
     FROM unnest(['builtin', 'strict', 'catalog', 'configured']) AS detectors(detector) LEFT JOIN found USING (detector)
     GROUP BY detector
 )
-SELECT *, tp / nullif(tp + fp, 0) AS "precision", tp / nullif(tp + fn, 0) AS recall, 2 * tp / nullif(2 * tp + fp + fn, 0) AS f1
+SELECT *, tp / nullif(tp + fp, 0) AS "precision", tp / nullif(tp + fn, 0) AS recall,
+       2 * tp / nullif(2 * tp + fp + fn, 0) AS f1
 FROM counted

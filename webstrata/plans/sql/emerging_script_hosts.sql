@@ -1,6 +1,7 @@
 -- uses: unique_pages, sources
 WITH marked AS (
-    SELECT *, crawl_date = min(crawl_date) OVER () AS in_first, crawl_date = max(crawl_date) OVER () AS in_last FROM unique_pages
+    SELECT *, crawl_date = min(crawl_date) OVER () AS in_first, crawl_date = max(crawl_date) OVER () AS in_last
+    FROM unique_pages
 ), hosts AS (
     SELECT host, min(crawl_date) AS first_crawl,
            count(DISTINCT site) FILTER (in_first) AS n_first, count(DISTINCT site) FILTER (in_last) AS n_last,

@@ -6,5 +6,6 @@ WITH RECURSIVE next_hops AS (
     UNION ALL
     SELECT site, next_host, n + 1 FROM walks JOIN next_hops USING (host) WHERE n <= 32
 )
-SELECT site, max(n) <= 32 AS resolved, if(resolved, arg_max(host, n), NULL) AS final_host, if(resolved, max(n), NULL) AS hops
+SELECT site, max(n) <= 32 AS resolved, if(resolved, arg_max(host, n), NULL) AS final_host,
+       if(resolved, max(n), NULL) AS hops
 FROM walks GROUP BY site

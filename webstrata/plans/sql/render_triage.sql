@@ -1,7 +1,8 @@
 -- uses: unique_pages, tokens
 WITH measured AS (
     SELECT id AS response_id,
-           coalesce(sum(length(regexp_replace(token, '\s', '', 'g'))) FILTER (token IN ('<', '</') OR token NOT LIKE '<%'), 0)::INT
+           coalesce(sum(length(regexp_replace(token, '\s', '', 'g'))) FILTER (token IN ('<', '</')
+               OR token NOT LIKE '<%'), 0)::INT
                AS visible_chars,
            count(*) FILTER (tag = 'script')::INT AS n_scripts
     FROM tokens WHERE kind = 'page' GROUP BY id

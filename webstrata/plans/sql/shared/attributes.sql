@@ -2,12 +2,14 @@
 -- uses: tokens
 WITH listed AS (
     SELECT kind, id, number, tag,
-           regexp_extract_all(start_tag[length(tag) + 2:], $$[^\s/>][^\s/>=]*(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]*))?$$) AS pairs
+           regexp_extract_all(start_tag[length(tag) + 2:], $$[^\s/>][^\s/>=]*(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]*))?$$)
+               AS pairs
     FROM tokens WHERE tag IN ('a', 'form', 'div', 'meta', 'script')
 ), written AS (
     SELECT * EXCLUDE (pairs), generate_subscripts(pairs, 1) AS place, unnest(pairs) AS pair FROM listed
 ), split AS (
-    SELECT *, lower(regexp_extract(pair, '^.[^\s=]*')) AS name, regexp_extract(pair, '(?s)^.[^\s=]*\s*=\s*(.*)', 1) AS quoted
+    SELECT *, lower(regexp_extract(pair, '^.[^\s=]*')) AS name,
+           regexp_extract(pair, '(?s)^.[^\s=]*\s*=\s*(.*)', 1) AS quoted
     FROM written
 )
 SELECT kind, id, number, tag, name, array_to_string([

@@ -4,5 +4,6 @@ SELECT 'page' AS kind, response_id AS id, site, headers, coalesce(body, '') AS b
 UNION ALL
 SELECT 'render', render_id, site, headers, dom FROM good_renders JOIN unique_pages USING (response_id)
 UNION ALL
-SELECT 'archive', page_id, regexp_extract(lower(url), '^https?://(?:[^/?#]*@)?([^/?#:]*)', 1) AS site, NULL, coalesce(html, '')
+SELECT 'archive', page_id, regexp_extract(lower(url), '^https?://(?:[^/?#]*@)?([^/?#:]*)', 1) AS site, NULL,
+       coalesce(html, '')
 FROM pages WHERE site <> ''

@@ -1,7 +1,8 @@
 WITH parsed AS (
     -- The parser here allows trailing commas and non-finite numbers, which strict JSON does not.
     SELECT DISTINCT edit_id, edited_at,
-           CASE WHEN json_valid(line) AND NOT regexp_matches(regexp_replace(line, '"(\\.|[^"\\])*"', '""', 'g'), '(?i),\s*[}\]]|nan|inf')
+           CASE WHEN json_valid(line)
+               AND NOT regexp_matches(regexp_replace(line, '"(\\.|[^"\\])*"', '""', 'g'), '(?i),\s*[}\]]|nan|inf')
                 THEN line::JSON END AS doc
     FROM signature_edits
 ), decoded AS (
@@ -24,7 +25,8 @@ SELECT *, CASE
     WHEN vector NOT IN ('header', 'link', 'div', 'script', 'generator') THEN 'bad_vector'
     WHEN json_type(doc, 'field') NOT IN ('VARCHAR', 'NULL') OR (vector = 'header' AND field = '') THEN 'bad_field'
     WHEN needle = '' THEN 'bad_needle'
-    WHEN json_type(doc, 'confidence') NOT IN ('UBIGINT', 'BIGINT', 'NULL') OR coalesce(confidence, -1) NOT BETWEEN 0 AND 100
+    WHEN json_type(doc, 'confidence') NOT IN ('UBIGINT', 'BIGINT', 'NULL') OR coalesce(confidence, -1) NOT BETWEEN 0
+        AND 100
     THEN 'bad_confidence'
     ELSE 'ok' END AS verdict
 FROM decoded

@@ -1,6 +1,7 @@
 -- uses: latest_pages, sources
 WITH RECURSIVE parameters AS (
-    SELECT DISTINCT site, host, unnest(string_split(regexp_extract(split_part(url, '#', 1), '(?s)\?(.*)', 1), '&')) AS piece
+    SELECT DISTINCT site, host,
+           unnest(string_split(regexp_extract(split_part(url, '#', 1), '(?s)\?(.*)', 1), '&')) AS piece
     FROM latest_pages JOIN sources USING (response_id) WHERE host <> ''
 ), accounts AS (
     SELECT site, min(site) OVER (PARTITION BY host, piece) AS first_holder FROM parameters WHERE piece LIKE 'id=_%'

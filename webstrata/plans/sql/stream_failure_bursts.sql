@@ -1,6 +1,7 @@
 -- uses: attempts
 WITH failures AS (
-    SELECT *, fetched_at > lag(fetched_at) OVER (PARTITION BY site ORDER BY fetched_at) + INTERVAL 30 MINUTE AS after_pause
+    SELECT *, fetched_at > lag(fetched_at) OVER (PARTITION BY site ORDER BY fetched_at) + INTERVAL 30 MINUTE
+           AS after_pause
     FROM attempts WHERE site IS NOT NULL AND NOT ok
 ), numbered AS (
     SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY site ORDER BY fetched_at) AS burst FROM failures

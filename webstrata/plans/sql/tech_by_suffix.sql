@@ -4,7 +4,8 @@ WITH placed AS (
     FROM stacks LEFT JOIN suffixes ON suffix <> '' AND ends_with(site, '.' || suffix)
     QUALIFY row_number() OVER (PARTITION BY site ORDER BY length(suffixes.suffix) DESC) = 1
 ), used AS (
-    SELECT *, unnest(names) AS technology FROM (SELECT *, count(*) OVER (PARTITION BY suffix) AS suffix_sites FROM placed)
+    SELECT *, unnest(names) AS technology
+    FROM (SELECT *, count(*) OVER (PARTITION BY suffix) AS suffix_sites FROM placed)
 )
 SELECT suffix, technology, kind, count(*) AS n_sites, suffix_sites, count(*) / suffix_sites AS share,
        share / (sum(count(*)) OVER (PARTITION BY technology) / (SELECT count(*) FROM stacks)) AS lift

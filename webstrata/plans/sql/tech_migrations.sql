@@ -10,4 +10,5 @@ WITH steps AS (
     WHERE NOT list_contains(later, from_technology) AND NOT list_contains(earlier, to_technology) GROUP BY ALL
 )
 SELECT moves.*, coalesce(back.n_moves, 0) AS n_reverse
-FROM moves LEFT JOIN moves AS back ON back.from_technology = moves.to_technology AND back.to_technology = moves.from_technology
+FROM moves LEFT JOIN moves AS back ON back.from_technology = moves.to_technology
+    AND back.to_technology = moves.from_technology

@@ -5,8 +5,10 @@ WITH marks(technology, vector, field, mark) AS (
            ('WordPress', 'generator', '', 'wordpress ')
 ), counted AS (
     SELECT technology, regexp_extract(value, mark || '(\d+(\.\d+){0,2})', 1) AS version, count(*) AS n_sites
-    FROM latest_pages JOIN doc_values ON kind = 'page' AND id = response_id JOIN marks USING (vector, field) GROUP BY ALL
+    FROM latest_pages JOIN doc_values ON kind = 'page' AND id = response_id JOIN marks USING (vector, field)
+    GROUP BY ALL
 )
 SELECT *, n_sites / sum(n_sites) OVER (PARTITION BY technology) AS share,
-       (rank() OVER (PARTITION BY technology ORDER BY string_split(version || '.0.0', '.')[:3]::HUGEINT[] DESC) - 1)::INT AS n_newer
+       (rank() OVER (PARTITION BY technology ORDER BY string_split(version || '.0.0',
+           '.')[:3]::HUGEINT[] DESC) - 1)::INT AS n_newer
 FROM counted WHERE version <> ''

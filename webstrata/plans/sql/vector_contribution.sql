@@ -5,4 +5,5 @@ WITH support AS (
 )
 SELECT vector, count(site) AS n_findings, count(*) FILTER (n_vectors = 1) AS n_exclusive,
        count(DISTINCT site) AS n_sites, count(DISTINCT technology) AS n_technologies
-FROM unnest(['header', 'link', 'div', 'script', 'generator']) AS vectors(vector) LEFT JOIN support USING (vector) GROUP BY vector
+FROM unnest(['header', 'link', 'div', 'script', 'generator']) AS vectors(vector) LEFT JOIN support USING (vector)
+GROUP BY vector

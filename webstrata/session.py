@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split the partitions of hot join keys even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Long-running streams would otherwise leave a checkpoint behind for every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Rows hold whole pages, so a batch of Spark's usual 4,096 can take gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Streams remember every response they have seen; that state must not live on the heap.

@@ -103,7 +103,8 @@ class Store:
             return [f"{commit}/{table.name}" for commit in commits]
         newest = {}
         for commit in commits:
-            written = {name: files.list_names(self.spark, f"{commit}/{name}") for name in files.list_names(self.spark, commit)}
+            tables = files.list_names(self.spark, commit)
+            written = {name: files.list_names(self.spark, f"{commit}/{name}") for name in tables}
             # The tables of a commit replace a partition together, also those that have no rows for it.
             newest |= dict.fromkeys(chain(*written.values()))
             newest |= {partition: f"{commit}/{table.name}/{partition}" for partition in written[table.name]}

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from webstrata.sources.tables import write_table
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -30,13 +32,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """The same through a Parquet table, optionally read back by another session.
+def stage(rows: DataFrame) -> DataFrame:
+    """The same through a Parquet table, which is what loops of self-joins need.
 
-    This is what loops of joins need. A checkpoint keeps the size estimate of the plan behind it, and
-    joins multiply those estimates until the planner stalls on the arithmetic. A table has its true size.
+    A checkpoint keeps the size estimate of the plan behind it, and joins multiply those estimates until
+    the planner stalls on the arithmetic. A table starts again from its true size.
     """
-    spark = reader or rows.sparkSession
-    path = scratch_path(spark, "staged")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return write_table(rows, scratch_path(rows.sparkSession, "staged"))

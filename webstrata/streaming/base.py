@@ -8,7 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from webstrata.sources import schemas
 from webstrata.sources.store import Store, Table
-from webstrata.sources.workspace import stage
 
 BYTES_PER_CORE_AND_BATCH = 256 << 20
 
@@ -74,15 +73,11 @@ class MergingJob(StreamJob):
 
     @abstractmethod
     def merge(self, batch: DataFrame) -> Mapping[Table, DataFrame]:
-        """The rows to commit for one batch of the query."""
+        """The rows to commit for one batch of the query. Materialize the batch before reading it twice."""
 
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.outputMode(self.output_mode).foreachBatch(self._commit_batch)
 
-    def stage(self, batch: DataFrame) -> DataFrame:
-        """Store a batch that ``merge`` reads more than once, so that its pages are parsed only once."""
-        return stage(batch, self.spark)
-
     def _commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch{batch_id}"
         if self.store.labels()[-1:] == [label]:

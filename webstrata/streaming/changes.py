@@ -29,10 +29,11 @@ class StackChanges(MergingJob):
         return BUILT_IN.detect(select_pages(responses)).select(*_PAGE)
 
     def merge(self, batch: DataFrame) -> Mapping[Table, DataFrame]:
-        arrived = self.stage(batch)
+        arrived = materialize(batch)
         stored = prefilter(self.store.read(self.PAGES), arrived, "site").select(*_PAGE, F.lit(False).alias("new"))
         pages = stored.union(arrived.withColumn("new", F.lit(True))).groupBy(*_PAGE).agg(F.bool_and("new").alias("new"))
-        affected = with_previous(pages, "response_id", "technologies", "new").where(F.col("new") | F.col("previous.new"))
+        linked = with_previous(pages, "response_id", "technologies", "new")
+        affected = linked.where(F.col("new") | F.col("previous.new"))
         differences = {
             "previous_response_id": F.col("previous.response_id"),
             "added": F.array_except("technologies", "previous.technologies"),
@@ -43,7 +44,9 @@ class StackChanges(MergingJob):
     def result(self) -> DataFrame:
         changes = unnest(self.store.read(self.PAGES), ["*"], F.concat("added", "removed"), "technology")
         change = F.when(F.array_contains("added", F.col("technology")), "added").otherwise("removed")
-        return changes.select("site", "response_id", "technology", change.alias("change"), "fetched_at", "previous_response_id")
+        return changes.select(
+            "site", "response_id", "technology", change.alias("change"), "fetched_at", "previous_response_id"
+        )
 
 
 def with_previous(pages: DataFrame, *columns: str) -> DataFrame:

@@ -10,8 +10,11 @@ from webstrata.functions.times import micros, micros_between, time_slot
 from webstrata.operators.frames import prefilter
 from webstrata.operators.pages import once_each, refused, succeeded, with_site
 from webstrata.sources.store import Table
+from webstrata.sources.workspace import materialize
 from webstrata.streaming.base import MergingJob
 
+MAX_GAP = timedelta(minutes=30)
+
 
 class FetchHealth(MergingJob):
     """Count outcomes in sliding windows, with an ``alarm`` where fewer than half of enough attempts succeed."""
@@ -66,7 +69,7 @@ class FailureBursts(MergingJob):
         key=("site", "started_at"),
     )
 
-    def __init__(self, spark: SparkSession, output: str, max_gap: timedelta = timedelta(minutes=30), min_failures: int = 3):
+    def __init__(self, spark: SparkSession, output: str, max_gap: timedelta = MAX_GAP, min_failures: int = 3):
         super().__init__(spark, output)
         self.max_gap, self.min_failures = max_gap, min_failures
 
@@ -81,7 +84,7 @@ class FailureBursts(MergingJob):
             F.count("*").alias("n_failures"),
             F.count_if("refused").alias("n_refused"),
         )
-        arrived = self.stage(slots.drop("slot"))
+        arrived = materialize(slots.drop("slot"))
         stored = prefilter(self.store.read(self.RUNS), arrived, "site").withColumn("stored_start", F.col("started_at"))
 
         in_order = Window.partitionBy("site").orderBy("started_at", "stored_start")

@@ -35,7 +35,7 @@ class UnknownScripts(MergingJob):
 
     def merge(self, batch: DataFrame) -> Mapping[Table, DataFrame]:
         loads = unknown_sources(batch, self.catalog)
-        uses = self.stage(loads.groupBy("src", "site").agg(F.min("fetched_at").alias("used_at")))
+        uses = materialize(loads.groupBy("src", "site").agg(F.min("fetched_at").alias("used_at")))
         known_users = prefilter(self.store.read(self.USERS), uses, "site")
         new_users = materialize(uses.join(known_users, ["src", "site"], "left_anti"))
         stored = prefilter(self.store.read(self.SOURCES), uses, "src")
