@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import physical_plan, rows
 from webstrata.dataset import Dataset
 from webstrata.operators import catalog, crawls, detect, discovery, graphs, market, rendering
-from webstrata.operators.frames import first_rows, join_lookup, prefilter, salted_join
+from webstrata.operators.frames import first_rows, join_lookup, prefilter, salted_join, touched_by
 from webstrata.operators.pages import latest, select_pages
 from webstrata.sources import schemas
 from webstrata.sources.store import Store, Table
@@ -126,7 +126,7 @@ def test_a_merge_shuffles_only_the_stored_rows_that_it_touches(spark, tmp_path):
     store, table = Store(spark, str(tmp_path)), Table("numbers", "id bigint, n bigint", key=("id",))
     for _ in range(2):
         store.commit({table: spark.range(9).selectExpr("id", "id AS n")})
-    plan = physical_plan(prefilter(store.read(table), spark.range(1), "id"))
+    plan = physical_plan(store.read(table, touched_by(spark.range(1), "id")))
     assert plan.index("partial_max_by") < plan.index("LeftSemi")
 
 

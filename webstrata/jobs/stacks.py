@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from webstrata.functions.times import utc_date
 from webstrata.operators.detect import BUILT_IN, Detector, site_stacks
-from webstrata.operators.frames import prefilter
+from webstrata.operators.frames import touched_by
 from webstrata.operators.history import period_changes, usage_periods
 from webstrata.sources.store import Store, Table
 from webstrata.sources.workspace import materialize
@@ -39,7 +39,7 @@ class CurrentStacks:
         Pages that were merged before count for nothing, so deliveries may overlap, repeat and come in any order.
         """
         delivered = delivery.select("response_id", "site", "fetched_at").distinct()
-        counted = prefilter(self.store.read(self.COUNTED), delivery, "response_id")
+        counted = self.store.read(self.COUNTED, touched_by(delivery, "response_id"))
         fresh = materialize(delivered.join(counted, "response_id", "left_anti"))
         if fresh.isEmpty():
             return
@@ -48,7 +48,7 @@ class CurrentStacks:
         sites = (
             site_stacks(delivery, self.detector)
             .join(visits, "site")
-            .unionByName(prefilter(self.read(), fresh, "site"))
+            .unionByName(self.store.read(self.SITES, touched_by(fresh, "site")))
             .groupBy("site")
             .agg(page.alias("page"), F.min("first_seen_at").alias("first_seen_at"), F.sum("n_pages").alias("n_pages"))
         )

@@ -1,6 +1,7 @@
 """General building blocks that keep costly work small and hot keys spread out."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -62,6 +63,11 @@ def prefilter(
     return rows.join(F.broadcast(bloom), may_be_wanted, "left_anti" if invert else "left_semi")
 
 
+def touched_by(changes: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A ``prefilter`` for reading from a store only about the rows that share a key with ``changes``."""
+    return partial(prefilter, wanted=changes, key=key)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", rows_per_lane: int = ROWS_PER_LANE
 ) -> DataFrame:

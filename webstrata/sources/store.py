@@ -110,14 +110,19 @@ class Store:
             newest |= {partition: f"{commit}/{table.name}/{partition}" for partition in written[table.name]}
         return [folder for name, folder in newest.items() if folder and name.startswith(f"{table.partition}=")]
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as of the last commit."""
+    def read(self, table: Table, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table as of the last commit.
+
+        ``narrow`` drops unwanted keys before the versions of each key are shuffled together and merged.
+        """
         folders = self.folders(table)
         if not folders:
             return self.spark.range(1).limit(0).drop("id").to(StructType.fromDDL(table.schema))
         # Partition folders may come from several commits, so they need not share a parent.
         options = {"basePath": self.path, "ignoreInvalidPartitionPaths": True} if table.partition else {}
         rows = self.spark.read.load(folders, table.format, table.stored_schema(), **options)
+        if narrow:
+            rows = narrow(rows)
         if table.key and len(folders) > 1:
             values = F.struct("deleted", *(name for name in table.columns() if name not in table.key))
             rows = rows.groupBy(*table.key).agg(F.max_by(values, "commit").alias("row")).select(*table.key, "row.*")

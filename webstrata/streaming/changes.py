@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from webstrata.operators.detect import BUILT_IN
-from webstrata.operators.frames import prefilter, unnest
+from webstrata.operators.frames import touched_by, unnest
 from webstrata.operators.pages import select_pages
 from webstrata.sources.store import Table
 from webstrata.sources.workspace import materialize
@@ -30,7 +30,7 @@ class StackChanges(MergingJob):
 
     def merge(self, batch: DataFrame) -> Mapping[Table, DataFrame]:
         arrived = materialize(batch)
-        stored = prefilter(self.store.read(self.PAGES), arrived, "site").select(*_PAGE, F.lit(False).alias("new"))
+        stored = self.store.read(self.PAGES, touched_by(arrived, "site")).select(*_PAGE, F.lit(False).alias("new"))
         pages = stored.union(arrived.withColumn("new", F.lit(True))).groupBy(*_PAGE).agg(F.bool_and("new").alias("new"))
         linked = with_previous(pages, "response_id", "technologies", "new")
         affected = linked.where(F.col("new") | F.col("previous.new"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from webstrata.functions.times import micros, micros_between, time_slot
-from webstrata.operators.frames import prefilter
+from webstrata.operators.frames import touched_by
 from webstrata.operators.pages import once_each, refused, succeeded, with_site
 from webstrata.sources.store import Table
 from webstrata.sources.workspace import materialize
@@ -85,12 +85,13 @@ class FailureBursts(MergingJob):
             F.count_if("refused").alias("n_refused"),
         )
         arrived = materialize(slots.drop("slot"))
-        stored = prefilter(self.store.read(self.RUNS), arrived, "site").withColumn("stored_start", F.col("started_at"))
+        stored = self.store.read(self.RUNS, touched_by(arrived, "site"))
 
         in_order = Window.partitionBy("site").orderBy("started_at", "stored_start")
         reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         runs = (
-            stored.unionByName(arrived, allowMissingColumns=True)
+            stored.withColumn("stored_start", F.col("started_at"))
+            .unionByName(arrived, allowMissingColumns=True)
             .withColumn("after_pause", micros_between(reached, "started_at") > micros(self.max_gap))
             .withColumn("run", F.count_if("after_pause").over(in_order))
             .groupBy("site", "run")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from webstrata.functions.arrays import comma_list
 from webstrata.functions.times import micros, micros_between
-from webstrata.operators.frames import prefilter, salted_join
+from webstrata.operators.frames import salted_join, touched_by
 from webstrata.operators.pages import select_pages
 from webstrata.operators.rendering import flagged_pages, render_findings, with_rendered
 from webstrata.sources import schemas
@@ -50,7 +50,7 @@ class RenderJoin(MergingJob):
 
     def merge(self, batch: DataFrame) -> Mapping[Table, DataFrame]:
         arrived = materialize(batch)
-        earlier = prefilter(self.store.read(self.ARRIVALS), arrived, "response_id")
+        earlier = self.store.read(self.ARRIVALS, touched_by(arrived, "response_id"))
         concerned = materialize(earlier.unionByName(arrived).distinct())
         pages = concerned.where(F.col("render_id").isNull()).select(*_PAGE)
         renders = concerned.where(F.col("render_id").isNotNull()).select(*_RENDER)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from webstrata.operators.catalog import Catalog
 from webstrata.operators.discovery import unknown_sources
-from webstrata.operators.frames import first_rows, prefilter
+from webstrata.operators.frames import first_rows, touched_by
 from webstrata.operators.pages import select_pages
 from webstrata.sources.store import Table
 from webstrata.sources.workspace import materialize
@@ -36,9 +36,9 @@ class UnknownScripts(MergingJob):
     def merge(self, batch: DataFrame) -> Mapping[Table, DataFrame]:
         loads = unknown_sources(batch, self.catalog)
         uses = materialize(loads.groupBy("src", "site").agg(F.min("fetched_at").alias("used_at")))
-        known_users = prefilter(self.store.read(self.USERS), uses, "site")
+        known_users = self.store.read(self.USERS, touched_by(uses, "site"))
         new_users = materialize(uses.join(known_users, ["src", "site"], "left_anti"))
-        stored = prefilter(self.store.read(self.SOURCES), uses, "src")
+        stored = self.store.read(self.SOURCES, touched_by(uses, "src"))
 
         first_uses = (
             uses.unionByName(stored.select("src", F.inline("earliest")))
