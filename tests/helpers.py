@@ -91,7 +91,7 @@ def pages_with(spark, bodies) -> DataFrame:
 
 def run_sql(folder: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over a folder of tables."""
-    with duckdb.connect(config={"threads": 2}) as connection:
+    with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in COLUMNS:
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)

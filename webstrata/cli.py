@@ -205,6 +205,7 @@ COMMANDS = (
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("webstrata", description="Find out which technologies websites use.")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
@@ -222,5 +223,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("webstrata").setLevel(logging.INFO)
-    command = options.pop("command")
-    command(session_builder().getOrCreate(), **options)
+    command, overrides = options.pop("command"), dict(setting.split("=", 1) for setting in options.pop("conf"))
+    command(session_builder().config(map=overrides).getOrCreate(), **options)

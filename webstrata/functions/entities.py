@@ -2,6 +2,7 @@
 
 from html import unescape
 from html.entities import html5
+from zlib import crc32
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,8 +14,7 @@ _ENTITY = r"&#[0-9]++;?|&#[xX][0-9a-fA-F]++;?|&[a-zA-Z0-9]++(?:;|(?!=))"
 _PIECE = rf"{_ENTITY}|&|[^&]++"
 _ANY_ENTITY_BUT_AMP = rf"(?!&amp;)(?:{_ENTITY})"
 
-# Every named entity as " &name text". No name or text holds a space.
-_NAMED = "".join(f" &{name} {text}" for name, text in html5.items()) + " "
+_N_BUCKETS = 128
 # The numbers 128-159 stand for the Windows-1252 characters with those codes.
 _WINDOWS_1252 = "".join(unescape(f"&#{number};") for number in range(128, 160))
 
@@ -38,9 +38,16 @@ def _decode_piece(piece: Column) -> Column:
 
 
 def _named_text(entity: Column) -> Column:
-    """The text of a named entity; empty for an unknown name."""
-    entry = F.concat(F.lit(" "), entity, F.lit(" "))
-    after_name = F.call_function("substring_index", F.lit(_NAMED), entry, F.lit(-1))
+    """The text of a named entity; empty for an unknown name.
+
+    Spark searches a map from end to end, so the entities are hashed into short lists of " &name text".
+    No name or text holds a space or a hyphen.
+    """
+    buckets = [" "] * _N_BUCKETS
+    for name, text in html5.items():
+        buckets[crc32(f"&{name}".encode()) % _N_BUCKETS] += f"&{name} {text} "
+    bucket = F.get(F.split(F.lit("-".join(buckets)), "-"), (F.crc32(entity) % _N_BUCKETS).cast("int"))
+    after_name = F.call_function("substring_index", bucket, F.concat(F.lit(" "), entity, F.lit(" ")), F.lit(-1))
     return F.substring_index(after_name, " ", 1)
 
 

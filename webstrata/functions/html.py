@@ -86,10 +86,19 @@ def inline_text(script: Column) -> Column:
     return F.regexp_replace(script, _LEADING_TAG, "")
 
 
+def _up_to(attribute: str) -> str:
+    """A pattern for a start tag up to its first attribute of this name, or up to its ``>`` if it has none."""
+    return rf"<\w++(?:{_GAP}(?!{attribute}[{SPACE}/>=]){_ATTRIBUTE})*+{_GAP}"
+
+
+def has_attribute(tag: Column, name: str) -> Column:
+    """Whether a start tag has this attribute, with or without a value."""
+    return tag.rlike(rf"(?i)^{_up_to(name)}{name}")
+
+
 def attribute_values(tags: Column, name: str) -> Column:
     """The undecoded value of this attribute, or the first if it repeats, for each start tag that has it."""
-    up_to_it = rf"<\w++(?:{_GAP}(?!{name}[{SPACE}/>=]){_ATTRIBUTE})*+{_GAP}"
-    pattern = rf"(?i)\G(?:{up_to_it}>?+)++{name}{_CAPTURED_VALUE}{_ATTRIBUTES}>"
+    pattern = rf"(?i)\G(?:{_up_to(name)}>?+)++{name}{_CAPTURED_VALUE}{_ATTRIBUTES}>"
     return F.regexp_extract_all(F.array_join(tags, ""), F.lit(pattern), 1)
 
 

@@ -52,7 +52,7 @@ def _search_batch(batch: pa.ListArray, automata: dict[str, ahocorasick.Automaton
     """For each row of the batch, the numbers of the needles found."""
     found = [set() for _ in range(len(batch))]
     scopes, texts = (column.to_numpy(zero_copy_only=False) for column in batch.flatten().flatten())
-    for row, scope, text in zip(batch.value_parent_indices().to_numpy(), scopes, texts):
+    for row, scope, text in zip(batch.value_parent_indices().to_numpy().tolist(), scopes, texts):
         if text and scope in automata:
             for _, numbers in automata[scope].iter(text):
                 found[row].update(numbers)

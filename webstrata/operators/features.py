@@ -13,23 +13,40 @@ from webstrata.functions.entities import decode_entities
 from webstrata.functions.headers import normalized_headers
 from webstrata.operators.frames import unnest
 
+_EVERY = "*"
+
 
 def _start_tags(name: str) -> Column:
+    """The start tags in ``tokens`` whose attributes are worth reading."""
     found = html.named("tokens", name)
-    return F.transform(found, html.start_tag) if name == "script" else found
+    if name == "script":
+        return F.array_remove(F.transform(found, html.start_tag), "<script>")
+    if name == "meta":
+        return F.filter(found, lambda tag: html.has_attribute(tag, "name") & html.has_attribute(tag, "content"))
+    return found
 
 
-def _decoded_and_lowered(values: Column) -> Column:
-    return F.transform(values, lambda value: F.lower(decode_entities(value)))
+@cache
+def _script_attributes() -> Column:
+    return F.flatten(F.transform(_start_tags("script"), html.attributes))
 
 
-def _values(tag: str, attribute: str) -> Column:
-    return _decoded_and_lowered(html.attribute_values(_start_tags(tag), attribute))
+@cache
+def _decoded_values(reads: tuple[tuple[str, str], ...]) -> Column:
+    """A map from each tag and attribute to its decoded, lower-cased values.
+
+    The decoder is a large expression that is slow to plan, so all features share one copy of it.
+    """
+    raw = (
+        F.col("script_attributes.value") if attribute == _EVERY else html.attribute_values(_start_tags(tag), attribute)
+        for tag, attribute in reads
+    )
+    decoded = F.transform(F.array(*raw), lambda texts: F.transform(texts, lambda text: F.lower(decode_entities(text))))
+    return F.map_from_arrays(F.lit([" ".join(read) for read in reads]), decoded)
 
 
-def _attribute_map(tag: Column) -> Column:
-    decoded = F.transform(html.attributes(tag), lambda entry: F.struct(entry["name"], decode_entities(entry["value"])))
-    return F.map_from_entries(decoded)
+def _values(tag: str, attribute: str) -> Column:
+    return F.col("decoded")[f"{tag} {attribute}"]
 
 
 def _div_ids() -> Column:
@@ -56,50 +73,53 @@ def _script_sources() -> Column:
 
 
 def _script_parts() -> Column:
-    """The ``attributes`` (``names`` and ``values``) and inline ``texts`` of all scripts together, lower-cased."""
+    """The attribute ``names``, attribute ``values`` and inline ``texts`` of all scripts together, lower-cased."""
+    return F.struct(
+        F.col("script_attributes.name").alias("names"),
+        _values("script", _EVERY).alias("values"),
+        F.transform(html.named("tokens", "script"), lambda script: F.lower(html.inline_text(script))).alias("texts"),
+    )
 
-    def names_and_values(entries: Column) -> Column:
-        return F.struct(entries["name"].alias("names"), _decoded_and_lowered(entries["value"]).alias("values"))
 
-    entries = F.flatten(F.transform(F.array_remove(_start_tags("script"), "<script>"), html.attributes))
-    texts = F.transform(html.named("tokens", "script"), lambda script: F.lower(html.inline_text(script)))
-    return F.struct(bind(entries, names_and_values).alias("attributes"), texts.alias("texts"))
+def _scripts() -> Column:
+    """Each script's ``start_tag`` and ``inline_text`` as written, and a map of its decoded ``attributes``."""
 
+    def attribute_map(tag: Column) -> Column:
+        written = F.map_from_entries(html.attributes(tag))
+        return F.transform_values(written, lambda _, value: decode_entities(value))
 
-def _scripts() -> Column:
-    """Each script's ``start_tag`` and ``inline_text`` as written, and its decoded ``attributes``."""
     return F.transform(
         html.named("tokens", "script"),
         lambda script: F.struct(
             html.start_tag(script).alias("start_tag"),
             html.inline_text(script).alias("inline_text"),
-            bind(html.start_tag(script), _attribute_map).alias("attributes"),
+            bind(html.start_tag(script), attribute_map).alias("attributes"),
         ),
     )
 
 
 def _generator() -> Column:
     """The lower-cased content of the first generator meta tag that has one, else the empty string."""
-    is_generator = rf"(?i)^[{html.SPACE}]*+generator[{html.SPACE}]*+\z"
-    metas = F.transform(_start_tags("meta"), _attribute_map)
-    contents = F.transform(metas, lambda meta: F.when(meta["name"].rlike(is_generator), meta["content"]))
-    return F.lower(F.coalesce(F.get(F.array_compact(contents), 0), F.lit("")))
+    generator = rf"^[{html.SPACE}]*+generator[{html.SPACE}]*+\z"
+    contents = F.filter(_values("meta", "content"), lambda _, index: _values("meta", "name")[index].rlike(generator))
+    return F.coalesce(F.get(contents, 0), F.lit(""))
 
 
 class _Feature(NamedTuple):
-    tags: tuple[str, ...]
     column: Callable[[], Column]
+    reads: Mapping[str, Sequence[str]]
+    """The tags that it needs, each with the attributes that it takes from ``_values``."""
 
 
-# Building one of these expressions takes hundreds of calls into the JVM, so each is built once.
+# Building an expression takes many calls into the JVM, so each is built once.
 _FEATURES = {
-    "div_ids": _Feature(("div",), cache(_div_ids)),
-    "links": _Feature(("a", "form"), cache(_links)),
-    "resources": _Feature(("link",), cache(_resources)),
-    "script_sources": _Feature(("script",), cache(_script_sources)),
-    "script_parts": _Feature(("script",), cache(_script_parts)),
-    "scripts": _Feature(("script",), cache(_scripts)),
-    "generator": _Feature(("meta",), cache(_generator)),
+    "div_ids": _Feature(cache(_div_ids), {"div": ["id"]}),
+    "links": _Feature(cache(_links), {"a": ["href"], "form": ["action"]}),
+    "resources": _Feature(cache(_resources), {"link": ["href"]}),
+    "script_sources": _Feature(cache(_script_sources), {"script": ["src"]}),
+    "script_parts": _Feature(cache(_script_parts), {"script": [_EVERY]}),
+    "scripts": _Feature(cache(_scripts), {"script": []}),
+    "generator": _Feature(cache(_generator), {"meta": ["name", "content"]}),
 }
 FEATURE_OF_VECTOR = {"link": "links", "div": "div_ids", "script": "script_parts", "generator": "generator"}
 DETECTION_FEATURES = tuple(FEATURE_OF_VECTOR.values())
@@ -114,12 +134,20 @@ def with_features(
     """
     if not names:
         return pages
-    wanted = {tag: (needles or {}).get(name, ()) for name in names for tag in _FEATURES[name].tags}
-    if "meta" in wanted:
-        # The first generator tag decides, whatever its content holds.
-        wanted["meta"] = ["generator"]
-    tokenized = pages.withColumn("tokens", html.tokens(F.col("body"), wanted))
-    return tokenized.select(*pages.columns, *(_FEATURES[name].column().alias(name) for name in names))
+    wanted, reads = {}, []
+    for name in names:
+        for tag, attributes in _FEATURES[name].reads.items():
+            # The first generator tag decides, whether or not its content holds a needle.
+            wanted[tag] = ["generator"] if tag == "meta" else (needles or {}).get(name, ())
+            reads += [(tag, attribute) for attribute in attributes]
+
+    parsed = pages.withColumn("tokens", html.tokens(F.col("body"), wanted))
+    if "script_parts" in names:
+        parsed = parsed.withColumn("script_attributes", _script_attributes())
+    if reads:
+        parsed = parsed.withColumn("decoded", _decoded_values(tuple(reads)))
+    features = {name: _FEATURES[name].column() for name in names}
+    return parsed.withColumns(features).drop("tokens", "script_attributes", "decoded")
 
 
 def link_urls() -> Column:
@@ -134,7 +162,7 @@ def internal_urls() -> Column:
 
 def script_values(*, names: bool = True, texts: bool = True) -> Column:
     """The attribute values in ``script_parts``, and by default the attribute names and inline texts as well."""
-    parts = {"attributes.values": True, "attributes.names": names, "texts": texts}
+    parts = {"values": True, "names": names, "texts": texts}
     return F.concat(*(f"script_parts.{part}" for part, wanted in parts.items() if wanted))
 
 

@@ -45,14 +45,14 @@ def alias_adjusted_share(stacks: DataFrame, resolved: DataFrame) -> DataFrame:
 
 
 def _accounts() -> Column:
-    """The distinct (host, ``id=`` parameter) pairs in a page's script sources."""
+    """The distinct accounts in a page's script sources, each as ``host?id=...``."""
 
     def accounts_in(src: Column) -> Column:
         ids = F.filter(urls.query_parts(src), lambda part: part.startswith("id=") & (part != "id="))
-        return F.transform(ids, lambda part: F.struct(urls.host(src).alias("host"), part.alias("id")))
+        return F.transform(ids, lambda part: F.concat_ws("?", urls.host(src), part))
 
     accounts = F.array_distinct(F.flatten(F.transform("script_sources", accounts_in)))
-    return F.filter(accounts, lambda account: account["host"] != "")
+    return F.filter(accounts, lambda account: ~account.startswith("?"))
 
 
 def account_groups(pages: DataFrame) -> DataFrame:

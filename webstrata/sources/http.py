@@ -147,10 +147,15 @@ class HttpTransport:
                 raise TimeoutError(response.url)
         if response.length:
             raise http.client.IncompleteRead(bytes(body), response.length)
-        try:
-            return body.decode(response.headers.get_content_charset("utf-8"), "replace")
-        except (LookupError, ValueError):
-            return body.decode("utf-8", "replace")
+        return _decode(body, response.headers.get_content_charset("utf-8"))
+
+
+def _decode(body: bytearray, charset: str) -> str:
+    """The body in the charset that it claims, or as UTF-8 if that is unknown or gives no valid text."""
+    try:
+        return body.decode(charset, "replace").encode().decode()
+    except (LookupError, ValueError):
+        return body.decode("utf-8", "replace")
 
 
 def fetch(work: DataFrame, transport: Transport, requests_at_once: int = REQUESTS_AT_ONCE) -> DataFrame:
