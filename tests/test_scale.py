@@ -83,8 +83,8 @@ def test_html_is_never_shuffled(spark, data, pages):
 
 def test_only_a_table_with_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
-    assert "Exchange" not in physical_plan(spread(spark.range(100, numPartitions=cores), "id"))
-    assert spread(spark.range(100, numPartitions=1), "id").rdd.getNumPartitions() == cores
+    assert "Exchange" not in physical_plan(spread(spark.range(100, numPartitions=cores)))
+    assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
 
 
 def test_first_rows_are_limited_before_the_shuffle(pages):

@@ -72,7 +72,7 @@ def _detector(spark: SparkSession, rules: str | None, strict: bool = False) -> D
 
 
 def _pages(spark: SparkSession, responses: str) -> DataFrame:
-    return select_pages(spread(read_responses(spark, responses), "response_id"))
+    return select_pages(spread(read_responses(spark, responses)))
 
 
 def scan(spark, domains, output, responses=None, proxy_env=None, rules=None, strict=False):

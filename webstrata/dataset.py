@@ -46,7 +46,7 @@ class Dataset:
     @cached_property
     def spread_responses(self) -> DataFrame:
         """The same, for work that parses the bodies."""
-        return spread(self.responses, "response_id")
+        return spread(self.responses)
 
     @cached_property
     def pages(self) -> DataFrame:
@@ -56,12 +56,12 @@ class Dataset:
     @cached_property
     def renders(self) -> DataFrame:
         """What a browser made of some pages."""
-        return spread(read_table(self.spark, self.path("renders"), schemas.RENDERS), "render_id")
+        return spread(read_table(self.spark, self.path("renders"), schemas.RENDERS))
 
     @cached_property
     def archive(self) -> DataFrame:
         """URLs and HTML from elsewhere, in the table ``pages``."""
-        return spread(read_table(self.spark, self.path("pages"), schemas.PAGE_ARCHIVE), "url")
+        return spread(read_table(self.spark, self.path("pages"), schemas.PAGE_ARCHIVE))
 
     @cached_property
     def catalog(self) -> Catalog:

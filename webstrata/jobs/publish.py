@@ -54,7 +54,7 @@ def export_crawls(spark: SparkSession, responses_path: str, output: str, detecto
     Exporting a crawl again replaces its folders; those of other crawls stay current.
     """
     responses = read_responses(spark, responses_path)
-    pages = select_pages(spread(responses, "response_id"))
+    pages = select_pages(spread(responses))
     store = Store(spark, output)
     store.commit(
         {

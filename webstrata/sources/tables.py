@@ -52,13 +52,13 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.RESPONSES)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Deal a table out over all cores if it has too few splits to keep them busy.
 
     Parsing HTML costs far more than moving a small table. A large one is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from webstrata.sources import schemas
@@ -65,7 +66,8 @@ class StreamJob(ABC):
 class MergingJob(StreamJob):
     """A streaming job whose batches can correct earlier results. Each batch is one commit to a store."""
 
-    output_mode = "append"
+    rewrites_tables = False
+    """Whether ``merge`` returns whole tables instead of changes to them."""
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
@@ -76,7 +78,7 @@ class MergingJob(StreamJob):
         """The rows to commit for one batch of the query. Materialize the batch before reading it twice."""
 
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.outputMode(self.output_mode).foreachBatch(self._commit_batch)
+        return writer.outputMode("update").foreachBatch(self._commit_batch)
 
     def _commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch{batch_id}"
@@ -85,5 +87,28 @@ class MergingJob(StreamJob):
             batch.write.format("noop").mode("append").save()
             return
         changes = self.merge(batch)
-        self.store.commit(changes, label)
+        self.store.commit(changes, label, replace=self.rewrites_tables)
         self.store.compact(*changes)
+
+
+class CountingJob(MergingJob):
+    """A job that keeps a few counters per period of time. Its table is so small that each batch rewrites it."""
+
+    rewrites_tables = True
+
+    def add_up(self, table: Table, rows: DataFrame, counters: Mapping[str, Column]) -> DataFrame:
+        """The table's keys and counters, with the numbers or flags that ``rows`` give added to them."""
+        amounts = rows.select(*table.key, *(amount.cast("long").alias(name) for name, amount in counters.items()))
+        sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counters)
+        return self.store.read(table).select(*amounts.columns).union(amounts).groupBy(*table.key).agg(*sums)
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a ``MergingJob``'s stream, in the first batch that holds it.
+
+    ``dropDuplicates`` would send all copies of a row to one task. This is an aggregate, so each task merges
+    its own first. In a stream the current time is that of the batch, also when the batch is repeated.
+    """
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    sightings = stamped.groupBy(*stream.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("first"))
+    return sightings.where("first").drop("first")

@@ -10,7 +10,7 @@ from webstrata.functions.times import utc_date
 from webstrata.operators.detect import BUILT_IN, profiles
 from webstrata.operators.pages import select_pages
 from webstrata.sources.store import Table
-from webstrata.streaming.base import MergingJob, StreamJob
+from webstrata.streaming.base import CountingJob, StreamJob, first_sightings
 
 
 class ProfileStream(StreamJob):
@@ -31,33 +31,29 @@ class ProfileStream(StreamJob):
         return self.spark.read.schema(self.SCHEMA).parquet(f"{self.output}/profiles")
 
 
-class DailyCounts(MergingJob):
+class DailyCounts(CountingJob):
     """Count the pages and the sites with each technology per UTC day."""
 
     COUNTS = Table(
         "counts", "fetch_day date, technology string, n_pages bigint, n_sites bigint", key=("fetch_day", "technology")
     )
-    output_mode = "update"
 
     def transform(self, responses: DataFrame) -> DataFrame:
-        # Streams cannot count distinct values. So each page leaves one mark for itself and one per technology
-        # for its site, a single deduplication drops the marks seen before, and the rest are counted.
+        # Streams cannot count distinct values. So a page leaves one mark for itself and one per technology
+        # for its site, and only the marks that are new are counted.
         page_mark = F.struct(F.col("response_id"), F.lit(None).alias("site"), F.col("technologies"))
         site_marks = F.transform(
             "technologies",
             lambda name: F.struct(F.lit(None).alias("response_id"), F.col("site"), F.array(name).alias("technologies")),
         )
-        return (
-            BUILT_IN.detect(select_pages(responses))
-            .select(utc_date("fetched_at").alias("fetch_day"), F.inline(F.concat(F.array(page_mark), site_marks)))
-            .dropDuplicates()
-            .withColumn("technology", F.explode("technologies"))
-            .groupBy("fetch_day", "technology")
-            .agg(F.count("response_id").alias("n_pages"), F.count("site").alias("n_sites"))
-        )
+        marks = F.inline(F.concat(F.array(page_mark), site_marks))
+        detected = BUILT_IN.detect(select_pages(responses))
+        return first_sightings(detected.select(utc_date("fetched_at").alias("fetch_day"), marks))
 
     def merge(self, batch: DataFrame) -> Mapping[Table, DataFrame]:
-        return {self.COUNTS: batch}
+        marks = batch.withColumn("technology", F.explode("technologies"))
+        counters = {"n_pages": F.col("response_id").isNotNull(), "n_sites": F.col("site").isNotNull()}
+        return {self.COUNTS: self.add_up(self.COUNTS, marks, counters)}
 
     def result(self) -> DataFrame:
         return self.store.read(self.COUNTS)

@@ -8,24 +8,23 @@ from pyspark.sql import functions as F
 
 from webstrata.functions.times import micros, micros_between, time_slot
 from webstrata.operators.frames import touched_by
-from webstrata.operators.pages import once_each, refused, succeeded, with_site
+from webstrata.operators.pages import refused, succeeded, with_site
 from webstrata.sources.store import Table
 from webstrata.sources.workspace import materialize
-from webstrata.streaming.base import MergingJob
+from webstrata.streaming.base import CountingJob, MergingJob, first_sightings
 
 MAX_GAP = timedelta(minutes=30)
 
 
-class FetchHealth(MergingJob):
+class FetchHealth(CountingJob):
     """Count outcomes in sliding windows, with an ``alarm`` where fewer than half of enough attempts succeed."""
 
     WINDOWS = Table(
         "windows",
         "window_start timestamp, n_attempts bigint, n_ok bigint, n_refused bigint, n_timeouts bigint, "
-        "mean_ms double, alarm boolean",
+        "n_timed bigint, total_ms bigint, mean_ms double, alarm boolean",
         key=("window_start",),
     )
-    output_mode = "update"
 
     def __init__(
         self, spark: SparkSession, output: str, length: str = "6 hours", slide: str = "3 hours", min_attempts: int = 10
@@ -34,25 +33,24 @@ class FetchHealth(MergingJob):
         self.length, self.slide, self.min_attempts = length, slide, min_attempts
 
     def transform(self, responses: DataFrame) -> DataFrame:
-        n_attempts = F.col("n_attempts")
-        return (
-            once_each(responses, "fetched_at", "status", "error", "elapsed_ms")
-            .groupBy(F.window("fetched_at", self.length, self.slide)["start"].alias("window_start"))
-            .agg(
-                F.count("*").alias("n_attempts"),
-                F.count_if(succeeded()).alias("n_ok"),
-                F.count_if(refused()).alias("n_refused"),
-                F.count_if(F.col("error") == "timeout").alias("n_timeouts"),
-                F.avg("elapsed_ms").alias("mean_ms"),
-            )
-            .withColumn("alarm", (n_attempts >= self.min_attempts) & (2 * F.col("n_ok") < n_attempts))
-        )
+        return first_sightings(responses.select("response_id", "fetched_at", "status", "error", "elapsed_ms"))
 
     def merge(self, batch: DataFrame) -> Mapping[Table, DataFrame]:
-        return {self.WINDOWS: batch}
+        counters = {
+            "n_attempts": F.lit(1),
+            "n_ok": succeeded(),
+            "n_refused": refused(),
+            "n_timeouts": F.col("error") == "timeout",
+            "n_timed": F.col("elapsed_ms").isNotNull(),
+            "total_ms": F.col("elapsed_ms"),
+        }
+        windowed = batch.withColumn("window_start", F.window("fetched_at", self.length, self.slide)["start"])
+        windows = self.add_up(self.WINDOWS, windowed, counters)
+        alarm = (F.col("n_attempts") >= self.min_attempts) & (2 * F.col("n_ok") < F.col("n_attempts"))
+        return {self.WINDOWS: windows.withColumns({"mean_ms": F.try_divide("total_ms", "n_timed"), "alarm": alarm})}
 
     def result(self) -> DataFrame:
-        return self.store.read(self.WINDOWS)
+        return self.store.read(self.WINDOWS).drop("n_timed", "total_ms")
 
 
 class FailureBursts(MergingJob):
@@ -75,7 +73,7 @@ class FailureBursts(MergingJob):
 
     def transform(self, responses: DataFrame) -> DataFrame:
         failures = with_site(responses.where(F.col("domain").isNotNull() & ~succeeded()))
-        return once_each(failures, "site", "fetched_at", refused().alias("refused"))
+        return first_sightings(failures.select("response_id", "site", "fetched_at", refused().alias("refused")))
 
     def merge(self, batch: DataFrame) -> Mapping[Table, DataFrame]:
         slots = batch.groupBy("site", time_slot("fetched_at", self.max_gap).alias("slot")).agg(

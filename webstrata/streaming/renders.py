@@ -49,7 +49,7 @@ class RenderJoin(MergingJob):
         return pages.unionByName(render_findings(renders), allowMissingColumns=True)
 
     def merge(self, batch: DataFrame) -> Mapping[Table, DataFrame]:
-        arrived = materialize(batch)
+        arrived = materialize(batch.distinct())
         earlier = self.store.read(self.ARRIVALS, touched_by(arrived, "response_id"))
         concerned = materialize(earlier.unionByName(arrived).distinct())
         pages = concerned.where(F.col("render_id").isNull()).select(*_PAGE)
