@@ -1,6 +1,7 @@
 """The models are judged on held-out sites, and must cope with having little or nothing to learn from."""
 
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
 from statistics import mean
 
@@ -26,10 +27,27 @@ def stated(data, name, key, value):
     return dict(rows(run_sql(data.folder, statement(name)), key, value))
 
 
+@pytest.fixture(scope="module")
+def fitted(spark, folders):
+    """The models by name and folder. They are fitted side by side, as each leaves most cores idle."""
+    models = {
+        "platform": lambda data: predict_platforms(data.pages, data.catalog, data.known_stacks, data.categories),
+        "render need": lambda data: predict_render_need(data.pages, data.renders, data.catalog),
+        "suggestions": lambda data: suggest_missing(data.pages, data.catalog, data.known_stacks),
+        "segments": lambda data: segment_stacks(site_stacks(data.pages)),
+        "segments again": lambda data: segment_stacks(site_stacks(data.pages).repartition(5)),
+    }
+    cases = [("suggestions", "awkward"), *((model, tables) for model in models for tables in ("sample", "large"))]
+    pool = ThreadPoolExecutor(4)
+    futures = {(model, tables): pool.submit(models[model], Dataset(spark, folders[tables])) for model, tables in cases}
+    yield lambda model, tables: futures[model, tables].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("tables", "least"), [("sample", 0.6), ("large", 0.8)])
-def test_platform_accuracy(spark, folders, tables, least):
+def test_platform_accuracy(spark, folders, fitted, tables, least):
     data = Dataset(spark, folders[tables])
-    predictions = predict_platforms(data.pages, data.catalog, data.known_stacks, data.categories)
+    predictions = fitted("platform", tables)
     found = predictions.rows.collect()
     platforms = {name for name, category in rows(data.categories) if category == "cms"}
     audits = stated(data, "audited", "site", "known")
@@ -44,9 +62,9 @@ def test_platform_accuracy(spark, folders, tables, least):
 
 
 @pytest.mark.parametrize("tables", ["sample", "large"])
-def test_render_need_ranks_pages(spark, folders, tables):
+def test_render_need_ranks_pages(spark, folders, fitted, tables):
     data = Dataset(spark, folders[tables])
-    predictions = predict_render_need(data.pages, data.renders, data.catalog)
+    predictions = fitted("render need", tables)
     found = predictions.rows.collect()
     names = {(kind, key): set(names) for kind, key, names in rows(run_sql(data.folder, statement("catalog_profiles")))}
     renders = stated(data, "latest_renders", "response_id", "render_id")
@@ -63,9 +81,9 @@ def test_render_need_ranks_pages(spark, folders, tables):
 
 
 @pytest.mark.parametrize(("tables", "least"), [("awkward", 0), ("sample", 0.55), ("large", 0.7)])
-def test_suggestions_hit_hidden_technologies(spark, folders, tables, least):
+def test_suggestions_hit_hidden_technologies(spark, folders, fitted, tables, least):
     data = Dataset(spark, folders[tables])
-    predictions = suggest_missing(data.pages, data.catalog, data.known_stacks)
+    predictions = fitted("suggestions", tables)
     stacks, known = stated(data, "catalog_stacks", "site", "names"), stated(data, "audited", "site", "known")
     learned = {name for site, names in known.items() if not is_held_out(site) for name in names}
     suggested = defaultdict(dict)
@@ -98,9 +116,8 @@ def test_held_out_labels_do_not_reach_the_models(spark, folders):
 
 
 @pytest.mark.parametrize("tables", ["sample", "large"])
-def test_segments_are_tight_and_repeatable(spark, folders, tables):
-    stacks = site_stacks(Dataset(spark, folders[tables]).pages)
-    segmentation = segment_stacks(stacks)
+def test_segments_are_tight_and_repeatable(fitted, tables):
+    segmentation = fitted("segments", tables)
     sites = rows(segmentation.sites)
     vectors = np.array([[name in row[1].split(",") for name in BUILT_IN_TECHNOLOGIES] for row in sites], float)
     segments, distances = np.array([row[2] for row in sites]), np.array([row[3] for row in sites])
@@ -112,7 +129,7 @@ def test_segments_are_tight_and_repeatable(spark, folders, tables):
         assert [shares[name] for name in BUILT_IN_TECHNOLOGIES] == pytest.approx(members.mean(0))
         assert distances[segments == segment] == pytest.approx(((members - members.mean(0)) ** 2).sum(1))
     assert distances.sum() <= 0.75 * ((vectors - vectors.mean(0)) ** 2).sum()
-    assert rows(segment_stacks(stacks.repartition(5)).sites) == sites
+    assert rows(fitted("segments again", tables).sites) == sites
 
 
 def test_fewer_stacks_than_segments(spark):

@@ -87,7 +87,7 @@ def fetch(spark, domains, output, proxy_env=None, crawl_date=None):
 
 
 def resume(spark, domains, responses, output, proxy_env=None, offline=False):
-    """Fetch the listed domains that the newest crawl did not reach."""
+    """Fetch the listed domains that the newest crawl did not reach. The output may be the stopped fetch's own."""
     transport = None if offline else _transport(proxy_env)
     crawl.resume_crawl(read_domains(spark, domains), read_responses(spark, responses), output, transport)
 

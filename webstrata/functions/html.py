@@ -21,6 +21,7 @@ SPACE = r"\t\n\f\r "
 # Elements besides script whose content is text, not markup.
 _TEXT_ELEMENTS = "style|title|textarea|xmp|iframe|noembed|noframes"
 
+# The inside of a tag. A stray slash counts as a gap, and a quote opens a value only right after "=".
 _NAME_END = rf"(?=[{SPACE}/>])"
 _GAP = rf"[{SPACE}/]*+"
 _EQUALS = rf"[{SPACE}]*+=[{SPACE}]*+"
@@ -29,6 +30,7 @@ _VALUE = rf"""(?:{_EQUALS}(?>"[^"]*"?|'[^']*'?|[^{SPACE}>]*))?+"""
 _ATTRIBUTE = rf"{_ATTRIBUTE_NAME}{_VALUE}"
 # The usual spelling is tried first, only because that is faster.
 _ATTRIBUTES = rf'(?: \w+="[^"]*")*+(?>(?=>)|(?:{_GAP}{_ATTRIBUTE})*+{_GAP})'
+# One group takes the value however it is quoted; the lookbehinds tell which quote must end it.
 _CAPTURED_VALUE = rf"""(?:{_EQUALS}["']?+((?<=")[^"]*|(?<=')[^']*|[^{SPACE}>]*)["']?)?"""
 _LEADING_TAG = rf"^<\w++{_ATTRIBUTES}>"
 
@@ -38,9 +40,11 @@ _TEXT_ELEMENT = rf"(?<name>{_TEXT_ELEMENTS}){_NAME_END}{_ATTRIBUTES}>(?:[^<]+|<(
 _TAG = rf"/?[a-z][^{SPACE}/>]*{_ATTRIBUTES}>?"
 _PLAIN_END_TAG = r"/\w*>"
 _COMMENT = r"!--(?>-?>|(?:[^-]+|-(?!-!?>))*+(?:--!?>)?)"
+# The doctype, and what HTML5 calls bogus comments: "<?...>", "<!...>" and "</ ...>".
 _DECLARATION = r"(?:[!?]|/(?!\z))[^>]*>?"
 _MARKUP = rf"(?>{_SCRIPT}|{_TEXT_ELEMENT}|{_TAG}|{_COMMENT}|{_DECLARATION})"
 
+# One piece of what a reader of the page does not see.
 _HIDDEN = rf"(?:[{SPACE}]+|<(?>{_PLAIN_END_TAG}|{_MARKUP}))"
 
 
@@ -48,14 +52,15 @@ def tokens(html: Column, wanted: Mapping[str, Collection[str]]) -> Column:
     """The start tags with the ``wanted`` names, as written and in document order, found in one pass.
 
     A script's token goes on to the end of its inline text. A tag cut off by the end of input is dropped.
-    Where another name comes with lower-case needles, the tags that plainly hold none of them are passed over.
+    Any other name may map to lower-case needles; its tags that plainly hold none of them are then passed over.
     """
     if len({name[0] for name in wanted}) < len(wanted):
         raise ValueError(f"tokens are told apart by their initial, which some of these share: {list(wanted)}")
     is_wanted = rf"(?:{'|'.join(wanted)}){_NAME_END}"
-    hopeless = (_tag_without(name, needles) for name, needles in wanted.items() if needles and name != "script")
-    plain = "|".join([_PLAIN_END_TAG, *hopeless])
+    needleless = (_tag_without(name, needles) for name, needles in wanted.items() if needles and name != "script")
+    plain = "|".join([_PLAIN_END_TAG, *needleless])
     skipped = rf"(?>[^<]*)(?:<(?>{plain}|(?!{is_wanted}){_MARKUP}?+)[^<]*)*+"
+    # \G makes each match start where the last ended. Group 1 is the name inside _TEXT_ELEMENT.
     pattern = rf"(?i)\G{skipped}(<(?>{_SCRIPT}|\w++{_ATTRIBUTES}>))"
     return F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(pattern), 2)
 
