@@ -176,6 +176,8 @@ def _responses(random: Random) -> list[dict]:
                 headers=random.choice([None, *(random.choices(HEADERS, k=size) for size in range(6))]),
             )
             attempts += [row] * random.choice([1] * 9 + [3])
+    for site, body in (("s0.test", FRAGMENTS[1]), ("s1.test", FRAGMENTS[1] + "<script>yoast")):
+        attempts.append(attempt(next(ids), site.upper(), body, fetched_at=at(days=161), headers=[("Server", "nginx")]))
     random.shuffle(attempts)
     return attempts
 

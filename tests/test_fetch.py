@@ -212,8 +212,9 @@ def test_transport_tunnels_through_an_authenticated_proxy(wire):
     [
         ([(302, "Location: /again")] * 20, {}, "too_many_redirects"),
         ([(302, "Location: ftp://shop.test/")], {}, "connect"),
-        ([(200,)], {"max_body_bytes": 9}, "too_large"),
-        ([(200,)], {"body_timeout": -1}, "timeout"),
+        ([(200,)], {"max_bytes": 25}, "too_large"),
+        ([(302, "Location: /next")], {"max_bytes": 40}, "too_large"),
+        ([(200,)], {"answer_timeout": -1}, "timeout"),
         ([(200, "Content-Length: 99")], {}, "connect"),
     ],
 )
@@ -221,3 +222,14 @@ def test_transport_gives_up_instead_of_storing_half_an_answer(wire, replies, set
     for reply in replies:
         wire.reply(*reply, body=b"0123456789")
     assert http._attempt({"url": "https://shop.test"}, HttpTransport(**settings)).get("error") == error
+
+
+def test_transport_limits_a_body_after_unzipping_it(wire):
+    wire.reply(200, "Content-Encoding: gzip", body=gzip.compress(bytes(100_000)))
+    with pytest.raises(http.AnswerTooLarge):
+        HttpTransport(max_bytes=1_000)("https://shop.test")
+
+
+def test_transport_joins_chunks(wire):
+    wire.reply(200, "Transfer-Encoding: chunked", body=b"2\r\nab\r\n1\r\nc\r\n0\r\n\r\n")
+    assert HttpTransport()("https://shop.test").body == "abc"

@@ -40,8 +40,9 @@ def test_walks_end_or_are_given_up_exactly_at_the_limit(spark, max_hops):
     assert len(walks) == 23
 
 
-@pytest.mark.parametrize("iterations", [1, 7])
-def test_page_rank_equals_the_plain_iteration(spark, iterations):
+@pytest.mark.parametrize(("iterations", "max_broadcast"), [(1, 30), (7, 0)])
+def test_page_rank_equals_the_plain_iteration(spark, monkeypatch, iterations, max_broadcast):
+    monkeypatch.setattr(graphs, "MAX_BROADCAST_ROWS", max_broadcast)
     random = Random(4)
     links = {str(node): [str(other) for other in random.sample(range(30), node % 4)] for node in range(30)}
     score = dict.fromkeys(links, 1 / 30)

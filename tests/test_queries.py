@@ -30,7 +30,7 @@ def results(request, spark, folders):
 def test_query_equals_its_sql(results, folders, name, tables):
     expected = run_sql(folders[tables], statement(name))
     assert_same_table(results[name, tables].result(), expected)
-    assert expected.num_rows or tables != "sample"
+    assert expected.num_rows or tables == "empty"
 
 
 @pytest.mark.parametrize("name", UNSTATED)

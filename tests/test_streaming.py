@@ -6,8 +6,9 @@ from random import Random
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.helpers import assert_same_table, at, attempt, rows, run_sql, scripts, write_file
+from tests.helpers import assert_same_table, at, attempt, frame, rows, run_sql, scripts, write_file
 from webstrata.dataset import Dataset
+from webstrata.operators.catalog import Catalog
 from webstrata.plans.sql import statement
 from webstrata.streaming.changes import StackChanges
 from webstrata.streaming.detections import DailyCounts, ProfileStream
@@ -104,6 +105,12 @@ def test_a_page_and_its_render_may_come_in_either_order(spark, tmp_path, deliver
     assert deliver(job, [attempt(2), attempt(1)], [render(1)]) == [(1, 10, *pair), (2, 20, *pair)]
 
 
+def test_profiles_can_be_streamed_with_a_catalog(spark, tmp_path, deliver):
+    catalog = Catalog(frame(spark, "signatures", [("1", "Shop", "script", "", "Cart.js", 100)]))
+    job = ProfileStream(spark, str(tmp_path / "out"), catalog)
+    assert deliver(job, [attempt(1, body=scripts("cart.js", "vue.js"))]) == [(1, "shop.test", "Shop")]
+
+
 def test_replay_runs_three_batches(spark, folders, tmp_path):
     replay(ProfileStream(spark, str(tmp_path)), (Dataset(spark, folders["awkward"]).responses, "stored_at"))
     assert sorted(file.name for file in (tmp_path / "progress" / "commits").glob("[0-9]")) == ["0", "1", "2"]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webstrata.functions.arrays import with_total_slot
+from webstrata.operators.frames import MAX_BROADCAST_ROWS
 from webstrata.sources.workspace import materialize, stage
 
 _STRIDE = 5
@@ -86,16 +87,20 @@ def page_rank(nodes: DataFrame, iterations: int, damping: float) -> DataFrame:
     n_nodes = max(nodes.count(), 1)
     # Cached in this partitioning, the link lists are not shuffled again in each iteration.
     linking = nodes.where(F.size("targets") > 0).select("node", "targets").repartition("node").persist()
-    score = F.col("base") + F.coalesce("inflow", F.lit(0.0))
-    passed_on = damping * score / F.when(F.col("target").isNull(), 1).otherwise(F.size("targets"))
-    each_target, total_inflow = F.explode(with_total_slot("targets")).alias("target"), F.sum(passed_on).alias("inflow")
+    strategy = "broadcast" if n_nodes <= MAX_BROADCAST_ROWS else "merge"
+
+    def scored(rows: DataFrame, base: float, inflows: DataFrame) -> DataFrame:
+        score = base + F.coalesce("inflow", F.lit(0.0))
+        return rows.join(inflows.hint(strategy), "node", "left").select(*rows.columns, score.alias("score"))
+
+    # The null target receives each node's whole outflow, so its inflow is the total.
+    flow = ("score", F.size("targets").alias("n_targets"), F.explode(with_total_slot("targets")).alias("node"))
+    inflow = F.sum(damping * F.col("score") / F.when(F.col("node").isNull(), 1).otherwise(F.col("n_targets")))
 
     base, inflows = 1 / n_nodes, nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
     for _ in range(iterations):
-        flows = linking.join(inflows, "node", "left").select("*", F.lit(base).alias("base"), each_target)
-        inflows = materialize(flows.groupBy("target").agg(total_inflow).toDF("node", "inflow"))
+        inflows = materialize(scored(linking, base, inflows).select(*flow).groupBy("node").agg(inflow.alias("inflow")))
         total = inflows.where(F.col("node").isNull()).collect()
         base = (1 - sum(row.inflow for row in total)) / n_nodes
     linking.unpersist()
-    ranked = nodes.join(inflows, "node", "left").withColumn("base", F.lit(base))
-    return ranked.select(*nodes.columns, score.alias("score"))
+    return scored(nodes, base, inflows)

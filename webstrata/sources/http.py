@@ -2,6 +2,7 @@
 
 import gzip
 import http.client
+import io
 import socket
 import ssl
 import sys
@@ -54,8 +55,8 @@ class TooManyRedirects(Exception):
     """The redirects form a loop or a long chain."""
 
 
-class BodyTooLarge(Exception):
-    """The body does not fit the transport's limit."""
+class AnswerTooLarge(Exception):
+    """The answer, or its body once unzipped, exceeds the transport's limit."""
 
 
 # The name under which each kind of failure is stored. Any other counts as "connect".
@@ -65,42 +66,72 @@ _ERROR_NAMES = {
     ssl.SSLError: "tls",
     UnicodeError: "bad_domain",
     TooManyRedirects: "too_many_redirects",
-    BodyTooLarge: "too_large",
+    AnswerTooLarge: "too_large",
 }
 
 
-class _TimedHandler(urllib.request.HTTPHandler, urllib.request.HTTPSHandler):
-    """Switches each connection from the connection timeout to the read timeout once it is open."""
+class _LimitedReader(io.RawIOBase):
+    """Reads one answer off a connection, and fails once it has taken too long or grown too large."""
 
-    def __init__(self, read_timeout: float):
+    def __init__(self, source: io.RawIOBase, seconds: float, max_bytes: int):
+        self.source, self.deadline, self.bytes_left = source, time.monotonic() + seconds, max_bytes
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        n_bytes = self.source.readinto(buffer)
+        self.bytes_left -= n_bytes
+        if self.bytes_left < 0:
+            raise AnswerTooLarge
+        if time.monotonic() > self.deadline:
+            raise TimeoutError
+        return n_bytes
+
+    def close(self) -> None:
+        self.source.close()
+        super().close()
+
+
+class _LimitedHandler(urllib.request.HTTPHandler, urllib.request.HTTPSHandler):
+    """Applies a transport's limits to every connection, those of redirects included."""
+
+    def __init__(self, limits: "HttpTransport"):
         super().__init__(context=ssl.create_default_context())
-        self.read_timeout = read_timeout
+        self.limits = limits
 
     def do_open(self, http_class, req, **connection_args):
-        read_timeout = self.read_timeout
+        limits = self.limits
+
+        class LimitedResponse(http.client.HTTPResponse):
+            def __init__(self, *args, **kwargs):
+                super().__init__(*args, **kwargs)
+                self.fp = io.BufferedReader(_LimitedReader(self.fp.detach(), limits.answer_timeout, limits.max_bytes))
+
+        class LimitedConnection(http_class):
+            response_class = LimitedResponse
 
-        class TimedConnection(http_class):
             def connect(self):
                 super().connect()
-                self.sock.settimeout(read_timeout)
+                self.sock.settimeout(limits.read_timeout)
 
-        return super().do_open(TimedConnection, req, **connection_args)
+        return super().do_open(LimitedConnection, req, **connection_args)
 
 
 @dataclass(frozen=True)
 class HttpTransport:
     """Gets URLs over the network, following redirects, directly or through a proxy. Times are in seconds.
 
-    A body that is still arriving after ``body_timeout``, or exceeds ``max_body_bytes``, fails the
-    request. It is never stored cut short.
+    An answer that is still arriving after ``answer_timeout``, or exceeds ``max_bytes``, fails the
+    request. A body is never stored cut short.
     """
 
     proxy: str | None = field(default=None, repr=False)
     """As in ``http://user:password@host:port``."""
     connect_timeout: float = 10
     read_timeout: float = 10
-    body_timeout: float = 120
-    max_body_bytes: int = 16 << 20
+    answer_timeout: float = 120
+    max_bytes: int = 16 << 20
 
     def __call__(self, url: str) -> Answer:
         parts = urlsplit(url)
@@ -126,7 +157,7 @@ class HttpTransport:
         opener.addheaders = [("User-Agent", "webstrata"), ("Accept-Encoding", "gzip")]
         for handler in (
             urllib.request.ProxyHandler({"http": self.proxy, "https": self.proxy} if self.proxy else {}),
-            _TimedHandler(self.read_timeout),
+            _LimitedHandler(self),
             urllib.request.HTTPRedirectHandler(),
             urllib.request.HTTPErrorProcessor(),
             urllib.request.HTTPDefaultErrorHandler(),
@@ -138,19 +169,15 @@ class HttpTransport:
     def _read_text(self, response: http.client.HTTPResponse) -> str:
         zipped = response.getheader("Content-Encoding", "").lower() == "gzip"
         stream = gzip.GzipFile(fileobj=response) if zipped else response
-        deadline, body = time.monotonic() + self.body_timeout, bytearray()
-        while chunk := stream.read1(1 << 16):
-            body += chunk
-            if len(body) > self.max_body_bytes:
-                raise BodyTooLarge(response.url)
-            if time.monotonic() > deadline:
-                raise TimeoutError(response.url)
+        body = stream.read(self.max_bytes + 1)
+        if len(body) > self.max_bytes:
+            raise AnswerTooLarge
         if response.length:
-            raise http.client.IncompleteRead(bytes(body), response.length)
+            raise http.client.IncompleteRead(body, response.length)
         return _decode(body, response.headers.get_content_charset("utf-8"))
 
 
-def _decode(body: bytearray, charset: str) -> str:
+def _decode(body: bytes, charset: str) -> str:
     """The body in the charset that it claims, or as UTF-8 if that is unknown or gives no valid text."""
     try:
         return body.decode(charset, "replace").encode().decode()

@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from webstrata.functions.times import utc_date
-from webstrata.operators.detect import BUILT_IN, profiles
+from webstrata.operators.detect import BUILT_IN, Detector, profiles
 from webstrata.operators.pages import select_pages
 from webstrata.sources.store import Table
 from webstrata.streaming.base import CountingJob, StreamJob, first_sightings
@@ -21,8 +21,12 @@ class ProfileStream(StreamJob):
 
     SCHEMA = "response_id bigint, domain string, technologies string"
 
+    def __init__(self, spark: SparkSession, output: str, detector: Detector = BUILT_IN):
+        super().__init__(spark, output)
+        self.detector = detector
+
     def transform(self, responses: DataFrame) -> DataFrame:
-        return profiles(select_pages(responses)).drop("n_technologies")
+        return profiles(select_pages(responses), self.detector).drop("n_technologies")
 
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.format("parquet").option("path", f"{self.output}/profiles")
