@@ -34,7 +34,7 @@ def technology_totals(responses: DataFrame) -> DataFrame:
         count(is_profile).alias("n_profiles"),
         count(size == 0).alias("n_empty"),
         count(~is_profile).alias("total"),
-        F.count_distinct("technology").alias("n_distinct"),
+        F.size(F.collect_set("technology")).cast("long").alias("n_distinct"),
         F.max(size).alias("max_technologies"),
     )
     return totals.withColumn("mean_technologies", F.try_divide("total", "n_profiles"))
