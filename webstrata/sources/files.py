@@ -7,14 +7,15 @@ def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as Hadoop names it."""
     hadoop_path = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
     # Fetched as one string, "{path,path}", since each call into the JVM is slow and a folder can hold many thousands.
@@ -25,18 +26,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless it exists."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     file_system.mkdirs(path)
 
 
 def create_marker(spark: SparkSession, file: str) -> None:
     """Create an empty file. Fails if it exists."""
-    file_system, path = _resolve(spark, file)
+    file_system, path = resolve(spark, file)
     file_system.create(path, False).close()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within one file system."""
-    file_system, path = _resolve(spark, source)
-    if not file_system.rename(path, _resolve(spark, target)[1]):
+    file_system, path = resolve(spark, source)
+    if not file_system.rename(path, resolve(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")

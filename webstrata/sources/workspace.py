@@ -3,11 +3,18 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from webstrata.sources.files import resolve
 from webstrata.sources.tables import write_table
 
+Stage = Callable[[DataFrame], DataFrame]
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -22,8 +29,19 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{_shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    """A path that nothing has used yet, in this application's part of the shared folder."""
+    return f"{_shared_folder(spark)}/{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each action in the block free its shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,4 +56,17 @@ def stage(rows: DataFrame) -> DataFrame:
     A checkpoint keeps the size estimate of the plan behind it, and joins multiply those estimates until
     the planner stalls on the arithmetic. A table starts again from its true size.
     """
-    return write_table(rows, scratch_path(rows.sparkSession, "staged"))
+    with releasing_shuffles(rows.sparkSession):
+        return write_table(rows, scratch_path(rows.sparkSession, "staged"))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Stage]:
+    """A ``stage`` whose tables lie in a new folder of their own, which is deleted when the block ends."""
+    folder = scratch_path(spark, "temporary")
+    try:
+        with releasing_shuffles(spark):
+            yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, path = resolve(spark, folder)
+        file_system.delete(path, True)
