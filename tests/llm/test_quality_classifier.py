@@ -1,3 +1,4 @@
+import random
 from itertools import combinations
 
 import numpy as np
@@ -38,10 +39,18 @@ def test_new_documents_are_judged_whole(spark, model):
     assert all(row.predicted == 1 - row.doc_id % 2 == (row.score >= 0.5) for row in result)
 
 
+def test_a_single_telling_word_is_learned(spark):
+    vocabulary = prose(0, 200).split()
+    texts = [" ".join([*random.Random(n).sample(vocabulary, 30), ["fine", "spam"][n % 2]]) for n in range(300)]
+    docs = documents(spark, enumerate(texts))
+    learned = fit_quality(docs, spark.createDataFrame([(n, 1 - n % 2) for n in range(200)], LABELS))
+    assert all(row.predicted == 1 - row.doc_id % 2 for row in score_quality(docs, learned).collect())
+
+
 def test_an_interaction_of_word_and_metadata_is_learned(spark):
     docs = documents(spark, [(n, ["north", "south"][n % 2], None, str(n // 2 % 2)) for n in range(80)])
     labels = spark.createDataFrame([(n, n % 2 ^ n // 2 % 2) for n in range(80)], LABELS)
-    scored = score_quality(docs, fit_quality(docs, labels, ["source"], passes=6), ["source"])
+    scored = score_quality(docs, fit_quality(docs, labels, ["source"]), ["source"])
     assert bag(scored, "doc_id", "predicted") == bag(labels, "doc_id", "label")
 
 

@@ -4,13 +4,13 @@ A document's features are its hashed words, statistics of its structure and hash
 short vector, and every two features interact by the product of their vectors. All these interactions together are half
 of the squared sum of the vectors minus the sum of their squares, so scoring takes time linear in the features.
 
-The model is fitted by iterative parameter mixing: shards of the sample run gradient descent side by side, and their
+The model is fitted by iterative parameter mixing: shards of the sample run AdaGrad side by side, and their
 results are averaged after every pass.
 """
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -48,7 +48,7 @@ _STATISTICS = [
 _METADATA_VALUE = 0.25
 _SHARD_FEATURES = 500_000
 _STEPS, _BATCH_ROWS = 100, 48
-_LEARNING_RATE, _DECAY = 0.3, 0.003
+_WEIGHT_RATE, _VECTOR_RATE, _L1_PENALTY = 1.0, 0.1, 2e-4
 
 
 class Features(NamedTuple):
@@ -194,25 +194,37 @@ def _mix(shards: DataFrame, model: QualityModel, number: int) -> QualityModel:
     def descend(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("doc_id")
         described, labels = shard["described"].combine_chunks(), shard["label"].to_numpy()
-        parameters, random, rate = model.parameters.copy(), np.random.default_rng(number), _LEARNING_RATE / (1 + number)
-        for _ in range(_STEPS):
-            batch = random.integers(len(labels), size=_BATCH_ROWS)
-            _step(parameters, model.features(described.take(batch)), labels[batch], rate)
-        return pa.table({"parameters": lists(np.array([0, parameters.size]), parameters.ravel())})
-
-    reached = shards.groupBy("shard").applyInArrow(descend, "parameters array<float>")
-    cells = reached.select(F.posexplode("parameters")).groupBy("pos").agg(F.avg("col").alias("mean")).toArrow()
-    parameters = np.empty_like(model.parameters)
-    parameters.flat[cells["pos"].to_numpy()] = cells["mean"].to_numpy()
-    return replace(model, parameters=parameters)
-
-
-def _step(parameters: np.ndarray, features: Features, labels: np.ndarray, rate: float) -> None:
-    """Move the parameters against the gradient of the logistic loss, by at most ``rate``, and let them decay."""
-    _, rows, columns, values = features
-    outputs, sums = logits(parameters, features)
+        parameters, squares = model.parameters.copy(), np.full_like(model.parameters, 1e-7)
+        for batch in np.random.default_rng(number).integers(len(labels), size=(_STEPS, _BATCH_ROWS)):
+            _step(parameters, squares, model.features(described.take(batch)), labels[batch], 1 / (1 + number))
+        lines = np.arange(len(parameters) + 1)
+        return pa.table({"line": lines[:-1], "values": lists(lines * parameters.shape[1], parameters.ravel())})
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n_shards = np.zeros(model.parameters.shape[1]), 0
+        for batch in batches:
+            total += unlist(batch["values"])[0].reshape(len(batch), -1).sum(axis=0, dtype=float)
+            n_shards += len(batch)
+        yield pa.record_batch({"line": batch["line"][:1], "values": [(total / n_shards).astype(np.float32)]})
+
+    schema = "line long, values array<float>"
+    means = shards.groupBy("shard").applyInArrow(descend, schema).groupBy("line").applyInArrow(average, schema)
+    values, _ = unlist(means.toArrow().sort_by("line")["values"])
+    return replace(model, parameters=values.reshape(model.parameters.shape))
+
+
+def _step(parameters: np.ndarray, squares: np.ndarray, features: Features, labels: np.ndarray, pace: float) -> None:
+    """One AdaGrad step on the logistic loss, for the features at hand. ``squares`` sums the squared gradients so far.
+
+    Each parameter has its own step size, so rare words are learned as fast as statistics that every text has.
+    """
+    used, columns = np.unique(features.columns, return_inverse=True)
+    own, rows, values = parameters[:, used], features.rows, features.values
+    outputs, sums = logits(own, features._replace(columns=columns))
     by_weight = ((_sigmoid(outputs) - labels) / len(labels))[rows] * values
-    slopes = [by_weight, *(by_weight * (own[rows] - line[columns] * values) for own, line in zip(sums, parameters[1:]))]
-    gradient = np.array([np.bincount(columns, slope, parameters.shape[1]) for slope in slopes], np.float32)
-    parameters *= 1 - rate * _DECAY
-    parameters -= rate / max(1, math.sqrt(np.square(gradient).sum())) * gradient
+    slopes = [by_weight, *(by_weight * (total[rows] - line[columns] * values) for total, line in zip(sums, own[1:]))]
+    gradient = np.array([np.bincount(columns, slope) for slope in slopes])
+    squares[:, used] += gradient**2
+    rates = pace * np.array([[_WEIGHT_RATE], *[[_VECTOR_RATE]] * len(sums)]) / np.sqrt(squares[:, used])
+    moved = own - rates * gradient
+    parameters[:, used] = np.sign(moved) * np.maximum(np.abs(moved) - rates * _L1_PENALTY, 0)
