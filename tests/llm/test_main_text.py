@@ -29,6 +29,8 @@ LAYOUTS = {
     "split": f"<div>{MENU}</div><div>{TITLE}<div class=x>{FIRST}</div><div class=y>{MENU}</div>"
     f"<div class=x>{SHORT}</div><div class=x>{SECOND}{THIRD}</div></div><div>{NOTICE}</div>",
     "sections": f"<article>{TITLE}<section>{FIRST}{SHORT}</section><section>{SECOND}</section>{THIRD}{MENU}</article>",
+    "long replies": f"<article>{TITLE}{BODY}<article>{NOTICE}</article></article><div>{NOTICE * 40}</div>",
+    "lead paragraph": f"<main>{TITLE}{FIRST}<div><div>{SHORT}{SECOND}{THIRD}</div></div></main><div>{NOTICE}</div>",
     "table": f"<table><tr><td>{MENU}<td>{TITLE}{BODY}<tr><td>{NOTICE}</table>",
     "line breaks": f"<div>{MENU}</div><div>{'<br> <br>'.join(BLOCKS)}</div><div>{NOTICE}</div>",
     "flat": f"{MENU}{TITLE}{BODY}<form><p>Sign up</p><input></form>",

@@ -40,9 +40,9 @@ _FURNITURE_WORDS = (
     "consent|gdpr|notice|alert|dialog|popup|modal|newsletter|subscribe|signup|login|search|comment|comments|"
     "commentlist|reply|replies|respond|discussion|disqus"
 )
-_ADVERT, _NAMED_FURNITURE, _NAMED_HEADER = (
+_ADVERT, _NAMED_FURNITURE, _NAMED_HEADER, _NAMED_ARTICLE = (
     re.compile(rf"(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)(?<![a-z0-9])(?:{words})(?![a-z]|\d+[a-z])")
-    for words in (_ADVERT_WORDS, f"{_ADVERT_WORDS}|{_FURNITURE_WORDS}", "header")
+    for words in (_ADVERT_WORDS, f"{_ADVERT_WORDS}|{_FURNITURE_WORDS}", "header", "article|entry|post|story")
 )
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
@@ -82,16 +82,18 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 class _Node:
-    """A block element or a run of text. The counts cover everything below it."""
+    """A block element or a run of text. The counts cover everything below it.
+
+    ``names`` are its class, id and role, and ``landmark`` is the nearest article or main element around it.
+    """
 
     chars = link_chars = tags = links = 0
     density = density_sum = best_sum = 0.0
-    has_title = is_kept = False
+    has_title = False
 
     def __init__(self, tag: str, parent: "_Node | None", names: str = "", text: str = ""):
         self.tag, self.parent, self.names, self.text = tag, parent, names, text
-        self.article = self if tag == "article" else parent and parent.article
-        self.in_main = tag in ("article", "main") or bool(parent and parent.in_main)
+        self.landmark = self if tag in ("article", "main") else parent and parent.landmark
 
     def is_links(self, share: float) -> bool:
         """Whether this is no paragraph, and several links hold more than a share of its text."""
@@ -148,7 +150,9 @@ class _Reader:
             return
 
         attributes = {name.lower(): value.strip("\"'") for name, value in reversed(_ATTRIBUTE.findall(attribute_text))}
-        names = _CAMEL_CASE.sub("-", " ".join(attributes.get(name, "") for name in ("class", "id", "role"))).lower()
+        # The id of a heading only repeats its text.
+        naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+        names = _CAMEL_CASE.sub("-", " ".join(attributes.get(name, "") for name in naming)).lower()
         _, block, is_skipped, is_link = self.stack[-1]
         is_skipped |= tag in _UNREAD or tag in _FURNITURE or "hidden" in attributes
         is_skipped |= attributes.get("aria-hidden") == "true" or bool(_HIDING_STYLE.search(attributes.get("style", "")))
@@ -186,29 +190,45 @@ def main_text(source: str) -> str:
     """The article in one page of HTML."""
     nodes = _without_furniture(_Reader(source).nodes)
     _measure(nodes)
-    best = max(nodes, key=lambda node: node.density_sum)
-    root = best.article or best
+    declared = [node for node in nodes if node.landmark and node.landmark.has_title and node.landmark.tags > 1]
+    best = max(declared or nodes, key=lambda node: node.density_sum)
+    root = best.landmark if best.landmark and best.landmark.tag == "article" else best
     while root.tag in _PARAGRAPHS or root.tag in _LISTS:
         root = root.parent
-    path = {None: root}
-    while root.parent:
-        path[root.parent], root = root, root.parent
-    root, threshold = path[None], min(node.density for node in (root, *path.values()))
+    path = [root]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    threshold = min(node.density for node in path)
 
-    root.is_kept = not root.is_links(0.9)
-    for node in nodes[1:]:
-        if node is root or node in path or node.is_links(0.9 if node.density >= threshold else 0.5):
-            continue
-        node.is_kept = node.parent.is_kept
-        if beside := path.get(node.parent):
-            is_sequel = (node.tag, node.names) == (beside.tag, beside.names) and (node.names or node.tag == "section")
-            is_dense = node.density >= threshold and node.best_sum >= _MIN_REGION_SHARE * best.density_sum
-            is_opening = node.has_title and not root.has_title and (node.tag == "h1" or node.parent.parent)
-            is_prose = node.tag in _PARAGRAPHS and node.parent.parent
-            node.is_kept = (beside is root and is_opening) or (
-                not root.article and (is_dense or (beside is root and (is_sequel or is_prose)))
-            )
-    return "\n\n".join(node.text for node in nodes if node.text and node.is_kept)
+    regions, kept = _regions(nodes, path, threshold), set()
+    for node in nodes:
+        is_part = node in regions or (node.parent in kept and not node.tag == root.tag == "article")
+        if is_part and not node.is_links(0.9 if node.density >= threshold else 0.5):
+            kept.add(node)
+    return "\n\n".join(node.text for node in nodes if node.text and node in kept)
+
+
+def _regions(nodes: list[_Node], path: list[_Node], threshold: float) -> set[_Node]:
+    """The best subtree, which is the first node of the path, and the subtrees off the path that go with it.
+
+    These are a neighbour that holds the missing title and, unless the subtree is a whole article element, neighbours
+    of its own kind, large regions that reach the threshold, and the paragraphs between such neighbours.
+    """
+    root, on_path = path[0], set(path)
+    wrapper = [node for node in path if node.chars == root.chars][-1]
+
+    def belongs(node: _Node) -> bool:
+        is_neighbour = node.parent is wrapper.parent
+        if is_neighbour and node.has_title and not root.has_title and (node.tag == "h1" or node.parent.parent):
+            return True
+        is_alike = (node.tag, node.names) == (wrapper.tag, wrapper.names) and bool(node.names or node.tag == "section")
+        is_dense = node.density >= threshold and node.best_sum >= _MIN_REGION_SHARE * root.best_sum
+        return root.tag != "article" and (is_dense or (is_neighbour and is_alike))
+
+    regions = {wrapper, *(node for node in nodes if node.parent in on_path and node not in on_path and belongs(node))}
+    neighbours = [node for node in nodes if node.parent is wrapper.parent]
+    places = [place for place, node in enumerate(neighbours) if node in regions]
+    return regions | {node for node in neighbours[places[0] : places[-1]] if node.tag in _PARAGRAPHS} | {root}
 
 
 def _without_furniture(nodes: list[_Node]) -> list[_Node]:
@@ -222,7 +242,7 @@ def _without_furniture(nodes: list[_Node]) -> list[_Node]:
     dropped = set()
     for node in nodes[1:]:
         is_header = node.tag == "header" or _NAMED_HEADER.search(node.names)
-        is_own_header = node.in_main or any(word in node.names for word in ("article", "entry", "post", "story"))
+        is_own_header = node.landmark or _NAMED_ARTICLE.search(f"{node.names} {node.parent.names}")
         is_suspect = node.tag == "form" or _NAMED_FURNITURE.search(node.names) or (is_header and not is_own_header)
         may_wrap = node.tag == "form" or (node in titled and not is_header)
         if node.parent in dropped or (is_suspect and not (may_wrap and prose[node] > 0.8 * prose[None])):
