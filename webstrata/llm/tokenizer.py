@@ -35,7 +35,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``round_trip``, which tells whether the ids decode to ``text`` again.
 
     The ids are those that the SentencePiece library gives, without start and end tokens. As there, a literal ▁ comes
-    back as a space, and so does not round-trip. Unknown characters become byte tokens if the model has them.
+    back as a space, and so does not round-trip. Unknown characters become byte tokens.
 
     Every row is encoded by its own whole text, whatever its id, so repeated rows get equal results. A null text gives
     null ids and an empty one none; both have 0 tokens and round-trip. Other columns stay, unless named like a result.
@@ -75,6 +75,8 @@ class _Tokenizer:
     def __init__(self, vocabulary: Vocabulary):
         if vocabulary.model_type not in ("unigram", "bpe") or any(MARK in p.lstrip(MARK) for p in vocabulary.ids):
             raise ValueError("only unigram and BPE models whose pieces stay within a word are supported")
+        if vocabulary.has_user_symbols or not vocabulary.byte_ids:
+            raise ValueError("the model must have byte fallback and no user-defined symbols")
         self.vocabulary, processor = vocabulary, vocabulary.processor
         self.prefixes = {piece[:end] for piece in vocabulary.ids for end in range(1, len(piece) + 1)}
         self.unknown_score = min(vocabulary.scores.values()) - _UNKNOWN_PENALTY
@@ -115,8 +117,10 @@ class _Tokenizer:
         return pc.if_else(pc.starts_with(spelled, " "), pc.binary_replace_slice(spelled, 0, 1, b""), spelled)
 
     def _segment(self, sorted_words: np.ndarray) -> pa.ListArray:
-        """The ids of each word. A forward entry is the best path's score and last piece, and the earliest start of a
-        piece that may still be open there."""
+        """The ids of each word.
+
+        A forward entry is the best path's score and last piece, and the earliest start of a piece still open there.
+        """
         best_path = self._best_sum if self.vocabulary.model_type == "unigram" else self._only_merge()
         ids, prefixes = self.vocabulary.ids, self.prefixes
         forward, previous = [(0.0, "", 0)], ""
@@ -144,8 +148,7 @@ class _Tokenizer:
         return lists(np.array(offsets), np.array(found, np.int32))
 
     def _unknown(self, character: str) -> list[int]:
-        byte_ids = self.vocabulary.byte_ids
-        return [byte_ids[byte] for byte in character.encode()] if byte_ids else [self.vocabulary.processor.unk_id()]
+        return [self.vocabulary.byte_ids[byte] for byte in character.encode()]
 
     def _best_sum(self, forward: list[tuple], word: str, earliest: int, end: int) -> tuple:
         scores, best = self.vocabulary.scores, (-math.inf,)

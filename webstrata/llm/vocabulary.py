@@ -11,7 +11,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 MARK = "▁"
 
 # Field numbers of the model's protocol buffer, and the model types that it names.
-_TRAINER_SPEC, _MODEL_TYPE = 2, 3
+_TRAINER_SPEC, _MODEL_TYPE, _USER_SYMBOLS = 2, 3, 31
 _MODEL_TYPES = {1: "unigram", 2: "bpe", 3: "word", 4: "char"}
 
 
@@ -21,8 +21,8 @@ class Vocabulary:
     def __init__(self, path: str | None = None):
         model = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
         self.processor = processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        trainer_spec = b"".join(value for number, value in _fields(model) if number == _TRAINER_SPEC)
-        self.model_type = _MODEL_TYPES[dict(_fields(trainer_spec)).get(_MODEL_TYPE, 1)]
+        settings = dict(_fields(b"".join(value for number, value in _fields(model) if number == _TRAINER_SPEC)))
+        self.model_type, self.has_user_symbols = _MODEL_TYPES[settings.get(_MODEL_TYPE, 1)], _USER_SYMBOLS in settings
 
         self.pieces = processor.id_to_piece(list(range(len(processor))))
         self.byte_ids = [i for i in range(len(processor)) if processor.is_byte(i)]
