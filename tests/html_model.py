@@ -56,8 +56,22 @@ def _opens(text: str, mark: str) -> bool:
 
 
 def _text_until_end_tag(text: str, name: str) -> str:
-    endings = {f"</{name}{last}" for last in SPACE + "/>"}
-    return next((text[:at] for at in range(len(text)) if text[at : at + len(name) + 3].lower() in endings), text)
+    def is_tag(at: int, mark: str) -> bool:
+        return text[at : at + len(mark + name) + 1].lower() in {f"{mark}{name}{last}" for last in SPACE + "/>"}
+
+    state = "data"
+    for at in range(len(text)):
+        if is_tag(at, "</"):
+            if state != "double escaped":
+                return text[:at]
+            state = "escaped"
+        elif text.startswith("-->", at):
+            state = "data"
+        elif state == "data" and name == "script" and text.startswith("<!--", at):
+            state = "escaped"
+        elif state == "escaped" and is_tag(at, "<"):
+            state = "double escaped"
+    return text
 
 
 def _read_tag(text: str) -> Tag | None:

@@ -26,6 +26,7 @@ OTHERS = (
     """>|/>|<|</|</>|<!|<?|<!--|-->|--!>|-|<!DOCTYPE html>|"|'| |\r\n|é🌿|"""
     "</script>|</script>|</Script |</scripts>|</title>|</xmp/>|react|&amp;|<noscript>|\0"
 ).split("|")
+SCRIPT_ESCAPES = "<!--|<!--|-->|<script>|<SCRIPT |<scripts|</script>|</script>|-|>|<|<!|<a href=/x.php>".split("|")
 
 
 def tag_soup(random: Random) -> str:
@@ -74,7 +75,8 @@ def expected_features(body: str) -> dict:
 @pytest.fixture(scope="module")
 def soup(spark):
     random = Random(1)
-    return pages_with(spark, [tag_soup(random) for _ in range(30_000)])
+    escapes = ["<script>" + "".join(random.choices(SCRIPT_ESCAPES, k=random.randint(1, 12))) for _ in range(5_000)]
+    return pages_with(spark, [tag_soup(random) for _ in range(30_000)] + escapes)
 
 
 def test_features_equal_a_plain_tokenizer(soup):
@@ -96,6 +98,25 @@ def test_passing_over_plain_tags_changes_no_finding(soup, detector):
     assert len({name for _, names in from_all_tags for name in names}) > 8
 
 
+def test_a_script_written_inside_a_script_comment_does_not_end_it(spark):
+    written = """document.write('<script src="a.js"></script><a href="/x.php">');"""
+    page = pages_with(spark, [f"<script><!-- {written} jQuery(1) //--></script>"])
+    assert rows(BUILT_IN.detect(page), "technologies") == [(["jQuery"],)]
+    assert features.link_table(page).isEmpty()
+
+
+def test_lower_case_ignores_the_locale(spark):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr-TR"))
+    try:
+        page = pages_of(spark, [attempt(1, "ÉI.test", headers=[("VIA-É", "NGINX é")])])
+        assert [tuple(row) for row in features.header_table(page).collect()] == [(1, "via-é", "nginx é")]
+        assert page.first().site == "éi.test"
+    finally:
+        locales.setDefault(usual)
+
+
 def test_every_named_entity_is_decoded(spark):
     values = [f"<&{name}>" for name in html5]
     page = pages_with(spark, ["".join(f'<script src="{value}"></script>' for value in values)])
@@ -111,13 +132,15 @@ def test_hostile_pages_are_read_whole_in_linear_time(spark):
         "<p>text</p>" * n,
         "<!--" + "- -- <" * n + "-->",
         "<script>" + "</scrip <" * n + "</script>",
+        "<script>" + "<!-- <script> - </script> --" * n + "--></script>",
+        "<script>" + "<!--<script -->" * n + "</script>",
         "<script " + " ".join(f"a{number % (n // 2)}=1" for number in range(n)) + "></script>",
         '<a href="' + "&#46;&x" * (n // 10) + '">',
         "<a " + 'b="c" ' * n + "d>",
         "<a " + "/" * n + " " * n + ">",
         "<a>" * n,
     ]
-    unclosed = ["<a b='" * n, "<a " * n, "<!--" * n, "<textarea>" * n, "<script " * n]
+    unclosed = ["<a b='" * n, "<a " * n, "<!--" * n, "<textarea>" * n, "<script " * n, "<script><!--" * n]
     pages = pages_with(spark, [body + last for body in closed] + [last + body for body in unclosed])
     started = time.monotonic()
     found = features.with_features(BUILT_IN.detect(pages), ALL_FEATURES).drop("body").toArrow()

@@ -4,22 +4,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from webstrata.functions.arrays import first_per_name, or_empty
+from webstrata.functions.text import lower
 
 
 def normalized_headers(headers: Column) -> Column:
     """One lower-cased (name, value) struct per header name. The last entry of a name wins."""
     named = F.filter(or_empty(headers), lambda header: header["name"].isNotNull())
     lowered = F.transform(
-        named, lambda header: F.struct(F.lower(header["name"]).alias("name"), _value(header).alias("value"))
+        named, lambda header: F.struct(lower(header["name"]).alias("name"), _value(header).alias("value"))
     )
     return first_per_name(F.reverse(lowered))
 
 
 def header_value(headers: Column, name: Column | str) -> Column:
     """The lower-cased value of the last header with this lower-case name; empty if there is none."""
-    entries = F.filter(headers, lambda header: F.lower(header["name"]) == name)
+    entries = F.filter(headers, lambda header: lower(header["name"]) == name)
     return _value(F.try_element_at(entries, F.lit(-1)))
 
 
 def _value(header: Column) -> Column:
-    return F.lower(F.coalesce(header["value"], F.lit("")))
+    return lower(F.coalesce(header["value"], F.lit("")))

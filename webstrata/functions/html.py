@@ -4,8 +4,6 @@ The patterns follow HTML5 tokenization and do no tree repair. They walk the docu
 right, so tags inside comments, scripts, text areas or attribute values are never taken for markup.
 Every repetition is atomic and may stop at the end of input: malformed or very long pages cause
 neither backtracking nor deep recursion.
-
-A script always ends at the first closing script tag, even one written inside a comment in its text.
 """
 
 import re
@@ -15,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from webstrata.functions.arrays import first_per_name
+from webstrata.functions.text import lower
 
 # ASCII white space, for use inside a character class.
 SPACE = r"\t\n\f\r "
@@ -32,10 +31,16 @@ _ATTRIBUTE = rf"{_ATTRIBUTE_NAME}{_VALUE}"
 _ATTRIBUTES = rf'(?: \w+="[^"]*")*+(?>(?=>)|(?:{_GAP}{_ATTRIBUTE})*+{_GAP})'
 # One group takes the value however it is quoted; the lookbehinds tell which quote must end it.
 _CAPTURED_VALUE = rf"""(?:{_EQUALS}["']?+((?<=")[^"]*|(?<=')[^']*|[^{SPACE}>]*)["']?)?"""
+_NEXT_ATTRIBUTE = rf"\G(?:^<[^{SPACE}/>]+)?+{_GAP}"
 _LEADING_TAG = rf"^<\w++{_ATTRIBUTES}>"
 
+# Script text. From "<!--" to "-->" it is escaped, and there a "<script" makes the next closing tag part of the text.
+_OPENS, _CLOSES = f"script{_NAME_END}", f"/script{_NAME_END}"
+_DOUBLE_ESCAPED = rf"<{_OPENS}(?:[^<-]+|-(?!->)|<(?!{_CLOSES}))*+(?:<{_CLOSES})?+"
+_ESCAPED = rf"<!(?=--)(?:[^<-]+|-(?!->)|{_DOUBLE_ESCAPED}|<(?!{_CLOSES}))*+"
+
 # The patterns below start just after a "<".
-_SCRIPT = rf"script{_NAME_END}{_ATTRIBUTES}>(?:[^<]+|<(?!/script{_NAME_END}))*+"
+_SCRIPT = rf"{_OPENS}{_ATTRIBUTES}>(?:[^<]+|{_ESCAPED}|<(?!{_CLOSES}))*+"
 _TEXT_ELEMENT = rf"(?<name>{_TEXT_ELEMENTS}){_NAME_END}{_ATTRIBUTES}>(?:[^<]+|<(?!/\k<name>{_NAME_END}))*+"
 _TAG = rf"/?[a-z][^{SPACE}/>]*{_ATTRIBUTES}>?"
 _PLAIN_END_TAG = r"/\w*>"
@@ -107,12 +112,26 @@ def attribute_values(tags: Column, name: str) -> Column:
     return F.regexp_extract_all(F.array_join(tags, ""), F.lit(pattern), 1)
 
 
+def tags_with_attributes(html: Column) -> Column:
+    """The start tags of any name that have attributes, as written and in document order."""
+    pattern = rf"(?i)(?=(<[a-z][^{SPACE}/>]*+(?!{_GAP}>){_ATTRIBUTES}>)|<)<{_MARKUP}"
+    return F.array_remove(F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(pattern), 1), "")
+
+
+def tag_name(tag: Column) -> Column:
+    """The lower-cased name of a start tag."""
+    return lower(F.regexp_extract(tag, rf"^<([^{SPACE}/>]+)", 1))
+
+
+def attribute_names(tag: Column) -> Column:
+    """The lower-cased names of a start tag's attributes, repeats included."""
+    return F.regexp_extract_all(lower(tag), F.lit(rf"{_NEXT_ATTRIBUTE}({_ATTRIBUTE_NAME}){_VALUE}"), 1)
+
+
 def attributes(tag: Column) -> Column:
     """A start tag's attributes as structs of lower-cased ``name`` and undecoded ``value``; the first of a name wins."""
-    next_one = rf"\G(?:^<\w+)?+{_GAP}"
-    names = F.regexp_extract_all(F.lower(tag), F.lit(rf"{next_one}({_ATTRIBUTE_NAME}){_VALUE}"), 1)
-    values = F.regexp_extract_all(tag, F.lit(rf"{next_one}{_ATTRIBUTE_NAME}{_CAPTURED_VALUE}"), 1)
-    return first_per_name(F.arrays_zip(names.alias("name"), values.alias("value")))
+    values = F.regexp_extract_all(tag, F.lit(rf"{_NEXT_ATTRIBUTE}{_ATTRIBUTE_NAME}{_CAPTURED_VALUE}"), 1)
+    return first_per_name(F.arrays_zip(attribute_names(tag).alias("name"), values.alias("value")))
 
 
 def visible_chars(html: Column) -> Column:

@@ -6,4 +6,4 @@ from pyspark.sql import functions as F
 
 def lower(text: Column | str) -> Column:
     """Lower case by Unicode's rules. Spark's plain ``lower`` follows the JVM's locale, which may drop the dot of i."""
-    return F.lower(F.collate(text, "UTF8_LCASE")).cast("string collate UTF8_BINARY")
+    return F.lower(F.collate(text, "UNICODE")).cast("string collate UTF8_BINARY")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from webstrata.functions import urls
 from webstrata.functions.arrays import haystack, or_empty
 from webstrata.functions.headers import header_value
+from webstrata.functions.text import lower
 from webstrata.operators.catalog import Catalog
 from webstrata.operators.discovery import BANNER_HEADERS
 from webstrata.operators.features import DETECTION_FEATURES, with_features
@@ -43,7 +44,7 @@ def with_traits(pages: DataFrame, catalog: Catalog) -> DataFrame:
 
     paths = F.transform(F.concat("script_sources", "resources"), urls.without_query)
     banners = F.array("generator", *(header_value(F.col("headers"), name) for name in BANNER_HEADERS))
-    header_names = F.transform(or_empty("headers.name"), lambda name: F.lower(name))
+    header_names = F.transform(or_empty("headers.name"), lambda name: lower(name))
     worded = {"path": paths, "div": F.col("div_ids"), "banner": banners, "header": header_names}
     words = (tagged(origin, F.regexp_extract_all(haystack(texts), F.lit(_WORD), 0)) for origin, texts in worded.items())
 

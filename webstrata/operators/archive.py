@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from webstrata.functions import urls
 from webstrata.functions.arrays import comma_list, with_total_slot
+from webstrata.functions.text import lower
 from webstrata.operators.detect import BUILT_IN
 from webstrata.operators.features import internal_urls, link_urls, with_features
 
 
 def host_profiles(archive: DataFrame) -> DataFrame:
     """Per host of an HTTP(S) URL, its numbers of pages, links and scripts, and the technologies on any page."""
-    url = F.lower("url")
+    url = lower("url")
     pages = archive.where(url.rlike("^https?://")).select(urls.host(url).alias("site"), F.col("html").alias("body"))
     detected = BUILT_IN.match(with_features(pages.where(F.col("site") != "")), ["link", "div", "script", "generator"])
     sizes = {

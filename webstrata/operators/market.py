@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webstrata.functions.arrays import comma_list
+from webstrata.functions.text import lower
 from webstrata.operators.counting import lift, pair_counts, share, technology_counts
 from webstrata.operators.discovery import banner_counts
 from webstrata.operators.frames import unnest
@@ -118,7 +119,7 @@ def search_stacks(
         return F.size(F.array_intersect("technologies", F.array(*map(F.lit, names))))
 
     wanted = (n_used(all_of) == len(set(all_of))) & (n_used(any_of) >= min(len(any_of), 1)) & (n_used(none_of) == 0)
-    lists = domains.groupBy(F.lower("root_domain").alias("site")).agg(
+    lists = domains.groupBy(lower("root_domain").alias("site")).agg(
         comma_list(F.sort_array(F.collect_set("list_name"))).alias("list_names")
     )
     matching = stacks.where(wanted).join(lists, "site")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from webstrata.functions import urls
 from webstrata.functions.arrays import comma_list, or_empty
+from webstrata.functions.text import lower
 from webstrata.operators import graphs
 from webstrata.operators.counting import share, technology_counts
 from webstrata.operators.detect import BUILT_IN
@@ -18,10 +19,10 @@ MAX_REDIRECTS = 32
 
 def resolve_redirects(domains: DataFrame, redirects: DataFrame, max_hops: int = MAX_REDIRECTS) -> DataFrame:
     """Per listed site, the host at which its newest redirects end. Loops and long chains stay unresolved."""
-    hops = redirects.select(F.lower("from_host").alias("host"), F.lower("to_host").alias("next_host"), "seen_at")
+    hops = redirects.select(lower("from_host").alias("host"), lower("to_host").alias("next_host"), "seen_at")
     newest = F.min(F.struct(-F.unix_micros("seen_at"), "next_host"))["next_host"]
     pointers = hops.where(F.col("host") != F.col("next_host")).groupBy("host").agg(newest)
-    sites = domains.select(F.lower("root_domain").alias("site")).dropna().distinct()
+    sites = domains.select(lower("root_domain").alias("site")).dropna().distinct()
     resolved = F.col("hops") <= max_hops
     return graphs.walk(sites, pointers, max_hops).select(
         F.col("node").alias("site"),

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from webstrata.functions.text import lower
 from webstrata.operators.frames import prefilter
 
 BY_SITE = ("site",)
@@ -28,7 +29,7 @@ def is_page() -> Column:
 
 def with_site(rows: DataFrame) -> DataFrame:
     """Add ``site``, the lower-cased domain."""
-    return rows.withColumn("site", F.lower("domain"))
+    return rows.withColumn("site", lower("domain"))
 
 
 def select_pages(responses: DataFrame) -> DataFrame:

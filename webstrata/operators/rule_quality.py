@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from webstrata.functions.text import lower
 from webstrata.operators.catalog import FULL_CONFIDENCE, Catalog, matches, page_rules, site_rules
 from webstrata.operators.counting import in_both_orders, pair_counts
 from webstrata.operators.validation import audits
@@ -32,7 +33,7 @@ def rule_overlap(pages: DataFrame, catalog: Catalog, min_sites: int = 5, min_per
     covered = in_both_orders(pairs).where(
         (F.col("n_a") >= min_sites) & (100 * F.col("n_both") >= min_percent * F.col("n_a"))
     )
-    rules = catalog.signatures.select("sig_id", F.struct("technology", "vector", F.lower("needle").alias("needle")))
+    rules = catalog.signatures.select("sig_id", F.struct("technology", "vector", lower("needle").alias("needle")))
     rule, cover = F.col("rule"), F.col("cover")
     return (
         covered.join(rules.toDF("a", "rule"), "a")

@@ -4,10 +4,14 @@ WITH cut AS (
     SELECT kind, id,
            $$(?:[\s/](?:=\s*"[^"]*"?|=\s*'[^']*'?|=\s*[^\s>]*|[^>])*)?(?:>|\z)$$ AS tag_rest,
            '<NAME' || tag_rest || '.*?(?:</NAME' || tag_rest || '|$)|' AS text_only,
+           -- The character 2 is put before each closing script tag. It ends escaped text, unless "<script" took it.
+           '<script[\s/>](?:[^-\x02]|-[^-\x02]|--+[^->\x02])*-*\x02' AS double_escaped,
+           '<!--(?:-?>|(?:' || double_escaped || '|.)*?(?:-->|\x02|$))' AS escaped,
+           replace(replace(text_only, 'NAME', 'script'), '.*?', '(?:' || escaped || '|.)*?') AS script,
            regexp_extract_all(
-               body || chr(1),
+               regexp_replace(body, '(?i)</script[\s/>]', chr(2) || '\0', 'g') || chr(1),
                '(?is)<!--(?:-?>|.*?(?:--!?>|$))|'
-               || replace(text_only, 'NAME', 'script') || replace(text_only, 'NAME', 'style')
+               || script || replace(text_only, 'NAME', 'style')
                || replace(text_only, 'NAME', 'title') || replace(text_only, 'NAME', 'textarea')
                || replace(text_only, 'NAME', 'xmp') || replace(text_only, 'NAME', 'iframe')
                || replace(text_only, 'NAME', 'noembed') || replace(text_only, 'NAME', 'noframes')
@@ -15,7 +19,7 @@ WITH cut AS (
            ) AS pieces
     FROM docs
 ), numbered AS (
-    SELECT kind, id, generate_subscripts(pieces, 1) AS number, unnest(pieces) AS piece FROM cut
+    SELECT kind, id, generate_subscripts(pieces, 1) AS number, replace(unnest(pieces), chr(2), '') AS piece FROM cut
 )
 -- The character 1 marks the end of input, so a start tag that ends in it was cut off.
 SELECT kind, id, number, rtrim(piece, chr(1)) AS token,
