@@ -5,7 +5,7 @@ import logging
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, StringIndexerModel
+from pyspark.ml.feature import HashingTF, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +18,13 @@ from webstrata.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# The model has a weight per label for each of the most common traits, which bounds its size.
-MAX_TRAITS = 50_000
+# Every trait is hashed to one of this many features, and the model has a weight per feature and label.
+N_FEATURES = 1 << 14
 MAX_ITERATIONS = 20
 NO_PLATFORM = "none"
 
 
-def with_chances(rows: DataFrame, regularization: float) -> DataFrame:
+def with_chances(rows: DataFrame, regularization: float, n_features: int = N_FEATURES) -> DataFrame:
     """Add ``chances``, a map from each training label to its probability; null if there is nothing to train on.
 
     ``rows`` is materialized and has ``traits``, ``held_out`` and ``label``. Only labelled rows that are not
@@ -37,7 +37,7 @@ def with_chances(rows: DataFrame, regularization: float) -> DataFrame:
         certain = F.create_map(F.lit(labels[0]), F.lit(1.0)) if labels else F.lit(None).cast("map<string, double>")
         return rows.withColumn("chances", certain)
 
-    vectorizer = CountVectorizer(inputCol="traits", outputCol="features", binary=True, minDF=2, vocabSize=MAX_TRAITS)
+    vectorizer = HashingTF(inputCol="traits", outputCol="features", binary=True, numFeatures=n_features)
     classifier = LogisticRegression(
         labelCol="index", regParam=regularization, maxIter=MAX_ITERATIONS, standardization=False
     )
@@ -48,7 +48,12 @@ def with_chances(rows: DataFrame, regularization: float) -> DataFrame:
 
 
 def predict_platforms(
-    pages: DataFrame, catalog: Catalog, known_stacks: DataFrame, categories: DataFrame, category: str = "cms"
+    pages: DataFrame,
+    catalog: Catalog,
+    known_stacks: DataFrame,
+    categories: DataFrame,
+    category: str = "cms",
+    n_features: int = N_FEATURES,
 ) -> Predictions:
     """Each site's most likely technology of a category, even where no rule fires. Quality is accuracy."""
     platforms = (
@@ -59,7 +64,7 @@ def predict_platforms(
     )
     label = F.when(F.col("known").isNotNull(), F.coalesce("platform", F.lit(NO_PLATFORM))).alias("label")
     sites = site_traits(pages, catalog, known_stacks).join(platforms, "site", "left")
-    scored = with_chances(materialize(sites.select("site", "held_out", label, "traits")), regularization=0.001)
+    scored = with_chances(materialize(sites.select("site", "held_out", label, "traits")), 0.001, n_features)
 
     options = F.arrays_zip(F.map_values("chances").alias("probability"), F.map_keys("chances").alias("predicted"))
     chosen = scored.withColumn("best", F.array_max(options))
@@ -69,7 +74,9 @@ def predict_platforms(
     return Predictions(rows, accuracy)
 
 
-def predict_render_need(pages: DataFrame, renders: DataFrame, catalog: Catalog) -> Predictions:
+def predict_render_need(
+    pages: DataFrame, renders: DataFrame, catalog: Catalog, n_features: int = N_FEATURES
+) -> Predictions:
     """Each page's chance that rendering would reveal another technology. Quality is the area under the ROC curve.
 
     Renders give the labels only; the traits come from the page as fetched.
@@ -78,7 +85,7 @@ def predict_render_need(pages: DataFrame, renders: DataFrame, catalog: Catalog)
     described = with_traits(pages.withColumn("thinness", thinness), catalog)
     both = static_and_rendered(described, renders, catalog, F.array_append("traits", F.col("thinness")).alias("traits"))
     label = (F.array_size(F.array_except("rendered", "static")) > 0).alias("label")
-    scored = with_chances(materialize(both.select("response_id", held_out(), label, "traits")), regularization=0.01)
+    scored = with_chances(materialize(both.select("response_id", held_out(), label, "traits")), 0.01, n_features)
 
     unseen = F.when(F.col("chances").isNull(), 0.5).otherwise(0.0)
     score = F.coalesce(F.try_element_at("chances", F.lit("true")), unseen).alias("score")

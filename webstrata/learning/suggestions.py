@@ -17,7 +17,6 @@ from webstrata.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-HINTS_PER_TRAIT = 8
 # Every trait is taken to have this many more sites that hide nothing, so that rare ones promise little.
 DOUBT = 4
 
@@ -31,14 +30,15 @@ def suggest_missing(pages: DataFrame, catalog: Catalog, known_stacks: DataFrame,
     rates = materialize(_hiding_rates(sites.where(F.col("known").isNotNull() & ~F.col("held_out"))))
     best_first = [F.desc("score"), "technology"]
 
-    hints = first_rows(rates.where(F.col("n_hidden") > 1), HINTS_PER_TRAIT, by=["trait"], order=best_first)
-    hinted = join_lookup(sites.withColumn("trait", F.explode("traits")), hints, "trait")
-    # Even if its whole stack leads the overall ranking, this leaves a site enough to choose from.
+    hints = rates.where((F.col("n_hidden") > 1) | (F.col("trait") == EVERY_PAGE))
     ranking = F.row_number().over(Window.partitionBy("trait").orderBy(*best_first))
-    overall = rates.where(F.col("trait") == EVERY_PAGE).withColumn("place", ranking)
+    ranked = hints.select(F.struct("trait", ranking.alias("place")).alias("hint"), "technology", "score")
+    # Even if a site's whole stack leads a trait's ranking, these places hold the trait's best few outside of it.
     places = F.explode(F.sequence(F.lit(1), F.size("technologies") + n_suggestions))
+    asked = sites.withColumn("trait", F.explode("traits")).withColumn("place", places)
+    asked = asked.select("site", "held_out", "technologies", F.struct("trait", "place").alias("hint"))
     candidates = (
-        hinted.unionByName(join_lookup(sites.withColumn("place", places), overall, "place"))
+        join_lookup(asked, ranked, "hint")
         .where(~F.array_contains("technologies", F.col("technology")))
         .groupBy("site", "held_out", "technology")
         .agg(F.max("score").alias("score"))
