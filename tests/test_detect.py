@@ -146,8 +146,7 @@ def test_evidence_covers_every_current_match(spark, folders, tables):
     assert all(needles[sig_id].lower() in snippet for _, sig_id, _, _, snippet in shown)
 
 
-@pytest.mark.parametrize("max_in_memory", [0, 1_000], ids=["with joins", "in memory"])
-def test_closure_has_the_fewest_steps_and_ends_on_cycles(spark, folders, max_in_memory):
-    closed = implications.closure(Dataset(spark, folders["sample"]).implications, max_in_memory)
+def test_closure_has_the_fewest_steps_and_ends_on_cycles(spark, folders):
+    closed = implications.closure(Dataset(spark, folders["sample"]).implications)
     pairs = sorted((row.technology, *step) for row in closed.collect() for step in row.implied)
     assert pairs == rows(run_sql(folders["sample"], statement("implied_depths")))

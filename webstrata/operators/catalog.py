@@ -1,22 +1,21 @@
 """Match pages against a user's catalog of rules, score the findings and show the text behind them."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import cache, reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webstrata.functions.arrays import bind, haystack, name_set
+from webstrata.functions.arrays import SEPARATOR, bind, comma_list, haystack, name_set
 from webstrata.functions.headers import normalized_headers
 from webstrata.functions.needles import find_needles
+from webstrata.functions.text import lower
 from webstrata.operators.detect import Detector, vector_values
 from webstrata.operators.features import with_features
-from webstrata.operators.frames import collect_if_small, unnest
+from webstrata.operators.frames import unnest
 from webstrata.operators.pages import latest, likely_latest, once_each
 from webstrata.rules import VECTORS
-from webstrata.sources.workspace import materialize
 
 RULES_PER_PASS = 100_000
 FULL_CONFIDENCE = 100
@@ -43,12 +42,12 @@ def _scope(vector: Column, field: Column) -> Column:
 
 
 @cache
-def _page_texts(vectors: tuple[str, ...]) -> Column:
+def _page_texts(vectors: tuple[str, ...], strict: bool) -> Column:
     def texts(vector: str) -> Column:
         if vector == "header":
             headers = normalized_headers(F.col("headers"))
             return F.transform(headers, lambda header: scoped_text(vector, header["value"], header["name"]))
-        return F.array(scoped_text(vector, haystack(vector_values(vector))))
+        return F.array(scoped_text(vector, haystack(vector_values(vector, strict=strict))))
 
     return F.concat(*map(texts, vectors))
 
@@ -56,22 +55,26 @@ def _page_texts(vectors: tuple[str, ...]) -> Column:
 class Catalog(Detector):
     """A detector whose rules are the rows of a signature table. Its cost per page barely depends on their number.
 
-    Up to ``rules_per_pass`` rules travel with the tasks, and matching is a projection. A larger catalog
-    is split by hash and applied in several passes over the extracted texts.
+    The rules travel with the tasks in shards of about ``rules_per_pass``, each matched by a step of its own. Matching
+    is a projection for any number of shards, so it also works on a stream.
+
+    In ``strict`` mode script needles count only in attribute values, and link needles only in the path of a relative
+    or same-site URL, which they must end if they start with a dot.
     """
 
-    def __init__(self, signatures: DataFrame, rules_per_pass: int = RULES_PER_PASS):
-        self.signatures = signatures
-        self._rules_per_pass = rules_per_pass
-        self._rules = signatures.where(defect().isNull()).withColumns(
+    def __init__(self, signatures: DataFrame, rules_per_pass: int = RULES_PER_PASS, *, strict: bool = False):
+        self.signatures, self.strict = signatures, strict
+        is_ending = F.lit(strict) & (F.col("vector") == "link") & F.col("needle").startswith(".")
+        rules = signatures.where(defect().isNull()).withColumns(
             {
-                "scope": _scope(F.col("vector"), F.lower("field")),
-                "field": F.lower("field"),
-                "needle": F.lower("needle"),
+                "scope": _scope(F.col("vector"), lower("field")),
+                "field": lower("field"),
+                "needle": F.concat(lower("needle"), F.when(is_ending, SEPARATOR).otherwise("")),
                 "confidence": F.greatest(F.coalesce("confidence", F.lit(FULL_CONFIDENCE)), F.lit(0)),
             }
         )
-        self._all_rules = collect_if_small(self._rules, rules_per_pass)
+        n_shards = math.ceil(signatures.count() / rules_per_pass) or 1
+        self._shards = [rules.where(F.pmod(F.xxhash64("sig_id"), F.lit(n_shards)) == n) for n in range(n_shards)]
 
     def features(self, pages: DataFrame) -> DataFrame:
         return with_features(pages)
@@ -84,28 +87,23 @@ class Catalog(Detector):
         self, features: DataFrame, fields: Sequence[str] = RULE_FIELDS, vectors: Sequence[str] = VECTORS
     ) -> DataFrame:
         """Add ``rules``: the rules that match a row of features, each once, as structs of ``fields``."""
-        return self.search(features, _page_texts(tuple(vectors)), fields)
+        return self.search(features, _page_texts(tuple(vectors), self.strict), fields)
 
     def search(self, rows: DataFrame, texts: Column, fields: Sequence[str] = RULE_FIELDS) -> DataFrame:
         """Add ``rules``: the rules that match an array of ``scoped_text``."""
-        # Spark cannot plan a UDF whose argument holds nested lambdas. The explode keeps them from being inlined.
-        rows = rows.withColumn("texts", F.explode(F.array(texts)))
-        if self._all_rules is not None:
-            return rows.withColumn("rules", find_needles("texts", self._all_rules, fields)).drop("texts")
-        rows = rows.withColumn("rules", F.array())
-        for shard in self._shards():
-            rows = materialize(rows.withColumn("rules", F.concat("rules", find_needles("texts", shard, fields))))
+        found = []
+        for shard in self._shards:
+            # The explode ends a step. Spark cannot plan a UDF whose argument holds nested lambdas, and it would load
+            # the shards of neighbouring UDFs into one worker.
+            rows = rows.withColumn("texts", F.explode(F.array(texts)))
+            rows = rows.withColumn("rules", F.concat(*found, find_needles("texts", shard.toArrow(), fields)))
+            texts, found = F.col("texts"), ["rules"]
         return rows.drop("texts")
 
     def unknown(self, rows: DataFrame, text: Column) -> DataFrame:
         """The rows whose ``scoped_text`` no rule matches."""
         return self.search(rows, F.array(text), ["confidence"]).where(F.size("rules") == 0).drop("rules")
 
-    def _shards(self) -> Iterator[pa.Table]:
-        n_shards = math.ceil(self._rules.count() / self._rules_per_pass)
-        for shard in range(n_shards):
-            yield self._rules.where(F.pmod(F.xxhash64("sig_id"), F.lit(n_shards)) == shard).toArrow()
-
 
 def page_rules(pages: DataFrame, catalog: Catalog) -> DataFrame:
     """Each page once, with its ``site``, ``fetched_at`` and matching ``rules``."""
@@ -122,6 +120,14 @@ def matches(matched: DataFrame, *keep: str) -> DataFrame:
     return unnest(matched, keep, "rules", "rule").select(*keep, "rule.*")
 
 
+def rules_by_technology(pages: DataFrame, catalog: Catalog) -> DataFrame:
+    """One row per page and technology found on it, with the sorted, comma-separated ``sig_ids`` behind the finding."""
+    matched = once_each(catalog.with_rules(catalog.features(pages), ["sig_id", "technology"]), "domain", "rules")
+    found = unnest(matched, ["*"], F.array_distinct("rules.technology"), "technology")
+    own = F.filter("rules", lambda rule: rule["technology"] == F.col("technology"))
+    return found.select("response_id", "domain", "technology", comma_list(name_set(own["sig_id"])).alias("sig_ids"))
+
+
 def scores(matched: DataFrame, key: str, min_score: int = MIN_SCORE) -> DataFrame:
     """Per key and technology, the summed confidence of its rules, capped at 100, if it reaches ``min_score``."""
     return (

@@ -74,17 +74,22 @@ BUILT_IN = RuleSet()
 STRICT = RuleSet(strict=True)
 
 
-def vector_values(vector: str, field: Column | str = "") -> Column:
-    """The lower-cased values in a row of features that the rules of a vector look at."""
+def vector_values(vector: str, field: Column | str = "", strict: bool = False) -> Column:
+    """The lower-cased values in a row of features that the rules of a vector look at.
+
+    Strict link values close with an empty one, so that in a ``haystack`` a separator follows every path.
+    """
     match vector:
         case "header":
             return F.array(header_value(F.col("headers"), field))
+        case "link" if strict:
+            return F.array_append(F.transform(link_urls(), lambda url: urls.own_path(url, F.col("site"))), "")
         case "link":
             return internal_urls()
         case "div":
             return F.col("div_ids")
         case "script":
-            return script_values()
+            return script_values(names=not strict, texts=not strict)
         case "generator":
             return F.array("generator")
     raise ValueError(f"unknown vector {vector!r}")
@@ -101,14 +106,7 @@ def _compile(rules: tuple[Rule, ...], strict: bool) -> Column:
 
 def _search(vector: str, field: str, rules: list[Rule], strict: bool) -> Column:
     """Per rule, its technology if it matches and null if not."""
-    ending = ""
-    if strict and vector == "link":
-        paths = F.transform(link_urls(), lambda url: urls.own_path(url, F.col("site")))
-        values, ending = F.array_append(paths, ""), SEPARATOR
-    elif strict and vector == "script":
-        values = script_values(names=False, texts=False)
-    else:
-        values = vector_values(vector, field)
+    values, ending = vector_values(vector, field, strict), SEPARATOR if strict and vector == "link" else ""
 
     def holds(text: Column, needle: str) -> Column:
         # A literal pattern costs more to start than ``contains``, but skips through long scripts.

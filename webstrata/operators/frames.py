@@ -3,13 +3,13 @@
 from collections.abc import Callable, Sequence
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webstrata.sources.workspace import materialize
 
 FILTER_WORDS = 1 << 22
+BLOCK_WORDS = 8
 MAX_HOT_KEYS = 10_000
 ROWS_PER_LANE = 500_000
 MAX_BROADCAST_ROWS = 500_000
@@ -35,32 +35,23 @@ def first_rows(rows: DataFrame, n: int, by: Sequence[str], order: Sequence[Colum
     return rows.withColumn("place", place).where(F.col("place") <= n)
 
 
-def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
-    """All the rows as an Arrow table, or None if there are more than ``max_rows``."""
-    table = rows.limit(max_rows + 1).toArrow()
-    return table if table.num_rows <= max_rows else None
-
-
 def prefilter(
     rows: DataFrame, wanted: DataFrame, key: str, *, invert: bool = False, words: int = FILTER_WORDS
 ) -> DataFrame:
     """Drop most of the rows whose key is not in ``wanted``, without shuffling them.
 
-    Every wanted row stays, and so do a few others, so an exact step must follow. The keys are folded
-    into a Bloom filter of at most ``words`` 64-bit words, whose broadcast does not grow with the data.
-    At the default size it lets through 2% of unwanted rows for 20 million keys and 28% for 100 million.
+    Every wanted row stays, and so do a few others, so an exact step must follow. The keys are folded into a Bloom
+    filter of at most ``words`` 64-bit words, whose broadcast does not grow with the data. A key sets one bit in each
+    word of one block, and a block is a row, so most of what is broadcast is bits. At the default size the filter lets
+    through 0.2% of unwanted rows for 20 million keys and 14% for 50 million.
     With ``invert`` it returns the rows that it would drop.
     """
-    digest = F.xxhash64(key)
-    word = F.pmod(F.shiftright(digest, 12), F.lit(words))
-    first, second = (
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(digest, shift).bitwiseAND(63).cast("int"))
-        for shift in (0, 6)
-    )
-    mask = first.bitwiseOR(second)
-    bloom = wanted.groupBy(word.alias("bloom_word")).agg(F.bit_or(mask).alias("bloom_bits"))
-    may_be_wanted = (word == F.col("bloom_word")) & (F.col("bloom_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(bloom), may_be_wanted, "left_anti" if invert else "left_semi")
+    block = F.pmod(F.xxhash64(key, F.lit(0)), F.lit(max(words // BLOCK_WORDS, 1)))
+    masks = [f"shiftleft(1L, int(shiftright(xxhash64({key}), {6 * word}) & 63))" for word in range(BLOCK_WORDS)]
+    bits = (F.expr(f"bit_or({mask}) AS bloom_{word}") for word, mask in enumerate(masks))
+    bloom = F.broadcast(wanted.groupBy(block.alias("bloom_block")).agg(*bits))
+    has_bits = F.expr(" AND ".join(f"bloom_{word} & {mask} != 0" for word, mask in enumerate(masks)))
+    return rows.join(bloom, (block == F.col("bloom_block")) & has_bits, "left_anti" if invert else "left_semi")
 
 
 def touched_by(changes: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:

@@ -1,63 +1,30 @@
 """Add the technologies that detected ones imply, such as the platform behind a plugin."""
 
-from collections import defaultdict
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webstrata.functions.arrays import or_empty
-from webstrata.operators.frames import collect_if_small, unnest
-from webstrata.sources.workspace import stage
-
-# So many implications lead to at most a million pairs.
-MAX_IN_MEMORY = 1_000
-MAX_BROADCAST_PAIRS = MAX_IN_MEMORY**2
+from webstrata.operators.frames import MAX_BROADCAST_ROWS, unnest
+from webstrata.sources.workspace import stage, temporary_tables
 
-_STEP = pa.struct([("technology", pa.string()), ("depth", pa.int32())])
-_CLOSURE = pa.schema([("technology", pa.string()), ("implied", pa.list_(_STEP))])
 
-
-def closure(implications: DataFrame, max_in_memory: int = MAX_IN_MEMORY) -> DataFrame:
+def closure(implications: DataFrame) -> DataFrame:
     """Per technology, ``implied``: every other one that it leads to, with the fewest steps as ``depth``.
 
-    Nulls, repeats and cycles add nothing. A short list is closed in memory, a long one with joins.
+    Nulls, repeats and cycles add nothing. Known paths are joined to each other, which doubles their reach, until no
+    shortest path is that long.
     """
     edges = implications.where(F.col("technology") != F.col("implies")).select("technology", "implies")
-    few = collect_if_small(edges, max_in_memory)
-    if few is not None:
-        return F.broadcast(implications.sparkSession.createDataFrame(_close_in_memory(few)))
-    pairs = _close_with_joins(edges)
-    step = F.struct(F.col("implies").alias("technology"), "depth")
-    closed = stage(pairs.groupBy("technology").agg(F.collect_list(step).alias("implied")))
-    return F.broadcast(closed) if pairs.count() <= MAX_BROADCAST_PAIRS else closed
-
-
-def _close_in_memory(edges: pa.Table) -> pa.Table:
-    implies = defaultdict(set)
-    for edge in edges.to_pylist():
-        implies[edge["technology"]].add(edge["implies"])
-    rows = []
-    for start in list(implies):
-        depths, frontier, depth = {}, {start}, 0
-        while frontier:
-            depth += 1
-            frontier = {name for known in frontier for name in implies[known] if name != start and name not in depths}
-            depths.update(dict.fromkeys(frontier, depth))
-        rows.append({"technology": start, "implied": list(depths.items())})
-    return pa.Table.from_pylist(rows, _CLOSURE)
-
-
-def _close_with_joins(edges: DataFrame) -> DataFrame:
-    """Join the known paths to each other, which doubles their length, until no pair is new."""
-    paths = stage(edges.distinct().withColumn("depth", F.lit(1)))
-    n_before, n_paths = -1, paths.count()
-    while n_paths > n_before:
-        heads, tails = paths.toDF("technology", "via", "head"), paths.toDF("via", "implies", "tail")
-        longer = heads.join(tails, "via").select("technology", "implies", F.col("head") + F.col("tail"))
-        paths = stage(paths.union(longer).groupBy("technology", "implies").agg(F.min("depth").alias("depth")))
-        n_before, n_paths = n_paths, paths.count()
-    return paths.where(F.col("technology") != F.col("implies"))
+    paths, reach, longest = edges.distinct().withColumn("depth", F.lit(1)), 1, 1
+    with temporary_tables(implications.sparkSession) as hold:
+        while longest == reach:
+            heads, tails = paths.toDF("technology", "via", "head"), paths.toDF("via", "implies", "tail")
+            longer = heads.join(tails, "via").select("technology", "implies", F.col("head") + F.col("tail"))
+            paths = hold(paths.union(longer).groupBy("technology", "implies").agg(F.min("depth").alias("depth")))
+            reach, (longest, n_paths) = 2 * reach, paths.agg(F.max("depth"), F.count("*")).first()
+        implied = F.collect_list(F.struct(F.col("implies").alias("technology"), "depth")).alias("implied")
+        closed = stage(paths.where(F.col("technology") != F.col("implies")).groupBy("technology").agg(implied))
+    return F.broadcast(closed) if n_paths <= MAX_BROADCAST_ROWS else closed
 
 
 def _follow(found: DataFrame, implications: DataFrame) -> DataFrame:
