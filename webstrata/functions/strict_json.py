@@ -1,22 +1,49 @@
 """Inspect JSON text without the leniency of ``from_json``, which coerces types and ignores trailing text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from webstrata.functions.arrays import bind
+
+# A string with the colon that makes it a key, or what lies between strings.
+_PIECE = r'(?s)"(?:[^"\\]++|\\.)*+"(?:\s*+:)?+|[^"]++|".*+'
+
+
+def parse_object(text: Column, keys: Sequence[str]) -> Column:
+    """A map from these keys to their values, as variants. Null unless the text is exactly one JSON object.
+
+    One of the ``keys`` may not repeat at the top, as its value would be unclear. Other keys are ignored.
+    """
+
+    def numbered(piece: Column, i: Column) -> Column:
+        is_key = piece.startswith('"') & piece.endswith(":")
+        return F.when(is_key, F.concat(F.lit('"'), i, F.lit(":"), F.substr(piece, F.lit(2)))).otherwise(piece)
+
+    def parse(json: Column) -> Column:
+        # The parser stops after the first value. Only a lone value is valid inside both an array and an object.
+        in_array = F.try_parse_json(F.concat(F.lit("["), json, F.lit("]")))
+        in_object = F.try_parse_json(F.concat(F.lit('{"value":'), json, F.lit("}")))
+        return F.when(json.rlike(r"^\s*\{") & in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(json))
+
+    def as_map(entries: Column) -> Column:
+        return F.when(F.size(F.array_distinct(entries["key"])) == F.size(entries), F.map_from_entries(entries))
 
-def parse_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON object with distinct keys, else null."""
-    # The parser stops after the first value. Only a lone value is valid inside both an array and an object.
-    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
-    return F.when(text.rlike(r"^\s*\{") & in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(text))
+    # The parser refuses a repeated key at any depth, so every key carries its own number while it is parsed.
+    parsed = bind(F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_PIECE), 0), numbered), ""), parse)
+    members = F.transform(
+        F.map_entries(F.try_variant_get(parsed, "$", "map<string, variant>")),
+        lambda entry: entry.withField("key", F.regexp_replace(entry["key"], r"^\d+:", "")),
+    )
+    return bind(F.filter(members, lambda entry: entry["key"].isin(*keys)), as_map)
 
 
-def member(parsed: Column | str, key: str, as_type: str = "string") -> Column:
-    """The value under a key, or null if it is missing or cannot be read as this type."""
-    return F.try_variant_get(parsed, f"$.{key}", as_type)
+def member(parsed: str, key: str, as_type: str = "string") -> Column:
+    """The value under a key of the named column, or null if it is missing or cannot be read as this type."""
+    return F.try_variant_get(F.col(parsed)[key], "$", as_type)
 
 
-def member_type(parsed: Column | str, key: str) -> Column:
+def member_type(parsed: str, key: str) -> Column:
     """The Spark type of the value as written, such as ``STRING`` or ``BIGINT``; ``VOID`` if null or missing."""
     return F.coalesce(F.schema_of_variant(member(parsed, key, "variant")), F.lit("VOID"))

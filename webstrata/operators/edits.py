@@ -18,7 +18,7 @@ def _text(key: str) -> Column:
 
 def validate_edits(edits: DataFrame) -> DataFrame:
     """One row per edit, with a ``verdict`` that names its first fault, or ``ok`` and its decoded values."""
-    parsed = edits.distinct().withColumn("json", parse_object(F.col("line")))
+    parsed = edits.distinct().withColumn("json", parse_object(F.col("line"), [*_TEXT_KEYS, "confidence"]))
     confidence_type = member_type("json", "confidence")
     confidence = F.when(confidence_type == "VOID", FULL_CONFIDENCE).when(
         confidence_type == "BIGINT", member("json", "confidence", "int")

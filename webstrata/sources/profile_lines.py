@@ -30,7 +30,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     A profile is exactly one JSON object with a string ``domain`` and an array of strings
     ``technologies``. ``n_technologies`` is that array's length, or the number that a total states.
     """
-    parsed = lines.withColumns({"json": strict_json.parse_object(F.col("line")), "profile": parse_profile()})
+    members = strict_json.parse_object(F.col("line"), ["domain", "technologies"])
+    parsed = lines.withColumns({"json": members, "profile": parse_profile()})
     is_profile = (
         (strict_json.member_type("json", "domain") == "STRING")
         & strict_json.member_type("json", "technologies").isin("ARRAY<STRING>", "ARRAY<VOID>")
