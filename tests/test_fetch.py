@@ -9,14 +9,16 @@ import threading
 import time
 import urllib.error
 import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from tests.helpers import at, attempt, frame, lines_in, rows, scripts, write_file
+from tests.helpers import at, attempt, frame, lines_in, pages_of, rows, scripts, write_file
 from webstrata.jobs import crawl
+from webstrata.operators.detect import profiles
 from webstrata.sources import http
 from webstrata.sources.http import Answer, HttpTransport
 from webstrata.sources.store import Store
@@ -61,7 +63,8 @@ def domain_list(spark, *domains):
 def test_every_entry_becomes_a_row_and_is_requested_once(spark, tmp_path, transport):
     requested = ["Étoile.test", "a.test", "a.test", "404.test", *(f"{name}.test" for name in FAILURES)]
     unfit = [None, "", " a.test", "a.test/x", "a.test\n"]
-    stored = crawl.fetch_domains(domain_list(spark, *requested, *unfit), str(tmp_path), transport, batch_size=5)
+    listed = domain_list(spark, *requested, *unfit).repartition(12)
+    stored = crawl.fetch_domains(listed, str(tmp_path), transport, pace=crawl.Pace(batch_rows=5))
 
     assert rows(stored, "status", "error") == [
         *[(None, "bad_domain")] * 5,
@@ -86,26 +89,54 @@ def test_a_live_scan_writes_a_line_per_answered_entry(spark, tmp_path, transport
     assert scan.total == 4 and "Total technologies detected: 4" in caplog.messages
 
 
-def test_a_stopped_fetch_keeps_its_batches_and_is_resumed_once(spark, tmp_path, transport, monkeypatch):
-    names = [f"site{number}.test" for number in range(5)] + ["timeout.test"]
-    domains, store = domain_list(spark, *names), str(tmp_path)
+@contextmanager
+def stopping_at_second_batch(monkeypatch):
     fetch, batches = http.fetch, iter([True, False])
 
-    def stop_at_second_batch(*args):
+    def fetch_or_stop(*args):
         if not next(batches):
             raise KeyboardInterrupt
         return fetch(*args)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(http, "fetch", stop_at_second_batch)
-        crawl.fetch_domains(domains, store, transport, batch_size=2)
+        patch.setattr(http, "fetch", fetch_or_stop)
+        yield crawl.Pace(batch_rows=2, batches_at_once=1)
+
+
+def test_a_stopped_scan_goes_on_without_repeating_a_request_or_a_line(spark, tmp_path, transport, monkeypatch):
+    names = [f"site{number}.test" for number in range(6)]
+    listed, output = write_file(tmp_path / "list.parquet", "domains", zip(names)), str(tmp_path / "out")
+    with stopping_at_second_batch(monkeypatch) as pace:
+        crawl.scan_domains(spark, listed, output, transport, pace=pace)
+    for _ in range(2):
+        assert crawl.scan_domains(spark, listed, output, transport).total == 12
+        assert len(lines_in(tmp_path / "out" / "profiles")) == 6
+        assert transport.requests() == [f"https://{name}" for name in names]
+    other_list = write_file(tmp_path / "other.parquet", "domains", [("other.test",)])
+    assert rows(crawl.scan_domains(spark, other_list, output, transport).lines, "domain") == [("other.test",)]
+
+
+def test_batches_are_fetched_side_by_side_and_a_new_date_starts_over(spark, tmp_path, transport, monkeypatch):
+    fetch, both_begun = http.fetch, threading.Barrier(2, timeout=60)
+    monkeypatch.setattr(http, "fetch", lambda *args: (both_begun.wait(), fetch(*args))[1])
+    for day in (1, 1, 2):
+        domains, pace = domain_list(spark, "a.test", "b.test"), crawl.Pace(batch_rows=1)
+        assert crawl.fetch_domains(domains, str(tmp_path), transport, date(2025, 1, day), pace).count() == 2
+    assert len(transport.requests()) == read_responses(spark, str(tmp_path)).count() == 4
+
+
+def test_a_stopped_fetch_keeps_its_batches_and_is_resumed_once(spark, tmp_path, transport, monkeypatch):
+    names = [f"site{number}.test" for number in range(5)] + ["timeout.test"]
+    domains, store = domain_list(spark, *names), str(tmp_path)
+    with stopping_at_second_batch(monkeypatch) as pace:
+        crawl.fetch_domains(domains, store, transport, pace=pace)
     stopped = read_responses(spark, store)
     assert stopped.count() == 2
 
     first, second = (rows(crawl.resume_crawl(domains, stopped, f"{store}/rest", transport)) for _ in range(2))
     assert first == second
-    assert [origin for _, origin, *_ in first] == ["stored"] * 2 + ["resumed"] * 4
-    assert first[-2:] == [("site4.test", "resumed", 200, "Nginx,Vue"), ("timeout.test", "resumed", None, None)]
+    assert [(domain,) for domain, origin, *_ in first if origin != "resumed"] == rows(stopped, "domain")
+    assert [outcome for _, _, *outcome in first] == [[200, "Nginx,Vue"]] * 5 + [[None, None]]
     assert transport.requests() == [f"https://{name}" for name in names]
 
 
@@ -224,6 +255,20 @@ def test_transport_gives_up_instead_of_storing_half_an_answer(wire, replies, set
     assert http._attempt({"url": "https://shop.test"}, HttpTransport(**settings)).get("error") == error
 
 
+@pytest.mark.parametrize(("n_hops", "error"), [(20, None), (32, None), (33, "too_many_redirects")])
+def test_transport_follows_32_redirects(wire, n_hops, error):
+    for hop in range(n_hops):
+        wire.reply(302, f"Location: /{hop}")
+    wire.reply(200)
+    assert http._attempt({"url": "https://shop.test"}, HttpTransport()).get("error") == error
+
+
+def test_a_page_of_20_megabytes_gets_a_profile(spark, wire):
+    wire.reply(200, body=b"x" * (20 << 20) + scripts("vue.js").encode())
+    page = attempt(1, body=HttpTransport()("https://shop.test").body)
+    assert rows(profiles(pages_of(spark, [page])), "technologies") == [("Vue",)]
+
+
 def test_transport_limits_a_body_after_unzipping_it(wire):
     wire.reply(200, "Content-Encoding: gzip", body=gzip.compress(bytes(100_000)))
     with pytest.raises(http.AnswerTooLarge):

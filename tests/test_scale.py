@@ -14,6 +14,7 @@ from webstrata.operators.pages import latest, select_pages
 from webstrata.sources import schemas
 from webstrata.sources.store import Store, Table
 from webstrata.sources.tables import read_table, spread
+from webstrata.sources.workspace import stage
 from webstrata.streaming.changes import with_previous
 
 
@@ -81,10 +82,11 @@ def test_html_is_never_shuffled(spark, data, pages):
         assert not re.search("Cartesian|NestedLoop", physical_plan(table))
 
 
-def test_only_a_table_with_few_splits_is_spread(spark):
+def test_only_a_small_table_with_few_files_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
-    assert "Exchange" not in physical_plan(spread(spark.range(100, numPartitions=cores)))
-    assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
+    assert "Exchange" not in physical_plan(spread(stage(spark.range(100, numPartitions=cores))))
+    assert "Exchange" not in physical_plan(spread(spark.range(10**12, numPartitions=1)))
+    assert spread(stage(spark.range(100, numPartitions=1))).rdd.getNumPartitions() == cores
 
 
 def test_first_rows_are_limited_before_the_shuffle(pages):

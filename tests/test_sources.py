@@ -1,6 +1,6 @@
 """Schema checks, the shared folder and the store."""
 
-from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -12,11 +12,11 @@ from tests.helpers import attempt, frame, rows
 from webstrata.sources.rule_files import read_rules
 from webstrata.sources.store import Store, Table
 from webstrata.sources.tables import SchemaError, read_domain_list, read_domains, read_responses
-from webstrata.sources.workspace import materialize, scratch_path
+from webstrata.sources.workspace import materialize, scratch_path, stage, temporary_tables
 
 LOG = Table("log", "name string, n int")
 KEYED = Table("keyed", "name string, n int", key=("name",))
-DAILY = Table("daily", "day date, n int", partition="day")
+PARTED = Table("parted", "name string, n int", key=("name",), part="length(name)")
 
 
 def values(spark, *records):
@@ -86,8 +86,21 @@ def test_a_failed_commit_leaves_every_table_as_it_was(spark, tmp_path):
     assert rows(store.read(LOG)) == [("a", 1)] * 2
 
 
-def test_a_commit_replaces_only_the_partitions_that_it_holds(spark, tmp_path):
+def test_parts_are_read_and_compacted_on_their_own(spark, tmp_path):
     store = Store(spark, str(tmp_path))
-    store.commit({DAILY: values(spark, "(date'2025-01-01', 1)", "(date'2025-01-02', 1)").toDF("day", "n")})
-    store.commit({DAILY: values(spark, "(date'2025-01-02', 2)").toDF("day", "n")})
-    assert rows(store.read(DAILY)) == [(date(2025, 1, 1), 1), (date(2025, 1, 2), 2)]
+    store.commit({PARTED: values(spark, "('a', 1)", "('bb', 1)", "('cc', 1)").toDF("name", "n")})
+    store.commit({PARTED: values(spark, "('bb', 2)").toDF("name", "n")})
+    untouched = store.folders(PARTED, [1])
+    for n_folders in (2, 1):
+        assert len(store.folders(PARTED, [2, 3])) == n_folders and store.folders(PARTED, [1]) == untouched
+        assert rows(store.read(PARTED, parts=[2, 3])) == [("bb", 2), ("cc", 1)]
+        assert rows(store.read(PARTED)) == [("a", 1), ("bb", 2), ("cc", 1)]
+        store.compact(PARTED, after=2)
+
+
+def test_temporary_tables_go_when_their_block_ends_and_nothing_else_does(spark):
+    with temporary_tables(spark) as hold:
+        held = hold(spark.range(3))
+        kept, held_file = stage(held), Path(held.inputFiles()[0].removeprefix("file:"))
+        assert held_file.exists()
+    assert not held_file.parent.exists() and kept.count() == 3

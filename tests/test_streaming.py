@@ -11,10 +11,9 @@ from webstrata.dataset import Dataset
 from webstrata.operators.catalog import Catalog
 from webstrata.plans.sql import statement
 from webstrata.streaming.changes import StackChanges
-from webstrata.streaming.detections import DailyCounts, ProfileStream
+from webstrata.streaming.detections import DailyCounts, ProfileStream, RollingProfiles
 from webstrata.streaming.health import FailureBursts, FetchHealth
 from webstrata.streaming.renders import RenderJoin
-from webstrata.streaming.replay import replay
 from webstrata.streaming.scripts import UnknownScripts
 
 JOBS = {
@@ -105,12 +104,18 @@ def test_a_page_and_its_render_may_come_in_either_order(spark, tmp_path, deliver
     assert deliver(job, [attempt(2), attempt(1)], [render(1)]) == [(1, 10, *pair), (2, 20, *pair)]
 
 
-def test_profiles_can_be_streamed_with_a_catalog(spark, tmp_path, deliver):
-    catalog = Catalog(frame(spark, "signatures", [("1", "Shop", "script", "", "Cart.js", 100)]))
-    job = ProfileStream(spark, str(tmp_path / "out"), catalog)
-    assert deliver(job, [attempt(1, body=scripts("cart.js", "vue.js"))]) == [(1, "shop.test", "Shop")]
+@pytest.mark.parametrize("rules_per_pass", [100, 2])
+def test_profiles_can_be_streamed_with_a_catalog_of_any_size(spark, tmp_path, deliver, rules_per_pass):
+    rules = [(name, name, "script", "", f"{name}.js", 100) for name in "ABCDEF"]
+    job = ProfileStream(spark, str(tmp_path / "out"), Catalog(frame(spark, "signatures", rules), rules_per_pass))
+    assert deliver(job, [attempt(1, body=scripts("a.js b.js c.js d.js", "f.js"))]) == [(1, "shop.test", "A,B,C,D,F")]
 
 
-def test_replay_runs_three_batches(spark, folders, tmp_path):
-    replay(ProfileStream(spark, str(tmp_path)), (Dataset(spark, folders["awkward"]).responses, "stored_at"))
-    assert sorted(file.name for file in (tmp_path / "progress" / "commits").glob("[0-9]")) == ["0", "1", "2"]
+def test_each_period_remembers_only_its_own_files_and_misses_no_late_one(spark, tmp_path):
+    for number, period in enumerate(["monday", "tuesday", "monday"]):
+        write_file(tmp_path / "inbox" / period / f"{number}.parquet", "responses", [attempt(number)])
+        job = RollingProfiles(spark, str(tmp_path / "out"))
+        job.catch_up(str(tmp_path / "inbox"))
+    assert rows(job.result(), "response_id") == [(0,), (1,), (2,)]
+    logs = tmp_path.glob("out/tuesday/progress/sources/0/[0-9]*")
+    assert sum(log.read_text().count(".parquet") for log in logs) == 1

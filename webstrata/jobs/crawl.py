@@ -1,9 +1,13 @@
 """Fetch a domain list, turn it into profiles, and pick up a crawl that stopped."""
 
 import logging
+import math
 import secrets
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time
+from threading import Event
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +16,26 @@ from webstrata.functions.arrays import comma_list
 from webstrata.operators.answers import answer_profiles, list_profiles, stored_outcomes
 from webstrata.operators.detect import BUILT_IN, Detector
 from webstrata.operators.pages import select_pages
-from webstrata.sources import http
+from webstrata.sources import files, http
 from webstrata.sources.profile_lines import TOTAL_PREFIX, parse_profile, profile_line, read_lines
+from webstrata.sources.release import Release
 from webstrata.sources.store import Store
 from webstrata.sources.tables import FETCHED, read_domain_list
-from webstrata.sources.workspace import materialize, scratch_path
+from webstrata.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-REQUESTS_PER_CORE_AND_BATCH = 5_000
+_WORK = "response_id bigint, domain string, batch bigint"
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How a list is cut up for fetching. The numbers of rows are averages; none depends on the cluster's size."""
+
+    batch_rows: int = 500_000
+    task_rows: int = 500
+    batches_at_once: int = 4
+    """While one batch waits for its slowest site, the others keep the executors busy."""
 
 
 @dataclass(frozen=True)
@@ -31,53 +46,90 @@ class Scan:
     """The written lines, each with its ``domain`` and ``n_technologies``."""
     total: int
     """The sum of ``n_technologies``; a technology counts once per line that has it."""
+    folder: str
+    """Where the lines lie."""
+
+    def print_to(self, stream: BinaryIO) -> None:
+        """Copy the lines to a stream and close with the total, in UTF-8. One buffer of fixed size is all it holds."""
+        for name in files.list_names(self.lines.sparkSession, self.folder):
+            if name.startswith("part-"):
+                stream.writelines(files.read_chunks(self.lines.sparkSession, f"{self.folder}/{name}"))
+        stream.write(f"{TOTAL_PREFIX}{self.total}\n".encode())
+        stream.flush()
 
 
 def scan_domains(
-    spark: SparkSession, list_path: str, output: str, answers: DataFrame | http.Transport, detector: Detector = BUILT_IN
+    spark: SparkSession,
+    list_path: str,
+    output: str,
+    answers: DataFrame | http.Transport,
+    detector: Detector = BUILT_IN,
+    pace: Pace = Pace(),
 ) -> Scan:
     """Write one JSON line to ``output/profiles`` for each list entry that answers with a page.
 
     ``answers`` is a transport to fetch with, in which case the responses are kept in ``output/responses``,
-    or a table of stored responses to answer from.
+    or a table of stored responses to answer from. Run again, the scan requests only what it has not stored yet,
+    and replaces its lines.
     """
     domains = read_domain_list(spark, list_path)
     if isinstance(answers, DataFrame):
         profiles = list_profiles(domains.toDF("domain"), answers, detector)
     else:
-        profiles = detector.detect(select_pages(fetch_domains(domains, f"{output}/responses", answers)))
-    profiles.select(profile_line()).write.text(f"{output}/profiles")
+        profiles = detector.detect(select_pages(fetch_domains(domains, f"{output}/responses", answers, pace=pace)))
+    release = Release(spark, output)
+    profiles.select(profile_line()).write.text(f"{release.draft}/profiles", compression="none")
+    release.publish(["profiles"])
 
     written = read_lines(spark, f"{output}/profiles").withColumn("profile", parse_profile())
     lines = written.select("profile.domain", "line", F.size("profile.technologies").alias("n_technologies"))
     total = lines.agg(F.sum("n_technologies")).first()[0] or 0
     log.info("%s%d", TOTAL_PREFIX, total)
-    return Scan(lines, total)
+    return Scan(lines, total, f"{output}/profiles")
 
 
 def fetch_domains(
-    domains: DataFrame,
-    output: str,
-    transport: http.Transport,
-    crawl_date: date | None = None,
-    batch_size: int | None = None,
+    domains: DataFrame, output: str, transport: http.Transport, crawl_date: date | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Request every ``root_domain``, add the outcomes to the response store at ``output``, and return its rows.
+    """Request every ``root_domain``, add the outcomes to the response store at ``output``, and return them as stored.
 
-    Outcomes are committed in atomic batches of at most ``batch_size``, so a stop loses one batch at most.
-    The result is read from storage and fetches nothing again.
+    The work list is kept in the store, and each batch of it is committed atomically. So a call with the same list
+    goes on where the last one stopped, and repeats no finished batch. To fetch a list anew, name a new ``crawl_date``.
     """
+    spark, store = domains.sparkSession, Store(domains.sparkSession, output)
+    name = _work_list(domains, f"{output}/_work", crawl_date, pace.batch_rows)
+    crawl_date, work = date.fromisoformat(name[:10]), spark.read.schema(_WORK).parquet(f"{output}/_work/{name}")
+    finished, stopped = set(store.labels()), Event()
+
+    def fetch_batch(batch: int, n_rows: int) -> None:
+        if (label := f"{name}_{batch}") in finished or stopped.is_set():
+            return
+        try:
+            outcomes = http.fetch(work.where(F.col("batch") == batch), transport, math.ceil(n_rows / pace.task_rows))
+            _store_outcomes(store, outcomes, crawl_date, label)
+        except BaseException:
+            stopped.set()
+            raise
+
+    with ThreadPoolExecutor(pace.batches_at_once) as pool:
+        list(pool.map(lambda sized: fetch_batch(*sized), sorted(work.groupBy("batch").count().collect())))
+    return store.read(FETCHED, label=name)
+
+
+def _work_list(domains: DataFrame, folder: str, crawl_date: date | None, batch_rows: int) -> str:
+    """The name, ``date_fingerprint_token``, of the newest work list for these domains, written if need be."""
     spark = domains.sparkSession
-    store = Store(spark, output)
-    crawl_date = crawl_date or datetime.now(UTC).date()
-    batch_size = batch_size or REQUESTS_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
-
-    work, work_path = _with_new_ids(domains), scratch_path(spark, "work-list")
-    work.write.option("maxRecordsPerFile", batch_size).parquet(work_path)
-    read_work = spark.read.schema(work.schema).parquet
-    for batch in sorted(read_work(work_path).inputFiles()):
-        _store_outcomes(store, http.fetch(read_work(batch), transport), crawl_date)
-    return store.read(FETCHED)
+    n_rows, checksum = domains.agg(F.count("*"), F.sum(F.xxhash64("root_domain").cast("decimal(20)"))).first()
+    fingerprint = f"{int(checksum or 0) % 2**64:016x}"
+    for name in reversed(files.list_names(spark, f"{folder}/_ready")):
+        if f"{crawl_date or ''}_{fingerprint}_" in name:
+            return name
+    name = f"{crawl_date or datetime.now(UTC).date()}_{fingerprint}_{secrets.token_hex(4)}"
+    batch = F.pmod("response_id", F.lit(math.ceil(n_rows / batch_rows) or 1))
+    work = _with_new_ids(domains).withColumn("batch", batch)
+    work.hint("rebalance", "batch").write.partitionBy("batch").parquet(f"{folder}/{name}")
+    files.create_marker(spark, f"{folder}/_ready/{name}")
+    return name
 
 
 def resume_crawl(domains: DataFrame, responses: DataFrame, output: str, transport: http.Transport | None) -> DataFrame:
@@ -115,10 +167,11 @@ def _listed_before(domains: DataFrame, crawl_date: date | None) -> DataFrame:
 
 
 def _with_new_ids(domains: DataFrame) -> DataFrame:
-    """Give each entry a ``response_id``. A random mask keeps the row numbers of different runs apart."""
-    response_id = F.monotonically_increasing_id().bitwiseXOR(secrets.randbits(63))
+    """Give each entry a ``response_id``. A random start keeps the row numbers of different runs apart."""
+    response_id = F.monotonically_increasing_id() + secrets.randbits(62)
     return domains.select(response_id.alias("response_id"), F.col("root_domain").alias("domain"))
 
 
-def _store_outcomes(store: Store, outcomes: DataFrame, crawl_date: date) -> None:
-    store.commit({FETCHED: outcomes.withColumns({"crawl_date": F.lit(crawl_date), "stored_at": F.current_timestamp()})})
+def _store_outcomes(store: Store, outcomes: DataFrame, crawl_date: date, label: str = "") -> None:
+    stamps = {"crawl_date": F.lit(crawl_date), "stored_at": F.current_timestamp()}
+    store.commit({FETCHED: outcomes.withColumns(stamps)}, label)

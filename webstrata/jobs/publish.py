@@ -11,17 +11,16 @@ from webstrata.functions.times import micros, micros_between
 from webstrata.operators.detect import BUILT_IN, Detector
 from webstrata.operators.frames import prefilter
 from webstrata.operators.pages import is_page, once_each, select_pages
+from webstrata.sources import files, schemas
 from webstrata.sources.profile_lines import TOTAL_PREFIX, classify_lines, parse_profile, profile_line, read_lines
-from webstrata.sources.store import Store, Table
-from webstrata.sources.tables import COMPACTED, read_responses, spread, write_table
+from webstrata.sources.release import Release
+from webstrata.sources.tables import read_responses, spread, write_table
 from webstrata.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-EXPORTED_LINES = Table("profiles", "crawl_date date, line string", partition="crawl_date", format="text")
-QUARANTINE = Table(
-    "quarantine", "crawl_date date, response_id bigint, status int, error string", partition="crawl_date"
-)
+EXPORTED_LINES = "line string, crawl_date date"
+QUARANTINE = "response_id bigint, status int, error string, crawl_date date"
 LATE_AFTER = timedelta(hours=24)
 
 
@@ -49,23 +48,26 @@ class Import:
 
 
 def export_crawls(spark: SparkSession, responses_path: str, output: str, detector: Detector = BUILT_IN) -> Export:
-    """Publish one JSON line per page, and set the other attempts aside, in a folder per crawl.
+    """Publish a JSON line per page in ``output/profiles``, and the other attempts in ``output/quarantine``.
 
-    Exporting a crawl again replaces its folders; those of other crawls stay current.
+    Both have a folder per crawl. Exporting a crawl again replaces its folders; those of other crawls stay.
     """
     responses = read_responses(spark, responses_path)
-    pages = select_pages(spread(responses))
-    store = Store(spark, output)
-    store.commit(
-        {
-            EXPORTED_LINES: once_each(detector.detect(pages), "crawl_date", profile_line()),
-            QUARANTINE: once_each(responses.where(~is_page()), "crawl_date", "status", "error"),
-        }
-    )
-    lines = store.read(EXPORTED_LINES)
+    exported = once_each(detector.detect(select_pages(spread(responses))), "crawl_date", profile_line())
+    set_aside = once_each(responses.where(~is_page()), "crawl_date", "status", "error")
+
+    release, tables = Release(spark, output), ("profiles", "quarantine")
+    exported.drop("response_id").write.partitionBy("crawl_date").text(f"{release.draft}/profiles")
+    set_aside.write.partitionBy("crawl_date").parquet(f"{release.draft}/quarantine")
+    crawls = set().union(*map(release.partitions, tables))
+    for table in tables:
+        files.make_folder(spark, f"{output}/{table}")
+        release.publish(f"{table}/{crawl}" for crawl in crawls)
+
+    lines = spark.read.schema(EXPORTED_LINES).text(f"{output}/profiles").select("crawl_date", "line")
     total = lines.agg(F.sum(F.size(parse_profile()["technologies"]))).first()[0] or 0
     log.info("%s%d", TOTAL_PREFIX, total)
-    return Export(lines, store.read(QUARANTINE), total)
+    return Export(lines, spark.read.schema(QUARANTINE).parquet(f"{output}/quarantine"), total)
 
 
 def import_profiles(spark: SparkSession, text_path: str, output: str) -> Import:
@@ -90,15 +92,15 @@ def compact_responses(responses: DataFrame, output: str) -> DataFrame:
     merged = prefilter(responses, repeated, "response_id").dropDuplicates(["response_id"])
     given = ids.groupBy("crawl_date").agg(F.sum("n_copies").alias("n_rows_in"), F.count("*").alias("n_attempts"))
 
-    def check_counts(written: DataFrame) -> None:
-        compared = given.join(written.groupBy("crawl_date").count(), "crawl_date", "full")
-        if wrong := compared.where(~F.col("count").eqNullSafe(F.col("n_attempts"))).collect():
-            raise CountMismatch(f"the rows written differ from the attempts given: {wrong}")
+    release, read = Release(responses.sparkSession, output), responses.sparkSession.read.schema(schemas.RESPONSES)
+    singles.union(merged).write.partitionBy("crawl_date").parquet(release.draft)
+    compared = given.join(read.parquet(release.draft).groupBy("crawl_date").count(), "crawl_date", "full")
+    if wrong := compared.where(~F.col("count").eqNullSafe(F.col("n_attempts"))).collect():
+        raise CountMismatch(f"the rows written differ from the attempts given: {wrong}")
+    release.publish(release.partitions())
 
-    store = Store(responses.sparkSession, output)
-    store.commit({COMPACTED: singles.union(merged)}, check=check_counts)
     held = (
-        store.read(COMPACTED)
+        read.parquet(output)
         .groupBy("crawl_date")
         .agg(
             F.count("*").alias("n_rows_out"),

@@ -10,7 +10,7 @@ from webstrata.functions.times import utc_date
 from webstrata.operators.detect import BUILT_IN, Detector, site_stacks
 from webstrata.operators.frames import touched_by
 from webstrata.operators.history import period_changes, usage_periods
-from webstrata.sources.store import Store, Table
+from webstrata.sources.store import Store, Table, by_bucket, by_day
 from webstrata.sources.workspace import materialize
 
 
@@ -22,8 +22,9 @@ class CurrentStacks:
         "site string, response_id bigint, fetched_at timestamp, technologies array<string>, "
         "first_seen_at timestamp, n_pages bigint",
         key=("site",),
+        part=by_bucket("site"),
     )
-    COUNTED = Table("counted", "response_id bigint")
+    COUNTED = Table("counted", "response_id bigint, fetched_at timestamp", part=by_day("fetched_at"))
 
     def __init__(self, spark: SparkSession, path: str, detector: Detector = BUILT_IN):
         self.store = Store(spark, path)
@@ -34,12 +35,12 @@ class CurrentStacks:
         return self.store.read(self.SITES)
 
     def merge(self, delivery: DataFrame) -> None:
-        """Merge in a delivery of pages, writing only the sites that it touches.
+        """Merge in a delivery of pages, reading only its days and site buckets, and writing only its sites.
 
         Pages that were merged before count for nothing, so deliveries may overlap, repeat and come in any order.
         """
-        delivered = delivery.select("response_id", "site", "fetched_at").distinct()
-        counted = self.store.read(self.COUNTED, touched_by(delivery, "response_id"))
+        delivered = materialize(delivery.select("response_id", "site", "fetched_at").distinct())
+        counted = self.store.read(self.COUNTED, touched_by(delivered, "response_id"), self.COUNTED.parts_of(delivered))
         fresh = materialize(delivered.join(counted, "response_id", "left_anti"))
         if fresh.isEmpty():
             return
@@ -48,7 +49,7 @@ class CurrentStacks:
         sites = (
             site_stacks(delivery, self.detector)
             .join(visits, "site")
-            .unionByName(self.store.read(self.SITES, touched_by(fresh, "site")))
+            .unionByName(self.store.read(self.SITES, touched_by(fresh, "site"), self.SITES.parts_of(fresh)))
             .groupBy("site")
             .agg(page.alias("page"), F.min("first_seen_at").alias("first_seen_at"), F.sum("n_pages").alias("n_pages"))
         )
@@ -72,6 +73,7 @@ class UsageHistory:
         "site string, technology string, valid_from date, valid_to date, n_snapshots int",
         key=("site", "technology", "valid_from"),
     )
+    CRAWLS = Table("crawls", "crawl_date date")
 
     def __init__(self, spark: SparkSession, path: str):
         self.store = Store(spark, path)
@@ -87,13 +89,21 @@ class UsageHistory:
 
     def rebuild(self, snapshots: DataFrame, through: date) -> None:
         """Replace the table with the history of the snapshots up to and including a date."""
-        periods = usage_periods(snapshots.where(F.col("crawl_date") <= through))
-        self.store.commit({self.PERIODS: periods}, through.isoformat(), replace=True)
+        covered = snapshots.where(F.col("crawl_date") <= through)
+        tables = {self.PERIODS: usage_periods(covered), self.CRAWLS: covered.select("crawl_date").distinct()}
+        self.store.commit(tables, through.isoformat(), replace=True)
 
     def merge(self, snapshots: DataFrame, crawl_date: date) -> None:
-        """Close, extend and open periods with one crawl's snapshots. A date already covered changes nothing."""
+        """Close, extend and open periods with one crawl's snapshots. A crawl already covered changes nothing.
+
+        An older crawl that the table lacks cannot be merged in, and raises ``ValueError``.
+        """
+        is_crawl = F.col("crawl_date") == crawl_date
+        crawl = snapshots.where(is_crawl)
         if crawl_date <= (self.last_crawl() or date.min):
+            if self.store.read(self.CRAWLS).where(is_crawl).isEmpty() and not crawl.isEmpty():
+                raise ValueError(f"the history has gone past the crawl of {crawl_date} without it; rebuild it")
             return
-        changes = period_changes(self.read(), snapshots.where(F.col("crawl_date") == crawl_date))
-        self.store.commit({self.PERIODS: changes}, crawl_date.isoformat())
-        self.store.compact(self.PERIODS)
+        tables = {self.PERIODS: period_changes(self.read(), crawl), self.CRAWLS: crawl.select("crawl_date").distinct()}
+        self.store.commit(tables, crawl_date.isoformat())
+        self.store.compact(*tables)

@@ -1,5 +1,8 @@
 """The few file operations that jobs need, on any file system that Spark can write to."""
 
+from collections.abc import Iterator
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -13,6 +16,18 @@ def resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, found = resolve(spark, path)
+    return file_system.exists(found)
+
+
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of files in a folder and below it."""
+    file_system, path = resolve(spark, folder)
+    return file_system.getContentSummary(path).getFileCount()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, path = resolve(spark, folder)
@@ -41,3 +56,11 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     file_system, path = resolve(spark, source)
     if not file_system.rename(path, resolve(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
+
+
+def read_chunks(spark: SparkSession, file: str, size: int = 1 << 20) -> Iterator[bytes]:
+    """The bytes of a file, ``size`` at a time."""
+    file_system, path = resolve(spark, file)
+    with closing(file_system.open(path)) as stream:
+        while chunk := stream.readNBytes(size):
+            yield bytes(chunk)

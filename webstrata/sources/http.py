@@ -3,6 +3,7 @@
 import gzip
 import http.client
 import io
+import math
 import socket
 import ssl
 import sys
@@ -31,6 +32,7 @@ from webstrata.sources import schemas
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REQUESTS_AT_ONCE = 16
+MAX_REDIRECTS = 32
 _ROWS_PER_ARROW_BATCH = 64
 _REQUESTABLE_DOMAIN = r"^[\p{L}0-9.-]++\z"
 _OUTCOMES = (
@@ -73,7 +75,7 @@ _ERROR_NAMES = {
 class _LimitedReader(io.RawIOBase):
     """Reads one answer off a connection, and fails once it has taken too long or grown too large."""
 
-    def __init__(self, source: io.RawIOBase, seconds: float, max_bytes: int):
+    def __init__(self, source: io.RawIOBase, seconds: float, max_bytes: float):
         self.source, self.deadline, self.bytes_left = source, time.monotonic() + seconds, max_bytes
 
     def readable(self) -> bool:
@@ -122,16 +124,17 @@ class _LimitedHandler(urllib.request.HTTPHandler, urllib.request.HTTPSHandler):
 class HttpTransport:
     """Gets URLs over the network, following redirects, directly or through a proxy. Times are in seconds.
 
-    An answer that is still arriving after ``answer_timeout``, or exceeds ``max_bytes``, fails the
-    request. A body is never stored cut short.
+    Answers may be of any size and take any time, as long as data keeps coming. With ``answer_timeout`` or
+    ``max_bytes``, one that exceeds them fails the request instead. A body is never stored cut short.
     """
 
     proxy: str | None = field(default=None, repr=False)
     """As in ``http://user:password@host:port``."""
     connect_timeout: float = 10
     read_timeout: float = 10
-    answer_timeout: float = 120
-    max_bytes: int = 16 << 20
+    max_redirects: int = MAX_REDIRECTS
+    answer_timeout: float = math.inf
+    max_bytes: float = math.inf
 
     def __call__(self, url: str) -> Answer:
         parts = urlsplit(url)
@@ -155,10 +158,12 @@ class HttpTransport:
         # Built by hand, so that a redirect can lead to nothing but HTTP and HTTPS.
         opener = urllib.request.OpenerDirector()
         opener.addheaders = [("User-Agent", "webstrata"), ("Accept-Encoding", "gzip")]
+        redirects = urllib.request.HTTPRedirectHandler()
+        redirects.max_redirections = self.max_redirects
         for handler in (
             urllib.request.ProxyHandler({"http": self.proxy, "https": self.proxy} if self.proxy else {}),
             _LimitedHandler(self),
-            urllib.request.HTTPRedirectHandler(),
+            redirects,
             urllib.request.HTTPErrorProcessor(),
             urllib.request.HTTPDefaultErrorHandler(),
             urllib.request.UnknownHandler(),
@@ -169,7 +174,7 @@ class HttpTransport:
     def _read_text(self, response: http.client.HTTPResponse) -> str:
         zipped = response.getheader("Content-Encoding", "").lower() == "gzip"
         stream = gzip.GzipFile(fileobj=response) if zipped else response
-        body = stream.read(self.max_bytes + 1)
+        body = stream.read(int(self.max_bytes) + 1) if math.isfinite(self.max_bytes) else stream.read()
         if len(body) > self.max_bytes:
             raise AnswerTooLarge
         if response.length:
@@ -185,7 +190,7 @@ def _decode(body: bytes, charset: str) -> str:
         return body.decode("utf-8", "replace")
 
 
-def fetch(work: DataFrame, transport: Transport, requests_at_once: int = REQUESTS_AT_ONCE) -> DataFrame:
+def fetch(work: DataFrame, transport: Transport, n_tasks: int, requests_at_once: int = REQUESTS_AT_ONCE) -> DataFrame:
     """Request ``https://`` plus the ``domain`` of each row, once. Failures become rows with an ``error``.
 
     Every action on the result sends the requests again, so write it before anything else.
@@ -199,7 +204,6 @@ def fetch(work: DataFrame, transport: Transport, requests_at_once: int = REQUEST
             yield pa.RecordBatch.from_pylist(list(outcomes), arrow_schema)
 
     url = F.when(F.col("domain").rlike(_REQUESTABLE_DOMAIN), F.concat(F.lit("https://"), "domain"))
-    n_tasks = work.sparkSession.sparkContext.defaultParallelism
     requests = work.select("response_id", "domain", url.alias("url")).repartition(n_tasks, "response_id")
     via_proxy = bool(getattr(transport, "proxy", None))
     return requests.mapInArrow(fetch_partition, schema).withColumn("via_proxy", F.lit(via_proxy))

@@ -1,16 +1,16 @@
 """Tables that jobs change over time, written so that a stop at any moment leaves them readable.
 
-Every change goes to a new numbered folder and counts only once its marker exists::
+Every change goes to new folders that bear its number, and counts only once its marker exists::
 
-    store/00000007/<table>/part-*
+    store/<table>/part=<part>/number=7/part-*
     store/_commits/00000007-change-<label>
 
-Nothing is overwritten or deleted. A store has one writer at a time and any number of readers.
+Nothing is overwritten or deleted. A store has one writing process at a time and any number of readers.
 """
 
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
-from itertools import chain
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -20,7 +20,21 @@ from pyspark.sql.types import StructType
 
 from webstrata.sources import files
 
-COMPACT_AFTER = 50
+COMPACT_AFTER = 20
+N_BUCKETS = 16
+
+_ONE_PART = "0"
+_NUMBERING = threading.Lock()
+
+
+def by_day(moment: str) -> str:
+    """A ``Table.part`` for each UTC day of a timestamp. Consecutive days have consecutive numbers."""
+    return f"floor(unix_seconds({moment}) / 86400)"
+
+
+def by_bucket(key: str) -> str:
+    """A ``Table.part`` for each hash bucket of a key."""
+    return f"pmod(xxhash64({key}), {N_BUCKETS})"
 
 
 @dataclass(frozen=True)
@@ -31,8 +45,8 @@ class Table:
     schema: str
     key: tuple[str, ...] = ()
     """If given, a committed row replaces the earlier row with the same key, or removes it if ``deleted`` is true."""
-    partition: str | None = None
-    """If given, there is a folder per value of this column, and a committed one replaces the earlier one."""
+    part: str = _ONE_PART
+    """SQL for a whole number with few values, equal for all rows of a key. Parts are read and compacted separately."""
     format: str = "parquet"
 
     def columns(self) -> list[str]:
@@ -43,10 +57,16 @@ class Table:
         """The schema of the files."""
         return StructType.fromDDL(f"{self.schema}, deleted boolean, commit int" if self.key else self.schema)
 
+    def parts_of(self, rows: DataFrame, margin: int = 0) -> set[int]:
+        """The parts that these rows belong in, and those up to ``margin`` away."""
+        own = rows.selectExpr(self.part).distinct().collect()
+        return {part + step for (part,) in own for step in range(-margin, margin + 1)}
+
 
 class _Commit(NamedTuple):
-    number: str
+    number: int
     kind: str
+    """A "change" adds to the earlier commits, a "fold" replaces the parts that it has, and a "full" replaces all."""
     label: str
 
 
@@ -59,81 +79,86 @@ class Store:
 
     def holds(self, table: Table) -> bool:
         """Whether the path is a store to which this table was committed."""
-        commits = self._commits()
-        return bool(commits) and table.name in files.list_names(self.spark, f"{self.path}/{commits[-1].number}")
+        return bool(self._commits()) and table.name in files.list_names(self.spark, self.path)
 
     def labels(self) -> list[str]:
         """The labels of all commits, oldest first. A job skips the work whose label is here."""
-        return [unquote(commit.label) for commit in self._commits() if commit.label]
-
-    def commit(
-        self,
-        changes: Mapping[Table, DataFrame],
-        label: str = "",
-        *,
-        replace: bool = False,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        """Write rows for every table of the store. With ``replace`` they take the place of all earlier rows.
+        return [commit.label for commit in self._commits() if commit.label]
 
-        ``check`` is given each table's rows as written; if it raises, readers never see the commit.
-        """
-        taken = [int(name) for name in files.list_names(self.spark, self.path) if name.isdigit()]
-        number = max(taken, default=0) + 1
-        for table, rows in changes.items():
-            if table.key:
-                deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
-                rows = rows.withColumns({"deleted": deleted, "commit": F.lit(number)})
-            folder, schema = f"{self.path}/{number:08d}/{table.name}", table.stored_schema()
-            rows.to(schema).write.save(folder, table.format, partitionBy=table.partition)
-            if check:
-                check(self.spark.read.load(folder, table.format, schema))
-        kind = "full" if replace else "change"
-        files.create_marker(self.spark, f"{self.path}/_commits/{number:08d}-{kind}-{quote(label, safe='')}")
+    def commit(self, changes: Mapping[Table, DataFrame], label: str = "", *, replace: bool = False) -> None:
+        """Write rows to tables of the store. With ``replace`` they take the place of all its earlier rows."""
+        self._commit(changes, "full" if replace else "change", label)
 
     def compact(self, *tables: Table, after: int = COMPACT_AFTER) -> None:
-        """Fold the commits of all the store's tables into one, once readers have ``after`` to merge."""
-        if len(self._live_commits()) >= after:
-            self.commit({table: self.read(table) for table in tables}, replace=True)
-
-    def folders(self, table: Table) -> list[str]:
-        """The folders that hold the table's current rows. Its other folders are safe to expire."""
-        commits = [f"{self.path}/{commit.number}" for commit in self._live_commits()]
-        if not table.partition:
-            return [f"{commit}/{table.name}" for commit in commits]
-        newest = {}
-        for commit in commits:
-            tables = files.list_names(self.spark, commit)
-            written = {name: files.list_names(self.spark, f"{commit}/{name}") for name in tables}
-            # The tables of a commit replace a partition together, also those that have no rows for it.
-            newest |= dict.fromkeys(chain(*written.values()))
-            newest |= {partition: f"{commit}/{table.name}/{partition}" for partition in written[table.name]}
-        return [folder for name, folder in newest.items() if folder and name.startswith(f"{table.partition}=")]
-
-    def read(self, table: Table, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table as of the last commit.
+        """After every ``after`` changes, fold each part that has half as many folders into one. Others stay as is."""
+        if [commit.kind for commit in self._commits()[-after:]] != ["change"] * after:
+            return
+        folds = {}
+        for table in tables:
+            if parts := [part for part, folders in self._folders(table).items() if len(folders) > after // 2]:
+                folds[table] = self.read(table, parts=parts)
+        self._commit(folds, "fold", "")
+
+    def folders(self, table: Table, parts: Collection[int] | None = None, label: str = "") -> list[str]:
+        """The folders that ``read`` reads. Those of a table that are not among all of them are safe to expire."""
+        return [folder for folders in self._folders(table, parts, label).values() for folder in folders]
+
+    def read(
+        self,
+        table: Table,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+        parts: Collection[int] | None = None,
+        label: str = "",
+    ) -> DataFrame:
+        """The table as of the last commit, or only some ``parts``, or the commits whose label starts with ``label``.
 
         ``narrow`` drops unwanted keys before the versions of each key are shuffled together and merged.
         """
-        folders = self.folders(table)
+        by_part = self._folders(table, parts, label).values()
+        folders = [folder for own in by_part for folder in own]
         if not folders:
             return self.spark.range(1).limit(0).drop("id").to(StructType.fromDDL(table.schema))
-        # Partition folders may come from several commits, so they need not share a parent.
-        options = {"basePath": self.path, "ignoreInvalidPartitionPaths": True} if table.partition else {}
-        rows = self.spark.read.load(folders, table.format, table.stored_schema(), **options)
+        rows = self.spark.read.load(folders, table.format, table.stored_schema())
         if narrow:
             rows = narrow(rows)
-        if table.key and len(folders) > 1:
+        if table.key and any(len(own) > 1 for own in by_part):
             values = F.struct("deleted", *(name for name in table.columns() if name not in table.key))
             rows = rows.groupBy(*table.key).agg(F.max_by(values, "commit").alias("row")).select(*table.key, "row.*")
         if table.key:
             rows = rows.where(~F.col("deleted"))
         return rows.select(*table.columns())
 
+    def _commit(self, changes: Mapping[Table, DataFrame], kind: str, label: str) -> None:
+        with _NUMBERING:
+            number = len(files.list_names(self.spark, f"{self.path}/_begun")) + 1
+            files.create_marker(self.spark, f"{self.path}/_begun/{number:08d}")
+        for table, rows in changes.items():
+            if table.key:
+                deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
+                rows = rows.withColumns({"deleted": deleted, "commit": F.lit(number)})
+            rows, root = rows.to(table.stored_schema()), f"{self.path}/{table.name}"
+            if table.part == _ONE_PART:
+                rows.write.save(f"{root}/part={_ONE_PART}/number={number}", table.format)
+            else:
+                placed = rows.withColumns({"part": F.expr(table.part), "number": F.lit(number)})
+                placed.hint("rebalance", "part").write.save(root, table.format, "append", ["part", "number"])
+        files.create_marker(self.spark, f"{self.path}/_commits/{number:08d}-{kind}-{quote(label, safe='')}")
+
     def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split("-", 2)) for name in files.list_names(self.spark, f"{self.path}/_commits")]
+        markers = (name.split("-", 2) for name in files.list_names(self.spark, f"{self.path}/_commits"))
+        return [_Commit(int(number), kind, unquote(label)) for number, kind, label in markers]
 
-    def _live_commits(self) -> list[_Commit]:
+    def _folders(self, table: Table, parts: Collection[int] | None = None, label: str = "") -> dict[int, list[str]]:
         commits = self._commits()
-        last_full = max((index for index, commit in enumerate(commits) if commit.kind == "full"), default=0)
-        return commits[last_full:]
+        since = max((commit.number for commit in commits if commit.kind == "full"), default=0)
+        kinds = {number: kind for number, kind, own in commits if number >= since and own.startswith(label)}
+        root, found = f"{self.path}/{table.name}", {}
+        for part in self._values(root) if parts is None else parts:
+            numbers = [number for number in self._values(f"{root}/part={part}") if number in kinds]
+            folded = max((number for number in numbers if kinds[number] == "fold"), default=0)
+            found[part] = [f"{root}/part={part}/number={number}" for number in numbers if number >= folded]
+        return found
+
+    def _values(self, folder: str) -> list[int]:
+        """The values of the subfolders that are named ``column=value``."""
+        return sorted(int(name.partition("=")[2]) for name in files.list_names(self.spark, folder) if "=" in name)

@@ -9,7 +9,7 @@ from webstrata.sources import schemas
 from webstrata.sources.store import Store, Table
 
 FETCHED = Table("fetched", f"{schemas.RESPONSES}, url string")
-COMPACTED = Table("compacted", schemas.RESPONSES, partition="crawl_date")
+SMALL_BYTES_PER_CORE = 8 << 20
 
 
 class SchemaError(ValueError):
@@ -44,21 +44,21 @@ def read_domain_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
-    """Attempts from a Parquet table, or from the folder that a fetch or a compaction wrote."""
+    """Attempts from a Parquet table, or from the store that a fetch wrote."""
     store = Store(spark, path)
-    for table in (FETCHED, COMPACTED):
-        if store.holds(table):
-            return store.read(table).drop("url")
+    if store.holds(FETCHED):
+        return store.read(FETCHED).drop("url")
     return read_table(spark, path, schemas.RESPONSES)
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a table out over all cores if it has too few splits to keep them busy.
+    """Deal a table out over all cores if it is small and has too few files to keep them busy.
 
-    Parsing HTML costs far more than moving a small table. A large one is returned as it is.
+    Parsing costs far more than moving a small table. A large one is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    is_small = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= cores * SMALL_BYTES_PER_CORE
+    return scan.repartition(cores) if is_small and 2 * len(scan.inputFiles()) <= cores else scan
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """What all streaming jobs share: reading an inbox, keeping progress, and committing each batch once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,12 +103,16 @@ class CountingJob(MergingJob):
         return self.store.read(table).select(*amounts.columns).union(amounts).groupBy(*table.key).agg(*sums)
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a ``MergingJob``'s stream, in the first batch that holds it.
+def sightings(stream: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """Each key of a batch of a ``MergingJob``, with its ``totals`` so far and whether this batch is its ``first``.
 
     ``dropDuplicates`` would send all copies of a row to one task. This is an aggregate, so each task merges
     its own first. In a stream the current time is that of the batch, also when the batch is repeated.
     """
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    sightings = stamped.groupBy(*stream.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("first"))
-    return sightings.where("first").drop("first")
+    is_first = (F.min("batch_time") == F.max("batch_time")).alias("first")
+    return stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys).agg(*totals, is_first)
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a ``MergingJob``'s stream, in the first batch that holds it."""
+    return sightings(stream, stream.columns).where("first").drop("first")

@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from webstrata.functions.arrays import or_empty
 from webstrata.operators.detect import BUILT_IN
 from webstrata.operators.frames import touched_by, unnest
 from webstrata.operators.pages import select_pages
-from webstrata.sources.store import Table
+from webstrata.sources.store import Table, by_bucket, by_day
 from webstrata.sources.workspace import materialize
 from webstrata.streaming.base import MergingJob
 
@@ -16,21 +17,41 @@ _PAGE = ("site", "fetched_at", "response_id", "technologies")
 
 
 class StackChanges(MergingJob):
-    """Store each page with the one before it. A late page is put in its place, and its successor corrected."""
+    """Store each page with the one before it. A late page is put in its place, and its successor corrected.
+
+    Pages are stored by day, and each site lists the days on which it has any. A batch reads only the days that it
+    adds pages to and each site's nearest days before and after them, however long the history is.
+    """
 
     PAGES = Table(
         "pages",
         "site string, response_id bigint, fetched_at timestamp, technologies array<string>, "
         "previous_response_id bigint, added array<string>, removed array<string>",
         key=("site", "response_id"),
+        part=by_day("fetched_at"),
     )
+    DAYS = Table("days", "site string, days array<bigint>", key=("site",), part=by_bucket("site"))
 
     def transform(self, responses: DataFrame) -> DataFrame:
         return BUILT_IN.detect(select_pages(responses)).select(*_PAGE)
 
     def merge(self, batch: DataFrame) -> Mapping[Table, DataFrame]:
         arrived = materialize(batch)
-        stored = self.store.read(self.PAGES, touched_by(arrived, "site")).select(*_PAGE, F.lit(False).alias("new"))
+        day = F.expr(self.PAGES.part)
+        known = self.store.read(self.DAYS, touched_by(arrived, "site"), self.DAYS.parts_of(arrived))
+        calendars = materialize(
+            arrived.groupBy("site")
+            .agg(F.collect_set(day).alias("new_days"))
+            .join(known, "site", "left")
+            .withColumn("days", F.sort_array(F.array_union("new_days", or_empty("days"))))
+        )
+        nearby = calendars.select("site", F.explode(F.filter("days", _is_beside_new_day)).alias("day"))
+        stored = self.store.read(
+            self.PAGES,
+            lambda rows: rows.withColumn("day", day).join(nearby, ["site", "day"], "left_semi"),
+            [row.day for row in nearby.select("day").distinct().collect()],
+        ).select(*_PAGE, F.lit(False).alias("new"))
+
         pages = stored.union(arrived.withColumn("new", F.lit(True))).groupBy(*_PAGE).agg(F.bool_and("new").alias("new"))
         linked = with_previous(pages, "response_id", "technologies", "new")
         affected = linked.where(F.col("new") | F.col("previous.new"))
@@ -39,7 +60,7 @@ class StackChanges(MergingJob):
             "added": F.array_except("technologies", "previous.technologies"),
             "removed": F.array_except("previous.technologies", "technologies"),
         }
-        return {self.PAGES: affected.withColumns(differences)}
+        return {self.PAGES: affected.withColumns(differences), self.DAYS: calendars}
 
     def result(self) -> DataFrame:
         changes = unnest(self.store.read(self.PAGES), ["*"], F.concat("added", "removed"), "technology")
@@ -49,6 +70,11 @@ class StackChanges(MergingJob):
         )
 
 
+def _is_beside_new_day(_: Column, index: Column) -> Column:
+    around = F.array_compact(F.array(*(F.get("days", index + step) for step in (-1, 0, 1))))
+    return F.arrays_overlap(around, "new_days")
+
+
 def with_previous(pages: DataFrame, *columns: str) -> DataFrame:
     """Add ``previous``, a struct of these columns of the site's page before, without a window over a whole site.
 

@@ -1,6 +1,7 @@
 """Detect on pages as they arrive."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from webstrata.functions.times import utc_date
 from webstrata.operators.detect import BUILT_IN, Detector, profiles
 from webstrata.operators.pages import select_pages
+from webstrata.sources import files
 from webstrata.sources.store import Table
 from webstrata.streaming.base import CountingJob, StreamJob, first_sightings
 
 
 class ProfileStream(StreamJob):
-    """Append each page's profile to ``output/profiles``. It keeps no state, so its memory does not grow.
+    """Append each page's profile to ``output/profiles``. Spark remembers the name of every file it has read.
 
     Spark's file sink records each batch's files in a log, so readers see a batch whole or not at all.
     """
@@ -35,6 +37,36 @@ class ProfileStream(StreamJob):
         return self.spark.read.schema(self.SCHEMA).parquet(f"{self.output}/profiles")
 
 
+class RollingProfiles:
+    """``ProfileStream`` for an endless inbox that has a subfolder for each period of arrival, such as a day.
+
+    Each period is a stream of its own, with its progress and its profiles in ``output/<period>``. Memory therefore
+    depends on the files of one period, not on all that ever came. A file that turns up in an old period is still read.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, detector: Detector = BUILT_IN):
+        self.spark, self.output, self.detector = spark, output, detector
+
+    def catch_up(self, inbox: str) -> None:
+        """Process the periods that have more files than at their last run, one after another."""
+        for period in self._periods(inbox):
+            caught_up = f"{self.output}/{period}/_read-{files.count_files(self.spark, f'{inbox}/{period}')}-files"
+            if not files.exists(self.spark, caught_up):
+                self._stream(period).catch_up(f"{inbox}/{period}")
+                files.create_marker(self.spark, caught_up)
+
+    def result(self) -> DataFrame:
+        """The profiles of all completed batches."""
+        none = self.spark.createDataFrame([], ProfileStream.SCHEMA).limit(0)
+        return reduce(DataFrame.union, (self._stream(period).result() for period in self._periods(self.output)), none)
+
+    def _periods(self, folder: str) -> list[str]:
+        return [name for name in files.list_names(self.spark, folder) if not name.startswith(("_", "."))]
+
+    def _stream(self, period: str) -> ProfileStream:
+        return ProfileStream(self.spark, f"{self.output}/{period}", self.detector)
+
+
 class DailyCounts(CountingJob):
     """Count the pages and the sites with each technology per UTC day."""
 

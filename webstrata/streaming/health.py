@@ -1,5 +1,6 @@
 """Watch a running crawl for trouble. Neither job reads headers or bodies."""
 
+import math
 from collections.abc import Mapping
 from datetime import timedelta
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from webstrata.functions.times import micros, micros_between, time_slot
 from webstrata.operators.frames import touched_by
 from webstrata.operators.pages import refused, succeeded, with_site
-from webstrata.sources.store import Table
+from webstrata.sources.store import Table, by_day
 from webstrata.sources.workspace import materialize
 from webstrata.streaming.base import CountingJob, MergingJob, first_sightings
 
@@ -58,13 +59,15 @@ class FailureBursts(MergingJob):
 
     The table keeps runs of any length, since a late failure can lengthen one or join two. New failures are
     first merged per slot of ``max_gap``, inside which no pause can be too long. That leaves a site at most
-    one row per slot, however many failures it has.
+    one row per slot, however many failures it has. A run is stored under every day that it spans, so a batch
+    reads only the days around its own failures.
     """
 
     RUNS = Table(
         "runs",
-        "site string, started_at timestamp, ended_at timestamp, n_failures bigint, n_refused bigint",
-        key=("site", "started_at"),
+        "site string, started_at timestamp, ended_at timestamp, n_failures bigint, n_refused bigint, day bigint",
+        key=("site", "started_at", "day"),
+        part="day",
     )
 
     def __init__(self, spark: SparkSession, output: str, max_gap: timedelta = MAX_GAP, min_failures: int = 3):
@@ -82,8 +85,10 @@ class FailureBursts(MergingJob):
             F.count("*").alias("n_failures"),
             F.count_if("refused").alias("n_refused"),
         )
+        first_day, last_day = F.expr(by_day("started_at")), F.expr(by_day("ended_at"))
         arrived = materialize(slots.drop("slot"))
-        stored = self.store.read(self.RUNS, touched_by(arrived, "site"))
+        days = self.RUNS.parts_of(arrived.withColumn("day", first_day), math.ceil(2 * self.max_gap / timedelta(days=1)))
+        stored = self.store.read(self.RUNS, touched_by(arrived, "site"), days).drop("day").distinct()
 
         in_order = Window.partitionBy("site").orderBy("started_at", "stored_start")
         reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -103,8 +108,10 @@ class FailureBursts(MergingJob):
             )
             .where("changed")
             .withColumn("started_at", F.explode(F.array_union("replaces", F.array("run_start"))))
+            .withColumn("day", F.explode(F.sequence(first_day, last_day)))
         )
         return {self.RUNS: runs.withColumn("deleted", F.col("started_at") != F.col("run_start"))}
 
     def result(self) -> DataFrame:
-        return self.store.read(self.RUNS).where(F.col("n_failures") >= self.min_failures)
+        runs = self.store.read(self.RUNS).where(f"day = {by_day('started_at')}").drop("day")
+        return runs.where(F.col("n_failures") >= self.min_failures)

@@ -1,5 +1,6 @@
 """Pair flagged pages with their browser renders as both arrive."""
 
+import math
 from collections.abc import Mapping
 from datetime import timedelta
 
@@ -12,11 +13,12 @@ from webstrata.operators.frames import salted_join, touched_by
 from webstrata.operators.pages import select_pages
 from webstrata.operators.rendering import flagged_pages, render_findings, with_rendered
 from webstrata.sources import schemas
-from webstrata.sources.store import Table
+from webstrata.sources.store import Table, by_day
 from webstrata.sources.workspace import materialize
 from webstrata.streaming.base import MergingJob
 
 _PAGE = ("response_id", "site", "headers", "fetched_at", "reason")
+_NAME = ("response_id", "fetched_at", "reason")
 _RENDER = ("response_id", "render_id", "rendered_at", "links", "in_markup")
 
 
@@ -25,6 +27,7 @@ class RenderJoin(MergingJob):
 
     Spark's outer join of two streams needs a watermark, which would drop late rows. Here both sides are
     kept without their HTML, and a page's row without a render is deleted once its first pair appears.
+    Both are stored by day, and a batch reads only the days within ``deadline`` of its own rows.
     """
 
     ARRIVALS = Table(
@@ -32,11 +35,14 @@ class RenderJoin(MergingJob):
         f"response_id bigint, site string, headers {schemas.HEADERS}, fetched_at timestamp, reason string, "
         "render_id bigint, rendered_at timestamp, links struct<anchors: array<string>, forms: array<string>>, "
         "in_markup array<string>",
+        part=by_day("coalesce(fetched_at, rendered_at)"),
     )
     PAIRS = Table(
         "pairs",
-        "response_id bigint, render_id bigint, reason string, rendered_at timestamp, technologies string",
+        "response_id bigint, render_id bigint, reason string, rendered_at timestamp, technologies string, "
+        "fetched_at timestamp",
         key=("response_id", "render_id"),
+        part=by_day("fetched_at"),
     )
     inputs = (schemas.RESPONSES, schemas.RENDERS)
 
@@ -50,7 +56,8 @@ class RenderJoin(MergingJob):
 
     def merge(self, batch: DataFrame) -> Mapping[Table, DataFrame]:
         arrived = materialize(batch.distinct())
-        earlier = self.store.read(self.ARRIVALS, touched_by(arrived, "response_id"))
+        days = self.ARRIVALS.parts_of(arrived, math.ceil(self.deadline / timedelta(days=1)))
+        earlier = self.store.read(self.ARRIVALS, touched_by(arrived, "response_id"), days)
         concerned = materialize(earlier.unionByName(arrived).distinct())
         pages = concerned.where(F.col("render_id").isNull()).select(*_PAGE)
         renders = concerned.where(F.col("render_id").isNotNull()).select(*_RENDER)
@@ -60,15 +67,16 @@ class RenderJoin(MergingJob):
         # Each pair also yields a null pair, which outvotes the page's row without a render.
         paired = (
             with_rendered(salted_join(renders, pages, "response_id").where(in_time))
-            .select("response_id", "reason", F.explode(F.array(pair, F.lit(None))).alias("pair"))
+            .select(*_NAME, F.explode(F.array(pair, F.lit(None))).alias("pair"))
             .withColumn("deleted", F.col("pair").isNull())
         )
+        new_pages = arrived.where(F.col("render_id").isNull())
         rows = (
-            paired.unionByName(pages.select("response_id", "reason", F.lit(False).alias("deleted")), True)
-            .groupBy("response_id", "reason", "pair")
+            paired.unionByName(new_pages.select(*_NAME, F.lit(False).alias("deleted")), True)
+            .groupBy(*_NAME, "pair")
             .agg(F.bool_or("deleted").alias("deleted"))
         )
         return {self.ARRIVALS: arrived, self.PAIRS: rows.select("*", "pair.*")}
 
     def result(self) -> DataFrame:
-        return self.store.read(self.PAIRS)
+        return self.store.read(self.PAIRS).drop("fetched_at")

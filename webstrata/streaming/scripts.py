@@ -9,21 +9,24 @@ from webstrata.operators.catalog import Catalog
 from webstrata.operators.discovery import unknown_sources
 from webstrata.operators.frames import first_rows, touched_by
 from webstrata.operators.pages import select_pages
-from webstrata.sources.store import Table
+from webstrata.sources.store import Table, by_bucket
 from webstrata.sources.workspace import materialize
-from webstrata.streaming.base import MergingJob
+from webstrata.streaming.base import MergingJob, sightings
 
 
 class UnknownScripts(MergingJob):
     """Per unknown source, its number of sites, when it was first used, and when its ``min_sites``-th site came.
 
     A source keeps a count and its earliest few sites. A late page can only move a site forward, so those
-    and the new batch are enough to update it; the sites of a popular source are never gathered.
+    and the new batch are enough to update it; the sites of a popular source are never gathered. Which site
+    uses which source is kept in Spark's state store, where a batch looks up only its own pairs.
     """
 
-    USERS = Table("users", "src string, site string")
     SOURCES = Table(
-        "sources", "src string, n_sites bigint, earliest array<struct<used_at: timestamp, site: string>>", key=("src",)
+        "sources",
+        "src string, n_sites bigint, earliest array<struct<used_at: timestamp, site: string>>",
+        key=("src",),
+        part=by_bucket("src"),
     )
 
     def __init__(self, spark: SparkSession, output: str, catalog: Catalog, min_sites: int = 3):
@@ -31,17 +34,16 @@ class UnknownScripts(MergingJob):
         self.catalog, self.min_sites = catalog, min_sites
 
     def transform(self, responses: DataFrame) -> DataFrame:
-        return select_pages(responses).select("site", "fetched_at", "body")
+        loads = unknown_sources(select_pages(responses), self.catalog)
+        return sightings(loads, ["src", "site"], F.min("fetched_at").alias("used_at"))
 
     def merge(self, batch: DataFrame) -> Mapping[Table, DataFrame]:
-        loads = unknown_sources(batch, self.catalog)
-        uses = materialize(loads.groupBy("src", "site").agg(F.min("fetched_at").alias("used_at")))
-        known_users = self.store.read(self.USERS, touched_by(uses, "site"))
-        new_users = materialize(uses.join(known_users, ["src", "site"], "left_anti"))
-        stored = self.store.read(self.SOURCES, touched_by(uses, "src"))
+        uses = materialize(batch)
+        stored = self.store.read(self.SOURCES, touched_by(uses, "src"), self.SOURCES.parts_of(uses))
 
         first_uses = (
-            uses.unionByName(stored.select("src", F.inline("earliest")))
+            uses.drop("first")
+            .unionByName(stored.select("src", F.inline("earliest")))
             .groupBy("src", "site")
             .agg(F.min("used_at").alias("used_at"))
         )
@@ -52,11 +54,11 @@ class UnknownScripts(MergingJob):
         )
         counts = (
             stored.select("src", "n_sites")
-            .union(new_users.select("src", F.lit(1)))
+            .union(uses.where("first").select("src", F.lit(1)))
             .groupBy("src")
             .agg(F.sum("n_sites").alias("n_sites"))
         )
-        return {self.USERS: new_users, self.SOURCES: counts.join(earliest, "src")}
+        return {self.SOURCES: counts.join(earliest, "src")}
 
     def result(self) -> DataFrame:
         times = F.col("earliest.used_at")
