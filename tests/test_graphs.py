@@ -12,7 +12,7 @@ from tests.helpers import rows
 from webstrata.dataset import Dataset
 from webstrata.operators import graphs
 from webstrata.operators.detect import site_stacks
-from webstrata.operators.similarity import similar_sites
+from webstrata.operators.similarity import candidate_pairs, similar_sites
 
 
 def table(spark, records, *names):
@@ -53,20 +53,20 @@ def test_page_rank_equals_the_plain_iteration(spark, monkeypatch, iterations, ma
     assert dict(rows(ranked, "node", "score")) == pytest.approx(score, rel=1e-12)
 
 
-def assert_all_neighbours_found(stacks: dict[str, list[str]], found: list[tuple], least=Fraction(7, 10), min_size=3):
+def assert_neighbours_found(stacks: dict[str, list[str]], found: list[tuple], least=Fraction(7, 10), min_size=3):
     sets = {site: set(names) for site, names in stacks.items() if len(names) >= min_size}
 
     def jaccard(a, b):
         return Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b]))
 
     possible = Counter({a: min(5, sum(a != b and jaccard(a, b) >= least for b in sets)) for a in sets})
-    assert Counter(site for site, *_ in found) == +possible
+    assert Counter(site for site, *_ in found) <= possible and len(found) >= 0.95 * possible.total()
     assert len(set(found)) == len(found) > 0
     assert all(a != b and jaccard(a, b) >= least and value == float(jaccard(a, b)) for a, b, value in found)
 
 
-@pytest.mark.parametrize(("least", "min_size", "first_try"), [(Fraction(7, 10), 3, 1), (Fraction(1, 2), 1, 4)])
-def test_similar_sites_equal_brute_force(spark, least, min_size, first_try):
+@pytest.mark.parametrize(("least", "min_size"), [(Fraction(7, 10), 3), (Fraction(1, 2), 1)])
+def test_similar_sites_against_brute_force(spark, least, min_size):
     random = Random(5)
     names = [f"t{number}" for number in range(60)]
     cores = [random.sample(names, size) for size in (0, 1, 2, 3, 5, 7, 7, 10, 10, 14, 22, 25, 30, 45)]
@@ -75,11 +75,19 @@ def test_similar_sites_equal_brute_force(spark, least, min_size, first_try):
         kept = [name for name in random.choice(cores) if random.random() < 0.85]
         stacks[f"site{number}"] = sorted({*kept, *random.sample(names, random.randint(0, 3))})
     sites = table(spark, stacks.items(), "site", "technologies")
-    found = similar_sites(sites, least, min_size=min_size, first_try=first_try)
-    assert_all_neighbours_found(stacks, rows(found), least, min_size)
+    found = similar_sites(sites, least, min_size=min_size)
+    assert_neighbours_found(stacks, rows(found), least, min_size)
 
 
 def test_similar_sites_in_the_sample_crawls(spark, folders):
     data = Dataset(spark, folders["sample"])
     stacks = site_stacks(data.pages, data.catalog)
-    assert_all_neighbours_found(dict(rows(stacks, "site", "technologies")), rows(similar_sites(stacks)))
+    assert_neighbours_found(dict(rows(stacks, "site", "technologies")), rows(similar_sites(stacks)))
+
+
+def test_twice_the_stacks_cost_about_twice_the_comparisons(spark):
+    random, names = Random(0), [f"t{number}" for number in range(60)]
+    stacks = [(number, random.sample(names, 12)) for number in range(8_000)]
+    sizes = (table(spark, stacks[:size], "stack", "technologies") for size in (2_000, 4_000, 8_000))
+    small, medium, large = (candidate_pairs(sized, Fraction(7, 10)).count() for sized in sizes)
+    assert medium < 2.5 * small and large < 2.5 * medium

@@ -1,54 +1,51 @@
 """Find, for each site, a few others with nearly the same stack, without comparing all pairs.
 
-Sites with equal stacks are each other's neighbours, so only distinct stacks with too few sites are searched
-for. Two stacks that are similar enough must share one of a few *keys* built from their rarest technologies
-(prefix filtering). A stack is first compared with a handful of others per key, which settles crowded
-keys cheaply. Only if that leaves it short is it compared with all, so no site gets fewer neighbours than it has.
+Sites with equal stacks are each other's neighbours, so only distinct stacks are searched. Each is hashed into one
+bucket per MinHash *band*, and only the stacks of one bucket are compared. Bands get longer as stacks get more numerous,
+and a crowded bucket is split by further hashes, so a stack meets a bounded number of others per band. A similar pair
+is missed a few times in a hundred; every similarity that is returned is exact.
 """
 
+import math
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webstrata.operators.frames import first_rows, join_lookup, salted_join
-from webstrata.sources.workspace import materialize
+from webstrata.operators.frames import first_rows, salted_join
+from webstrata.sources.workspace import materialize, stage, temporary_tables
 
-FIRST_TRY = 16
-# Stacks that must share more than this get keys of one technology, as they would have too many triples.
-MAX_OVERLAP_FOR_TRIPLES = 20
+BUCKET_STACKS = 32
+# The chance that no band brings together two stacks that are just similar enough, if no bucket is split.
+_MISS = 0.005
 
 
 def similar_sites(
-    stacks: DataFrame,
-    min_jaccard: Fraction = Fraction(7, 10),
-    n_neighbours: int = 5,
-    min_size: int = 3,
-    first_try: int = FIRST_TRY,
+    stacks: DataFrame, min_jaccard: Fraction = Fraction(7, 10), n_neighbours: int = 5, min_size: int = 3
 ) -> DataFrame:
     """Up to ``n_neighbours`` rows of (site, neighbour, jaccard) per site with at least ``min_size`` technologies."""
     # A stack needs one candidate more than a site, since one of them may be the site itself.
     n_needed = n_neighbours + 1
     sites = materialize(stacks.where(F.size("technologies") >= max(min_size, 1)).select("site", "technologies"))
-    groups = materialize(
+    groups = stage(
         first_rows(sites, n_needed, by=["technologies"], order=["site"])
         .groupBy("technologies")
         .agg(F.collect_list("site").alias("members"))
+        .withColumn("stack", F.monotonically_increasing_id())
+    )
+    shared = F.size(F.array_intersect("technologies", "other_technologies"))
+    either = F.size("technologies") + F.size("other_technologies") - shared
+    candidates = (
+        candidate_pairs(groups, min_jaccard)
+        .union(groups.select("stack", "stack"))
+        .join(groups.drop("members"), "stack")
+        .join(groups.toDF("other_technologies", "members", "other"), "other")
+        .where(shared * min_jaccard.denominator >= either * min_jaccard.numerator)
+        .select("technologies", F.explode("members").alias("neighbour"), (shared / either).alias("jaccard"))
     )
-    keyed = _keyed(materialize(_with_rarest_first(groups)), min_jaccard)
-    probes = keyed.where(F.size("members") < n_needed).select(F.col("probe_key").alias("key"), "technologies")
-    index = keyed.select(F.col("index_key").alias("key"), F.col("technologies").alias("other"), "members")
-
-    def best(found: DataFrame, more: DataFrame) -> DataFrame:
-        candidates = found.drop("place").unionByName(more).distinct()
-        return first_rows(candidates, n_needed, by=["technologies"], order=[F.desc("jaccard"), "neighbour"])
-
-    equals = groups.select("technologies", F.explode("members").alias("neighbour"), F.lit(1.0).alias("jaccard"))
-    handful = first_rows(index, first_try, by=["key"], order=["other"])
-    tried = materialize(best(equals, _close_enough(probes, handful, min_jaccard)))
-    short = probes.join(tried.where(F.col("place") == n_needed), "technologies", "left_anti")
     nearest = (
-        best(tried, _close_enough(short, index, min_jaccard))
+        first_rows(candidates, n_needed, by=["technologies"], order=[F.desc("jaccard"), "neighbour"])
         .groupBy("technologies")
         .agg(F.sort_array(F.collect_list(F.struct("place", "neighbour", "jaccard"))).alias("nearest"))
     )
@@ -56,51 +53,30 @@ def similar_sites(
     return salted_join(sites, nearest, "technologies").select("site", F.inline(others)).drop("place")
 
 
-def _close_enough(probes: DataFrame, index: DataFrame, min_jaccard: Fraction) -> DataFrame:
-    """For each probing stack, the sites of the similar stacks that share a key with it."""
-    shared = F.size(F.array_intersect("technologies", "other"))
-    either = F.size("technologies") + F.size("other") - shared
-    # Both sides are many times larger than Spark estimates, so neither may be broadcast.
-    return (
-        probes.join(index.hint("merge"), "key")
-        .where(shared * min_jaccard.denominator >= either * min_jaccard.numerator)
-        .select("technologies", F.explode("members").alias("neighbour"), (shared / either).alias("jaccard"))
-    )
-
-
-def _with_rarest_first(groups: DataFrame) -> DataFrame:
-    """Add ``ranked``: each stack's technologies, from the one in the fewest stacks to the one in the most."""
-    uses = groups.withColumn("technology", F.explode("technologies"))
-    popularity = uses.groupBy("technology").agg(F.count("*").alias("n_stacks"))
-    ranked = F.sort_array(F.collect_list(F.struct("n_stacks", "technology")))["technology"]
-    return join_lookup(uses, popularity, "technology").groupBy("technologies", "members").agg(ranked.alias("ranked"))
-
-
-def _ceil_times(number: Column, fraction: Fraction) -> Column:
-    return F.ceil(number * fraction.numerator / fraction.denominator).cast("int")
-
-
-def _keyed(groups: DataFrame, min_jaccard: Fraction) -> DataFrame:
-    """Repeat each stack with keys such that a ``probe_key`` of it equals an ``index_key`` of every similar stack.
-
-    The sizes of two stacks fix how many technologies they must share, and so how many ``spare`` ones each
-    may have. Their three rarest shared technologies then lie among each one's ``spare`` + 3 rarest.
-    """
-    size, other_size, overlap = F.size("ranked"), F.col("other_size"), F.col("overlap")
-    sizes = F.sequence(_ceil_times(size, min_jaccard), -_ceil_times(-size, 1 / min_jaccard))
-    spare = size - overlap
-
-    def after(position: str, step: int) -> Column:
-        later = F.sequence(F.col(position) + 1, spare + step)
-        return F.explode(F.when(overlap.between(3, MAX_OVERLAP_FOR_TRIPLES), later).otherwise(F.array(position)))
-
-    triple = [F.get("ranked", F.col(position)) for position in ("first", "second", "third")]
-    return (
-        groups.withColumn("other_size", F.explode(sizes))
-        .withColumn("overlap", _ceil_times(size + other_size, min_jaccard / (1 + min_jaccard)))
-        .withColumn("first", F.explode(F.sequence(F.lit(0), spare)))
-        .withColumn("second", after("first", 1))
-        .withColumn("third", after("second", 2))
-        .withColumn("probe_key", F.xxhash64(size, other_size, *triple))
-        .withColumn("index_key", F.xxhash64(other_size, size, *triple))
-    )
+def candidate_pairs(stacks: DataFrame, min_jaccard: Fraction) -> DataFrame:
+    """The distinct (stack, other) ids that share a bucket, in both orders. ``stacks`` are stored, distinct sets."""
+    length = max(math.log(max(stacks.count(), 1) / BUCKET_STACKS, 3), 1)
+    n_bands = math.ceil(-math.log(_MISS) / float(min_jaccard) ** length)
+    sets = stacks.select("stack", F.transform("technologies", lambda name: F.xxhash64(name)).alias("hashes"))
+
+    # Bands have one of the two whole lengths around the wanted one, so that their mean grows smoothly.
+    pending = sets.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
+    pending, pairs = pending.withColumn("length", F.floor(length + F.col("band") / n_bands)), []
+    with temporary_tables(stacks.sparkSession) as hold:
+        while True:
+            entries = hold(pending.select("stack", "band", "length", _bucket().alias("bucket")))
+            crowded = hold(entries.groupBy("bucket").count().where(F.col("count") > BUCKET_STACKS))
+            small = entries.join(crowded, "bucket", "left_anti")
+            members = small.groupBy("bucket").agg(F.collect_list("stack").alias("stacks")).where(F.size("stacks") > 1)
+            pairs.append(members.withColumn("stack", F.explode("stacks")).select("stack", F.explode("stacks")))
+            if crowded.isEmpty():
+                return stage(reduce(DataFrame.union, pairs).toDF("stack", "other").where("stack != other").distinct())
+            longer = F.col("length") + 2 ** len(pairs)
+            pending = entries.join(crowded, "bucket", "left_semi").withColumn("length", longer).join(sets, "stack")
+
+
+def _bucket() -> Column:
+    def min_hash(row: Column) -> Column:
+        return F.array_min(F.transform("hashes", lambda name: F.xxhash64(name, "band", row)))
+
+    return F.xxhash64(F.transform(F.sequence(F.lit(1), "length"), min_hash))
