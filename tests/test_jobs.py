@@ -18,7 +18,7 @@ from webstrata.operators.detect import crawl_snapshots, site_stacks
 from webstrata.plans.sql import statement
 from webstrata.sources.rule_files import read_rules
 from webstrata.sources.store import Store
-from webstrata.sources.tables import read_domain_list, read_responses
+from webstrata.sources.tables import read_domain_list
 from webstrata.sources.workspace import materialize
 
 
@@ -33,11 +33,14 @@ def expected(data, name):
 
 def test_export_accounts_for_every_attempt_and_a_rerun_adds_nothing(spark, data, tmp_path):
     first = publish.export_crawls(spark, data.path("responses"), str(tmp_path / "out"))
-    published = rows(first.lines)
-    assert len(published) + first.quarantine.count() == data.responses.select("response_id").distinct().count()
+    published, n_quarantined = rows(first.lines), first.quarantine.count()
+    assert len(published) + n_quarantined == data.responses.select("response_id").distinct().count()
     assert first.total == sum(len(json.loads(line)["technologies"]) for _, line in published)
     assert {'q"uote.test', "étoile.test"} <= {json.loads(line)["domain"] for _, line in published}
     assert rows(publish.export_crawls(spark, data.path("responses"), str(tmp_path / "out")).lines) == published
+    assert rows(spark.read.text(str(tmp_path / "out" / "profiles")), "crawl_date", "value") == published
+    assert spark.read.parquet(str(tmp_path / "out" / "quarantine")).count() == n_quarantined
+    assert {folder.name for folder in tmp_path.glob("out/profiles/*")} == {f"crawl_date={day}" for day, _ in published}
 
     redone = write_file(tmp_path / "redone.parquet", "responses", [attempt(1, "only.test")])
     after = publish.export_crawls(spark, redone, str(tmp_path / "out"))
@@ -71,7 +74,7 @@ def test_import_keeps_strict_profiles_and_reports_the_gap(spark, tmp_path):
 def test_compaction_keeps_each_attempt_unchanged_and_is_stable(spark, data, tmp_path):
     for _ in range(2):
         publish.compact_responses(data.responses, str(tmp_path))
-    compacted = read_responses(spark, str(tmp_path))
+    compacted = spark.read.parquet(str(tmp_path)).select(data.responses.columns)
     assert compacted.orderBy("response_id").collect() == data.responses.distinct().orderBy("response_id").collect()
     assert all(row.n_rows_in == row.n_rows_out for row in publish.compact_responses(compacted, str(tmp_path)).collect())
 
@@ -80,7 +83,7 @@ def test_compaction_notices_lost_rows_and_publishes_nothing(spark, data, tmp_pat
     monkeypatch.setattr(publish, "prefilter", lambda attempts, *_, **__: attempts.limit(1))
     with pytest.raises(publish.CountMismatch):
         publish.compact_responses(data.responses, str(tmp_path))
-    assert not Store(spark, str(tmp_path)).holds(publish.COMPACTED)
+    assert not any(tmp_path.glob("crawl_date=*"))
 
 
 def test_applying_an_edit_feed_again_changes_nothing(spark, data, tmp_path):
@@ -129,6 +132,16 @@ def test_history_merged_crawl_by_crawl_equals_a_rebuild(spark, data, tmp_path):
     assert_same_table(history.read().toArrow(), expected(data, "tech_history"))
 
 
+def test_history_refuses_an_older_crawl_that_it_lacks(spark, data, tmp_path):
+    snapshots, history = materialize(crawl_snapshots(data.pages)), UsageHistory(spark, str(tmp_path))
+    (older,), (newer,), *_ = rows(snapshots.select("crawl_date").distinct())
+    history.merge(snapshots, newer)
+    with pytest.raises(ValueError, match="rebuild"):
+        history.merge(snapshots, older)
+    history.rebuild(snapshots, through=newer)
+    history.merge(snapshots, older)
+
+
 def test_cleaned_lists_and_queues_can_be_crawled(spark, data, tmp_path):
     hosts = lists.clean_domain_list(data.domains, str(tmp_path))
     assert rows(read_domain_list(spark, str(tmp_path / "domains"))) == rows(hosts.where("verdict = 'ok'"), "host")
@@ -155,6 +168,7 @@ def command(spark, tmp_path):
         "responses": write_file(tmp_path / "inbox" / "responses.parquet", "responses", pages),
         "domains": write_file(tmp_path / "domains.parquet", "domains", [("a.test",), ('b",.test',), ("c.test",)]),
         "edits": write_file(tmp_path / "edits.parquet", "signature_edits", [(1, at(), '{"op":"delete","sig_id":"2"}')]),
+        "categories": write_file(tmp_path / "categories.parquet", "tech_categories", [("Vue", "framework")]),
         "rules": tmp_path / "rules.json",
         "inbox": tmp_path / "inbox",
     }
@@ -174,6 +188,19 @@ def test_scan_command(command, caplog):
     assert "Total technologies detected: 3" in caplog.messages
 
 
+def test_scan_command_prints_strict_findings_of_a_rule_file(command, capfdbinary):
+    command("scan", "domains", "responses", "rules", options=["--strict", "--stdout"])
+    *lines, total, rest = capfdbinary.readouterr().out.split(b"\n")
+    assert [json.loads(line)["technologies"] for line in lines] == [["Yoast SEO"]] * 2
+    assert (total, rest) == (b"Total technologies detected: 2", b"")
+
+
+def test_commands_read_a_feature_table_in_place_of_responses(spark, command):
+    output = command("backfill", "rules", options=[f"--responses={command('features', 'responses')}"])
+    findings = Store(spark, str(output)).read(catalog.FINDINGS)
+    assert rows(findings) == [("a.test", "Yoast SEO"), ('b",.test', "Yoast SEO")]
+
+
 def test_detect_command(spark, command):
     output = command("detect", "responses", "rules", options=["--min-score=40"])
     stacks = spark.read.parquet(str(output / "stacks")).where("site = 'a.test'")
@@ -199,6 +226,8 @@ def test_search_command(command):
         ("backfill", ["responses", "rules"], []),
         ("merge-stacks", ["responses", "rules"], []),
         ("merge-history", ["responses"], ["--crawl-date=2025-01-06"]),
+        ("diff", ["responses"], ["--from-crawl=2025-01-06", "--to-crawl=2025-02-03"]),
+        ("enrich", ["domains", "responses", "rules", "categories"], []),
         ("stream", ["inbox"], ["--job=profiles"]),
     ],
 )

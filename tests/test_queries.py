@@ -25,7 +25,7 @@ def results(request, spark, folders):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", stated_queries())
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() & stated_queries()))
 @pytest.mark.parametrize("tables", ["awkward", "sample", "empty"])
 def test_query_equals_its_sql(results, folders, name, tables):
     expected = run_sql(folders[tables], statement(name))

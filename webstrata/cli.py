@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 import os
+import sys
 from collections.abc import Sequence
 from datetime import date
 
@@ -11,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webstrata.jobs import catalog, crawl, lists, publish, stacks
+from webstrata.learning import new_rules
 from webstrata.operators.catalog import MIN_SCORE, Catalog
 from webstrata.operators.detect import BUILT_IN, STRICT, Detector, crawl_snapshots, site_stacks
+from webstrata.operators.features import feature_table
+from webstrata.operators.history import crawl_diff
 from webstrata.operators.pages import select_pages
 from webstrata.plans import named_queries
 from webstrata.rules import BUILT_IN_IMPLICATIONS
@@ -20,9 +24,18 @@ from webstrata.session import session_builder
 from webstrata.sources import schemas
 from webstrata.sources.http import HttpTransport
 from webstrata.sources.rule_files import read_rules
-from webstrata.sources.tables import read_domain_list, read_domains, read_responses, read_table, spread, write_table
+from webstrata.sources.store import Store
+from webstrata.sources.tables import (
+    FETCHED,
+    read_domain_list,
+    read_domains,
+    read_responses,
+    read_table,
+    spread,
+    write_table,
+)
 from webstrata.streaming.changes import StackChanges
-from webstrata.streaming.detections import DailyCounts, ProfileStream
+from webstrata.streaming.detections import DailyCounts, ProfileStream, RollingProfiles
 from webstrata.streaming.health import FailureBursts, FetchHealth
 from webstrata.streaming.renders import RenderJoin
 from webstrata.streaming.scripts import UnknownScripts
@@ -39,7 +52,19 @@ OPTIONS = {
     "responses": {"help": "Parquet table of fetch attempts, or the output of fetch or compact"},
     "output": {"help": "folder to write to"},
     "rules": {"help": "JSON Lines rule file, or the output of update-catalog"},
-    "strict": {"action": "store_true", "help": "use the strict mode of the built-in rules"},
+    "strict": {"action": "store_true", "help": "match scripts only by attribute values, and links only by own paths"},
+    "stdout": {"action": "store_true", "help": "also print the lines and then the total to standard output"},
+    "limits": {
+        "nargs": "+",
+        "metavar": "NAME=NUMBER",
+        "help": "any of max_redirects, max_bytes, and the seconds connect_timeout, read_timeout and answer_timeout",
+    },
+    "pace": {"nargs": "+", "metavar": "NAME=NUMBER", "help": "any of batch_rows, task_rows and batches_at_once"},
+    "selectors": {"help": "JSON Lines file of rule_no, selector and technology"},
+    "audits": {"help": "Parquet table of (domain, technology, checked_at)"},
+    "categories": {"help": "Parquet table of (technology, category)"},
+    "from_crawl": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the crawl to compare with"},
+    "to_crawl": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the crawl to compare"},
     "proxy_env": {"metavar": "NAME", "help": "environment variable that holds http://user:password@host:port"},
     "crawl_date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the day that the crawl began"},
     "offline": {"action": "store_true", "help": "answer from earlier crawls instead of the web"},
@@ -59,39 +84,61 @@ OPTIONS = {
 }
 
 
-def _transport(proxy_env: str | None) -> HttpTransport:
-    return HttpTransport(proxy=os.environ[proxy_env] if proxy_env else None)
+def _transport(proxy_env: str | None, limits: Sequence[str]) -> HttpTransport:
+    settings = {name: float(value) for name, value in (limit.split("=", 1) for limit in limits)}
+    return HttpTransport(proxy=os.environ[proxy_env] if proxy_env else None, **settings)
+
+
+def _pace(pace: Sequence[str]) -> crawl.Pace:
+    return crawl.Pace(**{name: int(value) for name, value in (setting.split("=", 1) for setting in pace)})
 
 
 def _detector(spark: SparkSession, rules: str | None, strict: bool = False) -> Detector:
-    if rules and strict:
-        raise SystemExit("--strict applies to the built-in rules, so it cannot be combined with --rules")
     if rules:
-        return Catalog(read_rules(spark, rules))
+        return Catalog(read_rules(spark, rules), strict=strict)
     return STRICT if strict else BUILT_IN
 
 
+def _implications(spark: SparkSession, path: str | None) -> DataFrame:
+    if path:
+        return read_table(spark, path, schemas.IMPLICATIONS)
+    return spark.createDataFrame(BUILT_IN_IMPLICATIONS, schemas.IMPLICATIONS)
+
+
 def _pages(spark: SparkSession, responses: str) -> DataFrame:
+    """The pages of a response table, or the rows of a feature table in their place."""
+    if not Store(spark, responses).holds(FETCHED) and "scripts" in (table := spark.read.parquet(responses)).columns:
+        return table
     return select_pages(spread(read_responses(spark, responses)))
 
 
-def scan(spark, domains, output, responses=None, proxy_env=None, rules=None, strict=False):
+def scan(
+    spark, domains, output, responses=None, proxy_env=None, limits=(), pace=(), rules=None, strict=False, stdout=False
+):
     """Fetch each listed home page, or look it up in --responses, and write its profile as a JSON line."""
-    answers = read_responses(spark, responses) if responses else _transport(proxy_env)
-    crawl.scan_domains(spark, domains, output, answers, _detector(spark, rules, strict))
+    answers = read_responses(spark, responses) if responses else _transport(proxy_env, limits)
+    done = crawl.scan_domains(spark, domains, output, answers, _detector(spark, rules, strict), _pace(pace))
+    if stdout:
+        done.print_to(sys.stdout.buffer)
 
 
-def fetch(spark, domains, output, proxy_env=None, crawl_date=None):
-    """Fetch each listed home page and add the answers and failures to a response store."""
-    crawl.fetch_domains(read_domain_list(spark, domains), output, _transport(proxy_env), crawl_date)
+def fetch(spark, domains, output, proxy_env=None, limits=(), pace=(), crawl_date=None):
+    """Fetch each listed home page into a response store. A rerun continues; name a new --crawl-date to start over."""
+    transport = _transport(proxy_env, limits)
+    crawl.fetch_domains(read_domain_list(spark, domains), output, transport, crawl_date, _pace(pace))
 
 
-def resume(spark, domains, responses, output, proxy_env=None, offline=False):
+def resume(spark, domains, responses, output, proxy_env=None, limits=(), offline=False):
     """Fetch the listed domains that the newest crawl did not reach. The output may be the stopped fetch's own."""
-    transport = None if offline else _transport(proxy_env)
+    transport = None if offline else _transport(proxy_env, limits)
     crawl.resume_crawl(read_domains(spark, domains), read_responses(spark, responses), output, transport)
 
 
+def features(spark, responses, output):
+    """Parse the pages once into a feature table, which detect, backfill, diff, search and the merges can read."""
+    write_table(feature_table(_pages(spark, responses)), output)
+
+
 def export(spark, responses, output, rules=None, strict=False):
     """Publish the profiles of stored crawls as JSON Lines, one folder per crawl."""
     publish.export_crawls(spark, responses, output, _detector(spark, rules, strict))
@@ -109,13 +156,22 @@ def compact(spark, responses, output):
 
 def detect(spark, responses, rules, output, implications=None, min_score=MIN_SCORE):
     """Match a rule file, score the findings, add implied technologies and write each site's stack."""
-    if implications:
-        implied = read_table(spark, implications, schemas.IMPLICATIONS)
-    else:
-        implied = spark.createDataFrame(BUILT_IN_IMPLICATIONS, schemas.IMPLICATIONS)
+    implied = _implications(spark, implications)
     catalog.detect_with_rule_file(_pages(spark, responses), rules, implied, output, min_score)
 
 
+def select(spark, responses, selectors, output):
+    """Match a file of selectors, which test the attributes of any tag."""
+    catalog.detect_with_selector_file(select_pages(spread(read_responses(spark, responses))), selectors, output)
+
+
+def learn_rules(spark, responses, rules, audits, output):
+    """Learn rules for what the catalog misses on audited sites, and write them as edits for update-catalog."""
+    signatures, known = read_rules(spark, rules), read_table(spark, audits, schemas.KNOWN_STACKS)
+    learned = new_rules.learn_rules(_pages(spark, responses), Catalog(signatures), known)
+    write_table(learned.as_edits(signatures), output)
+
+
 def update_catalog(spark, rules, edits, output):
     """Merge a feed of edits into a rule file."""
     catalog.update_catalog(read_rules(spark, rules), read_table(spark, edits, schemas.SIGNATURE_EDITS), output)
@@ -131,6 +187,18 @@ def clean_list(spark, domains, output):
     lists.clean_domain_list(read_domains(spark, domains), output)
 
 
+def enrich(spark, domains, responses, rules, categories, output, implications=None):
+    """Hand a domain list back with each entry's technologies in columns by category."""
+    lists.enrich_domain_list(
+        spark.read.parquet(domains),
+        read_responses(spark, responses),
+        Catalog(read_rules(spark, rules)),
+        _implications(spark, implications),
+        read_table(spark, categories, schemas.TECH_CATEGORIES),
+        output,
+    )
+
+
 def queue(spark, domains, responses, output):
     """Write the list of new, failing and stale sites for the next crawl."""
     lists.queue_recrawl(read_domains(spark, domains), read_responses(spark, responses), output)
@@ -151,6 +219,12 @@ def merge_history(spark, responses, crawl_date, output, rules=None):
         history.merge(crawl_snapshots(pages.where(F.col("crawl_date") == crawl_date), detector), crawl_date)
 
 
+def diff(spark, responses, from_crawl, to_crawl, output, rules=None):
+    """List the technologies that each site added and removed between two crawls."""
+    pages = _pages(spark, responses).where(F.col("crawl_date").isin(from_crawl, to_crawl))
+    write_table(crawl_diff(crawl_snapshots(pages, _detector(spark, rules)), from_crawl, to_crawl), output)
+
+
 def search(spark, domains, responses, output, all_of=(), any_of=(), none_of=(), rules=None):
     """Export the listed sites that use some technologies and lack others, as CSV."""
     found = site_stacks(_pages(spark, responses), _detector(spark, rules))
@@ -162,6 +236,11 @@ def stream(spark, job, inbox, output, interval=None):
     STREAMS[job](spark, output).start(inbox, interval=interval).awaitTermination()
 
 
+def stream_periods(spark, inbox, output, rules=None, strict=False):
+    """Profile what has arrived in an inbox with a subfolder per period, in memory that does not grow with its age."""
+    RollingProfiles(spark, output, _detector(spark, rules, strict)).catch_up(inbox)
+
+
 def stream_renders(spark, inbox, render_inbox, output, interval=None):
     """Pair flagged pages with their renders as both arrive."""
     RenderJoin(spark, output).start(inbox, render_inbox, interval=interval).awaitTermination()
@@ -188,15 +267,21 @@ COMMANDS = (
     export,
     import_profiles,
     compact,
+    features,
     clean_list,
+    enrich,
     queue,
     detect,
+    select,
+    learn_rules,
     update_catalog,
     backfill,
     merge_stacks,
     merge_history,
+    diff,
     search,
     stream,
+    stream_periods,
     stream_renders,
     stream_scripts,
     query,

@@ -13,6 +13,8 @@ from webstrata.operators.edits import apply_edits, validate_edits
 from webstrata.operators.frames import unnest
 from webstrata.operators.implications import with_implied_scores
 from webstrata.operators.rule_quality import calibrate
+from webstrata.operators.selectors import is_selector, match_selectors
+from webstrata.sources import schemas
 from webstrata.sources.rule_files import EDITED_CATALOG, read_rules, write_rules
 from webstrata.sources.store import Store, Table
 from webstrata.sources.tables import write_table
@@ -45,6 +47,14 @@ def detect_with_rule_file(
     return Detection(write_table(with_implied_scores(credible, implications, "site"), f"{output}/stacks"), dead_rules)
 
 
+def detect_with_selector_file(pages: DataFrame, rules_path: str, output: str) -> DataFrame:
+    """Write and return ``output/matches``. Rules whose selector has another form go to ``output/dead_rules``."""
+    rules = pages.sparkSession.read.json(rules_path, schemas.SELECTORS, mode="FAILFAST")
+    dead_rules = write_table(rules.where(~is_selector()), f"{output}/dead_rules")
+    log.info("Selectors that are not of the supported form: %d", dead_rules.count())
+    return write_table(match_selectors(pages, rules), f"{output}/matches")
+
+
 def update_catalog(signatures: DataFrame, edits: DataFrame, output: str) -> DataFrame:
     """Publish the edited catalog as JSON together with the refused edits, atomically, and return it.
 

@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webstrata.operators.domains import due_sites, judge_hosts
+from webstrata.operators.catalog import Catalog, scores, site_rules
+from webstrata.operators.domains import due_sites, enrich_list, judge_hosts
+from webstrata.operators.implications import with_implied_scores
 from webstrata.operators.market import search_stacks
+from webstrata.operators.pages import select_pages
 from webstrata.operators.rendering import hybrid_profiles
-from webstrata.sources.tables import write_table
+from webstrata.sources.tables import spread, write_table
 from webstrata.sources.workspace import materialize
 
 
@@ -27,6 +30,20 @@ def queue_recrawl(domains: DataFrame, responses: DataFrame, output: str) -> Data
     return queue.withColumnRenamed("root_domain", "site")
 
 
+def enrich_domain_list(
+    domains: DataFrame,
+    responses: DataFrame,
+    catalog: Catalog,
+    implications: DataFrame,
+    categories: DataFrame,
+    output: str,
+) -> DataFrame:
+    """Write and return the list with all its own columns, and each entry's credible and implied technologies."""
+    credible = scores(site_rules(select_pages(spread(responses)), catalog), "site")
+    findings = materialize(with_implied_scores(credible, implications, "site").select("site", "technology"))
+    return write_table(enrich_list(domains, responses, findings, categories), output)
+
+
 def detect_with_renders(pages: DataFrame, renders: DataFrame, output: str) -> DataFrame:
     """Write and return ``output/profiles``; the pages that still need a browser go to ``output/render_queue``."""
     profiles = write_table(hybrid_profiles(pages, renders), f"{output}/profiles")

@@ -2,32 +2,42 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from webstrata.functions.arrays import comma_list, name_set, or_empty
+from webstrata.functions.text import lower
 from webstrata.functions.times import micros, micros_between
-from webstrata.operators.frames import salted_join
+from webstrata.operators.frames import join_lookup, salted_join
 from webstrata.operators.pages import succeeded, with_site
 from webstrata.sources.workspace import materialize
 
 MAX_HOST_LENGTH = 253
+CATEGORY_COLUMNS = ("cms", "server", "cdn", "language", "framework", "analytics")
 STALE_AFTER = timedelta(days=14)
 
 _LABEL = r"(?!-)[\p{L}0-9-]{1,63}+(?<!-)"
 _HOST = rf"^{_LABEL}(?:\.{_LABEL})++\z"
 
 
-def judge_hosts(domains: DataFrame) -> DataFrame:
-    """One row per trimmed, lower-cased host, with a ``verdict`` of ok, missing, too_long or malformed."""
-    host = F.col("host")
-    verdict = (
+def _listed_host() -> Column:
+    return lower(F.trim(F.coalesce("root_domain", F.lit(""))))
+
+
+def _verdict(host: Column) -> Column:
+    return (
         F.when(host == "", "missing")
         .when(F.length(host) > MAX_HOST_LENGTH, "too_long")
         .when(host.rlike(_HOST), "ok")
         .otherwise("malformed")
     )
+
+
+def judge_hosts(domains: DataFrame) -> DataFrame:
+    """One row per trimmed, lower-cased host, with a ``verdict`` of ok, missing, too_long or malformed."""
+    verdict = _verdict(F.col("host"))
     return (
-        domains.groupBy(F.lower(F.trim(F.coalesce("root_domain", F.lit("")))).alias("host"))
+        domains.groupBy(_listed_host().alias("host"))
         .agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("list_name").alias("n_lists"),
@@ -76,3 +86,33 @@ def due_sites(domains: DataFrame, responses: DataFrame, stale_after: timedelta =
         )
         .where(F.col("reason").isNotNull())
     )
+
+
+def enrich_list(domains: DataFrame, responses: DataFrame, findings: DataFrame, categories: DataFrame) -> DataFrame:
+    """Add to each list entry its ``site``, a ``state`` and, if that is "profiled", its technologies by category.
+
+    The other states are "invalid", "unreached" and "not_crawled". ``findings`` has a row per site and technology.
+    """
+    column = F.when(F.col("category").isin(*CATEGORY_COLUMNS), F.col("category")).alias("column")
+    columns = findings.select("technology").distinct().join(categories, "technology", "left")
+    sorted_in = join_lookup(findings, columns.select("technology", column), "technology")
+    stacks = sorted_in.groupBy("site").agg(F.collect_list(F.struct("technology", "column")).alias("found"))
+    visits = with_site(responses).groupBy("site").agg(F.max(F.when(succeeded(), F.col("fetched_at"))).alias("at"))
+    sites = visits.join(stacks, "site", "left").select("site", F.struct("at", "found").alias("crawled"))
+
+    is_valid, found = _verdict(F.col("site")) == "ok", or_empty("crawled.found")
+    is_profiled = is_valid & F.col("crawled.at").isNotNull()
+    state = F.when(~is_valid, "invalid").when(is_profiled, "profiled").when(F.col("crawled").isNotNull(), "unreached")
+
+    def names(category: str | None) -> Column:
+        return comma_list(name_set(F.filter(found, lambda entry: entry["column"].eqNullSafe(category))["technology"]))
+
+    profile = {"fetched_at": F.col("crawled.at"), "n_technologies": F.size(found)}
+    profile |= {category: names(category) for category in CATEGORY_COLUMNS} | {"other_technologies": names(None)}
+    return (
+        salted_join(domains.withColumn("site", _listed_host()), sites, "site", "left")
+        .select(*domains.drop("site").columns, "site", "crawled")
+        .withColumn("state", state.otherwise("not_crawled"))
+        .withColumns({name: F.when(is_profiled, value) for name, value in profile.items()})
+        .drop("crawled")
+    )

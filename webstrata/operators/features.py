@@ -11,6 +11,7 @@ from webstrata.functions import html, urls
 from webstrata.functions.arrays import bind
 from webstrata.functions.entities import decode_entities
 from webstrata.functions.headers import normalized_headers
+from webstrata.functions.text import lower
 from webstrata.operators.frames import unnest
 
 _EVERY = "*"
@@ -41,7 +42,7 @@ def _decoded_values(reads: tuple[tuple[str, str], ...]) -> Column:
         F.col("script_attributes.value") if attribute == _EVERY else html.attribute_values(_start_tags(tag), attribute)
         for tag, attribute in reads
     )
-    decoded = F.transform(F.array(*raw), lambda texts: F.transform(texts, lambda text: F.lower(decode_entities(text))))
+    decoded = F.transform(F.array(*raw), lambda texts: F.transform(texts, lambda text: lower(decode_entities(text))))
     return F.map_from_arrays(F.lit([" ".join(read) for read in reads]), decoded)
 
 
@@ -77,7 +78,7 @@ def _script_parts() -> Column:
     return F.struct(
         F.col("script_attributes.name").alias("names"),
         _values("script", _EVERY).alias("values"),
-        F.transform(html.named("tokens", "script"), lambda script: F.lower(html.inline_text(script))).alias("texts"),
+        F.transform(html.named("tokens", "script"), lambda script: lower(html.inline_text(script))).alias("texts"),
     )
 
 
@@ -98,6 +99,26 @@ def _scripts() -> Column:
     )
 
 
+@cache
+def _from_scripts() -> dict[str, Column]:
+    """The features that a feature table does not store, since they follow from ``scripts``."""
+
+    def lowered(texts: Column | str) -> Column:
+        return F.transform(texts, lambda text: lower(text))
+
+    def of_attributes(pick: Callable[[Column], Column]) -> Column:
+        return F.transform("scripts.attributes", lambda attributes: pick(attributes))
+
+    return {
+        "script_sources": lowered(F.array_compact(of_attributes(lambda attributes: F.trim(attributes["src"])))),
+        "script_parts": F.struct(
+            F.flatten(of_attributes(F.map_keys)).alias("names"),
+            lowered(F.flatten(of_attributes(F.map_values))).alias("values"),
+            lowered("scripts.inline_text").alias("texts"),
+        ),
+    }
+
+
 def _generator() -> Column:
     """The lower-cased content of the first generator meta tag that has one, else the empty string."""
     generator = rf"^[{html.SPACE}]*+generator[{html.SPACE}]*+\z"
@@ -130,8 +151,11 @@ def with_features(
 ) -> DataFrame:
     """Add the named features of ``body``. The HTML is read once, in the JVM, with no shuffle.
 
-    A feature named in ``needles`` may leave out values that hold none of its needles.
+    A feature named in ``needles`` may leave out values that hold none of its needles. The rows of a stored
+    ``feature_table`` can stand in for pages; they have no body, and nothing is parsed again.
     """
+    if "body" not in pages.columns:
+        return pages.withColumns({name: column for name, column in _from_scripts().items() if name in names})
     if not names:
         return pages
     wanted, reads = {}, []
@@ -167,9 +191,11 @@ def script_values(*, names: bool = True, texts: bool = True) -> Column:
 
 
 def feature_table(pages: DataFrame) -> DataFrame:
-    """Each page's domain, div ids, links, scripts and generator."""
-    names = ("div_ids", "links", "scripts", "generator")
-    return with_features(pages, names).select("response_id", "domain", *names)
+    """The pages with their div ids, links, resources, scripts and generator in place of their body.
+
+    Stored, this table can be given to every detector and report instead of the pages.
+    """
+    return with_features(pages, ("div_ids", "links", "resources", "scripts", "generator")).drop("body")
 
 
 def feature_counts(features: DataFrame) -> DataFrame:

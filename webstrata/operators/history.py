@@ -3,6 +3,8 @@
 However often a site was fetched, it has no more snapshots than there are crawls, so windows by site stay small.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
@@ -169,3 +171,26 @@ def retention(snapshots: DataFrame) -> DataFrame:
         )
         .withColumn("retention", F.col("n_retained") / F.col("n_observed"))
     )
+
+
+def crawl_diff(snapshots: DataFrame, from_crawl: date | None, to_crawl: date | None) -> DataFrame:
+    """One row per technology that a site with a snapshot in both crawls ``added`` or ``removed`` between them."""
+    crawls = {"from_crawl": F.lit(from_crawl).cast("date"), "to_crawl": F.lit(to_crawl).cast("date")}
+    old, new = (
+        F.first(F.when(F.col("crawl_date") == crawl, F.struct("response_id", "technologies")), ignorenulls=True)
+        for crawl in crawls.values()
+    )
+    before, after = F.col("old.technologies"), F.col("new.technologies")
+    return (
+        snapshots.groupBy("site")
+        .agg(old.alias("old"), new.alias("new"))
+        .withColumn("technology", F.explode(F.concat(F.array_except(after, before), F.array_except(before, after))))
+        .select(
+            "site",
+            "technology",
+            F.when(F.array_contains(after, F.col("technology")), "added").otherwise("removed").alias("change"),
+            *(crawl.alias(name) for name, crawl in crawls.items()),
+            F.col("old.response_id").alias("from_response_id"),
+            F.col("new.response_id").alias("to_response_id"),
+        )
+    )

@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from webstrata.dataset import Dataset
-from webstrata.jobs.catalog import detect_with_rule_file, sync_findings, update_catalog
-from webstrata.operators.catalog import Catalog, evidence, matches, page_rules, scores
+from webstrata.jobs.catalog import detect_with_rule_file, detect_with_selector_file, sync_findings, update_catalog
+from webstrata.operators.catalog import Catalog, evidence, matches, page_rules, rules_by_technology, scores
 from webstrata.operators.edits import apply_edits, validate_edits
+from webstrata.operators.features import feature_table
+from webstrata.operators.pages import likely_latest
+from webstrata.rules import BUILT_IN_SELECTORS
+from webstrata.sources import schemas
 from webstrata.sources.rule_files import write_rules
-from webstrata.sources.workspace import scratch_path
+from webstrata.sources.workspace import scratch_path, stage, temporary_tables
 
 
 def catalog_match(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,6 +55,21 @@ def catalog_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The stored findings that the edits add and remove."""
     data = Dataset(spark, folder)
     findings = scratch_path(spark, "findings")
-    sync_findings(data.pages, data.catalog, findings)
-    edited = Catalog(apply_edits(data.signatures, validate_edits(data.signature_edits)))
-    return sync_findings(data.pages, edited, findings)
+    edited = Catalog(stage(apply_edits(data.signatures, validate_edits(data.signature_edits))))
+    with temporary_tables(spark) as hold:
+        features = hold(feature_table(likely_latest(data.pages)))
+        sync_findings(features, data.catalog, findings)
+        return sync_findings(features, edited, findings)
+
+
+def catalog_strict_detect(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's technologies and the rules behind them, with the catalog in strict mode."""
+    data = Dataset(spark, folder)
+    return rules_by_technology(data.pages, Catalog(data.signatures, strict=True))
+
+
+def selector_detect(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tags of each page match each built-in selector, with the selectors loaded from a JSON rule file."""
+    rule_file = scratch_path(spark, "selectors")
+    write_rules(spark.createDataFrame(BUILT_IN_SELECTORS, schemas.SELECTORS), rule_file)
+    return detect_with_selector_file(Dataset(spark, folder).pages, rule_file, scratch_path(spark, "selected"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from webstrata.dataset import Dataset
 from webstrata.jobs.crawl import resume_crawl, scan_domains
-from webstrata.jobs.lists import clean_domain_list, queue_recrawl
+from webstrata.jobs.lists import clean_domain_list, enrich_domain_list, queue_recrawl
 from webstrata.jobs.publish import compact_responses, export_crawls
 from webstrata.operators import crawls
 from webstrata.operators.pages import select_pages
@@ -51,6 +51,13 @@ def domain_list_clean(spark: SparkSession, folder: str) -> DataFrame:
     return clean_domain_list(Dataset(spark, folder).domains, scratch_path(spark, "clean-list"))
 
 
+def domain_list_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """Each list entry with its technologies by category, or the reason why it has no profile."""
+    data, output = Dataset(spark, folder), scratch_path(spark, "enriched")
+    tables = data.domains, data.responses, data.catalog, data.implications, data.categories
+    return enrich_domain_list(*tables, output).drop("added_at")
+
+
 def recrawl_queue(spark: SparkSession, folder: str) -> DataFrame:
     """The listed sites that the next crawl should fetch."""
     data = Dataset(spark, folder)

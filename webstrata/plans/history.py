@@ -42,3 +42,10 @@ def tech_migrations(spark: SparkSession, folder: str) -> DataFrame:
 def tech_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How long cohorts of sites keep each technology."""
     return history.retention(crawl_snapshots(Dataset(spark, folder).pages))
+
+
+def crawl_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """The technologies that each site added and removed between the first crawl and the last."""
+    data = Dataset(spark, folder)
+    crawls = data.responses.agg(F.min("crawl_date"), F.max("crawl_date")).first()
+    return history.crawl_diff(crawl_snapshots(data.pages.where(F.col("crawl_date").isin(*crawls))), *crawls)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from webstrata.dataset import Dataset
 from webstrata.learning.classifiers import predict_platforms, predict_render_need
+from webstrata.learning.new_rules import learn_rules
 from webstrata.learning.segments import segment_stacks
 from webstrata.learning.suggestions import suggest_missing
 from webstrata.operators.detect import site_stacks
@@ -34,3 +35,11 @@ def learn_stack_segments(spark: SparkSession, folder: str) -> DataFrame:
     segmentation = segment_stacks(site_stacks(Dataset(spark, folder).pages))
     write_table(segmentation.segments, scratch_path(spark, "segments"))
     return segmentation.sites
+
+
+def catalog_expand(spark: SparkSession, folder: str) -> DataFrame:
+    """New rules for the technologies that the catalog misses on audited sites. They are also written as edits."""
+    data = Dataset(spark, folder)
+    learned = learn_rules(data.pages, data.catalog, data.known_stacks)
+    write_table(learned.as_edits(data.signatures), scratch_path(spark, "edits"))
+    return learned.rules

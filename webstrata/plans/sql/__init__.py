@@ -1,7 +1,7 @@
 """What the queries should return, stated as plain DuckDB SQL over the same tables.
 
-``NAME.sql`` belongs to the query of that name, and the tests compare the two. A file names the definitions
-that it builds on, which are other queries or files in ``shared``, in a line ``-- uses: a, b``.
+``NAME.sql`` belongs to the query or streaming job of that name, and the tests compare the two. A file names the
+definitions that it builds on, which are other queries or files in ``shared``, in a line ``-- uses: a, b``.
 """
 
 from pathlib import Path

@@ -1,15 +1,8 @@
--- uses: unique_pages, built_in_hits, built_in_rules, doc_links
-WITH paths AS (
-    SELECT id, regexp_extract(trim(url, ' '), '^[^?#]*') AS bare,
-           CASE WHEN regexp_matches(bare, '^(https?:)?//')
-                THEN if(host = site OR ends_with(host, '.' || site), regexp_replace(bare, '^(https?:)?//[^/]*', ''),
-                    NULL)
-                WHEN NOT regexp_matches(bare, '^[a-z][a-z0-9+.-]*:') THEN bare END AS path
-    FROM doc_links WHERE kind = 'page'
-), hits AS (
+-- uses: unique_pages, built_in_hits, built_in_rules, own_paths
+WITH hits AS (
     SELECT id, technology FROM built_in_hits WHERE kind = 'page' AND vector <> 'link' AND part = 'value'
     UNION
-    SELECT id, technology FROM paths JOIN built_in_rules ON vector = 'link' AND ends_with(path, needle)
+    SELECT id, technology FROM own_paths JOIN built_in_rules ON vector = 'link' AND ends_with(path, needle)
 )
 SELECT response_id, list_sort(list_distinct(list(technology))) AS names
 FROM unique_pages LEFT JOIN hits ON id = response_id GROUP BY ALL

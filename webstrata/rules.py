@@ -53,3 +53,15 @@ BUILT_IN_TECHNOLOGIES = tuple(sorted({rule.technology for rule in BUILT_IN_RULES
 
 # (technology, implies). Used only where implications are asked for and the caller gives none.
 BUILT_IN_IMPLICATIONS = (("Yoast SEO", "WordPress"),)
+
+# Rules that test the attributes of a tag, as number, selector and technology.
+BUILT_IN_SELECTORS = (
+    (1, 'script[src*="jquery"]', "jQuery"),
+    (2, 'script[src*="react"]', "React"),
+    (3, "[data-react-slot]", "React"),
+    (4, 'script[type="application/ld+json"]', "Json-LD"),
+    (5, 'meta[name="generator"][content^="WordPress"]', "WordPress"),
+    (6, 'form[action$=".cfm"]', "ColdFusion"),
+    (7, 'link[href^="/"][href$=".php"]', "PHP"),
+    (8, '[id="yui3-css-stamp"]', "YUI3"),
+)

@@ -17,3 +17,4 @@ TECH_CATEGORIES = "technology string, category string"
 SUFFIXES = "suffix string, kind string"
 PAGE_ARCHIVE = "url string, html string"
 PROFILES = "domain string, technologies array<string>"
+SELECTORS = "rule_no int, selector string, technology string"
