@@ -93,6 +93,8 @@ def run_sql(folder: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
+        # DuckDB's cache of small chunks sometimes fails an internal assertion on dictionary-encoded columns.
+        connection.execute("SET enable_caching_operators = false")
         for name in COLUMNS:
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return pa.table(connection.sql(statement))
