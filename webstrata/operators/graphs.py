@@ -7,12 +7,11 @@ shuffles, which lets adaptive execution split the partition of a node that many
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from webstrata.functions.arrays import with_total_slot
 from webstrata.operators.frames import MAX_BROADCAST_ROWS
-from webstrata.sources.workspace import materialize, stage
+from webstrata.sources.workspace import Stage, materialize, stage
 
 _STRIDE = 5
 
@@ -31,7 +30,7 @@ def _advance(paths: DataFrame, jumps: DataFrame, times: int) -> DataFrame:
 
 
 def _single_hops(pointers: DataFrame) -> DataFrame:
-    return stage(pointers.toDF("node", "target").withColumn("hops", F.lit(1).cast("long")))
+    return pointers.toDF("node", "target").withColumn("hops", F.lit(1).cast("long"))
 
 
 def walk(starts: DataFrame, pointers: DataFrame, max_hops: int) -> DataFrame:
@@ -40,22 +39,22 @@ def walk(starts: DataFrame, pointers: DataFrame, max_hops: int) -> DataFrame:
     A walk ends at a node without a pointer. If ``hops`` exceeds ``max_hops`` it was given up instead.
     """
     stride = math.isqrt(max_hops) + 1
-    hops = _single_hops(pointers)
+    hops = stage(_single_hops(pointers))
     strides = stage(_advance(hops, hops, stride - 1))
     at_start = starts.toDF("node").withColumns({"target": F.col("node"), "hops": F.lit(0)})
     return _advance(at_start, strides, stride)
 
 
-def _roots(pointers: DataFrame) -> DataFrame:
-    """Each node of a forest of (node, parent) pointers with its root as ``target``."""
+def _roots(pointers: DataFrame, hold: Stage) -> DataFrame:
+    """Each node of a forest of stored (node, parent) pointers with its root as ``target``."""
     paths, reach = _single_hops(pointers), 1
     while True:
-        paths, reach = stage(_advance(paths, paths, _STRIDE - 1)), reach * _STRIDE
+        paths, reach = hold(_advance(paths, paths, _STRIDE - 1)), reach * _STRIDE
         if paths.where(F.col("hops") == reach).isEmpty():
             return paths.drop("hops")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, hold: Stage = stage) -> DataFrame:
     """Each ``node`` with the least node of its ``component``; those least nodes themselves are left out.
 
     Every node hooks onto its least neighbour, and the resulting trees are contracted to their roots.
@@ -64,18 +63,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     def downward(pairs: DataFrame) -> DataFrame:
         ordered = pairs.select(F.greatest(*pairs.columns).alias("high"), F.least(*pairs.columns).alias("low"))
-        return stage(ordered.where(F.col("high") != F.col("low")).distinct())
+        return hold(ordered.where(F.col("high") != F.col("low")).distinct())
 
     remaining, levels = downward(edges), []
-    while not levels or not remaining.isEmpty():
-        roots = _roots(remaining.groupBy("high").agg(F.min("low")))
+    while not remaining.isEmpty():
+        roots = _roots(hold(remaining.groupBy("high").agg(F.min("low").alias("low"))), hold)
         remaining = downward(
             remaining.join(roots.toDF("high", "high_root"), "high")
             .join(roots.toDF("low", "low_root"), "low", "left")
             .select("high_root", F.coalesce("low_root", "low").alias("low_root"))
         )
         levels.append(roots)
-    return _roots(reduce(DataFrame.union, levels)).toDF("node", "component")
+    forest = reduce(DataFrame.union, levels or [remaining])
+    return (_roots(forest, hold) if len(levels) > 1 else forest).toDF("node", "component")
 
 
 def page_rank(nodes: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -93,14 +93,12 @@ def page_rank(nodes: DataFrame, iterations: int, damping: float) -> DataFrame:
         score = base + F.coalesce("inflow", F.lit(0.0))
         return rows.join(inflows.hint(strategy), "node", "left").select(*rows.columns, score.alias("score"))
 
-    # The null target receives each node's whole outflow, so its inflow is the total.
-    flow = ("score", F.size("targets").alias("n_targets"), F.explode(with_total_slot("targets")).alias("node"))
-    inflow = F.sum(damping * F.col("score") / F.when(F.col("node").isNull(), 1).otherwise(F.col("n_targets")))
-
+    flow = (damping * F.col("score") / F.size("targets")).alias("flow")
     base, inflows = 1 / n_nodes, nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
     for _ in range(iterations):
-        inflows = materialize(scored(linking, base, inflows).select(*flow).groupBy("node").agg(inflow.alias("inflow")))
-        total = inflows.where(F.col("node").isNull()).collect()
-        base = (1 - sum(row.inflow for row in total)) / n_nodes
+        flows = scored(linking, base, inflows).select(flow, F.explode("targets").alias("node"))
+        summed, total = flows.groupBy("node").agg(F.sum("flow").alias("inflow")), Observation()
+        inflows = materialize(summed.observe(total, F.sum("inflow").alias("inflow")))
+        base = (1 - (total.get.get("inflow") or 0)) / n_nodes
     linking.unpersist()
     return scored(nodes, base, inflows)

@@ -13,6 +13,7 @@ from webstrata.sources.tables import write_table
 
 Stage = Callable[[DataFrame], DataFrame]
 
+_OWN_NAME = f"webstrata-{uuid.uuid4().hex}"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -29,19 +30,25 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path that nothing has used yet, in this application's part of the shared folder."""
-    return f"{_shared_folder(spark)}/{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}"
+    """An unused path in a folder that this process makes in the shared one, and that goes when the JVM exits."""
+    own_folder = f"{_shared_folder(spark)}/{_OWN_NAME}"
+    file_system, path = resolve(spark, own_folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return f"{own_folder}/{name}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have each action in the block free its shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP) == "false"
+    if was_off:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
