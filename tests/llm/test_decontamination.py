@@ -26,7 +26,7 @@ def test_random_words_match_brute_force_in_one_pass_or_several(spark, automaton_
         return "".join(chance.choice(words) + chance.choice(" ,\n_") for _ in range(chance.randint(least, most)))
 
     items = [(number % 25, text(3, 20, "aAbé")) for number in range(30)]
-    records = [(number, text(0, 50, "aabBééÉ")) for number in range(300)]
+    records = [(number, text(0, 50, "aabBééÉ")) for number in range(300)] + [(300, text(3_000, 3_000, "abé"))]
     result = decontaminate(documents(spark, records), benchmark(spark, items), 7, automaton_bytes=automaton_bytes)
     assert_matches_brute_force(result, records, items, 7)
 

@@ -6,7 +6,6 @@ item, are cut out. The automaton travels to the documents, so they are not shuff
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webstrata.functions.arrays import or_empty
-from webstrata.llm.batches import owners, run_offsets, sliced_udf, split_words, struct
+from webstrata.llm.batches import lists, owners, ranges, run_offsets, sliced_udf, split_words, struct
 from webstrata.llm.documents import (
     KEY,
     covered,
@@ -31,10 +30,10 @@ from webstrata.llm.documents import (
 from webstrata.sources.workspace import stage
 
 # The text of the items in one automaton, which then takes about 100 MB in each worker.
-AUTOMATON_BYTES = 1 << 20
+AUTOMATON_BYTES = 4 << 20
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-_HIT = pa.struct([(name, pa.int32()) for name in ("first_word", "end_word", "start", "end")])
+_LANE_WORDS = 256
 _MATCHES = "n_words long, hits array<struct<first_word int, end_word int, start int, end int>>, items array<string>"
 
 
@@ -105,30 +104,27 @@ def _blocks(items: DataFrame, max_bytes: int) -> list[DataFrame]:
         n_blocks = math.ceil(1.1 * n_blocks * largest / max_bytes)
 
 
-class _Automaton:
-    """The suffix automaton of the word sequences of some items.
+class _Builder:
+    """Builds the suffix automaton of some word sequences, one word at a time.
 
-    A state stands for the runs of words that end at the same places in the items. ``longest`` is the length of the
-    longest of them, and ``link`` leads to the state of their next shorter suffix. ``windows`` names, by state and
-    length, the items for which such a run is just long enough to be cut. ``nearest`` is the first state with windows
-    on the way along the links.
+    A state stands for the runs of words that end at the same places in the sequences. ``longest`` is the length of
+    the longest of them, and ``link`` leads to the state of their next shorter suffix. State 0 is the start.
     """
 
-    def __init__(self, items: pa.Table, window: int, coverage: float):
-        words = split_words(items["text"].combine_chunks(), _SEPARATORS)
-        self.vocabulary = pd.Index(words.distinct.to_numpy(zero_copy_only=False), dtype=object)
-        sequences = [codes.tolist() for codes in np.split(words.codes, words.offsets[1:-1])]
+    def __init__(self, sequences: list[list[int]]):
         self.moves, self.link, self.longest = [{}], [-1], [0]
         for sequence in sequences:
             reduce(self._extend, sequence, 0)
 
-        self.windows, self.shortest = defaultdict(dict), window
-        for item_id, sequence in zip(items["item_id"].to_pylist(), sequences):
-            if sequence:
-                self._mark(item_id, sequence, min(window, math.ceil(round(coverage * len(sequence), 9))))
-        self.nearest = [0] * len(self.link)
-        for state in np.argsort(self.longest)[1:].tolist():
-            self.nearest[state] = state if state in self.windows else self.nearest[self.link[state]]
+    def window_states(self, sequence: list[int], length: int) -> Iterator[int]:
+        """The state of each run of ``length`` words of one of the sequences."""
+        state = 0
+        for n_read, word in enumerate(sequence, 1):
+            state = self.moves[state][word]
+            while self.longest[self.link[state]] >= length:
+                state = self.link[state]
+            if n_read >= length:
+                yield state
 
     def _new_state(self, moves: dict[int, int], link: int, longest: int) -> int:
         self.moves.append(moves)
@@ -160,55 +156,102 @@ class _Automaton:
             state = self.link[state]
         return clone
 
-    def _mark(self, item_id: str | None, sequence: list[int], length: int) -> None:
-        self.shortest, state = min(self.shortest, length), 0
-        for n_read, word in enumerate(sequence, 1):
-            state = self.moves[state][word]
-            while self.longest[self.link[state]] >= length:
-                state = self.link[state]
-            if n_read >= length:
-                self.windows[state].setdefault(length, set()).add(item_id)
-
-    def _stream(self, sequence: list[int], start: int) -> Iterator[tuple[int, int, int]]:
-        """The end, state and length of every window in a sequence whose first word is at ``start``."""
-        moves, link, longest, nearest = self.moves, self.link, self.longest, self.nearest
-        state = matched = 0
-        for end, word in enumerate(sequence, start + 1):
-            while word not in moves[state]:
-                state = link[state]
-                matched = longest[state]
-            state, matched = moves[state][word], matched + 1
-            marked = nearest[state]
-            while marked:
-                yield from ((end, marked, length) for length in self.windows[marked] if length <= matched)
-                marked = nearest[link[marked]]
+
+class _Automaton:
+    """The automaton of some items as flat arrays, which tasks load and run quickly.
+
+    A *window* is a run of an item's words that is just long enough to be cut. Windows are sorted by state, each with
+    its length and items. ``nearest`` is the first state with windows on the way along the links, or 0.
+    """
+
+    def __init__(self, items: pa.Table, window: int, coverage: float):
+        words = split_words(items["text"].combine_chunks(), _SEPARATORS)
+        self.vocabulary = pd.Index(words.distinct.to_numpy(zero_copy_only=False), dtype=object)
+        self.item_ids, self.window = items["item_id"].combine_chunks(), window
+        sequences = [codes.tolist() for codes in np.split(words.codes, words.offsets[1:-1])]
+        built = _Builder(sequences)
+        self.moves = pd.Index([state << 32 | word for state, own in enumerate(built.moves) for word in own], np.int64)
+        self.targets = np.array([target for own in built.moves for target in own.values()], np.int32)
+        self.link, self.longest = np.array(built.link, np.int32), np.array(built.longest, np.int32)
+
+        lengths = [min(window, math.ceil(round(coverage * len(sequence), 9))) for sequence in sequences]
+        marks = (
+            (state, length, item)
+            for item, length in enumerate(lengths)
+            for state in built.window_states(sequences[item], length)
+        )
+        states, lengths, self.window_items = np.unique(np.fromiter(marks, (np.int64, 3)), axis=0).T.copy()
+        self.item_offsets = run_offsets(states * (window + 1) + lengths)
+        self.window_lengths = lengths[self.item_offsets[:-1]]
+        self.window_offsets = np.searchsorted(states[self.item_offsets[:-1]], np.arange(len(self.link) + 1))
+        self.nearest = np.where(np.diff(self.window_offsets), np.arange(len(self.link)), self.link.clip(0))
+        while (self.nearest != (further := self.nearest[self.nearest])).any():
+            self.nearest = further
 
     def match(self, texts: pa.Array) -> pa.StructArray:
         """Per text: its number of words, the runs of overlapping windows in it, and the items of these windows."""
         words = split_words(texts, _SEPARATORS)
         codes = self.vocabulary.get_indexer(words.distinct.to_numpy(zero_copy_only=False))[words.codes]
-        # A word that no item has leads back to the start, so only long enough stretches of known words are streamed.
-        rows = np.where(codes >= 0, owners(words.offsets), -1)
-        bounds = run_offsets(rows)
-        long_enough = (rows[bounds[:-1]] >= 0) & (np.diff(bounds) >= self.shortest)
-
-        runs, met = defaultdict(list), defaultdict(set)
-        for start, stop in zip(bounds[:-1][long_enough].tolist(), bounds[1:][long_enough].tolist()):
-            for end, state, length in self._stream(codes[start:stop].tolist(), start):
-                own, first = runs[rows[start]], end - length
-                while own and own[-1][1] > first:
-                    first = min(first, own.pop()[0])
-                own.append((first, end))
-                met[rows[start]].add((state, length))
-
-        hits, items = [[]] * len(texts), [[]] * len(texts)
-        ends = words.starts + words.lengths
-        for row, own in runs.items():
-            base = words.offsets[row]
-            hits[row] = [(first - base, end - base, words.starts[first], ends[end - 1]) for first, end in own]
-            items[row] = list(set().union(*(self.windows[state][length] for state, length in met[row])))
+        row_of, each_row = owners(words.offsets), np.arange(len(texts) + 1)
+        ends, windows = self._windows(*self._stream(codes, *self._lanes(np.where(codes >= 0, row_of, -1))))
+
+        firsts, stops = np.sort(ends - self.window_lengths[windows]), np.sort(ends)
+        is_bound = np.ones(len(ends) + 1, bool)
+        is_bound[1:-1] = firsts[1:] >= stops[:-1]
+        firsts, lasts = firsts[is_bound[:-1]], stops[is_bound[1:]] - 1
+        base = words.offsets[row_of[firsts]]
+        hit = {"first_word": firsts - base, "end_word": lasts + 1 - base}
+        hit |= {"start": words.starts[firsts], "end": words.starts[lasts] + words.lengths[lasts]}
+        hits = struct(**{name: values.astype(np.int32) for name, values in hit.items()})
+
+        rows, windows = np.divmod(np.unique(row_of[ends - 1] << 32 | windows), 1 << 32)
+        entries, of_window = _members(self.item_offsets, windows)
+        rows, items = np.divmod(np.unique(rows[of_window] << 32 | self.window_items[entries]), 1 << 32)
         return struct(
             n_words=np.diff(words.offsets),
-            hits=pa.array(hits, pa.list_(_HIT)),
-            items=pa.array(items, pa.list_(pa.string())),
+            hits=lists(np.searchsorted(row_of[firsts], each_row), hits),
+            items=lists(np.searchsorted(rows, each_row), self.item_ids.take(items)),
         )
+
+    def _lanes(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of short lanes of words that overlap so that every possible window lies within one.
+
+        ``rows`` has each word's text, or -1 for a word that no item has, which would lead back to the start anyway.
+        """
+        bounds = run_offsets(rows)
+        is_open = (rows[bounds[:-1]] >= 0) & (np.diff(bounds) >= self.window_lengths.min(initial=self.window))
+        starts, ends = bounds[:-1][is_open], bounds[1:][is_open]
+        n_lanes = -((starts - ends) // _LANE_WORDS)
+        starts = np.repeat(starts, n_lanes) + _LANE_WORDS * ranges(np.zeros_like(n_lanes), n_lanes)
+        return starts, np.minimum(starts + _LANE_WORDS + self.window - 1, np.repeat(ends, n_lanes))
+
+    def _stream(self, codes: np.ndarray, at: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Run all lanes side by side. Gives the end, state and length of each longest match that may hold a window."""
+        states, matched, found = np.zeros_like(at), np.zeros_like(at), [np.empty((3, 0), np.int64)]
+        while len(at):
+            moves, stuck = np.empty_like(at), np.arange(len(at))
+            while len(stuck):
+                moves[stuck] = self.moves.get_indexer(states[stuck] << 32 | codes[at[stuck]])
+                stuck = stuck[moves[stuck] < 0]
+                states[stuck] = self.link[states[stuck]]
+                matched[stuck] = self.longest[states[stuck]]
+            lanes = np.array([at + 1, self.targets[moves], matched + 1, ends])
+            found.append(lanes[:3, self.nearest[lanes[1]] > 0])
+            at, states, matched, ends = lanes[:, at + 1 < ends]
+        return np.hstack(found)
+
+    def _windows(self, ends: np.ndarray, states: np.ndarray, matched: np.ndarray) -> np.ndarray:
+        """The end and the number of every window that is a suffix of one of these matches."""
+        found = [np.empty((2, 0), np.int64)]
+        while len(ends):
+            windows, of_match = _members(self.window_offsets, self.nearest[states])
+            found.append(np.array([ends[of_match], windows])[:, self.window_lengths[windows] <= matched[of_match]])
+            states = self.link[self.nearest[states]]
+            ends, states, matched = (values[self.nearest[states] > 0] for values in (ends, states, matched))
+        return np.hstack(found)
+
+
+def _members(offsets: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions that the offsets give each of the groups, and for each position the index into ``groups``."""
+    sizes = offsets[groups + 1] - offsets[groups]
+    return ranges(offsets[groups], sizes), np.repeat(np.arange(len(groups)), sizes)
