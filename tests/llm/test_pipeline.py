@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import bag, documents, odd_documents, prose, with_clashes
@@ -20,12 +21,16 @@ PLANTED = {
 }
 
 
+def measured(docs):
+    return docs.withColumn("n_chars", F.length("text"))
+
+
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     labels = [(number, int(number in CLEAN)) for number in CLEAN | SPOILED]
     tables = {
-        "documents": documents(spark, (CLEAN | SPOILED | PLANTED).items()),
+        "documents": measured(documents(spark, (CLEAN | SPOILED | PLANTED).items())),
         "labels": spark.createDataFrame(labels, "doc_id long, quality int"),
         "benchmark": spark.createDataFrame([(1, ITEM)], "item_id long, text string"),
     }
@@ -42,8 +47,8 @@ def test_each_stage_takes_effect_and_clean_documents_pass_unchanged(spark, folde
 
 @pytest.mark.parametrize(("name", "apply"), corpus_pipeline.STAGES)
 def test_stage_handles_odd_rows_and_no_rows(spark, folder, name, apply):
-    assert apply(spark, documents(spark, []), folder).collect() == []
-    result = apply(spark, with_clashes(documents(spark, odd_documents())), folder)
+    assert apply(spark, measured(documents(spark, [])), folder).collect() == []
+    result = apply(spark, measured(with_clashes(documents(spark, odd_documents()))), folder)
     found = result.collect()
     if name != "quality_classifier":
         assert {1001, 1002, 1003, 1006, None} < {row.doc_id for row in found}

@@ -109,12 +109,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     Of rows with the same id and text, any one stays. Documents without words are each a group of their own.
     """
     name = spare_name(docs)
-    found = F.col(name)
-    firsts = similarity_groups(docs, shingle_words, threshold).where("is_first").dropDuplicates(KEY)
-    marked = with_findings(docs.withColumn(name, F.lit(None)), firsts, lambda own: {name: own}).where(found.isNotNull())
-    # Spark cuts each document to one row before it shuffles them, so a much repeated row is no burden.
-    copy = F.row_number().over(Window.partitionBy(name).orderBy("doc_id"))
-    return marked.withColumn(name, copy).where(found == 1).drop(name)
+    n_rows = F.col(name)
+    firsts = stage(similarity_groups(docs, shingle_words, threshold).where("is_first").groupBy(KEY).count())
+    marked = with_findings(docs.withColumn(name, F.lit(None)), firsts, lambda found: {name: found["count"]})
+    # Only repeated rows are shuffled again, and Spark cuts them to one per task before that.
+    copy = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
+    one_copy = marked.where(n_rows > 1).withColumn(name, copy).where(F.col(name) == 1)
+    return marked.where(n_rows == 1).union(one_copy).drop(name)
 
 
 def _token_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -288,7 +289,7 @@ def _groups(nodes: DataFrame, edges: DataFrame, hold: Stage) -> DataFrame:
     """Per ``digest`` of a set: the ``first`` document of its group, and ``n_links`` of each row that has this set."""
     members = hold(
         nodes.select("node", "digest", "first", "n_rows")
-        .join(connected_components(edges.select("node", "other")), "node", "left")
+        .join(connected_components(edges.select("node", "other"), hold), "node", "left")
         .join(edges.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
         .withColumn("n_links", F.zeroifnull("n_links") + F.col("n_rows") - 1)
