@@ -1,7 +1,9 @@
 """From raw documents to training tokens: filter by quality, remove repeats and benchmark passages, and tokenize.
 
 A stage is a function of the session, the documents that the stage before it kept, and the folder of input tables.
-Each result is stored as Parquet in the shared folder, so a lost executor costs at most part of one stage.
+All but the last return the ``COLUMNS`` of a document and drop any others. Null and repeated ids and texts of any length
+are treated as each stage's operator says. Each result is stored as Parquet in the shared folder, so a lost executor
+costs at most part of one stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,35 +18,36 @@ from webstrata.llm.vocabulary import Vocabulary
 from webstrata.sources.tables import spread
 from webstrata.sources.workspace import stage, temporary_tables
 
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # A document with more than this share of its words from benchmark items goes altogether.
 MAX_BENCHMARK_PERCENT = 50
 
 
-def _documents(rows: DataFrame) -> DataFrame:
-    """The columns of a document and no others, with ``n_chars`` measured on the text as it is now."""
-    return rows.select("doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"))
+def _remeasured(docs: DataFrame) -> DataFrame:
+    """Documents whose text was cut, with ``n_chars`` brought up to date."""
+    return docs.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. Null and empty texts are scored like any other."""
-    return _documents(with_quality(spark, spread(docs), sf_dir).where(F.col("predicted") == 1))
+    return with_quality(spark, spread(docs), sf_dir).where(F.col("predicted") == 1).select(COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines within one edit of an earlier line. A document goes if it had lines and loses them all."""
     cleaned = dedup_lines(spread(docs), max_edits=1)
-    return _documents(cleaned.where((F.col("n_removed") < F.col("n_lines")) | (F.col("n_lines") == 0)))
+    return _remeasured(cleaned.where((F.col("n_removed") < F.col("n_lines")) | (F.col("n_lines") == 0)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the earliest of each group of similar documents, and one of repeated rows. Texts without words stay."""
-    return _documents(drop_near_duplicates(spread(docs), shingle_words=5, threshold=0.8))
+    return drop_near_duplicates(spread(docs), shingle_words=5, threshold=0.8).select(COLUMNS)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of benchmark items, and drop documents that are mostly such. Texts without words stay."""
     cleaned = decontaminate(spread(docs), read(spark, sf_dir, "benchmark"), window=10)
-    return _documents(cleaned.where(100 * F.col("n_hit") <= MAX_BENCHMARK_PERCENT * F.col("n_words")))
+    return _remeasured(cleaned.where(100 * F.col("n_hit") <= MAX_BENCHMARK_PERCENT * F.col("n_words")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
