@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import assert_clashes_survive, bag, pages, prose, with_clashes
+from tests.llm.layouts import random_page
 from webstrata.llm.main_text import composite_density, extract_main_text, main_text
 
 BLOCKS = ["The title", prose(1, 90), "Short.", prose(2, 40), prose(3, 60)]
@@ -46,6 +47,12 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(page).split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize(("style", "min_exact"), [("elements", 200), ("named", 200), ("opaque", 190), ("bare", 190)])
+def test_random_pages(style, min_exact):
+    cases = (random_page(seed, style) for seed in range(1_000, 1_200))
+    assert sum(main_text(page).split("\n\n") == blocks for page, blocks in cases) >= min_exact
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [

@@ -2,8 +2,9 @@
 
 A page is read into a tree of block elements with runs of text as leaves. Parts that the markup declares to be page
 furniture are set aside. Every other node gets a density: its characters per tag, weighted down by its links. The node
-whose children's densities have the highest sum holds the article. The lowest density on the path from it to the body
-is the threshold by which further regions are added and lists of links are left out.
+whose children's densities have the highest sum holds the article; if the page has a title with text under it, that node
+is looked for there. The lowest density on the path from it to the body is the threshold by which further regions are
+added and lists of links are left out.
 """
 
 import html
@@ -58,8 +59,10 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _CAMEL_CASE = re.compile("(?<=[a-z])(?=[A-Z][a-z])")
 _OVERLONG_REFERENCE = re.compile(r"&#0*+(\d{0,8})\d*+(?<=\d{9})")
 
-# A region beside the best one joins the article only with this share of its density sum.
-_MIN_REGION_SHARE = 0.5
+# A further region joins the best one only with this share of its density sum, and this much text per link.
+_MIN_REGION_SHARE, _CHARS_PER_LINK = 0.5, 500
+# Less text than this under a title may be a mere tagline or byline.
+_MIN_CHARS = 150
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -87,9 +90,8 @@ class _Node:
     ``names`` are its class, id and role, and ``landmark`` is the nearest article or main element around it.
     """
 
-    chars = link_chars = tags = links = 0
+    chars = link_chars = title_chars = tags = links = 0
     density = density_sum = best_sum = 0.0
-    has_title = False
 
     def __init__(self, tag: str, parent: "_Node | None", names: str = "", text: str = ""):
         self.tag, self.parent, self.names, self.text = tag, parent, names, text
@@ -190,8 +192,7 @@ def main_text(source: str) -> str:
     """The article in one page of HTML."""
     nodes = _without_furniture(_Reader(source).nodes)
     _measure(nodes)
-    declared = [node for node in nodes if node.landmark and node.landmark.has_title and node.landmark.tags > 1]
-    best = max(declared or nodes, key=lambda node: node.density_sum)
+    best = max(_under_title(nodes), key=lambda node: node.density_sum)
     root = best.landmark if best.landmark and best.landmark.tag == "article" else best
     while root.tag in _PARAGRAPHS or root.tag in _LISTS:
         root = root.parent
@@ -208,27 +209,47 @@ def main_text(source: str) -> str:
     return "\n\n".join(node.text for node in nodes if node.text and node in kept)
 
 
+def _under_title(nodes: list[_Node]) -> list[_Node]:
+    """The subtree of the innermost element that holds all titles and a text to go with them; else the whole page."""
+
+    def holds_article(node: _Node) -> bool:
+        n_chars = node.chars - node.link_chars - node.title_chars
+        return node.title_chars == nodes[0].title_chars > 0 and n_chars >= (1 if node is node.landmark else _MIN_CHARS)
+
+    inside = {next(filter(holds_article, reversed(nodes)), nodes[0])}
+    for node in nodes:
+        if node.parent in inside:
+            inside.add(node)
+    return [node for node in nodes if node in inside]
+
+
 def _regions(nodes: list[_Node], path: list[_Node], threshold: float) -> set[_Node]:
     """The best subtree, which is the first node of the path, and the subtrees off the path that go with it.
 
     These are a neighbour that holds the missing title and, unless the subtree is a whole article element, neighbours
-    of its own kind, large regions that reach the threshold, and the paragraphs between such neighbours.
+    of its own kind, regions that reach the threshold, and whatever lies between such neighbours. Beyond the element
+    with the title, a region must be of the same kind, or else large and with few links.
     """
     root, on_path = path[0], set(path)
     wrapper = [node for node in path if node.chars == root.chars][-1]
+    titled = next((node for node in path[:-1] if node.title_chars), None)
 
     def belongs(node: _Node) -> bool:
         is_neighbour = node.parent is wrapper.parent
-        if is_neighbour and node.has_title and not root.has_title and (node.tag == "h1" or node.parent.parent):
+        if is_neighbour and node.title_chars and not root.title_chars and (node.tag == "h1" or node.parent is titled):
             return True
-        is_alike = (node.tag, node.names) == (wrapper.tag, wrapper.names) and bool(node.names or node.tag == "section")
-        is_dense = node.density >= threshold and node.best_sum >= _MIN_REGION_SHARE * root.best_sum
-        return root.tag != "article" and (is_dense or (is_neighbour and is_alike))
+        is_alike = is_neighbour and (node.tag, node.names) == (wrapper.tag, wrapper.names)
+        if node.parent is titled:
+            return root.tag != "article" and (is_alike or node.density >= threshold)
+        is_large = node.best_sum >= _MIN_REGION_SHARE * root.best_sum and node.density >= threshold
+        is_prose = node.tags > 2 and node.chars >= _CHARS_PER_LINK * node.links
+        is_sequel = is_alike and bool(node.names or node.tag == "section")
+        return root.tag != "article" and (is_sequel or (is_large and is_prose))
 
     regions = {wrapper, *(node for node in nodes if node.parent in on_path and node not in on_path and belongs(node))}
     neighbours = [node for node in nodes if node.parent is wrapper.parent]
     places = [place for place, node in enumerate(neighbours) if node in regions]
-    return regions | {node for node in neighbours[places[0] : places[-1]] if node.tag in _PARAGRAPHS} | {root}
+    return {root, *regions, *neighbours[places[0] : places[-1]]}
 
 
 def _without_furniture(nodes: list[_Node]) -> list[_Node]:
@@ -254,8 +275,8 @@ def _measure(nodes: list[_Node]) -> None:
     """Sum the counts up the tree, then give each node its density and the sum of those of its children."""
     for node in reversed(nodes[1:]):
         parent = node.parent
-        node.has_title |= node.tag == "h1"
-        parent.has_title |= node.has_title
+        node.title_chars = node.chars if node.tag == "h1" else node.title_chars
+        parent.title_chars += node.title_chars
         # A run of text that shares its element with more text is a block of its own, and counts like a tag.
         parent.tags += node.tags + (not node.text or parent.chars > 0)
         parent.chars += node.chars
