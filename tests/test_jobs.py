@@ -3,6 +3,7 @@
 import csv
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,7 +121,7 @@ def test_current_stacks_ignore_the_order_and_overlap_of_deliveries(spark, data,
         table.merge(delivery)
     merged = table.read().withColumn("technologies", comma_list("technologies"))
     assert_same_table(merged.toArrow(), expected(data, "current_stack"))
-    assert len(table.store.folders(table.SITES)) == 2
+    assert {Path(folder).name for folder in table.store.folders(table.SITES)} == {"number=1", "number=2"}
 
 
 def test_history_merged_crawl_by_crawl_equals_a_rebuild(spark, data, tmp_path):
