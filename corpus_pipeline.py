@@ -6,6 +6,8 @@ are treated as each stage's operator says. Each result is stored as Parquet in t
 costs at most part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from webstrata.llm.line_dedup import dedup_lines
 from webstrata.llm.queries import read, with_quality
 from webstrata.llm.tokenizer import encode
 from webstrata.llm.vocabulary import Vocabulary
-from webstrata.sources.tables import spread
+from webstrata.session import session_builder
+from webstrata.sources.tables import spread, write_table
 from webstrata.sources.workspace import stage, temporary_tables
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -72,3 +75,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for apply in earlier:
             docs = hold(apply(spark, docs, sf_dir))
         return stage(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the tokens")
+    options = parser.parse_args()
+    write_table(run(session_builder("corpus-pipeline").getOrCreate(), options.tables), options.output)
+
+
+if __name__ == "__main__":
+    main()
