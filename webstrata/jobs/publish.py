@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from webstrata.functions.times import micros, micros_between
 from webstrata.operators.detect import BUILT_IN, Detector
@@ -19,7 +20,7 @@ from webstrata.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-EXPORTED_LINES = "line string, crawl_date date"
+EXPORTED_LINES = "crawl_date date, line string"
 QUARANTINE = "response_id bigint, status int, error string, crawl_date date"
 LATE_AFTER = timedelta(hours=24)
 
@@ -64,7 +65,7 @@ def export_crawls(spark: SparkSession, responses_path: str, output: str, detecto
         files.make_folder(spark, f"{output}/{table}")
         release.publish(f"{table}/{crawl}" for crawl in crawls)
 
-    lines = spark.read.schema(EXPORTED_LINES).text(f"{output}/profiles").select("crawl_date", "line")
+    lines = read_lines(spark, f"{output}/profiles").to(StructType.fromDDL(EXPORTED_LINES))
     total = lines.agg(F.sum(F.size(parse_profile()["technologies"]))).first()[0] or 0
     log.info("%s%d", TOTAL_PREFIX, total)
     return Export(lines, spark.read.schema(QUARANTINE).parquet(f"{output}/quarantine"), total)
