@@ -8,6 +8,7 @@ A word is a run of letters in lower case, with a space before it. Every single b
 spelled. A run of more than ``WORD_BYTES`` is read as several words in a row.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -31,6 +32,7 @@ WORD_BYTES = 64
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
 _SLICE_BYTES = 4 << 20
+_LANE_DOCS = 1_000
 _LANGUAGES_AT_ONCE = 4
 _WORDS_AT_ONCE = 8_192
 # The weights of a language's own counts, of those of all languages, and of an even spread.
@@ -162,7 +164,11 @@ def fit_languages(
         words = split_words(texts, _SEPARATORS)
         return lists(words.offsets, _spell(words.distinct).take(words.codes))
 
-    chosen = first_rows(ids, max_docs_per_language, ["lang"], [F.xxhash64("doc_id")]).drop("place")
+    # A language is sampled in lanes so short that Spark cuts them in each task, before the shuffle.
+    n_lanes = math.ceil(max_docs_per_language / _LANE_DOCS)
+    in_lanes = ids.withColumn("lane", F.pmod(F.hash("doc_id"), F.lit(n_lanes)))
+    chosen = first_rows(in_lanes, max_docs_per_language // n_lanes, ["lang", "lane"], [F.xxhash64("doc_id")])
+    chosen = chosen.select("doc_id", "lang")
     sample = labelled.join(F.broadcast(chosen), chosen.columns).groupBy(chosen.columns).agg(F.min("text").alias("text"))
     language = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
     word = F.explode(sliced_udf(words_of, "array<string>", F.make_valid_utf8("text")))
