@@ -3,7 +3,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import bag, documents, odd_documents, prose, with_clashes
-from webstrata.llm.tokenizer import decode
+from webstrata.llm.decontamination import decontaminate
+from webstrata.llm.quality_rules import apply_quality_rules
+from webstrata.llm.tokenizer import decode, encode
 from webstrata.llm.vocabulary import Vocabulary
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -57,3 +59,10 @@ def test_stage_handles_odd_rows_and_no_rows(spark, folder, name, apply):
     else:
         assert result.columns == COLUMNS
         assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in found)
+
+
+def test_operators_can_be_chained_without_storing_their_results(spark):
+    docs = apply_quality_rules(documents(spark, [(1, f"{OWN[0]}\n{ITEM}")]))
+    cleaned = decontaminate(docs, spark.createDataFrame([(1, ITEM)], "item_id long, text string"))
+    assert bag(cleaned, "n_hit") == {(25,): 1}
+    assert bag(encode(cleaned, Vocabulary()), "round_trip") == {(True,): 1}

@@ -23,18 +23,14 @@ def sliced_udf(compute: Callable[..., pa.Array], result_type: str, *columns: Col
     @F.arrow_udf(result_type)
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            arrays = batch.flatten()
-            for rows in slices(arrays[0], size):
-                yield compute(*(array[rows] for array in arrays))
-
-    # The mark keeps the optimizer from copying the call into filters, where it would run twice.
-    return in_slices.asNondeterministic()(F.struct(*columns))
-
-
-def slices(texts: pa.Array, size: int) -> list[slice]:
-    """Runs of consecutive texts that begin within the same ``size`` bytes."""
-    starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    return [slice(*bounds) for bounds in pairwise(run_offsets(starts // size).tolist())]
+            lengths, *arrays = batch.flatten()
+            starts = offsets_of(lengths.fill_null(0).to_numpy())[:-1]
+            for first, end in pairwise(run_offsets(starts // size).tolist()):
+                yield compute(*(array[first:end] for array in arrays))
+
+    # The mark keeps the optimizer from copying the call into filters, where it would run twice. Naming the text twice
+    # keeps it from inlining the expression behind the text, which Spark cannot plan if that holds nested lambdas.
+    return in_slices.asNondeterministic()(F.struct(F.octet_length(columns[0]), *columns))
 
 
 def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
