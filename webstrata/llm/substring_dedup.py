@@ -79,8 +79,8 @@ def dedup_substrings(
         shard = F.pmod("anchor", F.lit(4 * n_bytes // block_bytes + 1))
         found = undecided.withColumn("anchor", shard).groupBy("anchor").applyInArrow(search_shard, _SPANS)
         spans = found.union(stretches.where(F.col("anchor").isNull()).select(_SPAN_COLUMNS))
-        listed = spans.groupBy(KEY).agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
-        findings = stage(listed.select(*KEY, merge_spans(F.col("starts"), F.col("ends")).alias("spans")))
+        listed = spans.groupBy(KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        findings = stage(listed.withColumn("spans", merge_spans(F.col("spans.start"), F.col("spans.end"))))
     return with_findings(docs, findings, _results)
 
 
@@ -178,10 +178,15 @@ def _least_per_group(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _split_copies(stretches: pa.Table) -> tuple[pa.Table, pa.Table]:
-    """The stretches whose content no earlier document has in this table, and the spans of the others."""
-    codes, doc_ids = stretches["content"].combine_chunks().dictionary_encode().indices, stretches["doc_id"].to_numpy()
-    is_first = doc_ids == _least_per_group(codes.to_numpy(), doc_ids)[codes]
-    return stretches.filter(is_first), stretches.select(_SPAN_COLUMNS).filter(~is_first)
+    """The stretches whose content no earlier document has in this table, and the spans of the others.
+
+    Of a row that the corpus repeats, each stretch is taken once.
+    """
+    doc_ids, hashes, starts = (stretches[name].to_numpy() for name in (*KEY, "start"))
+    places = scramble(scramble(doc_ids.astype(np.uint64)) ^ hashes.astype(np.uint64)) + starts.astype(np.uint64)
+    codes = stretches["content"].combine_chunks().dictionary_encode().indices.to_numpy()
+    is_new, is_first = ~pd.Index(places).duplicated(), doc_ids == _least_per_group(codes, doc_ids)[codes]
+    return stretches.filter(is_new & is_first), stretches.select(_SPAN_COLUMNS).filter(is_new & ~is_first)
 
 
 def _later_windows(stretches: pa.Table, width: int) -> pa.Table:
