@@ -6,7 +6,8 @@
     c         Nginx            Apache, Vue           -
     d         times out        jQuery, by proxy      nothing
 
-A second folder has one crawl of seven sites, for the reports that need five sites to say anything.
+A second folder has one crawl of seven sites, for the reports that need five sites to say anything. A third has
+four sites with audits, renders, redirects and shared accounts.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -177,7 +178,103 @@ OVER_SEVEN_SITES = {
     "implication_mining": [("Lib", "Small", 6, 5, 7 / 6, False), ("Small", "Lib", 5, 5, 7 / 6, True)],
     "signature_mining": [("Shop", "cart", 1, 4, 4, 4 / 5)],
 }
-EXPECTED = OVER_THREE_CRAWLS | OVER_SEVEN_SITES
+
+ADS = "https://ads.example/t.js"
+FOUR_NEIGHBOURS = {
+    "responses": [
+        visit(1, "p.test", JAN, None, f"{ADS}?id=9"),
+        visit(2, "q.test", JAN),
+        visit(3, "p.test", FEB, "nginx", f"{ADS}?id=1", "wordpress/jquery.js"),
+        visit(4, "q.test", FEB, "Caddy/2.7", "//ADS.example/t.js?id=1&id=2"),
+        visit(5, "r.test", FEB, "nginx") | {"body": scripts(f"{ADS}?id=2#x") + "<script>reaction()</script>"},
+        visit(6, "s.test", FEB, None, f"{ADS}?id=9", "https://cdn.s.test/jquery.js"),
+    ],
+    "signatures": [
+        ("ng", "Nginx", "header", "server", "nginx", 100),
+        ("wp", "WordPress", "script", "", "wordpress", None),
+        ("jq", "jQuery", "script", "", "jquery", 40),
+    ],
+    "implications": [("WordPress", "PHP"), ("PHP", "MySQL"), ("Nginx", "Linux")],
+    "known_stacks": [
+        *(("P.test", name) for name in ("Nginx", "WordPress", "PHP", "jQuery")),
+        *(("r.test", name) for name in ("Nginx", "Vue")),
+        ("never-crawled.test", "Vue"),
+    ],
+    "renders": [(1, 6, at(days=32), None, scripts("wordpress.js")), (2, 5, at(days=32), None, "<p>text")],
+    "redirects": [(f"{source}.test", f"{target}.test", 301, at()) for source, target in ("pS", "qr", "rq")],
+    "domains": [("p.test", "y"), *((f"{name}.test", "x") for name in "pqrs")],
+    "pages": [
+        (1, "https://user@A.test:80/x", '<a href="/a.php"><a href="https://b.test/b.jsp"><script>vue</script>'),
+        (2, "http://a.test", None),
+        (3, "ftp://a.test", ""),
+    ],
+}
+OVER_FOUR_NEIGHBOURS = {
+    "script_discovery": [("//ads.example/t.js", 1, 2), (ADS, 3, 1)],
+    "banner_discovery": [("server", "caddy", 1, "caddy/2.7")],
+    "emerging_script_hosts": [("ads.example", JAN, 1, 4, 0.5, 1.0)],
+    "tech_total": [("2025-01-06", 2, 2, 0, 0, 0, 0.0), ("2025-02-06", 4, 1, 6, 4, 3, 1.5), ("all", 6, 3, 6, 4, 3, 1.0)],
+    "implied_tech": [
+        *zip([3] * 6, ["Linux", "MySQL", "Nginx", "PHP", "WordPress", "jQuery"], [1, 2, 0, 1, 0, 0]),
+        *zip([5] * 3, ["Linux", "Nginx", "React"], [1, 0, 0]),
+        (6, "jQuery", 0),
+    ],
+    "catalog_detect": [
+        *(("p.test", name, name in ("Nginx", "WordPress"), 100) for name in "Linux MySQL Nginx PHP WordPress".split()),
+        ("r.test", "Linux", False, 100),
+        ("r.test", "Nginx", True, 100),
+    ],
+    "dependency_reach": [
+        ("Linux", 0, 2, 1),
+        ("MySQL", 0, 1, 2),
+        ("Nginx", 2, 0, 0),
+        ("PHP", 0, 1, 1),
+        ("WordPress", 1, 0, 0),
+        ("jQuery", 2, 0, 0),
+    ],
+    "detect_validate": [
+        ("Nginx", 2, 0, 0, 1.0, 1.0),
+        ("PHP", 0, 0, 1, None, 0.0),
+        ("React", 0, 1, 0, 0.0, None),
+        ("Vue", 0, 0, 1, None, 0.0),
+        ("WordPress", 1, 0, 0, 1.0, 1.0),
+        ("jQuery", 1, 0, 0, 1.0, 1.0),
+    ],
+    "detector_comparison": [
+        ("builtin", 4, 1, 2, 4 / 5, 4 / 6, 8 / 11),
+        ("catalog", 4, 0, 2, 1.0, 4 / 6, 8 / 10),
+        ("configured", 4, 3, 2, 4 / 7, 4 / 6, 8 / 13),
+        ("strict", 4, 0, 2, 1.0, 4 / 6, 8 / 10),
+    ],
+    "audit_sample": [("jQuery", "s.test", 1, 6)],
+    "rule_calibration": [
+        ("jq", "jQuery", 1, 1, 40, 60),
+        ("ng", "Nginx", 2, 2, 100, 100),
+        ("wp", "WordPress", 1, 1, 100, 100),
+    ],
+    "render_gain": [("Nginx", 1, 0, 0, 0.0), ("WordPress", 0, 0, 1, 1.0), ("jQuery", 0, 1, 0, 0.0)],
+    "redirect_resolve": [
+        ("p.test", True, "s.test", 1),
+        ("q.test", False, None, None),
+        ("r.test", False, None, None),
+        ("s.test", True, "s.test", 0),
+    ],
+    "alias_adjusted_share": [
+        ("Nginx", 2, 1, 1 / 3),
+        ("React", 1, 1, 1 / 3),
+        ("WordPress", 1, 0, 0.0),
+        ("jQuery", 2, 1, 1 / 3),
+    ],
+    "shared_account_groups": [
+        ("p.test", "p.test", 3, 1),
+        ("q.test", "p.test", 3, 2),
+        ("r.test", "p.test", 3, 1),
+        ("s.test", "s.test", 1, 1),
+    ],
+    "stack_search": [("p.test", "Nginx,WordPress,jQuery", at(days=31), "x,y")],
+    "page_archive_scan": [("a.test", 2, 2, 1, 1, "PHP,Vue")],
+}
+EXPECTED = OVER_THREE_CRAWLS | OVER_SEVEN_SITES | OVER_FOUR_NEIGHBOURS
 
 
 @pytest.fixture(scope="module")
@@ -185,7 +282,11 @@ def results(spark, tmp_path_factory):
     def run(name, folder):
         return rows(named_queries()[name](spark, folder))
 
-    cases = [(THREE_CRAWLS, OVER_THREE_CRAWLS), (SEVEN_SITES, OVER_SEVEN_SITES)]
+    cases = [
+        (THREE_CRAWLS, OVER_THREE_CRAWLS),
+        (SEVEN_SITES, OVER_SEVEN_SITES),
+        (FOUR_NEIGHBOURS, OVER_FOUR_NEIGHBOURS),
+    ]
     folders = [(write_tables(tmp_path_factory.mktemp("worked"), tables), names) for tables, names in cases]
     with ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(run, name, folder) for folder, names in folders for name in names}
