@@ -2,12 +2,14 @@
 
 import html
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pyarrow as pa
 import pytest
 
 from tests.helpers import assert_same_table
+from tests.llm.corpus import with_clashes
 from webstrata.llm import queries, sql
 
 STATED = {
@@ -17,6 +19,13 @@ STATED = {
     queries.jaccard_components: sql.JACCARD_COMPONENTS,
     queries.quality_rules: sql.QUALITY_RULES,
 }
+UNSTATED = [
+    queries.line_dedup,
+    queries.html_main_text,
+    queries.language_id,
+    queries.quality_scores,
+    queries.sentencepiece_tokens,
+]
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +59,19 @@ def test_main_text_is_the_article_element_of_the_sample_pages(spark, folder):
     for page in queries.html_main_text(spark, folder).join(queries.read(spark, folder, "pages"), "page_id").collect():
         parts = re.split("<[^>]*>", re.search("<article>(.*)</article>", page.html, re.DOTALL)[1])
         assert page.text == "\n\n".join(" ".join(html.unescape(part).split()) for part in parts if part.strip())
+
+
+@pytest.mark.parametrize("ids", [[], [None, 0, 0, 1, 2, 3]], ids=["no rows", "no texts"])
+def test_every_query_gives_a_row_for_each_row_of_tables_without_content(spark, tmp_path, ids):
+    tables = {
+        "documents": ["id AS doc_id", "string(NULL) AS text", "'en' AS lang", "string(NULL) AS source"],
+        "pages": ["id AS page_id", "string(NULL) AS url", "string(NULL) AS html"],
+        "labels": ["id AS doc_id", "int(nullif(id % 3, 2)) AS quality"],
+        "benchmark": ["id AS item_id", "string(NULL) AS text"],
+    }
+    for name, columns in tables.items():
+        table = spark.createDataFrame(pa.table({"id": pa.array(ids, pa.int64())})).selectExpr(*columns, "1 AS held_out")
+        with_clashes(table).write.parquet(str(tmp_path / f"{name}.parquet"))
+    with ThreadPoolExecutor(5) as pool:
+        results = pool.map(lambda query: query(spark, str(tmp_path)).collect(), [*STATED, *UNSTATED])
+        assert [len(rows) for rows in results] == [len(ids)] * 10
