@@ -118,7 +118,8 @@ def fit_quality(
 
         parameters[1:] = np.random.default_rng(0).normal(0, 0.02, parameters[1:].shape)
         model = QualityModel(parameters, np.array(means), np.array(deviations) + 1e-3)
-        shards = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(math.ceil(n_features / _SHARD_FEATURES))))
+        n_shards = math.ceil(n_features / _SHARD_FEATURES)
+        shards = examples.repartitionById(n_shards, F.pmod(F.hash("doc_id"), F.lit(n_shards)))
         for number in range(passes):
             model = _mix(shards, model, number)
     return model
@@ -189,16 +190,18 @@ def _describe(texts: pa.Array, hashed_metadata: pa.Array) -> pa.StructArray:
 
 
 def _mix(shards: DataFrame, model: QualityModel, number: int) -> QualityModel:
-    """One pass: every shard descends from the model, and Spark averages the parameters that they reach."""
+    """One pass: the shard in each partition descends from the model, and Spark averages what they reach."""
 
-    def descend(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("doc_id")
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (own := list(batches)):
+            return
+        shard = pa.Table.from_batches(own).sort_by("doc_id")
         described, labels = shard["described"].combine_chunks(), shard["label"].to_numpy()
         parameters, squares = model.parameters.copy(), np.full_like(model.parameters, 1e-7)
         for batch in np.random.default_rng(number).integers(len(labels), size=(_STEPS, _BATCH_ROWS)):
             _step(parameters, squares, model.features(described.take(batch)), labels[batch], 1 / (1 + number))
         lines = np.arange(len(parameters) + 1)
-        return pa.table({"line": lines[:-1], "values": lists(lines * parameters.shape[1], parameters.ravel())})
+        yield pa.record_batch({"line": lines[:-1], "values": lists(lines * parameters.shape[1], parameters.ravel())})
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n_shards = np.zeros(model.parameters.shape[1]), 0
@@ -208,7 +211,7 @@ def _mix(shards: DataFrame, model: QualityModel, number: int) -> QualityModel:
         yield pa.record_batch({"line": batch["line"][:1], "values": [(total / n_shards).astype(np.float32)]})
 
     schema = "line long, values array<float>"
-    means = shards.groupBy("shard").applyInArrow(descend, schema).groupBy("line").applyInArrow(average, schema)
+    means = shards.mapInArrow(descend, schema).groupBy("line").applyInArrow(average, schema)
     values, _ = unlist(means.toArrow().sort_by("line")["values"])
     return replace(model, parameters=values.reshape(model.parameters.shape))
 
