@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from webstrata.functions.arrays import with_total_slot
-from webstrata.learning.traits import EVERY_PAGE, Predictions, site_traits
+from webstrata.learning.traits import Predictions, site_traits
 from webstrata.operators.catalog import Catalog
 from webstrata.operators.frames import first_rows, join_lookup
 from webstrata.sources.workspace import materialize
@@ -30,9 +30,8 @@ def suggest_missing(pages: DataFrame, catalog: Catalog, known_stacks: DataFrame,
     rates = materialize(_hiding_rates(sites.where(F.col("known").isNotNull() & ~F.col("held_out"))))
     best_first = [F.desc("score"), "technology"]
 
-    hints = rates.where((F.col("n_hidden") > 1) | (F.col("trait") == EVERY_PAGE))
     ranking = F.row_number().over(Window.partitionBy("trait").orderBy(*best_first))
-    ranked = hints.select(F.struct("trait", ranking.alias("place")).alias("hint"), "technology", "score")
+    ranked = rates.select(F.struct("trait", ranking.alias("place")).alias("hint"), "technology", "score")
     # Even if a site's whole stack leads a trait's ranking, these places hold the trait's best few outside of it.
     places = F.explode(F.sequence(F.lit(1), F.size("technologies") + n_suggestions))
     asked = sites.withColumn("trait", F.explode("traits")).withColumn("place", places)
@@ -66,7 +65,7 @@ def _hiding_rates(training: DataFrame) -> DataFrame:
     )
     n_not_showing = F.max("n_sites").over(Window.partitionBy("trait")) - F.col("n_shown")
     rates = counts.withColumn("score", F.col("n_hidden") / (n_not_showing + DOUBT))
-    return rates.where("used").select("trait", "technology", "n_hidden", "score")
+    return rates.where("used").select("trait", "technology", "score")
 
 
 def _hit_rate(sites: DataFrame, suggestions: DataFrame) -> float | None:
