@@ -202,6 +202,11 @@ def test_commands_read_a_feature_table_in_place_of_responses(spark, command):
     assert rows(findings) == [("a.test", "Yoast SEO"), ('b",.test', "Yoast SEO")]
 
 
+def test_shares_come_from_the_stored_stacks(spark, command):
+    output = command("share", options=[f"--current-stacks={command('merge-stacks', 'responses')}"])
+    assert rows(spark.read.parquet(str(output))) == [("Vue", 1, 0.5, 2), ("Yoast SEO", 2, 1.0, 1)]
+
+
 def test_detect_command(spark, command):
     output = command("detect", "responses", "rules", options=["--min-score=40"])
     stacks = spark.read.parquet(str(output / "stacks")).where("site = 'a.test'")

@@ -17,6 +17,7 @@ from webstrata.operators.catalog import MIN_SCORE, Catalog
 from webstrata.operators.detect import BUILT_IN, STRICT, Detector, crawl_snapshots, site_stacks
 from webstrata.operators.features import feature_table
 from webstrata.operators.history import crawl_diff
+from webstrata.operators.market import market_share
 from webstrata.operators.pages import select_pages
 from webstrata.plans import named_queries
 from webstrata.rules import BUILT_IN_IMPLICATIONS
@@ -63,6 +64,7 @@ OPTIONS = {
     "selectors": {"help": "JSON Lines file of rule_no, selector and technology"},
     "audits": {"help": "Parquet table of (domain, technology, checked_at)"},
     "categories": {"help": "Parquet table of (technology, category)"},
+    "current_stacks": {"help": "the output of merge-stacks"},
     "from_crawl": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the crawl to compare with"},
     "to_crawl": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the crawl to compare"},
     "proxy_env": {"metavar": "NAME", "help": "environment variable that holds http://user:password@host:port"},
@@ -209,6 +211,11 @@ def merge_stacks(spark, responses, output, rules=None):
     stacks.CurrentStacks(spark, output, _detector(spark, rules)).merge(_pages(spark, responses))
 
 
+def share(spark, current_stacks, output):
+    """Write each technology's market share from the table of current stacks, without reading any page."""
+    write_table(market_share(stacks.CurrentStacks(spark, current_stacks).read()), output)
+
+
 def merge_history(spark, responses, crawl_date, output, rules=None):
     """Merge one crawl into the table of usage periods. A new table is built from all crawls up to that one."""
     history, pages = stacks.UsageHistory(spark, output), _pages(spark, responses)
@@ -277,6 +284,7 @@ COMMANDS = (
     update_catalog,
     backfill,
     merge_stacks,
+    share,
     merge_history,
     diff,
     search,
