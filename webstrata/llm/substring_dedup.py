@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webstrata.functions.arrays import or_empty
-from webstrata.llm.batches import gathered, offsets_of, ranges, raw_bytes, run_offsets, scramble
+from webstrata.llm.batches import gathered, ranges, raw_bytes, run_offsets, scramble
 from webstrata.llm.documents import KEY, covered, keyed, merge_spans, parts_outside, with_findings
 from webstrata.llm.key_counts import BLOCK_BYTES, CountOf, map_with_counts
 from webstrata.sources.workspace import stage, temporary_tables
@@ -61,7 +61,7 @@ def dedup_substrings(
 
     def repeated_stretches(block: pa.Table, count_of: CountOf) -> pa.Table:
         firsts, copies = _split_copies(_candidates(block, count_of, min_bytes, crowded))
-        return pa.concat_tables([firsts, copies], promote_options="default")
+        return pa.concat_tables([firsts, _joined_up(copies)], promote_options="default")
 
     def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -69,7 +69,7 @@ def dedup_substrings(
             firsts, copies = _split_copies(pa.concat_tables([*held, table]))
             held = [firsts]
             yield from copies.to_batches()
-        yield from _later_windows(held[0], min_bytes).to_batches()
+        yield from _later_windows(_with_company(held[0]), min_bytes).to_batches()
 
     with temporary_tables(docs.sparkSession) as hold:
         schema = f"{_SPANS}, anchor long, content binary"
@@ -77,7 +77,7 @@ def dedup_substrings(
         undecided = stretches.where(F.col("anchor").isNotNull())
         n_bytes = undecided.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
         shard = F.pmod("anchor", F.lit(4 * n_bytes // block_bytes + 1))
-        found = undecided.withColumn("anchor", shard).groupBy("anchor").applyInArrow(search_shard, _SPANS)
+        found = undecided.withColumn("shard", shard).groupBy("shard").applyInArrow(search_shard, _SPANS)
         spans = found.union(stretches.where(F.col("anchor").isNull()).select(_SPAN_COLUMNS))
         listed = spans.groupBy(KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
         findings = stage(listed.withColumn("spans", merge_spans(F.col("spans.start"), F.col("spans.end"))))
@@ -189,6 +189,20 @@ def _split_copies(stretches: pa.Table) -> tuple[pa.Table, pa.Table]:
     return stretches.filter(is_new & is_first), stretches.select(_SPAN_COLUMNS).filter(is_new & ~is_first)
 
 
+def _with_company(stretches: pa.Table) -> pa.Table:
+    """The stretches whose anchor another one has. With their copies gone, the others have nothing left to match."""
+    return stretches.filter(pd.Index(stretches["anchor"].to_numpy()).duplicated(keep=False))
+
+
+def _joined_up(spans: pa.Table) -> pa.Table:
+    """The same bytes in fewer rows: a span that continues the one in the row before it is joined to it."""
+    doc_ids, hashes, starts, ends = (spans[name].to_numpy() for name in _SPAN_COLUMNS)
+    is_bound = np.ones(len(spans) + 1, bool)
+    is_bound[1:-1] = (doc_ids[1:] != doc_ids[:-1]) | (hashes[1:] != hashes[:-1])
+    is_bound[1:-1] |= (starts[1:] < starts[:-1]) | (starts[1:] > ends[:-1]) | (ends[1:] < ends[:-1])
+    return spans.drop_columns("end").filter(is_bound[:-1]).append_column("end", pa.array(ends[is_bound[1:]]))
+
+
 def _later_windows(stretches: pa.Table, width: int) -> pa.Table:
     """The spans of those windows of the stretches that an earlier document has."""
     encoded, doc_ids = stretches["content"].combine_chunks().dictionary_encode(), stretches["doc_id"].to_numpy()
@@ -199,15 +213,8 @@ def _later_windows(stretches: pa.Table, width: int) -> pa.Table:
     classes = _window_classes(data, positions, width)
     is_later = doc_ids[rows] > _least_per_group(classes, doc_ids[rows])[classes]
     rows = rows[is_later]
-    starts = positions[is_later] - offsets[codes[rows]] + stretches["start"].to_numpy()[rows]
-    runs = run_offsets((rows << 32) + starts - np.arange(len(rows)))
-    return pa.table(
-        {
-            **{name: stretches[name].take(rows[runs[:-1]]) for name in KEY},
-            "start": starts[runs[:-1]].astype(np.int32),
-            "end": (starts[runs[1:] - 1] + width).astype(np.int32),
-        }
-    )
+    starts = (positions[is_later] - offsets[codes[rows]] + stretches["start"].to_numpy()[rows]).astype(np.int32)
+    return _joined_up(pa.table([*stretches.select(KEY).take(rows).columns, starts, starts + width], _SPAN_COLUMNS))
 
 
 def _window_classes(data: bytes, positions: np.ndarray, width: int) -> np.ndarray:
@@ -216,7 +223,7 @@ def _window_classes(data: bytes, positions: np.ndarray, width: int) -> np.ndarra
     is_window[positions] = True
     suffixes = sort_suffixes(data, width)
     suffixes = suffixes[is_window[suffixes]]
-    windows = sliding_window_view(np.frombuffer(data, np.uint8), width)[suffixes]
+    windows = sliding_window_view(np.frombuffer(data + bytes(width), np.uint8), width)[suffixes]
     classes = np.zeros(len(data), np.int64)
     classes[suffixes[1:]] = np.cumsum((windows[1:] != windows[:-1]).any(axis=1))
     return classes[positions]
