@@ -32,6 +32,8 @@ Q = 8
 # An anchor in more texts than this would overload a shard.
 CROWDED = 2_000
 
+# The shards are searched in waves, and each frees its shuffle files before the next begins.
+_WAVES = 2
 _PIECE_WINDOWS = 1 << 14
 _CACHED_WINDOWS = 1 << 15
 _SORTED_AT_ONCE = 1 << 14
@@ -77,8 +79,10 @@ def dedup_substrings(
         undecided = stretches.where(F.col("anchor").isNotNull())
         n_bytes = undecided.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
         shard = F.pmod("anchor", F.lit(4 * n_bytes // block_bytes + 1))
-        found = undecided.withColumn("shard", shard).groupBy("shard").applyInArrow(search_shard, _SPANS)
-        spans = found.union(stretches.where(F.col("anchor").isNull()).select(_SPAN_COLUMNS))
+        sharded, spans = undecided.withColumn("shard", shard), stretches.where("anchor IS NULL").select(_SPAN_COLUMNS)
+        for wave in range(_WAVES):
+            shards = sharded.where(F.col("shard") % _WAVES == wave).groupBy("shard")
+            spans = spans.union(hold(shards.applyInArrow(search_shard, _SPANS)))
         listed = spans.groupBy(KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
         findings = stage(listed.withColumn("spans", merge_spans(F.col("spans.start"), F.col("spans.end"))))
     return with_findings(docs, findings, _results)
