@@ -10,25 +10,26 @@ their characters gives back these two. Exactly one path has no impossible step,
 """
 
 import math
-from array import array
 from collections.abc import Callable
-from functools import lru_cache, partial
+from functools import cache, cached_property, lru_cache
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webstrata.llm.batches import cut, lists, offsets_of, raw_bytes, sliced_udf, struct
+from webstrata.llm.batches import cut, lists, offsets_of, owners, raw_bytes, sliced_udf, struct
 from webstrata.llm.documents import with_results
 from webstrata.llm.vocabulary import MARK, Vocabulary
 
 _SLICE_BYTES = 8 << 20
+_WORDS_AT_ONCE = 1 << 15
 _CACHED_STEPS = 1 << 18
-# How far below the rarest piece a unigram model scores an unknown character.
-_UNKNOWN_PENALTY = 10
+# The first code points that take one, two, three and four bytes in UTF-8.
+_UTF8_STEPS = [0, 0x80, 0x800, 0x10000]
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -78,10 +79,7 @@ class _Tokenizer:
         if vocabulary.has_user_symbols or not vocabulary.byte_ids:
             raise ValueError("the model must have byte fallback and no user-defined symbols")
         self.vocabulary, processor = vocabulary, vocabulary.processor
-        self.prefixes = {piece[:end] for piece in vocabulary.ids for end in range(1, len(piece) + 1)}
-        self.unknown_score = min(vocabulary.scores.values()) - _UNKNOWN_PENALTY
-        self.adds_space = processor.normalize("a").startswith(MARK)
-        self.is_step = None
+        self.search, self.adds_space = _Search(vocabulary), processor.normalize("a").startswith(MARK)
 
         spellings = dict.fromkeys(range(len(vocabulary.pieces)), b"")
         spellings |= {i: piece.replace(MARK, " ").encode() for piece, i in vocabulary.ids.items()}
@@ -102,7 +100,9 @@ class _Tokenizer:
 
         words = cut(data, word_bounds).dictionary_encode()
         order = pc.sort_indices(words.dictionary).to_numpy()
-        segmented = self._segment(words.dictionary.take(order).cast(pa.string()).to_numpy(zero_copy_only=False))
+        walk = words.dictionary.take(order).cast(pa.string())
+        branches = (walk[at : at + _WORDS_AT_ONCE] for at in range(0, len(walk) + 1, _WORDS_AT_ONCE))
+        segmented = pa.concat_arrays([self.search.segment(branch) for branch in branches])
         per_word = segmented.take(np.argsort(order)[words.indices.to_numpy()])
         return lists(per_word.offsets.to_numpy()[np.searchsorted(word_bounds, bounds)], per_word.values)
 
@@ -116,71 +116,126 @@ class _Tokenizer:
             return spelled
         return pc.if_else(pc.starts_with(spelled, " "), pc.binary_replace_slice(spelled, 0, 1, b""), spelled)
 
-    def _segment(self, sorted_words: np.ndarray) -> pa.ListArray:
-        """The ids of each word.
 
-        A forward entry is the best path's score and last piece, and the earliest start of a piece still open there.
+class _Search:
+    """The Viterbi search. Pieces go by their ids; the unknown id stands for one character that the model lacks."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary, self.unknown, ids = vocabulary, vocabulary.processor.unk_id(), vocabulary.ids
+        self.pieces = [piece if piece in ids else "" for piece in vocabulary.pieces]
+        # For each piece, the ids and lengths of the pieces that it ends in, from itself to its last character.
+        self.endings = [
+            [(ids[piece[at:]], len(piece) - at) for at in range(len(piece)) if piece[at:] in ids] or [(self.unknown, 1)]
+            for piece in self.pieces
+        ]
+        # The pieces spelled backwards, as a trie whose node i + 1 is the target of steps[i].
+        suffixes = sorted({piece[at:] for piece in ids for at in range(len(piece) + 1)})
+        nodes = {suffix: node for node, suffix in enumerate(suffixes)}
+        self.steps = pd.Index([nodes[suffix[1:]] << 32 | ord(suffix[0]) for suffix in suffixes[1:]])
+        self.piece_at = np.array([ids.get(suffix, -1) for suffix in suffixes])
+
+    def segment(self, sorted_words: pa.StringArray) -> pa.ListArray:
+        """The ids of each of some distinct words."""
+        characters = np.frombuffer(raw_bytes(sorted_words)[0].decode().encode("utf-32-le"), "<i4")
+        offsets = offsets_of(pc.utf8_length(sorted_words).to_numpy())
+        places, depths = _trie_nodes(characters, offsets)
+        pieces, sources = self._forward(depths.tolist(), self._longest_pieces(characters, places, depths).tolist())
+        words, nodes = _trace_back(sources, np.searchsorted(places, offsets[1:] - 1))
+
+        is_unknown, ending = pieces[nodes] == self.unknown, characters[places[nodes]]
+        n_ids = np.where(is_unknown, np.searchsorted(_UTF8_STEPS, ending, "right"), 1)
+        ids = np.repeat(pieces[nodes], n_ids)
+        unknown_bytes = ending[is_unknown].tobytes().decode("utf-32-le").encode()
+        ids[ids == self.unknown] = np.take(self.vocabulary.byte_ids, np.frombuffer(unknown_bytes, np.uint8))
+        return lists(offsets_of(n_ids)[np.searchsorted(words, np.arange(len(offsets)))], ids)
+
+    def _longest_pieces(self, characters: np.ndarray, places: np.ndarray, depths: np.ndarray) -> np.ndarray:
+        """The longest piece that ends at each place, within its word."""
+        longest, unsettled, length = np.full(len(places), self.unknown), np.arange(len(places)), 0
+        suffixes = np.zeros_like(unsettled)
+        while len(unsettled):
+            suffixes = self.steps.get_indexer(suffixes << 32 | characters[places[unsettled] - length]) + 1
+            pieces, length = self.piece_at[suffixes], length + 1
+            longest[unsettled[pieces >= 0]] = pieces[pieces >= 0]
+            goes_on = (suffixes > 0) & (depths[unsettled] > length)
+            unsettled, suffixes = unsettled[goes_on], suffixes[goes_on]
+        return longest
+
+    def _forward(self, depths: list[int], longest: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Walk the trie depth first. Gives each node the last piece of its best path, and the node before that piece.
+
+        ``path`` holds the node, last piece and score at each depth down to the current node. The root is node -1.
         """
-        best_path = self._best_sum if self.vocabulary.model_type == "unigram" else self._only_merge()
-        ids, prefixes = self.vocabulary.ids, self.prefixes
-        forward, previous = [(0.0, "", 0)], ""
-        found, offsets = array("i"), [0]
-        for word in sorted_words:
-            shared = 0
-            for own, other in zip(word, previous):
-                if own != other:
-                    break
-                shared += 1
-            del forward[shared + 1 :]
-            earliest, previous = forward[-1][2], word
-            for end in range(shared + 1, len(word) + 1):
-                while earliest < end - 1 and word[earliest:end] not in prefixes:
-                    earliest += 1
-                forward.append(best_path(forward, word, earliest, end))
-
-            backwards, end = [], len(word)
-            while end:
-                piece = forward[end][1]
-                backwards += (ids[piece],) if piece in ids else reversed(self._unknown(piece))
-                end -= len(piece)
-            found.extend(reversed(backwards))
-            offsets.append(len(found))
-        return lists(np.array(offsets), np.array(found, np.int32))
-
-    def _unknown(self, character: str) -> list[int]:
-        return [self.vocabulary.byte_ids[byte] for byte in character.encode()]
-
-    def _best_sum(self, forward: list[tuple], word: str, earliest: int, end: int) -> tuple:
-        scores, best = self.vocabulary.scores, (-math.inf,)
-        for start in range(earliest, end):
-            piece = word[start:end]
-            score = forward[start][0] + scores.get(piece, self.unknown_score if len(piece) == 1 else -math.inf)
-            if score > best[0]:
-                best = score, piece, earliest
-        return best
-
-    def _only_merge(self) -> Callable[..., tuple]:
-        scores = self.vocabulary.scores
-        # Made in the task, as a cache cannot be sent to it.
-        is_step = self.is_step = self.is_step or lru_cache(_CACHED_STEPS)(partial(_merges_into, scores))
-
-        def best_path(forward: list[tuple], word: str, earliest: int, end: int) -> tuple:
-            for start in range(earliest, end - 1):
-                piece = word[start:end]
-                if piece in scores and is_step(forward[start][1], piece):
-                    return 0.0, piece, earliest
-            return 0.0, word[end - 1], earliest
-
-        return best_path
-
-
-def _merges_into(scores: dict[str, float], before: str, piece: str) -> bool:
-    """Whether merging the characters of both, best score and leftmost first, ends in just these pieces."""
-    symbols = list(before + piece)
-    while len(symbols) > 1:
-        ranks = [scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]
-        if (best := max(ranks)) == -math.inf:
-            break
-        at = ranks.index(best)
-        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-    return symbols == ([before, piece] if before else [piece])
+        choose, endings = self._choose, self.endings
+        path, pieces, sources = [(-1, self.unknown, 0.0)] * (max(depths, default=0) + 1), [], []
+        for node, depth in enumerate(depths):
+            piece, length, score = choose(path, depth, endings[longest[node]])
+            pieces.append(piece)
+            sources.append(path[depth - length][0])
+            path[depth] = node, piece, score
+        return np.array(pieces, np.int32), np.array(sources, np.int64)
+
+    @cached_property
+    def _choose(self) -> Callable[[list[tuple], int, list[tuple]], tuple]:
+        """Picks a node's last piece, with its length and the path's score. Made in the task, as it holds a cache."""
+        scores = [self.vocabulary.scores.get(piece, 0.0) for piece in self.pieces]
+        is_step = _step_test(self.pieces, self.vocabulary.scores)
+
+        def best_sum(path: list[tuple], depth: int, options: list[tuple]) -> tuple:
+            scored = ((piece, length, path[depth - length][2] + scores[piece]) for piece, length in options)
+            return max(scored, key=lambda option: option[2])
+
+        def only_merge(path: list[tuple], depth: int, options: list[tuple]) -> tuple:
+            for piece, length in options:
+                if length == 1 or is_step(path[depth - length][1], piece):
+                    return piece, length, 0.0
+            raise ValueError("the model has a piece with a character that is no piece itself")
+
+        return best_sum if self.vocabulary.model_type == "unigram" else only_merge
+
+
+def _trie_nodes(characters: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place and depth of each character beyond the prefix that its word shares with the word before."""
+    places, word_of = np.arange(len(characters)), owners(offsets)
+    depths, length_before = places - offsets[word_of] + 1, np.diff(offsets, prepend=0)[word_of]
+    differs = (depths > length_before) | (characters != characters[places - length_before])
+    is_node = np.maximum.accumulate(np.where(differs, word_of, -1)) == word_of
+    return places[is_node], depths[is_node]
+
+
+def _trace_back(sources: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word and node of each piece on the paths to the words' last nodes, in reading order."""
+    words, found = np.arange(len(nodes)), [np.empty(0, np.int64)]
+    while len(nodes):
+        found.append(words << 32 | nodes)
+        nodes = sources[nodes]
+        words, nodes = words[nodes >= 0], nodes[nodes >= 0]
+    return np.divmod(np.sort(np.concatenate(found)), 1 << 32)
+
+
+def _step_test(pieces: list[str], scores: dict[str, float]) -> Callable[[int, int], bool]:
+    """A test of whether merging the characters of two pieces, best score and leftmost first, ends in just these two."""
+
+    @cache
+    def merges(piece: int) -> list[tuple[str, str, float]]:
+        """At each stage of merging a piece on its own: its first and last symbol, and the score of the next merge."""
+        symbols, found = list(pieces[piece]) or [""], []
+        while True:
+            ranks = [scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]
+            found.append((symbols[0], symbols[-1], best := max(ranks, default=-math.inf)))
+            if best == -math.inf:
+                return found
+            at = ranks.index(best)
+            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+
+    @lru_cache(_CACHED_STEPS)
+    def is_step(before: int, piece: int) -> bool:
+        lefts, rights, i, j = merges(before), merges(piece), 0, 0
+        while pieces[before] and i < len(lefts):
+            (_, last, left_score), (first, _, right_score) = lefts[i], rights[j]
+            if left_score < scores.get(last + first, -math.inf) >= right_score:
+                return False
+            i, j = (i + 1, j) if left_score >= right_score else (i, j + 1)
+        return rights[-1][0] == pieces[piece]
+
+    return is_step
