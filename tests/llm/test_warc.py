@@ -3,6 +3,7 @@ import gzip
 import hashlib
 import random
 import re
+import zlib
 from collections import Counter
 from datetime import UTC, datetime
 
@@ -12,7 +13,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.llm.corpus import bag, pages, with_clashes
-from webstrata.llm.warc import Archive, index_records, read_warc, write_warc
+from webstrata.llm.warc import RECORDS, Archive, index_records, read_warc, write_warc
 
 LONG = "<p>é</p>" * 300_000
 # A made-up payload that looks like the end of a record and the start of another.
@@ -85,6 +86,21 @@ def test_foreign_records_are_rebuilt_byte_for_byte(spark, tmp_path):
     assert records_in(tmp_path / "out") == sorted(given)
 
 
+def test_each_record_is_a_gzip_member_of_a_warc_gz_file(spark, tmp_path):
+    blocks = [b"", b"\0", b"\xff\r\n", b"x" * (1 << 24), b"after a huge one"]
+    given = [(record(block)[: -len(block) - 4], block or None) for block in blocks]
+    write_warc(spark.createDataFrame([*given, (None, b"no head")], RECORDS).coalesce(1), str(tmp_path / "out"))
+    (file,) = (tmp_path / "out").glob("part-*")
+    data, members = file.read_bytes(), []
+    while data:
+        reader = zlib.decompressobj(zlib.MAX_WBITS + 16)
+        members.append(reader.decompress(data))
+        assert reader.eof
+        data = reader.unused_data
+    assert file.name.endswith(".warc.gz") and list(filter(None, members)) == list(map(record, blocks))
+    assert [row.payload for row in read_warc(spark, str(file.parent)).collect()] == blocks
+
+
 def test_damage_is_an_error(spark, tmp_path):
     # Both the cut-off file and the altered payload are made up for this test.
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(record(b"0123456789")[:-6]))

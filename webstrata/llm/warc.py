@@ -6,6 +6,7 @@ A *record* is a row of two binary columns. ``head`` is the WARC header and any H
 
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
@@ -14,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webstrata.functions.arrays import bind
-from webstrata.llm.batches import SLICE_BYTES
+from webstrata.llm.batches import SLICE_BYTES, sliced_udf
+from webstrata.sources import files
 from webstrata.sources.tables import write_table
 from webstrata.sources.workspace import releasing_shuffles, stage, temporary_tables
 
@@ -89,13 +91,22 @@ class Archive:
 
 
 def write_warc(records: DataFrame, folder: str) -> None:
-    """Write records to a new folder of gzipped WARC files, one per task.
+    """Write records to a new folder of ``*.warc.gz`` files, one per task. A row with a null head is no record.
 
+    Each record is a gzip member of its own, so that other tools can index the files and start reading at any record.
     Spark's text writer passes the bytes on unchanged, and its commit protocol leaves nothing of a lost task behind.
     """
-    content = F.concat("head", F.coalesce("payload", F.lit(b""))).cast("string")
-    with releasing_shuffles(records.sparkSession):
-        records.select(content).write.text(folder, compression="gzip", lineSep=_BLANK_LINE.decode())
+
+    def compress(contents: pa.Array) -> pa.Array:
+        return pa.array(map(_gzip_line, contents.to_numpy(zero_copy_only=False)), pa.binary(), size=len(contents))
+
+    spark, content = records.sparkSession, F.concat("head", F.coalesce("payload", F.lit(b"")), F.lit(_BLANK_LINE))
+    lines = records.dropna(subset="head").select(sliced_udf(compress, "binary", content).cast("string"))
+    with releasing_shuffles(spark):
+        lines.write.text(folder, compression="none", lineSep="\0")
+    for name in files.list_names(spark, folder):
+        if name.endswith(".txt"):
+            files.move(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -161,6 +172,15 @@ def sha1_base32(payload: Column) -> Column:
     return bind(F.sha1(payload), encode)
 
 
+def _gzip_line(content: bytes) -> bytes:
+    """A gzip member without its last byte, a zero, which the text writer supplies as the end of the line.
+
+    That byte is the highest of the content's size. Where it is not zero, from 16 MiB on, an empty member follows.
+    """
+    member = zlib.compress(content, wbits=zlib.MAX_WBITS + 16)
+    return member + _gzip_line(b"") if member[-1] else member[:-1]
+
+
 def _address(payload: Column) -> Column:
     """Where a payload is stored. An empty one is not stored and has no address."""
     return F.when(F.length(payload) > 0, F.unhex(F.sha2(payload, 256)))
