@@ -47,6 +47,20 @@ def test_a_single_telling_word_is_learned(spark):
     assert all(row.predicted == 1 - row.doc_id % 2 for row in score_quality(docs, learned).collect())
 
 
+def test_stems_carry_over_to_unseen_forms_of_a_word(spark):
+    vocabulary = prose(0, 200).split()
+    forms = [f"{['fined', 'spamm'][n % 2]}{prose(n, 1)}" for n in range(300)]
+    docs = documents(spark, [(n, " ".join([*random.Random(n).sample(vocabulary, 30), forms[n]])) for n in range(300)])
+    labels = spark.createDataFrame([(n, 1 - n % 2) for n in range(200)], LABELS)
+    learned = fit_quality(docs, labels, rate=4.0, stem_bytes=5)
+    assert all(row.predicted == 1 - row.doc_id % 2 for row in score_quality(docs, learned).collect())
+    for records in (odd_documents(), [(1, None)]):
+        scores = [row.score for row in score_quality(documents(spark, records), learned).collect()]
+        assert len(scores) == len(records) and all(0 <= score <= 1 for score in scores)
+    with pytest.raises(ValueError, match="positive"):
+        fit_quality(docs, labels, stem_bytes=0)
+
+
 def test_an_interaction_of_word_and_metadata_is_learned(spark):
     docs = documents(spark, [(n, ["north", "south"][n % 2], None, str(n // 2 % 2)) for n in range(80)])
     labels = spark.createDataFrame([(n, n % 2 ^ n // 2 % 2) for n in range(80)], LABELS)

@@ -12,6 +12,7 @@ import math
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webstrata.llm.batches import byte_mask, lists, owners, raw_bytes, sliced_udf, split_words, struct, unlist
+from webstrata.llm.batches import Words, byte_mask, lists, owners, raw_bytes, sliced_udf, split_words, struct, unlist
 from webstrata.llm.documents import WHITE_SPACE, with_results
 from webstrata.sources.workspace import temporary_tables
 
@@ -48,7 +49,7 @@ _STATISTICS = [
 _METADATA_VALUE = 0.25
 _SHARD_FEATURES = 500_000
 _STEPS, _BATCH_ROWS = 100, 48
-_WEIGHT_RATE, _VECTOR_RATE, _L1_PENALTY = 1.0, 0.1, 2e-4
+_VECTOR_RATE, _L1_PENALTY = 0.1, 2e-4
 
 
 class Features(NamedTuple):
@@ -67,6 +68,7 @@ class QualityModel:
     parameters: np.ndarray
     means: np.ndarray
     deviations: np.ndarray
+    stem_bytes: int | None
 
     def features(self, described: pa.StructArray) -> Features:
         """Described documents as a matrix. Its columns are the hashed features, the statistics and a constant."""
@@ -93,19 +95,27 @@ def fit_quality(
     max_docs: int = 20_000,
     rank: int = 8,
     passes: int = 3,
+    rate: float = 1.0,
+    stem_bytes: int | None = None,
 ) -> QualityModel:
     """Learn from ``labels``, rows of ``doc_id`` and a ``label`` of 1 for good and 0 for bad documents.
 
     The sample is at most ``max_docs`` whole texts, chosen by a hash of their ids, with one text per id. ``metadata``
     are categorical columns of ``docs``. Rows with a null id or label are not learned from, and the labels of one id
     are averaged. Without any example, every document will score 0.5.
+
+    Labels that hang on a few words of a text, such as insults, need a higher learning ``rate`` for the weights. They
+    also gain from ``stem_bytes``, with which words that agree in so many leading bytes are one feature.
     """
+    if rate <= 0 or (stem_bytes is not None and stem_bytes < 1):
+        raise ValueError("rate and stem_bytes must be positive")
     known = labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id").agg(F.avg("label").alias("label"))
     chosen = known.join(docs.select("doc_id").distinct(), "doc_id").orderBy(F.xxhash64("doc_id")).limit(max_docs)
     inputs = docs.select("doc_id", F.struct(*_inputs(metadata)).alias("inputs")).join(F.broadcast(chosen), "doc_id")
     sample = inputs.groupBy("doc_id", "label").agg(F.min("inputs").alias("inputs"))
     description = "columns array<int>, values array<double>, statistics array<double>"
-    described = sliced_udf(_describe, description, F.col("inputs.text"), F.col("inputs.metadata"))
+    describe = partial(_describe, stem_bytes=stem_bytes)
+    described = sliced_udf(describe, description, F.col("inputs.text"), F.col("inputs.metadata"))
 
     parameters = np.zeros((1 + rank, N_HASHED + len(_STATISTICS) + 1), np.float32)
     with temporary_tables(docs.sparkSession) as hold:
@@ -114,14 +124,14 @@ def fit_quality(
         moments = (F.array(*(F.round(moment(statistic), 9) for statistic in each)) for moment in (F.avg, F.stddev_pop))
         n_features, means, deviations = examples.agg(F.sum(F.size("described.columns") + len(each)), *moments).first()
         if not n_features:
-            return QualityModel(parameters, np.zeros(len(each)), np.ones(len(each)))
+            return QualityModel(parameters, np.zeros(len(each)), np.ones(len(each)), stem_bytes)
 
         parameters[1:] = np.random.default_rng(0).normal(0, 0.02, parameters[1:].shape)
-        model = QualityModel(parameters, np.array(means), np.array(deviations) + 1e-3)
+        model = QualityModel(parameters, np.array(means), np.array(deviations) + 1e-3, stem_bytes)
         n_shards = math.ceil(n_features / _SHARD_FEATURES)
         shards = examples.repartitionById(n_shards, F.pmod(F.hash("doc_id"), F.lit(n_shards)))
         for number in range(passes):
-            model = _mix(shards, model, number)
+            model = _mix(shards, model, number, rate)
     return model
 
 
@@ -133,7 +143,8 @@ def score_quality(docs: DataFrame, model: QualityModel, metadata: Sequence[Colum
     """
 
     def score(texts: pa.Array, hashed_metadata: pa.Array) -> pa.Array:
-        return pa.array(_sigmoid(logits(model.parameters, model.features(_describe(texts, hashed_metadata)))[0]))
+        features = model.features(_describe(texts, hashed_metadata, model.stem_bytes))
+        return pa.array(_sigmoid(logits(model.parameters, features)[0]))
 
     scores = sliced_udf(score, "double", *_inputs(metadata))
     return with_results(docs, scores, lambda found: {"score": found, "predicted": (found >= 0.5).cast("int")})
@@ -148,7 +159,18 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
-def _describe(texts: pa.Array, hashed_metadata: pa.Array) -> pa.StructArray:
+def _word_columns(words: Words) -> np.ndarray:
+    return (words.hashes() % N_HASHED).astype(np.int32)
+
+
+def _stem_counts(words: Words, stem_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, column and count of each distinct stem of each text."""
+    columns = _word_columns(words._replace(distinct=pc.binary_slice(words.distinct, 0, stem_bytes)))
+    cells, counts = np.unique(owners(words.offsets) * N_HASHED + columns[words.codes], return_counts=True)
+    return cells // N_HASHED, (cells % N_HASHED).astype(np.int32), counts
+
+
+def _describe(texts: pa.Array, hashed_metadata: pa.Array, stem_bytes: int | None) -> pa.StructArray:
     """The hashed features and the statistics of each text. A word's value is the root of its share of the text."""
     words, (data, bounds) = split_words(texts, WHITE_SPACE.encode()), raw_bytes(texts)
     row_of, n_distinct = owners(words.offsets), max(len(words.distinct), 1)
@@ -175,8 +197,12 @@ def _describe(texts: pa.Array, hashed_metadata: pa.Array) -> pa.StructArray:
         "stutters": per_word(row_of[1:][cell_of[1:] == cell_of[:-1]]),
         "repeated_pairs": per_word(rows[pairs[1:][pairs[1:] == pairs[:-1]] // len(cells)]),
     }
+    if stem_bytes:
+        rows, columns, counts = _stem_counts(words, stem_bytes)
+    else:
+        columns = _word_columns(words)[codes]
     metadata_columns, metadata_rows = unlist(hashed_metadata)
-    columns = np.append((words.hashes() % N_HASHED).astype(np.int32)[codes], metadata_columns)
+    columns = np.append(columns, metadata_columns)
     values = np.append(np.sqrt(counts / n_words[rows]), np.full(len(metadata_rows), _METADATA_VALUE))
     rows = np.append(rows, metadata_rows)
     order, texts_and_end = np.argsort(rows, kind="stable"), np.arange(len(texts) + 1)
@@ -189,8 +215,9 @@ def _describe(texts: pa.Array, hashed_metadata: pa.Array) -> pa.StructArray:
     )
 
 
-def _mix(shards: DataFrame, model: QualityModel, number: int) -> QualityModel:
+def _mix(shards: DataFrame, model: QualityModel, number: int, rate: float) -> QualityModel:
     """One pass: the shard in each partition descends from the model, and Spark averages what they reach."""
+    paces = 1 / (1 + number) * np.array([[rate], *[[_VECTOR_RATE]] * (len(model.parameters) - 1)])
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (own := list(batches)):
@@ -199,7 +226,7 @@ def _mix(shards: DataFrame, model: QualityModel, number: int) -> QualityModel:
         described, labels = shard["described"].combine_chunks(), shard["label"].to_numpy()
         parameters, squares = model.parameters.copy(), np.full_like(model.parameters, 1e-7)
         for batch in np.random.default_rng(number).integers(len(labels), size=(_STEPS, _BATCH_ROWS)):
-            _step(parameters, squares, model.features(described.take(batch)), labels[batch], 1 / (1 + number))
+            _step(parameters, squares, model.features(described.take(batch)), labels[batch], paces)
         lines = np.arange(len(parameters) + 1)
         yield pa.record_batch({"line": lines[:-1], "values": lists(lines * parameters.shape[1], parameters.ravel())})
 
@@ -216,7 +243,9 @@ def _mix(shards: DataFrame, model: QualityModel, number: int) -> QualityModel:
     return replace(model, parameters=values.reshape(model.parameters.shape))
 
 
-def _step(parameters: np.ndarray, squares: np.ndarray, features: Features, labels: np.ndarray, pace: float) -> None:
+def _step(
+    parameters: np.ndarray, squares: np.ndarray, features: Features, labels: np.ndarray, paces: np.ndarray
+) -> None:
     """One AdaGrad step on the logistic loss, for the features at hand. ``squares`` sums the squared gradients so far.
 
     Each parameter has its own step size, so rare words are learned as fast as statistics that every text has.
@@ -228,6 +257,6 @@ def _step(parameters: np.ndarray, squares: np.ndarray, features: Features, label
     slopes = [by_weight, *(by_weight * (total[rows] - line[columns] * values) for total, line in zip(sums, own[1:]))]
     gradient = np.array([np.bincount(columns, slope) for slope in slopes])
     squares[:, used] += gradient**2
-    rates = pace * np.array([[_WEIGHT_RATE], *[[_VECTOR_RATE]] * len(sums)]) / np.sqrt(squares[:, used])
+    rates = paces / np.sqrt(squares[:, used])
     moved = own - rates * gradient
     parameters[:, used] = np.sign(moved) * np.maximum(np.abs(moved) - rates * _L1_PENALTY, 0)

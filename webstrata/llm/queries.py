@@ -28,11 +28,18 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
-def with_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Score documents with a model of the folder's quality labels. Its metadata is the size class of the text."""
+def with_quality(spark: SparkSession, docs: DataFrame, folder: str, *, toxic_is_bad: bool = False) -> DataFrame:
+    """Score documents with a model of the folder's quality labels. Its metadata is the size class of the text.
+
+    With ``toxic_is_bad``, a document whose label ``toxic`` is 1 is learned as bad, however well it is written. A null
+    in that column, or a table without it, marks nothing as toxic.
+    """
     metadata = [F.floor(F.log2(F.zeroifnull(F.octet_length("text")) + 1))]
-    labels = read(spark, folder, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
-    return score_quality(docs, fit_quality(read(spark, folder, "documents"), labels, metadata), metadata)
+    labels, label, settings = read(spark, folder, "labels").where(~held_out()), F.col("quality"), {}
+    if toxic_is_bad and "toxic" in labels.columns:
+        label, settings = F.when(F.col("toxic") == 1, 0).otherwise(label), {"rate": 4.0, "stem_bytes": 5}
+    examples = labels.select("doc_id", label.alias("label"))
+    return score_quality(docs, fit_quality(read(spark, folder, "documents"), examples, metadata, **settings), metadata)
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
