@@ -32,8 +32,9 @@ def _remeasured(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. Null and empty texts are scored like any other."""
-    return with_quality(spark, spread(docs), sf_dir).where(F.col("predicted") == 1).select(COLUMNS)
+    """Drop what the quality classifier rejects as junk or toxic. Null and empty texts are scored like any other."""
+    scored = with_quality(spark, spread(docs), sf_dir, toxic_is_bad=True)
+    return scored.where(F.col("predicted") == 1).select(COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
