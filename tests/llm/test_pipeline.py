@@ -5,6 +5,7 @@ import corpus_pipeline
 from tests.llm.corpus import bag, documents, odd_documents, prose, with_clashes
 from webstrata.llm.decontamination import decontaminate
 from webstrata.llm.quality_rules import apply_quality_rules
+from webstrata.llm.queries import held_out, read
 from webstrata.llm.tokenizer import decode, encode
 from webstrata.llm.vocabulary import Vocabulary
 
@@ -47,6 +48,15 @@ def test_each_stage_takes_effect_and_clean_documents_pass_unchanged(spark, folde
     assert bag(texts, "doc_id", "text") == dict.fromkeys(expected.items(), 1)
 
 
+def test_the_classifier_drops_junk_and_toxic_documents_that_it_has_not_seen(spark, data_root):
+    sample = str(data_root / "sf0.1")
+    kept = corpus_pipeline.keep_good_documents(spark, read(spark, sample, "documents"), sample)
+    judged = read(spark, sample, "labels").where(held_out()).join(kept.withColumn("kept", F.lit(1)), "doc_id", "left")
+    kind = F.expr("CASE WHEN quality = 0 THEN 'junk' WHEN toxic = 1 THEN 'toxic' ELSE 'clean' END")
+    share_kept = dict(judged.groupBy(kind).agg(F.avg(F.zeroifnull("kept"))).collect())
+    assert share_kept["clean"] > 0.99 and share_kept["junk"] < 0.02 and share_kept["toxic"] < 0.2
+
+
 @pytest.mark.parametrize(("name", "apply"), corpus_pipeline.STAGES)
 def test_stage_handles_odd_rows_and_no_rows(spark, folder, name, apply):
     assert apply(spark, measured(documents(spark, [])), folder).collect() == []
