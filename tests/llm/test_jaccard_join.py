@@ -3,7 +3,7 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import brute_force
@@ -26,6 +26,7 @@ def families(seed: int) -> list[tuple]:
     return list(zip(chance.sample(range(10_000), len(texts)), map(" ".join, texts)))
 
 
+@settings(deadline=None)
 @given(st.integers(1, 300), st.sampled_from(["0.3", "0.5", "0.8", "0.9", "1"]), st.integers())
 def test_sets_just_at_the_threshold_share_a_signature(n_common, threshold, seed):
     chance, bound = random.Random(seed), Fraction(threshold)

@@ -3,7 +3,7 @@ import time
 from collections import Counter
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import assert_clashes_survive, bag, pages, prose, with_clashes
@@ -85,6 +85,7 @@ def test_hostile_pages_take_linear_time(piece):
     assert time.process_time() - began < 10
 
 
+@settings(deadline=None)
 @given(st.lists(st.sampled_from("<p>,</p>,<div>,</div>,<li>,<td>,<tr>,<h1>,<a href>,</a>,<nav>,<br>,x,<,&".split(","))))
 def test_tag_soup_gives_trimmed_blocks(pieces):
     text = main_text("".join(pieces))

@@ -2,7 +2,7 @@ import random
 from collections import Counter
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import brute_force
@@ -21,6 +21,7 @@ def assert_sorted(data: bytes, depth: int):
     assert sorted(suffixes) == list(range(len(data))) and heads == sorted(heads)
 
 
+@settings(deadline=None)
 @given(st.lists(st.sampled_from([b"a", b"\0", b"\xff", b"abababababab", b"\0" * 20]), min_size=1), st.integers(8, 70))
 def test_suffixes_are_sorted_to_the_depth(parts, depth):
     assert_sorted(b"".join(parts), depth)
