@@ -7,11 +7,12 @@ from statistics import mean
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.helpers import rows, run_sql
 from webstrata.dataset import Dataset
-from webstrata.learning.classifiers import predict_platforms, predict_render_need
+from webstrata.learning.classifiers import predict_platforms, predict_render_need, with_chances
 from webstrata.learning.segments import segment_stacks
 from webstrata.learning.suggestions import suggest_missing
 from webstrata.operators.detect import site_stacks
@@ -80,6 +81,17 @@ def test_render_need_ranks_pages(spark, folders, fitted, tables):
     assert predictions.held_out_quality == pytest.approx(area, abs=0.01) and area >= 0.7
 
 
+def test_two_labels_are_scored_in_a_session_that_has_observed_a_metric(spark):
+    observation = Observation()
+    spark.range(3).observe(observation, F.count("*").alias("n")).collect()
+    assert observation.get == {"n": 3}
+
+    examples = [(["shell"], False, True), (["prose"], False, False), (["shell"], True, None), (["prose"], True, None)]
+    scored = with_chances(spark.createDataFrame(examples, ["traits", "held_out", "label"]), 0.01)
+    chances = {row.traits[0]: row.chances["true"] for row in scored.where("held_out").collect()}
+    assert chances["prose"] < 0.1 and chances["shell"] > 0.9
+
+
 @pytest.mark.parametrize(("tables", "least"), [("awkward", 0), ("sample", 0.55), ("large", 0.7)])
 def test_suggestions_hit_hidden_technologies(spark, folders, fitted, tables, least):
     data = Dataset(spark, folders[tables])

@@ -2,19 +2,19 @@
 
 import logging
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webstrata.learning.traits import Predictions, held_out, site_traits, with_traits
 from webstrata.operators.catalog import Catalog
 from webstrata.operators.pages import with_site
 from webstrata.operators.rendering import static_and_rendered, triage_reason
-from webstrata.sources.workspace import materialize
+from webstrata.sources.workspace import materialize, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -42,11 +42,23 @@ def with_chances(rows: DataFrame, regularization: float, n_features: int = N_FEA
         labelCol="index", regParam=regularization, maxIter=MAX_ITERATIONS, standardization=False
     )
     indexed = StringIndexerModel.from_labels(labels, "name", "index").transform(training)
-    scored = Pipeline(stages=[vectorizer, classifier]).fit(indexed).transform(prepared)
+    model = Pipeline(stages=[vectorizer, classifier]).fit(indexed)
+    scored = _without_summary(model, rows.sparkSession).transform(prepared)
     chances = F.map_from_arrays(F.lit(labels), vector_to_array("probability"))
     return scored.select(*rows.columns, chances.alias("chances"))
 
 
+def _without_summary(model: PipelineModel, spark: SparkSession) -> PipelineModel:
+    """The model saved and loaded again, which keeps its weights and drops its training summary.
+
+    A model travels with the tasks that apply it. The summary of one with two labels refers to the session, which
+    cannot be serialized once anything in it has used an ``Observation``.
+    """
+    path = scratch_path(spark, "model")
+    model.save(path)
+    return PipelineModel.load(path)
+
+
 def predict_platforms(
     pages: DataFrame,
     catalog: Catalog,
