@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from webstrata.functions.arrays import with_total_slot
 from webstrata.learning.traits import Predictions, site_traits
 from webstrata.operators.catalog import Catalog
-from webstrata.operators.frames import first_rows, join_lookup
+from webstrata.operators.frames import MAX_BROADCAST_ROWS, first_rows, join_lookup
 from webstrata.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -21,24 +21,35 @@ log = logging.getLogger(__name__)
 DOUBT = 4
 
 
-def suggest_missing(pages: DataFrame, catalog: Catalog, known_stacks: DataFrame, n_suggestions: int = 3) -> Predictions:
+def suggest_missing(
+    pages: DataFrame,
+    catalog: Catalog,
+    known_stacks: DataFrame,
+    n_suggestions: int = 3,
+    hints_per_broadcast: int = MAX_BROADCAST_ROWS,
+) -> Predictions:
     """The best few technologies outside each site's stack.
 
     Quality is the share of the sites that hide a technology for which one of the suggestions is right.
+    ``hints_per_broadcast`` trades memory for shuffling and never changes the result.
     """
     sites = materialize(site_traits(pages, catalog, known_stacks))
-    rates = materialize(_hiding_rates(sites.where(F.col("known").isNotNull() & ~F.col("held_out"))))
+    rates = _hiding_rates(sites.where(F.col("known").isNotNull() & ~F.col("held_out")))
     best_first = [F.desc("score"), "technology"]
 
-    ranking = F.row_number().over(Window.partitionBy("trait").orderBy(*best_first))
-    ranked = rates.select(F.struct("trait", ranking.alias("place")).alias("hint"), "technology", "score")
-    # Even if a site's whole stack leads a trait's ranking, these places hold the trait's best few outside of it.
-    places = F.explode(F.sequence(F.lit(1), F.size("technologies") + n_suggestions))
-    asked = sites.withColumn("trait", F.explode("traits")).withColumn("place", places)
-    asked = asked.select("site", "held_out", "technologies", F.struct("trait", "place").alias("hint"))
+    # Even if a site's whole stack leads a trait's ranking, this many places hold the trait's best few outside of it.
+    n_places = F.array_size("technologies") + n_suggestions
+    most_places = sites.agg(F.max(n_places)).first()[0] or 1
+    rankings = materialize(
+        first_rows(rates, most_places, by=["trait"], order=best_first)
+        .groupBy("trait", "n_with_trait")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "technology", "score"))).alias("hints"))
+    )
+    asked = sites.select("site", "held_out", "technologies", F.explode("traits").alias("trait"))
+    outside = F.filter(F.slice("hints", 1, n_places), lambda hint: ~F.array_contains("technologies", hint.technology))
     candidates = (
-        join_lookup(asked, ranked, "hint")
-        .where(~F.array_contains("technologies", F.col("technology")))
+        _with_hints(asked, rankings, hints_per_broadcast // most_places)
+        .select("site", "held_out", F.inline(F.slice(outside, 1, n_suggestions)))
         .groupBy("site", "held_out", "technology")
         .agg(F.max("score").alias("score"))
     )
@@ -49,6 +60,17 @@ def suggest_missing(pages: DataFrame, catalog: Catalog, known_stacks: DataFrame,
     return Predictions(rows, hit_rate)
 
 
+def _with_hints(asked: DataFrame, rankings: DataFrame, n_common: int) -> DataFrame:
+    """Join each ``trait`` to its ranking.
+
+    Rare traits multiply with the crawl until the rankings fit no broadcast, but most rows ask for a common one. So the
+    ``n_common`` most frequent traits are always broadcast, and only the rows of the others may be shuffled.
+    """
+    common = materialize(rankings.orderBy(F.desc("n_with_trait"), "trait").limit(n_common))
+    rare = (rows.join(F.broadcast(common.select("trait")), "trait", "left_anti") for rows in (asked, rankings))
+    return asked.join(F.broadcast(common), "trait").unionByName(join_lookup(*rare, "trait", n_common))
+
+
 def _hiding_rates(training: DataFrame) -> DataFrame:
     """Per trait and known technology, the share of the sites not showing the technology that use it all the same."""
     shown, used = (F.array_contains(names, F.col("technology")) for names in ("technologies", "known"))
@@ -62,10 +84,11 @@ def _hiding_rates(training: DataFrame) -> DataFrame:
             F.count_if(~F.col("shown")).alias("n_hidden"),
             F.bool_or("used").alias("used"),
         )
+        .withColumn("n_with_trait", F.max("n_sites").over(Window.partitionBy("trait")))
     )
-    n_not_showing = F.max("n_sites").over(Window.partitionBy("trait")) - F.col("n_shown")
+    n_not_showing = F.col("n_with_trait") - F.col("n_shown")
     rates = counts.withColumn("score", F.col("n_hidden") / (n_not_showing + DOUBT))
-    return rates.where("used").select("trait", "technology", "score")
+    return rates.where("used").select("trait", "n_with_trait", "technology", "score")
 
 
 def _hit_rate(sites: DataFrame, suggestions: DataFrame) -> float | None:
